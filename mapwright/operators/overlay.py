@@ -23,7 +23,7 @@ from mapwright.functions.arrays import flat_map, let
 from mapwright.functions.edges import Edge, edges_along, runs_backwards
 from mapwright.functions.numbers import denoised
 from mapwright.operators import buffers
-from mapwright.operators.layers import attributes, computed_once
+from mapwright.operators.layers import attributes
 from mapwright.operators.rings import traced_parts
 from mapwright.session import task_count
 
@@ -238,6 +238,7 @@ def _tiles(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
             "row",
             "pieces",
             "steps",
+            cellar.alias("cellar"),
             (F.first("row").over(upwards) * tile).alias("base"),
             (F.sum("first").over(upwards) - F.col("first")).alias("first_below"),
             (F.sum("second").over(upwards) - F.col("second")).alias("second_below"),
@@ -308,6 +309,7 @@ def _slabs(tiles: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> Data
         .select(
             *keys,
             *("column", "row", "slab", "base", "first", "second", "first_below", "second_below"),
+            edge.y1.eqNullSafe(F.col("cellar")).alias("is_step"),
             *Edge(left, edge.y_at(left), right, edge.y_at(right)).named(),
         )
     )
@@ -317,9 +319,8 @@ def _counted(slabs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each operand's winding number just above each piece."""
     upwards = Window.partitionBy(*keys, "column", "row", "slab").orderBy(F.col("y1") + F.col("y2"))
     upwards = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return slabs.withColumns(
-        {
-            f"{name}_above": F.col(f"{name}_below") + F.sum(name).over(upwards)
-            for name in ("first", "second")
-        }
-    )
+    counts = {
+        f"{name}_above": F.col(f"{name}_below") + F.sum(name).over(upwards)
+        for name in ("first", "second")
+    }
+    return slabs.withColumns(counts).where(~F.col("is_step"))
