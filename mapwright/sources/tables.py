@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +63,11 @@ def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if folder.exists("source_files.parquet"):
         return read_table(spark, data_dir, "source_files", spread=True)
     files = spark.read.format("binaryFile").load(literal_pattern(data_dir), recursiveFileLookup=True)
-    return files.select(
+    # Spark lists files without bytes but reads no row for them; to a job, empty is not missing.
+    listed = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
+    empty = spark.createDataFrame(listed).join(files, "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True).select(
         F.substr("path", F.lit(len(folder.qualified()) + 2)).alias("file_path"),
         F.col("modificationTime").alias("delivered_at"),
-        "content",
+        F.coalesce("content", F.lit(b"")).alias("content"),
     )
