@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 
     Spark shares no subexpressions inside lambdas, so a costly value that a lambda mentions would
-    otherwise be computed again for every element.
+    otherwise be computed again for every element. A fold over nothing, which passes its start value
+    straight to its finishing step, is by far the cheapest way to bind one.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.expr("array()"), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def let_all(values: Sequence[Column], body: Callable[..., Column]) -> Column:
@@ -25,6 +27,11 @@ def let_all(values: Sequence[Column], body: Callable[..., Column]) -> Column:
     return let(values[0], lambda bound: let_all(values[1:], partial(body, bound)))
 
 
+def is_any(value: Column, options: Iterable[object]) -> Column:
+    """``Column.isin`` as plain comparisons, which is several times faster inside a lambda."""
+    return reduce(or_, (value == option for option in options))
+
+
 def first(values: Column) -> Column:
     """The first element, or null if there is none."""
     return F.get(values, 0)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mapwright.functions.names import takes_name
+
 TEXT_FIELDS = ("first_name", "last_name", "email")
 FIELDS = (*TEXT_FIELDS, "lat", "lon")
 
@@ -14,27 +16,32 @@ EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
+@takes_name
 def raw_fields(line: Column) -> Column:
     """The line split at every comma, ignoring quotes."""
     return F.split(line, ",", -1)
 
 
+@takes_name
 def field_count(line: Column) -> Column:
     """The number of raw fields; an empty line has none."""
     return F.when(line == "", 0).otherwise(F.size(raw_fields(line)))
 
 
+@takes_name
 def raw_email(line: Column) -> Column:
     """The third raw field, or null if there is none."""
     return F.get(raw_fields(line), FIELDS.index("email"))
 
 
+@takes_name
 def is_valid(line: Column, expected_fields: Column | int = len(FIELDS)) -> Column:
     """Whether the line has the expected number of fields and an e-mail address. Never null."""
     has_email = raw_email(line).rlike(rf"\A{EMAIL_PATTERN}\z")
     return ((field_count(line) == expected_fields) & has_email).eqNullSafe(True)
 
 
+@takes_name
 def csv_fields(line: Column) -> Column:
     """The fields of a strict CSV record, still quoted; null if a quote is open or stray."""
     is_record = line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")

@@ -15,6 +15,7 @@ from mapwright.functions import geometry as G
 from mapwright.functions.arrays import flat_map, let, without_repeats
 from mapwright.functions.boxes import Box
 from mapwright.functions.measures import signed_area
+from mapwright.functions.names import takes_name
 
 EDGES_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 
@@ -111,40 +112,13 @@ class Edge(NamedTuple):
         return self.x1 + share * self.dx, self.y1 + share * self.dy
 
     def distance_to(self, x: Column, y: Column) -> Column:
-        progress = self.progress(x, y)
+        backwards = Edge(self.x2, self.y2, self.x1, self.y1)
         return (
-            F.when(progress <= 0, F.hypot(x - self.x1, y - self.y1))
-            .when(progress >= self.progress(self.x2, self.y2), F.hypot(x - self.x2, y - self.y2))
+            F.when(self.progress(x, y) <= 0, F.hypot(x - self.x1, y - self.y1))
+            .when(backwards.progress(x, y) <= 0, F.hypot(x - self.x2, y - self.y2))
             .otherwise(F.abs(self.side(x, y)) / self.length())
         )
 
-    def _straddled_by(self, other: Edge) -> Column:
-        """-1 if the other's ends lie on opposite sides of this line, 0 if one is on it, else 1."""
-        return F.signum(self.side(other.x1, other.y1)) * F.signum(self.side(other.x2, other.y2))
-
-    def meets(self, other: Edge) -> Column:
-        """Whether the edges share at least one point."""
-        return (
-            self.box().meets(other.box())
-            & (self._straddled_by(other) <= 0)
-            & (other._straddled_by(self) <= 0)
-        )
-
-    def crosses(self, other: Edge) -> Column:
-        """Whether the edges share exactly one point, and it is an end of neither."""
-        return (self._straddled_by(other) < 0) & (other._straddled_by(self) < 0)
-
-    def gap(self, other: Edge) -> Column:
-        """The least distance between the edges."""
-        return F.when(self.meets(other), 0.0).otherwise(
-            F.least(
-                self.distance_to(other.x1, other.y1),
-                self.distance_to(other.x2, other.y2),
-                other.distance_to(self.x1, self.y1),
-                other.distance_to(self.x2, self.y2),
-            )
-        )
-
 
 def edges_along(xs: Column, ys: Column) -> Column:
     """The edges between successive vertices; a lone vertex gives one edge of zero length."""
@@ -153,12 +127,13 @@ def edges_along(xs: Column, ys: Column) -> Column:
     return F.arrays_zip(*ends).cast(EDGES_TYPE)
 
 
+@takes_name
 def runs_backwards(part: Column) -> Column:
     """Whether the part is a ring that has the polygon's inside on its right."""
-    kind = part["kind"]
-    return kind.isin(G.SHELL, G.HOLE) & ((signed_area(part) < 0) == (kind == G.SHELL))
+    return G.is_ring(part) & ((signed_area(part) < 0) == (part["kind"] == G.SHELL))
 
 
+@takes_name
 def path_of(part: Column) -> Column:
     """A part's vertices without immediate repeats; rings run with the inside on their left."""
     return let(
@@ -167,10 +142,11 @@ def path_of(part: Column) -> Column:
     )
 
 
+@takes_name
 def edges_of(geom: Column, *kinds: int) -> Column:
     """The edges of all parts of the given kinds, following ``path_of``."""
     return flat_map(
-        G.parts_of(G.straight(geom), *kinds),
+        G.straight_parts(geom, *kinds),
         lambda part: let(path_of(part), lambda path: edges_along(path["x"], path["y"])),
     )
 

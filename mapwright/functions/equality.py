@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import first, last, let, rest, without_repeats
 from mapwright.functions.edges import Edge
+from mapwright.functions.names import takes_name
 
 
+@takes_name
 def shape_key(geom: Column) -> Column:
     """A value that is the same for geometries covering the same points, without tolerance.
 
@@ -17,7 +19,7 @@ def shape_key(geom: Column) -> Column:
     members, and a MULTI wrapper make no difference. Lines must be cut into the same pieces; merge
     them first where that is in doubt.
     """
-    parts = G.parts_of(G.straight(geom), G.POINT, G.LINE, G.SHELL, G.HOLE)
+    parts = G.straight_parts(geom)
     return F.array_distinct(F.sort_array(F.transform(parts, _part_key)))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import let, let_all
+from mapwright.functions.names import takes_name
 from mapwright.functions.projection import WGS84, WGS84_ELLIPSOID, is_position
 
 GEOGRAPHY_TYPE = "struct<lon:double,lat:double>"
@@ -27,6 +28,7 @@ def make_geography(lon: Column, lat: Column) -> Column:
     return F.when(lon.isNotNull() & lat.isNotNull(), position)
 
 
+@takes_name
 def to_geography(point: Column) -> Column:
     """The position of a WGS 84 point; anything else is an error."""
     lon, lat = G.point_x(point), G.point_y(point)
@@ -35,6 +37,7 @@ def to_geography(point: Column) -> Column:
     return F.when(fits, make_geography(lon, lat)).when(point.isNotNull(), refusal)
 
 
+@takes_name
 def may_be_within(position: Column, lon: float, lat: float, metres: float) -> Column:
     """A cheap test that holds for every position within ``metres`` of a centre, and few others."""
     tightest_radius = WGS84_ELLIPSOID.major * (1 - WGS84_ELLIPSOID.eccentricity_squared)

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mapwright.functions.arrays import first, largest, last, let, smallest, total
+from mapwright.functions.arrays import first, is_any, largest, last, let, smallest, total
 from mapwright.functions.boxes import Box
+from mapwright.functions.names import takes_name
 
 # Kinds of part.
 POINT, LINE, SHELL, HOLE, ARC = range(5)
@@ -52,6 +53,7 @@ def make_point(x: Column, y: Column, srid: Column | int = 0) -> Column:
     return F.when(x.isNotNull() & y.isNotNull(), point)
 
 
+@takes_name
 def make_line(path: Column, srid: Column | int = 0) -> Column:
     """The line through an array of vertices; null if there are fewer than two."""
 
@@ -62,6 +64,7 @@ def make_line(path: Column, srid: Column | int = 0) -> Column:
     return let(path, line)
 
 
+@takes_name
 def make_polygon(line: Column) -> Column:
     """The polygon inside a closed LINESTRING of four or more vertices; others are an error."""
 
@@ -79,6 +82,7 @@ def no_parts() -> Column:
     return F.array().cast(PARTS_TYPE)
 
 
+@takes_name
 def from_parts(
     parts: Column, srid: Column | int = 0, empty_type: str = "GEOMETRYCOLLECTION"
 ) -> Column:
@@ -119,19 +123,38 @@ def collect(one: Column, other: Column) -> Column:
     return from_parts(F.concat(one["parts"], other["parts"]), common_srid(one, other))
 
 
+@takes_name
 def with_srid(geom: Column, srid: Column | int) -> Column:
     """Label a geometry with a coordinate system without moving it."""
     return geom.withField("srid", F.lit(srid))
 
 
+@takes_name
 def without_heights(geom: Column) -> Column:
     flat = F.transform(geom["parts"], lambda part: make_part(part["kind"], part["xs"], part["ys"]))
     return geom.withField("parts", flat)
 
 
+@takes_name
 def parts_of(geom: Column, *kinds: int) -> Column:
     """The parts of the given kinds that have vertices."""
-    return F.filter(geom["parts"], lambda part: part["kind"].isin(*kinds) & (F.size(part["xs"]) > 0))
+    return F.filter(geom["parts"], lambda p: is_any(p["kind"], kinds) & (F.size(p["xs"]) > 0))
+
+
+@takes_name
+def straight_parts(geom: Column, *kinds: int) -> Column:
+    """``parts_of``, by default all. An arc is an error: arcs are stored but never measured."""
+    refusal = F.raise_error("Circular arcs cannot be measured; filter them out with has_arc.")
+
+    def is_wanted(part: Column) -> Column:
+        wanted = is_any(part["kind"], kinds) if kinds else F.lit(True)
+        return F.when(F.size(part["xs"]) == 0, False).when(part["kind"] == ARC, refusal).otherwise(wanted)
+
+    return F.filter(geom["parts"], is_wanted)
+
+
+def is_ring(part: Column) -> Column:
+    return is_any(part["kind"], (SHELL, HOLE))
 
 
 def vertices(part: Column) -> Column:
@@ -151,45 +174,53 @@ def ends_meet(part: Column) -> Column:
     return (first(xs) == last(xs)) & (first(ys) == last(ys))
 
 
+@takes_name
 def point_x(geom: Column) -> Column:
     """The X of a point; for other types, that of the first vertex."""
     return first(first(geom["parts"])["xs"])
 
 
+@takes_name
 def point_y(geom: Column) -> Column:
     """The Y of a point; for other types, that of the first vertex."""
     return first(first(geom["parts"])["ys"])
 
 
+@takes_name
 def point_count(geom: Column) -> Column:
     """The number of vertices as written, with repeats, ring ends and arc control points."""
     return total(geom["parts"], lambda part: F.size(part["xs"])).cast("int")
 
 
+@takes_name
 def member_count(geom: Column) -> Column:
     """The number of single points, lines, arcs and polygons."""
     return F.array_size(F.array_remove(geom["parts"]["kind"], HOLE))
 
 
+@takes_name
 def is_usable(geom: Column, types: tuple[str, ...] | None = None) -> Column:
     """Whether there is a geometry, it has a vertex and it is of one of ``types``. Never null."""
     usable = F.exists(geom["parts"], lambda part: F.size(part["xs"]) > 0)
-    return F.coalesce(usable & geom["type"].isin(*types) if types else usable, F.lit(False))
+    return F.coalesce(usable & is_any(geom["type"], types) if types else usable, F.lit(False))
 
 
+@takes_name
 def has_z(geom: Column) -> Column:
     return F.exists(geom["parts"], lambda part: first(part["zs"]).isNotNull())
 
 
+@takes_name
 def has_arc(geom: Column) -> Column:
     """Whether it is or holds a circular arc, also within a compound curve or collection."""
     return F.array_size(parts_of(geom, ARC)) > 0
 
 
+@takes_name
 def is_closed(geom: Column) -> Column:
     """Whether a curve, or every member of a multi-line, ends where it starts; else null."""
     parts = geom["parts"]
-    is_curve = geom["type"].isin("LINESTRING", "CIRCULARSTRING", "COMPOUNDCURVE")
+    is_curve = is_any(geom["type"], ("LINESTRING", *CURVES))
     return F.when(
         F.size(parts) > 0,
         F.when(is_curve, start_of(first(parts)) == end_of(last(parts))).when(
@@ -198,12 +229,7 @@ def is_closed(geom: Column) -> Column:
     )
 
 
-def straight(geom: Column) -> Column:
-    """The geometry itself; an error if it has arcs, which are stored but never measured."""
-    refusal = F.raise_error("Circular arcs cannot be measured; filter them out with has_arc.")
-    return F.when(has_arc(geom), refusal).otherwise(geom)
-
-
+@takes_name
 def bounds(geom: Column) -> Box:
     """The box around all vertices."""
     parts = geom["parts"]

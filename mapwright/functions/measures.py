@@ -2,60 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
-from mapwright.functions.arrays import let, successive, total
-
-
-def _steps(values: Column) -> Column:
-    """The change of one ordinate along each edge."""
-    return successive(values, lambda start, end: end - start)
-
-
-def _middles(values: Column) -> Column:
-    """One ordinate of the middle of each edge, relative to the first vertex.
+from mapwright.functions.arrays import let, let_all, total
+from mapwright.functions.names import takes_name
 
-    Relative values keep products precise on maps that lie far from their origin.
-    """
-    return let(
-        values[0], lambda origin: successive(values, lambda start, end: (start + end) * 0.5 - origin)
-    )
 
+def _over_edges(part: Column, term: Callable[[Column, Column, Column, Column], Column]) -> Column:
+    """Sum ``term(x1, y1, x2, y2)`` over the edges of a line or ring."""
 
-def _dot(one: Column, other: Column) -> Column:
-    return total(F.zip_with(one, other, lambda a, b: a * b))
+    def summed(xs: Column, ys: Column) -> Column:
+        ends = F.sequence(F.lit(1), F.size(xs) - 1)
+        return total(ends, lambda end: term(xs[end - 1], ys[end - 1], xs[end], ys[end]))
 
-
-def _edge_lengths(part: Column) -> Column:
-    return F.zip_with(_steps(part["xs"]), _steps(part["ys"]), lambda dx, dy: F.hypot(dx, dy))
+    return let_all([part["xs"], part["ys"]], summed)
 
 
 def part_length(part: Column) -> Column:
     """The length of one line or ring."""
-    return total(_edge_lengths(part))
+    return _over_edges(part, lambda x1, y1, x2, y2: F.hypot(x2 - x1, y2 - y1))
 
 
 def signed_area(ring: Column) -> Column:
-    """The area inside one ring: positive if it runs anticlockwise."""
-    return _dot(_middles(ring["xs"]), _steps(ring["ys"]))
+    """The area inside one ring: positive if it runs anticlockwise.
+
+    Working from the first vertex keeps products precise on maps that lie far from their origin.
+    """
+    return 0.5 * let(
+        2.0 * ring["xs"][0],
+        lambda origin: _over_edges(ring, lambda x1, y1, x2, y2: (x1 + x2 - origin) * (y2 - y1)),
+    )
 
 
 def _ring_weight(ring: Column, ring_area: Column) -> Column:
     return F.when(ring["kind"] == G.SHELL, 1.0).otherwise(-1.0) * F.abs(ring_area)
 
 
+@takes_name
 def length(geom: Column) -> Column:
     """The length of all lines; 0 for points and polygons."""
-    return total(G.parts_of(G.straight(geom), G.LINE), part_length)
+    return total(G.straight_parts(geom, G.LINE), part_length)
 
 
+@takes_name
 def perimeter(geom: Column) -> Column:
     """The length of all polygon rings, holes included; 0 for points and lines."""
     return total(G.parts_of(geom, G.SHELL, G.HOLE), part_length)
 
 
+@takes_name
 def area(geom: Column) -> Column:
     """Shells less holes, whichever way the rings run; 0 for points and lines, even closed ones."""
     rings = G.parts_of(geom, G.SHELL, G.HOLE)
@@ -67,31 +66,25 @@ def _mass(weight: Column, x: Column, y: Column) -> Column:
 
 
 def _ring_mass(ring: Column) -> Column:
-    def moment(along: Column, across: Column) -> Column:
-        mean_squares = F.zip_with(
-            _middles(along), _steps(along), lambda middle, step: middle * middle + step * step / 12
-        )
-        return _dot(mean_squares, _steps(across)) / 2
-
-    xs, ys = ring["xs"], ring["ys"]
-    return let(
-        signed_area(ring),
-        lambda size: _mass(
-            _ring_weight(ring, size),
-            xs[0] + F.try_divide(moment(xs, ys), size),
-            ys[0] - F.try_divide(moment(ys, xs), size),
-        ),
-    )
+    def mass(x0: Column, y0: Column, size: Column) -> Column:
+        def mean_square(start: Column, end: Column, origin: Column) -> Column:
+            return (start + end - 2.0 * origin) ** 2 * 0.25 + (end - start) ** 2 / 12.0
 
+        east = _over_edges(ring, lambda x1, y1, x2, y2: mean_square(x1, x2, x0) * (y2 - y1))
+        north = _over_edges(ring, lambda x1, y1, x2, y2: mean_square(y1, y2, y0) * (x1 - x2))
+        x, y = x0 + F.try_divide(east, 2.0 * size), y0 + F.try_divide(north, 2.0 * size)
+        return _mass(_ring_weight(ring, size), x, y)
 
-def _line_mass(part: Column) -> Column:
-    def mass(lengths: Column) -> Column:
-        def mean(values: Column) -> Column:
-            return values[0] + F.try_divide(_dot(_middles(values), lengths), total(lengths))
+    return let_all([ring["xs"][0], ring["ys"][0], signed_area(ring)], mass)
 
-        return _mass(total(lengths), mean(part["xs"]), mean(part["ys"]))
 
-    return let(_edge_lengths(part), mass)
+def _line_mass(part: Column) -> Column:
+    east = _over_edges(part, lambda x1, y1, x2, y2: (x1 + x2) * F.hypot(x2 - x1, y2 - y1))
+    north = _over_edges(part, lambda x1, y1, x2, y2: (y1 + y2) * F.hypot(x2 - x1, y2 - y1))
+    return let(
+        part_length(part),
+        lambda size: _mass(size, F.try_divide(east, 2.0 * size), F.try_divide(north, 2.0 * size)),
+    )
 
 
 def _centre_of(masses: Column) -> Column:
@@ -109,6 +102,7 @@ def _centre_of(masses: Column) -> Column:
     return let(F.filter(masses, lambda item: item["weight"] != 0), mean)
 
 
+@takes_name
 def centroid(geom: Column) -> Column:
     """The centre of mass as a point: by area if there is any, else by length, else by count."""
     starts = F.transform(
@@ -119,7 +113,7 @@ def centroid(geom: Column) -> Column:
     )
     centre = F.coalesce(
         _centre_of(F.transform(G.parts_of(geom, G.SHELL, G.HOLE), _ring_mass)),
-        _centre_of(F.transform(G.parts_of(G.straight(geom), G.LINE, G.SHELL), _line_mass)),
+        _centre_of(F.transform(G.straight_parts(geom, G.LINE, G.SHELL), _line_mass)),
         _centre_of(starts),
     )
     return let(centre, lambda spot: G.make_point(spot["x"], spot["y"], geom["srid"]))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mapwright.functions.arrays import first, let
+from mapwright.functions.names import takes_name
 
 # A decimal number with an optional sign and exponent; neither NaN nor infinity.
 NUMBER_PATTERN = r"[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+"
@@ -16,11 +17,13 @@ COORDINATE_TYPE = "decimal(38,18)"
 NEGLIGIBLE = 1e-6
 
 
+@takes_name
 def denoised(measure: Column) -> Column:
     """The measure, or 0 if it is missing or negligible."""
     return F.when(measure >= NEGLIGIBLE, measure).otherwise(0.0)
 
 
+@takes_name
 def to_decimal(text: Column) -> Column:
     """Read a number, spaces around it allowed, to 18 places; null if it is none or too large."""
     # Sizing it up as a double first spares the decimal reader absurd exponents.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import let, let_all
+from mapwright.functions.names import takes_name
 
 UNLABELLED, WGS84, SOLDNER_BERLIN = 0, 4326, 3068
 
@@ -50,11 +51,13 @@ def is_position(lon: Column, lat: Column) -> Column:
     return F.coalesce(lon.between(-180, 180) & lat.between(-90, 90), F.lit(False))
 
 
+@takes_name
 def assume_wgs84(geom: Column) -> Column:
     """Label a geometry as WGS 84 if it is unlabelled."""
     return G.with_srid(geom, F.when(geom["srid"] == UNLABELLED, WGS84).otherwise(geom["srid"]))
 
 
+@takes_name
 def is_projectable(geom: Column) -> Column:
     """Whether ``to_grid`` can take the geometry. Never null."""
     in_range = F.forall(
@@ -66,6 +69,7 @@ def is_projectable(geom: Column) -> Column:
     return F.coalesce((srid == SOLDNER_BERLIN) | ((srid == WGS84) & in_range), F.lit(False))
 
 
+@takes_name
 def to_grid(geom: Column) -> Column:
     """Move every vertex from WGS 84 to the grid.
 

@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
-from mapwright.functions.arrays import let, successive
+from mapwright.functions.arrays import is_any, let, successive
+from mapwright.functions.names import takes_name
 from mapwright.functions.numbers import NUMBER_PATTERN, plain_text
 
 
-def _well_formed(ordinates: int) -> str:
-    """The pattern of text whose vertices all have this many ordinates.
+def _well_formed(ordinates: int, number: str = NUMBER_PATTERN) -> str:
+    """The pattern of text in capitals and plain spaces whose vertices have so many ordinates.
 
     Repetitions are possessive, so matching needs linear time and no stack however long the text.
     """
-    tag = r"\s*+Z?+\s*+" if ordinates == 3 else r"\s*+"
-    comma = r"\s*+,\s*+"
+    tag = " *+Z?+ *+" if ordinates == 3 else " *+"
 
     def listed(item: str, repeats: str = "*+", step: int = 1) -> str:
-        return rf"\(\s*+(?:{item})(?:{(comma + f'(?:{item})') * step}){repeats}\s*+\)"
+        return rf"\( *+(?:{item})(?:{f' *+, *+(?:{item})' * step}){repeats} *+\)"
 
     def tagged(bodies: dict[str, str]) -> str:
-        return "|".join(rf"{name}{tag}(?:{body}|(?<=\s)EMPTY)" for name, body in bodies.items())
+        return "|".join(f"{name}{tag}(?:{body}|(?<= )EMPTY)" for name, body in bodies.items())
 
-    vertex = r"\s++".join([NUMBER_PATTERN] * ordinates)
-    point = rf"\(\s*+{vertex}\s*+\)"
+    vertex = " ++".join([number] * ordinates)
+    point = rf"\( *+{vertex} *+\)"
     line = listed(vertex, "++")
     arc = listed(vertex, "++", step=2)
     polygon = listed(listed(vertex, "{3,}+"))
@@ -40,13 +42,15 @@ def _well_formed(ordinates: int) -> str:
         "COMPOUNDCURVE": listed(f"{line}|CIRCULARSTRING{tag}{arc}"),
         "GEOMETRYCOLLECTION": listed(tagged(single)),
     }
-    return rf"(?i)\A\s*+(?:{tagged(single | composite)})\s*+\z"
+    return rf"\A *+(?:{tagged(single | composite)}) *+\z"
 
 
-_FLAT_TEXT = _well_formed(2)
-_TEXT_WITH_HEIGHTS = _well_formed(3)
+_FLAT_TEXT, _TEXT_WITH_HEIGHTS = _well_formed(2), _well_formed(3)
+# Nearly all text is like this: it needs no tidying, and none of its numbers can overflow.
+_PLAIN_TEXT = _well_formed(2, r"-?+[0-9]{1,99}+(?![0-9])\.?+[0-9]*+")
 
 
+@takes_name
 def from_wkt(text: Column, srid: Column | int = 0) -> Column:
     """The geometry that ``text`` describes; null if the text is null or unreadable.
 
@@ -54,85 +58,86 @@ def from_wkt(text: Column, srid: Column | int = 0) -> Column:
     if it is malformed, a number is not finite, a run has too few vertices, a ring is open or the
     runs of a compound curve do not follow on from each other.
     """
-    keyword = F.regexp_extract(text, f"(?i){'|'.join(G.TYPES)}", 0)
-    ordinates = F.when(text.rlike(_FLAT_TEXT), 2).when(text.rlike(_TEXT_WITH_HEIGHTS), 3)
-
-    def read(type_name: Column, width: Column) -> Column:
-        geom = let(
-            F.transform(_runs(text, type_name), lambda run: _read_part(run, type_name, width)),
-            lambda parts: F.when(
-                _is_sound(type_name, parts), G.make_geometry(type_name, parts, srid)
-            ),
+
+    def accepted(tidy: Column, has_z: Column) -> Column:
+        return F.when(has_z.isNotNull(), F.struct(tidy.alias("text"), has_z.alias("has_z")))
+
+    def checked(tidy: Column) -> Column:
+        numbers = F.regexp_extract_all(tidy, F.lit(NUMBER_PATTERN), 0).cast("array<double>")
+        is_finite = F.forall(numbers, lambda number: F.abs(number) < math.inf)
+        has_z = F.when(tidy.rlike(_FLAT_TEXT), False).when(tidy.rlike(_TEXT_WITH_HEIGHTS), True)
+        return F.when(is_finite, accepted(tidy, has_z))
+
+    def read(tidy: Column, has_z: Column, type_name: Column) -> Column:
+        return let(
+            F.transform(_runs(tidy, type_name), lambda run: _read_part(run, type_name, has_z)),
+            lambda parts: F.when(_joins_up(type_name, parts), G.make_geometry(type_name, parts, srid)),
         )
-        return F.when(width.isNotNull(), geom)
 
+    tidied = F.translate(text, ascii_lowercase + "\t\n\v\f\r", ascii_uppercase + " " * 5)
+    source = F.when(text.rlike(_PLAIN_TEXT), accepted(text, F.lit(False))).otherwise(
+        let(tidied, checked)
+    )
     return let(
-        let(keyword, _capitals),
-        lambda type_name: let(ordinates, lambda width: read(type_name, width)),
+        source,
+        lambda found: F.when(
+            found.isNotNull(),
+            let(_type_name(found["text"]), partial(read, found["text"], found["has_z"])),
+        ),
     )
 
 
-def _capitals(keyword: Column) -> Column:
-    translated = F.translate(keyword, ascii_lowercase, ascii_uppercase)
-    return F.when(keyword.isin(*G.TYPES), keyword).otherwise(translated)
+def _type_name(text: Column) -> Column:
+    word = F.substring_index(F.ltrim(F.substring_index(text, "(", 1)), " ", 1)
+    return F.substring_index(word, "Z", 1)
 
 
 def _runs(text: Column, type_name: Column) -> Column:
     """Cut well-formed text into coordinate runs, each with the keyword and brackets before it."""
-    for blank in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
     bracketed = (
         F.when(type_name == "MULTIPOINT", F.replace(text, F.lit(","), F.lit(")(")))
-        .when(type_name == "GEOMETRYCOLLECTION", F.regexp_replace(text, r"(?i)EMPTY *[,)]", "()"))
+        .when(type_name == "GEOMETRYCOLLECTION", F.regexp_replace(text, "EMPTY *[,)]", "()"))
         .otherwise(text)
     )
     return F.filter(F.split(bracketed, r"\)"), lambda run: run.contains("("))
 
 
-def _read_part(run: Column, type_name: Column, width: Column) -> Column:
-    opens_polygon = F.replace(run, F.lit(" ")).contains("((")
+def _read_part(run: Column, type_name: Column, has_z: Column) -> Column:
+    opens_polygon = run.contains("((") | F.replace(run, F.lit(" ")).contains("((")
     kind = (
-        F.when(type_name.endswith("POINT"), G.POINT)
+        F.when(type_name.endswith("POLYGON"), F.when(opens_polygon, G.SHELL).otherwise(G.HOLE))
+        .when(type_name.endswith("POINT"), G.POINT)
         .when(type_name.endswith("LINESTRING"), G.LINE)
-        .when(
-            type_name.endswith("POLYGON"),
-            F.when(run.contains("((") | opens_polygon, G.SHELL).otherwise(G.HOLE),
-        )
-        .when(run.rlike("(?i)CIRCULARSTRING"), G.ARC)
-        .when((type_name == "COMPOUNDCURVE") | run.rlike("(?i)LINESTRING"), G.LINE)
-        .when(run.rlike("(?i)POINT"), G.POINT)
-        .when(run.rlike("(?i)POLYGON"), G.SHELL)
+        .when(run.contains("CIRCULARSTRING"), G.ARC)
+        .when((type_name == "COMPOUNDCURVE") | run.contains("LINESTRING"), G.LINE)
+        .when(run.contains("POINT"), G.POINT)
+        .when(run.contains("POLYGON"), G.SHELL)
         .otherwise(G.HOLE)
     )
-    words = F.split(F.replace(F.substring_index(run, "(", -1), F.lit(","), F.lit(" ")), " ")
 
-    def part(numbers: Column) -> Column:
-        def axis(offset: int) -> Column:
-            places = F.sequence(F.lit(offset), F.size(numbers) - 1, width)
-            picked = F.transform(places, lambda place: numbers[place])
-            return F.when(F.size(numbers) > 0, picked).otherwise(numbers)
+    def part(vertices: Column) -> Column:
+        def axis(word: Callable[[Column], Column]) -> Column:
+            return F.transform(vertices, lambda vertex: word(vertex).cast("double"))
 
-        return G.make_part(kind, axis(0), axis(1), F.when(width == 3, axis(2)))
+        leading = axis(lambda vertex: F.substring_index(F.ltrim(vertex), " ", 1))
+        middle = axis(lambda vertex: F.regexp_extract(vertex, "[^ ] +([^ ]+)", 1))
+        trailing = axis(lambda vertex: F.substring_index(F.rtrim(vertex), " ", -1))
+        ys = F.when(has_z, middle).otherwise(trailing)
+        return G.make_part(kind, leading, ys, F.when(has_z, trailing))
 
-    return let(F.array_remove(words, "").cast("array<double>"), part)
+    listed = F.split(F.substring_index(run, "(", -1), ",")
+    return let(F.when(run.endswith("("), F.array()).otherwise(listed), part)
 
 
-def _is_sound(type_name: Column, parts: Column) -> Column:
-    """The rules that a pattern cannot state, because they compare numbers."""
-
-    def is_faulty(part: Column) -> Column:
-        axes = part["xs"], part["ys"], part["zs"]
-        overflows = (F.greatest(*map(F.array_max, axes)) == math.inf) | (
-            F.least(*map(F.array_min, axes)) == -math.inf
-        )
-        is_open = part["kind"].isin(G.SHELL, G.HOLE) & ~G.ends_meet(part)
-        return (overflows | is_open).eqNullSafe(True)
-
+def _joins_up(type_name: Column, parts: Column) -> Column:
+    """Whether every ring is closed, and the runs of a compound curve lie end to end."""
     joints = successive(parts, lambda part, following: G.end_of(part) == G.start_of(following))
-    is_broken = (type_name == "COMPOUNDCURVE") & F.array_contains(joints, False)
-    return ~F.exists(parts, is_faulty) & ~is_broken
+    return F.when(type_name == "COMPOUNDCURVE", ~F.array_contains(joints, False)).otherwise(
+        ~F.exists(parts, lambda part: G.is_ring(part) & G.ends_meet(part).eqNullSafe(False))
+    )
 
 
+@takes_name
 def to_wkt(geom: Column) -> Column:
     """Standard text for a geometry, such as ``POLYGON((0 0,4.5 0,4.5 3,0 0))``.
 
@@ -148,7 +153,7 @@ def to_wkt(geom: Column) -> Column:
             ),
             ",",
         )
-        is_single = type_name.isin("POINT", "LINESTRING", "POLYGON", "CIRCULARSTRING")
+        is_single = is_any(type_name, ("POLYGON", "POINT", "LINESTRING", "CIRCULARSTRING"))
         return (
             F.when(F.size(parts) == 0, F.concat(type_name, F.lit(" EMPTY")))
             .when(is_single, F.concat(type_name, tag, members))
@@ -163,13 +168,10 @@ def _write_part(part: Column, following: Column, type_name: Column) -> Column:
     is_named = ((type_name == "GEOMETRYCOLLECTION") & (kind != G.HOLE)) | (
         (type_name == "COMPOUNDCURVE") & (kind == G.ARC)
     )
-    ends_polygon = kind.isin(G.SHELL, G.HOLE) & ~following["kind"].eqNullSafe(G.HOLE)
-    positions = F.transform(
-        part["xs"],
-        lambda x, index: F.array_join(
-            F.transform(F.array(x, part["ys"][index], part["zs"][index]), plain_text), " "
-        ),
-    )
+    ends_polygon = G.is_ring(part) & ~following["kind"].eqNullSafe(G.HOLE)
+    flat = F.zip_with(part["xs"], part["ys"], lambda x, y: F.concat_ws(" ", *map(plain_text, (x, y))))
+    raised = F.zip_with(flat, part["zs"], lambda xy, z: F.concat_ws(" ", xy, plain_text(z)))
+    positions = F.when(part["zs"].isNull(), flat).otherwise(raised)
     text = F.concat_ws(
         "",
         F.when(is_named, G.kind_name(kind)),

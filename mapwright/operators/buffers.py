@@ -24,6 +24,7 @@ CHORD_ANGLE = math.pi / 16
 # Absorbs rounding where a rectangle and a fan abut, and on the outline itself.
 SEAM = 1e-9
 
+RIM_COLUMNS = ("x1", "y1", "x2", "y2", "x3", "y3")
 RIMS_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double,x3:double,y3:double>>"
 
 
@@ -43,11 +44,11 @@ def rim_loops(layer: DataFrame) -> DataFrame:
     A ring gives one walk, an open line one that goes there and back, and a closed line two.
     """
     kept = attributes(layer)
-    parts = G.parts_of(G.straight(F.col("geom")), G.POINT, G.LINE, G.SHELL, G.HOLE)
+    parts = G.straight_parts("geom")
     paths = computed_once(
         layer.select(*kept, F.explode(parts).alias("part")),
-        is_ring=F.col("part.kind").isin(G.SHELL, G.HOLE),
-        path=path_of(F.col("part")),
+        is_ring=G.is_ring(F.col("part")),
+        path=path_of("part"),
     )
     path, loop = F.col("path"), F.col("loop")
     forth, back = rest(path), rest(F.reverse(path))
@@ -112,14 +113,19 @@ def rim_covers(x: Column, y: Column, radius: float, outline: bool) -> Column:
 
 
 def buffer_edges(layer: DataFrame, radius: float) -> DataFrame:
-    """Edges of closed curves that wind around exactly the points in each feature's buffer.
+    """``offset_edges`` for every feature of a layer."""
+    rims = rim_loops(layer).select(*attributes(layer), F.inline_outer("edges"))
+    return offset_edges(rims, radius)
+
+
+def offset_edges(rims: DataFrame, radius: float) -> DataFrame:
+    """Edges of closed curves that wind around exactly the points in the buffer of the rims.
 
     The curves are the sum of the outlines of all rectangles and fans, so they cross themselves
     wherever those overlap. An overlay dissolves them.
     """
     check_radius(radius)
-    kept = attributes(layer)
-    rims = with_corners(rim_loops(layer).select(*kept, F.inline_outer("edges")))
+    kept = rims.drop(*RIM_COLUMNS).columns
     rim = Edge.columns()
     nx, ny, turn, step = F.col("nx"), F.col("ny"), F.col("turn"), F.col("step")
     # At a concave corner the curve takes two steps: in to the vertex and out again.
@@ -138,6 +144,8 @@ def buffer_edges(layer: DataFrame, radius: float) -> DataFrame:
             for start, end, normal, tangent, next_normal in axes
         ]
 
-    return rims.withColumn("step", F.explode(F.sequence(F.lit(0), steps))).select(
-        *kept, *Edge(*position(step - 1), *position(step)).named()
+    return (
+        with_corners(rims)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
+        .select(*kept, *Edge(*position(step - 1), *position(step)).named())
     )

@@ -53,7 +53,7 @@ def geometry_anti_join(rows: DataFrame, others: DataFrame, by: Sequence[str] = (
     geom = F.col("geom")
     keyed = checkpoint(with_shape_key(rows))
     # Equal shapes have equal bounds, which rules out most others before their key is worked out.
-    bounds = F.xxhash64(*G.bounds(geom)).alias("_bounds")
+    bounds = F.xxhash64(*G.bounds("geom")).alias("_bounds")
     rivals = lookup_join(
         computed_once(others.where(geom.isNotNull()), _bounds=bounds),
         keyed.select(bounds).distinct(),
@@ -66,7 +66,7 @@ def geometry_anti_join(rows: DataFrame, others: DataFrame, by: Sequence[str] = (
 
 def position_anti_join(points: DataFrame, others: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``geometry_anti_join`` for point layers, where two plain numbers are the whole key."""
-    position = {"_x": G.point_x(F.col("geom")), "_y": G.point_y(F.col("geom"))}
+    position = {"_x": G.point_x("geom"), "_y": G.point_y("geom")}
     placed = checkpoint(points.withColumns(position))
     known = others.withColumns(position).select(*position, *by).distinct()
     return balanced_join(placed, known, [*position, *by], "left_anti").select(*points.columns)

@@ -36,7 +36,7 @@ def line_intersections(left: DataFrame, right: DataFrame, by: Sequence[str] = ()
         return F.forall("stretches", lambda stretch: Edge.of(stretch).distance_to(x, y) > noise)
 
     edges = F.concat("stretches", F.filter("points", is_isolated))
-    geom = G.from_parts(F.col("parts"), F.col("_srid"))
+    geom = G.from_parts("parts", F.col("_srid"))
     return dissolve_edges(shared, keys, edges).withColumn("geom", geom).drop("parts", "_srid")
 
 
@@ -50,10 +50,11 @@ def clipped_lengths(lines: DataFrame, polygons: DataFrame) -> DataFrame:
     edge_keys = [*attributes(lines), "place"]
     pair_keys = attributes(lines) + attributes(polygons)
     edge, piece, contact = Edge.of("edge"), Edge.of("piece"), Edge.of("contact")
-    numbered = F.posexplode(edges_of(F.col("geom"), G.LINE)).alias("place", "edge")
+    numbered = F.posexplode(edges_of("geom", G.LINE)).alias("place", "edge")
     edges = checkpoint(lines.select(*attributes(lines), F.col("geom.srid").alias("_srid"), numbered))
     segment = G.make_line(F.array(edge.start(), edge.end()), F.col("_srid"))
-    contacts = checkpoint(contact_join(edges.withColumn("geom", segment), polygons))
+    segments = edges.withColumn("geom", segment).withColumnRenamed("edge", "_edge")
+    contacts = checkpoint(contact_join(segments, polygons).withColumnRenamed("_edge", "edge"))
     cuts = contacts.select(*edges.columns, "contact").unionByName(edges, allowMissingColumns=True)
     pieces = checkpoint(cut_at_contacts(cuts, [*edge_keys, "_srid"], covers=F.lit(False)))
 

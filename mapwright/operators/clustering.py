@@ -33,8 +33,8 @@ def density_clusters(points: DataFrame, key: str, reach: float, min_points: int)
     core points form a cluster, named after their lowest key. A 'border' point joins the lowest
     cluster among its core neighbours, and the rest is 'noise'.
     """
-    geom, position = F.col("geom"), ["x", "y"]
-    points = checkpoint(points.select(key, G.point_x(geom).alias("x"), G.point_y(geom).alias("y")))
+    position = ["x", "y"]
+    points = checkpoint(points.select(key, G.point_x("geom").alias("x"), G.point_y("geom").alias("y")))
     spots = checkpoint(
         points.groupBy(*position)
         .agg(F.count("*").alias("weight"), F.min(key).alias("spot"))

@@ -23,7 +23,7 @@ SHAPE_KEY = ("_shape_hash", "_shape")
 
 def with_shape_key(layer: DataFrame) -> DataFrame:
     """Add the ``SHAPE_KEY`` columns, which are equal for features that cover the same points."""
-    keyed = computed_once(layer, _shape=shape_key(F.col("geom")))
+    keyed = computed_once(layer, _shape=shape_key("geom"))
     return keyed.withColumn("_shape_hash", F.xxhash64("_shape"))
 
 
@@ -38,9 +38,8 @@ def distinct_shapes(layer: DataFrame, key: str, by: Sequence[str] = ()) -> DataF
 
 def distinct_positions(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per position and ``by``, with its ``x``, ``y`` and number of ``points``."""
-    geom = F.col("geom")
     return (
-        points.groupBy(G.point_x(geom).alias("x"), G.point_y(geom).alias("y"), "geom.srid", *by)
+        points.groupBy(G.point_x("geom").alias("x"), G.point_y("geom").alias("y"), "geom.srid", *by)
         .agg(F.count("*").alias("points"))
         .withColumn("geom", G.make_point(F.col("x"), F.col("y"), F.col("srid")))
         .drop("srid")

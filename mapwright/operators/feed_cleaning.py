@@ -68,7 +68,7 @@ def with_typed_fields(rows: DataFrame, fields: Column) -> DataFrame:
     raw = F.col("_fields")
     values = {name: text.field_value(F.get(raw, place)) for place, name in enumerate(text.FIELDS)}
     texts = computed_once(rows, _fields=fields).withColumns(values)
-    numbers = computed_once(texts, _lat=to_decimal(F.col("lat")), _lon=to_decimal(F.col("lon")))
+    numbers = computed_once(texts, _lat=to_decimal("lat"), _lon=to_decimal("lon"))
     is_typed = F.size(raw).eqNullSafe(len(text.FIELDS))
     for name in ("lat", "lon"):
         is_typed &= F.col(name).isNull() | F.col(f"_{name}").isNotNull()

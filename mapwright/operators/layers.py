@@ -22,18 +22,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def parse_layer(rows: DataFrame, srid: Column | int = 0, text: str = "wkt") -> DataFrame:
     """Add ``geom`` from a column of well-known text; it is null where that is unreadable."""
-    return computed_once(rows, geom=from_wkt(F.col(text), srid))
+    return computed_once(rows, geom=from_wkt(text, srid))
 
 
 def usable(layer: DataFrame, types: tuple[str, ...] | None = None) -> DataFrame:
     """The rows that have a non-empty geometry of one of ``types``."""
-    return layer.where(G.is_usable(F.col("geom"), types))
+    return layer.where(G.is_usable("geom", types))
 
 
 def blank_unusable(layer: DataFrame, types: tuple[str, ...] | None = None) -> DataFrame:
     """All rows, with a null geometry in place of one that is empty or not of ``types``."""
     geom = F.col("geom")
-    return layer.withColumn("geom", F.when(G.is_usable(geom, types), geom))
+    return layer.withColumn("geom", F.when(G.is_usable("geom", types), geom))
 
 
 def attributes(layer: DataFrame) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +12,32 @@ from mapwright.functions import geometry as G
 from mapwright.functions.arrays import chunks, let, successive
 from mapwright.functions.boxes import Box
 from mapwright.functions.edges import Edge, box_around, encloses
+from mapwright.functions.names import takes_name
 from mapwright.operators.layers import computed_once
 from mapwright.session import task_count
 
 CHUNK_EDGES = 16
 
+# On which side of the other edge each end of a pair of edges lies.
+_SIDES = ("_start", "_end", "_other_start", "_other_end")
 
+
+@takes_name
 def boxed_chunks(edges: Column) -> Column:
-    """Cut an array of edges into short runs, each with its box."""
-    return F.transform(
-        chunks(edges, CHUNK_EDGES),
-        lambda run: F.struct(box_around(run).struct().alias("box"), run.alias("edges")),
+    """Cut an array of edges into short runs, each with a box around it.
+
+    A lone run is not worth measuring, and gets the whole plane.
+    """
+    plane = Box(*map(F.lit, (-math.inf, -math.inf, math.inf, math.inf)))
+
+    def boxed(run: Column, box: Box) -> Column:
+        return F.struct(box.struct().alias("box"), run.alias("edges"))
+
+    return let(
+        edges,
+        lambda items: F.when(F.size(items) <= CHUNK_EDGES, F.array(boxed(items, plane))).otherwise(
+            F.transform(chunks(items, CHUNK_EDGES), lambda run: boxed(run, box_around(run)))
+        ),
     )
 
 
@@ -50,30 +66,57 @@ def near_edges(rows: DataFrame, one: str, other: str, reach: Column | float = 0.
     )
 
 
-def contact_of(one: Edge, other: Edge) -> Column:
-    """What two edges that meet share, as an edge from its lesser end; a point has zero length."""
-    before, after = other.side(one.x1, one.y1), other.side(one.x2, one.y2)
-    first_side, second_side = one.side(other.x1, other.y1), one.side(other.x2, other.y2)
-    box, other_box = one.box(), other.box()
-    overlap = Box(
-        F.greatest(box.xmin, other_box.xmin),
-        F.greatest(box.ymin, other_box.ymin),
-        F.least(box.xmax, other_box.xmax),
-        F.least(box.ymax, other_box.ymax),
+def with_meeting(pairs: DataFrame) -> DataFrame:
+    """Add whether ``edge`` and ``other`` share a point, as ``meets``, and whether they ``cross``.
+
+    They cross if they share exactly one point that is an end of neither. The four side tests get a
+    step of their own, which keeps the generated methods small enough for the JVM to compile.
+    """
+    edge, other = Edge.of("edge"), Edge.of("other")
+    sides = other.side(*edge[:2]), other.side(*edge[2:]), edge.side(*other[:2]), edge.side(*other[2:])
+    # Each is -1 if one edge has its ends on both sides of the other's line, and 0 if one is on it.
+    straddles = "signum(_start) * signum(_end), signum(_other_start) * signum(_other_end)"
+    return computed_once(pairs, **dict(zip(_SIDES, sides))).withColumns(
+        {
+            "meets": F.expr(f"greatest({straddles}) <= 0") & edge.box().meets(other.box()),
+            "cross": F.expr(f"greatest({straddles}) < 0"),
+        }
     )
 
+
+def with_contact(pairs: DataFrame) -> DataFrame:
+    """Add what the edges of ``with_meeting`` share as ``contact``; null if they do not meet.
+
+    A contact is an edge that starts at its lesser end. A shared point has zero length.
+    """
+    boxes = zip((F.greatest, F.greatest, F.least, F.least), Edge.of("edge").box(), Edge.of("other").box())
+    overlap = Box(*(inner(side, other_side) for inner, side, other_side in boxes))
+    bounded = computed_once(pairs, _overlap=F.when(F.col("meets"), overlap.struct()))
+    return computed_once(bounded, contact=_contact("_overlap")).drop("_overlap", *_SIDES)
+
+
+def contacts_of(pairs: DataFrame) -> DataFrame:
+    """The pairs whose ``edge`` and ``other`` meet, with their ``contact``."""
+    return with_contact(with_meeting(pairs).where("meets"))
+
+
+@takes_name
+def _contact(overlap_box: Column) -> Column:
+    edge, other, overlap = Edge.of("edge"), Edge.of("other"), Box.of(overlap_box)
+    start, end, other_start, other_end = map(F.col, _SIDES)
+
     def meeting(axis: int) -> Column:
         # Dividing only once gives a crossing the same value whichever edges it is computed from.
-        crossing = (before * one[axis + 2] - after * one[axis]) / (before - after)
+        crossing = (start * edge[axis + 2] - end * edge[axis]) / (start - end)
         return (
-            F.when(before == 0, one[axis])
-            .when(after == 0, one[axis + 2])
-            .when(first_side == 0, other[axis])
-            .when(second_side == 0, other[axis + 2])
+            F.when(start == 0, edge[axis])
+            .when(end == 0, edge[axis + 2])
+            .when(other_start == 0, other[axis])
+            .when(other_end == 0, other[axis + 2])
             .otherwise(F.least(F.greatest(crossing, overlap[axis]), overlap[axis + 2]))
         )
 
-    falls = one.dx * one.dy < 0
+    falls = edge.dx * edge.dy < 0
     stretch = Edge(
         overlap.xmin,
         F.when(falls, overlap.ymax).otherwise(overlap.ymin),
@@ -82,12 +125,8 @@ def contact_of(one: Edge, other: Edge) -> Column:
     )
     x, y = meeting(0), meeting(1)
     stretch, point = (Edge(*(value + 0.0 for value in ends)) for ends in (stretch, (x, y, x, y)))
-    return F.when((before == 0) & (after == 0), stretch.struct()).otherwise(point.struct())
-
-
-def with_contact(pairs: DataFrame, one: Edge, other: Edge) -> DataFrame:
-    """Keep the pairs of edges that meet, and add what they share as ``contact``."""
-    return computed_once(pairs.where(one.meets(other)), contact=contact_of(one, other))
+    shared = F.when((start == 0) & (end == 0), stretch.struct()).otherwise(point.struct())
+    return F.when(overlap_box.isNotNull(), shared)
 
 
 def cut_at_contacts(contacts: DataFrame, keys: Sequence[str], covers: Column) -> DataFrame:
@@ -170,7 +209,7 @@ def _free_pieces(rows: DataFrame, keys: Sequence[str], edges: Column, skip: Colu
     )
     # Every edge meets itself, which keeps it in the result without cutting it.
     cuts = (place != other_place) & (edge.is_point() | ~(is_joint | other.is_point()))
-    contacts = with_contact(pairs, edge, other).where(cuts | (place == other_place))
+    contacts = computed_once(contacts_of(pairs), _kept=cuts | (place == other_place)).where("_kept")
     pieces = cut_at_contacts(
         contacts.withColumn("contact", F.when(place != other_place, F.col("contact"))),
         [*keys, "place"],

@@ -20,7 +20,8 @@ from mapwright.session import checkpoint, together
 # Each grid has 2**3 by 2**3 cells for every cell of the one before.
 LEVEL_BITS = 3
 MAX_DEPTH = 10
-ROWS_PER_LEAF = 16
+# The search goes on to the first grid whose cells are this empty, on average and at most.
+ROWS_PER_LEAF, MOST_POINTS_PER_LEAF = 16, 256
 
 
 def nearest_join(shapes: DataFrame, shape_key: str, points: DataFrame, point_key: str) -> DataFrame:
@@ -29,13 +30,13 @@ def nearest_join(shapes: DataFrame, shape_key: str, points: DataFrame, point_key
     Points within ``NEGLIGIBLE`` of the least distance tie, and the lowest key wins. Both values
     are null if there are no points. Keys must be unique and geometries usable.
     """
-    spark, geom = shapes.sparkSession, F.col("geom")
+    spark = shapes.sparkSession
     x, y = F.col("x"), F.col("y")
     outlines = shapes.select(
-        shape_key, G.bounds(geom).struct().alias("box"), outline_edges(geom).alias("outline")
+        shape_key, G.bounds("geom").struct().alias("box"), outline_edges("geom").alias("outline")
     )
     spots = (
-        points.groupBy(G.point_x(geom).alias("x"), G.point_y(geom).alias("y"))
+        points.groupBy(G.point_x("geom").alias("x"), G.point_y("geom").alias("y"))
         .agg(F.min(point_key).alias(point_key))
         .withColumn("box", Box(x, y, x, y).struct())
     )
@@ -90,9 +91,15 @@ def _with_leaves(outlines: DataFrame, spots: DataFrame) -> tuple[DataFrame, Data
         .collect()
     )
     depth = next(d for d in depths if occupied[d] * ROWS_PER_LEAF >= occupied[MAX_DEPTH])
+    while depth < MAX_DEPTH and not _crowded(spots, cell(depth)).isEmpty():
+        depth += 1
     return outlines.withColumn("cell", cell(depth)), spots.withColumn("cell", cell(depth)), depth
 
 
+def _crowded(spots: DataFrame, cell: Column) -> DataFrame:
+    return spots.groupBy(cell).count().where(F.col("count") > MOST_POINTS_PER_LEAF)
+
+
 def _ancestor(cell: Column, levels: int) -> Column:
     column, row = F.shiftright(cell, 32), cell.bitwiseAND(2**32 - 1)
     shift = LEVEL_BITS * levels

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import flat_map, let
 from mapwright.functions.edges import Edge, edges_along, runs_backwards
+from mapwright.functions.names import takes_name
 from mapwright.functions.numbers import denoised
 from mapwright.operators import buffers
 from mapwright.operators.layers import attributes
@@ -61,9 +62,9 @@ def fitted_tile(extent: Column, edge_count: Column) -> Column:
 def polygon_edges(layer: DataFrame) -> DataFrame:
     """One row for each edge of each ring, directed so that the polygon is on its left."""
     kept, part, edge = attributes(layer), F.col("part"), Edge.columns()
-    rings = layer.select(*kept, F.explode(G.parts_of(F.col("geom"), G.SHELL, G.HOLE)).alias("part"))
+    rings = layer.select(*kept, F.explode(G.parts_of("geom", G.SHELL, G.HOLE)).alias("part"))
     return (
-        rings.withColumn("backwards", runs_backwards(part))
+        rings.withColumn("backwards", runs_backwards("part"))
         .select(*kept, "backwards", F.inline(edges_along(part["xs"], part["ys"])))
         .select(*kept, *_reversed_if(F.col("backwards"), edge).named())
     )
@@ -114,7 +115,7 @@ def overlay_pairs(
 def buffer(layer: DataFrame, keys: Sequence[str], radius: float, outline: bool = False) -> DataFrame:
     """The ``area`` of each feature's buffer and, with ``outline``, its ``parts``."""
     geom = F.col("geom")
-    tile = fitted_tile(G.bounds(geom).extent() + 2 * radius, 6 * G.point_count(geom) + 32)
+    tile = fitted_tile(G.bounds("geom").extent() + 2 * radius, 6 * G.point_count("geom") + 32)
     edges = buffers.buffer_edges(layer.select(*keys, tile.alias("tile"), geom), radius)
     return overlay(edges, None, keys, {"area": union}, union if outline else None)
 
@@ -263,6 +264,7 @@ def _crossing_x(one: Edge, other: Edge) -> Column:
     )
 
 
+@takes_name
 def _crossings(pieces: Column) -> Column:
     def with_later(piece: Column, index: Column) -> Column:
         one = Edge.of(piece)
@@ -298,7 +300,7 @@ def _slabs(tiles: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> Data
     A tile without boundary leaves one row of nulls, so that its key stays in the result.
     """
     edges, cuts, slab, edge = F.col("edges"), F.col("cuts"), F.col("slab"), Edge.columns()
-    all_cuts = F.concat(edges["x1"], edges["x2"], _crossings(F.col("pieces")))
+    all_cuts = F.concat(edges["x1"], edges["x2"], _crossings("pieces"))
     start, stop = (F.array_position(cuts, x).cast("int") for x in (edge.x1, edge.x2))
     left, right = cuts[slab - 1], cuts[slab]
     return (

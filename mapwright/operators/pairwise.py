@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import first, let, smallest
 from mapwright.functions.edges import Edge, edges_of, encloses
+from mapwright.functions.names import takes_name
 from mapwright.functions.numbers import NEGLIGIBLE
 from mapwright.operators import linework, overlay
 from mapwright.operators.layers import computed_once
 
-_STRAIGHT = G.POINT, G.LINE, G.SHELL, G.HOLE
-
 
+@takes_name
 def outline_edges(geom: Column) -> Column:
     """All edges of a geometry, as ``rings`` and ``others``, for ``point_distances``."""
     return F.struct(
@@ -48,8 +48,8 @@ def shortest_lines(pairs: DataFrame, keys: Sequence[str], start: Column, end: Co
     chunked = computed_once(
         pairs,
         _inner=F.when(G.common_srid(start, end).isNotNull(), inner),
-        _starts=linework.boxed_chunks(edges_of(start, *_STRAIGHT)),
-        _ends=linework.boxed_chunks(edges_of(end, *_STRAIGHT)),
+        _starts=linework.boxed_chunks(edges_of(start)),
+        _ends=linework.boxed_chunks(edges_of(end)),
     )
 
     def span(chunk: Column, other_chunk: Column) -> Column:
@@ -65,28 +65,36 @@ def shortest_lines(pairs: DataFrame, keys: Sequence[str], start: Column, end: Co
         F.col("_bound"),
     )
     edge, other, inner = Edge.of("edge"), Edge.of("other"), F.col("_inner")
-    shared = F.when(edge.meets(other), linework.contact_of(edge, other))
-    spot = Edge.of("_shared")
-    links = F.when(spot.x1.isNotNull(), F.array(Edge(*spot[:2], *spot[:2]).struct())).otherwise(
-        F.array(
-            *(Edge(x, y, *other.foot(x, y)).struct() for x, y in (edge[:2], edge[2:])),
-            *(Edge(*edge.foot(x, y), x, y).struct() for x, y in (other[:2], other[2:])),
-        )
+
+    def option(x: Column, y: Column, target: str) -> Column:
+        is_from_start = F.lit(target == "other").alias("is_from_start")
+        return F.struct(x.alias("x"), y.alias("y"), F.col(target).alias("target"), is_from_start)
+
+    # Edges that do not meet are closest between an end of one and its foot on the other.
+    options = F.array(
+        *(option(*end, "other") for end in (edge[:2], edge[2:])),
+        *(option(*end, "edge") for end in (other[:2], other[2:])),
+    )
+    spot, foot = G.vertex(F.col("x"), F.col("y")), F.col("foot")
+    shared = F.coalesce(inner, F.when(F.col("meets"), Edge.of("contact").start()))
+    ends = (
+        F.coalesce(shared, F.when(F.col("is_from_start"), one).otherwise(two))
+        for one, two in ((spot, foot), (foot, spot))
     )
-    link = Edge.columns()
-    contained = F.when(inner.isNotNull(), Edge.between(inner, inner).struct())
+    tried = linework.with_contact(linework.with_meeting(near)).select("*", F.inline(options))
+    tried = computed_once(tried, foot=G.vertex(*Edge.of("target").foot(F.col("x"), F.col("y"))))
+    line = Edge.columns()
     return (
-        computed_once(near, _shared=F.coalesce(contained, shared))
-        .select(*keys, F.inline(links))
+        computed_once(tried, **Edge.between(*ends)._asdict())
         .groupBy(*keys)
-        .agg(F.min(F.struct(link.length().alias("distance"), *link)).alias("line"))
+        .agg(F.min(F.struct(line.length().alias("distance"), *line)).alias("line"))
         .select(*keys, "line.*")
     )
 
 
 def _vertex_inside(geom: Column, polygons: Column) -> Column:
     """The start of a part of ``geom`` that lies inside ``polygons``, if there is one."""
-    starts = F.transform(G.parts_of(geom, *_STRAIGHT), G.start_of)
+    starts = F.transform(G.straight_parts(geom), G.start_of)
     return let(
         edges_of(polygons, G.SHELL, G.HOLE),
         lambda rings: first(F.filter(starts, lambda spot: encloses(rings, spot["x"], spot["y"]))),
@@ -103,7 +111,7 @@ def dissolved_union(pairs: DataFrame, keys: Sequence[str], one: Column, other: C
     geom = F.col("geom")
     polygons = overlay.overlay_pairs(pairs, keys, one, other, {}, overlay.union)
     others = linework.dissolve_edges(
-        bundles, keys, edges_of(geom, G.POINT, G.LINE), edges_of(geom, G.SHELL, G.HOLE)
+        bundles, keys, edges_of("geom", G.POINT, G.LINE), edges_of("geom", G.SHELL, G.HOLE)
     )
     parts = F.concat(F.coalesce("polygons", G.no_parts()), F.coalesce("others", G.no_parts()))
     return (

@@ -20,7 +20,7 @@ def block_of(order: str, block_size: int = BLOCK_SIZE) -> Column:
 
 
 def _position() -> Column:
-    return G.vertex(G.point_x(F.col("geom")), G.point_y(F.col("geom")))
+    return G.vertex(G.point_x("geom"), G.point_y("geom"))
 
 
 def points_to_lines(
@@ -39,7 +39,7 @@ def points_to_lines(
         .select(
             key,
             F.size("path").cast("long").alias("n_points"),
-            G.make_line(F.col("path"), F.col("srid")).alias("geom"),
+            G.make_line("path", F.col("srid")).alias("geom"),
         )
     )
 

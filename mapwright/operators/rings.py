@@ -42,15 +42,29 @@ def as_part(kind: int, points: np.ndarray) -> dict:
 
 
 def nested_parts(shells: list[np.ndarray], holes: list[np.ndarray]) -> list[dict]:
-    """The shells in order, each followed by the holes that it is the smallest shell around."""
+    """The shells in order, each followed by the holes that it is the smallest shell around.
+
+    A hole that lies in no shell becomes a shell itself.
+    """
     members = [[as_part(SHELL, shell)] for shell in shells]
-    by_size = sorted(range(len(shells)), key=lambda i: abs(ring_area(shells[i]))) if holes else []
-    for hole in holes:
-        around = (index for index in by_size[:-1] if _surrounds(shells[index], hole))
-        members[next(around, by_size[-1])].append(as_part(HOLE, hole))
+    if holes:
+        by_size = np.argsort([abs(ring_area(shell)) for shell in shells])
+        boxes = np.array([_reach(shells[index]) for index in by_size]).reshape(-1, 4)
+        for hole in holes:
+            candidates = by_size[(boxes >= _reach(hole)).all(axis=1)]
+            owner = next((index for index in candidates if _surrounds(shells[index], hole)), None)
+            if owner is None:
+                members.append([as_part(SHELL, hole)])
+            else:
+                members[owner].append(as_part(HOLE, hole))
     return [part for member in members for part in member]
 
 
+def _reach(ring: np.ndarray) -> np.ndarray:
+    """How far a ring reaches east, north, west and south."""
+    return np.append(ring.max(axis=0), -ring.min(axis=0))
+
+
 def _surrounds(shell: np.ndarray, hole: np.ndarray) -> bool:
     """A hole may touch its shell at a point, so three spots along it take a vote."""
     middles = ((hole[:-1] + hole[1:]) / 2)[(hole[:-1] != hole[1:]).any(axis=1)]
@@ -73,7 +87,7 @@ def _trace(pieces: np.ndarray) -> list[dict]:
         ring = np.array(corners + corners[:1])
         if len(corners) > 2:
             (shells if ring_area(ring) > 0 else holes).append(ring)
-    return nested_parts(shells, holes) if shells else []
+    return nested_parts(shells, holes)
 
 
 def _snapped(

@@ -54,7 +54,7 @@ def merge_lines(layer: DataFrame, key: str) -> DataFrame:
     return _with_sewn_path(lines).select(
         first(F.col("pieces"))["name"].alias("first"),
         F.size("pieces").cast("long").alias("n_pieces"),
-        G.make_line(F.col("path"), F.col("srid")).alias("geom"),
+        G.make_line("path", F.col("srid")).alias("geom"),
     )
 
 

@@ -20,9 +20,10 @@ from mapwright.functions import geometry as G
 from mapwright.functions.boxes import Box
 from mapwright.functions.edges import Edge, box_around, edges_along, runs_backwards
 from mapwright.operators import buffers
+from mapwright.operators.copies import distinct_positions
 from mapwright.operators.grid import box_join
 from mapwright.operators.layers import attributes, computed_once
-from mapwright.operators.linework import with_contact
+from mapwright.operators.linework import contacts_of, with_meeting
 from mapwright.operators.skew import balanced_join
 
 PATCH_EDGES = 32
@@ -31,15 +32,10 @@ PAIRS_PER_SHARE = 256
 
 def intersects_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair features that share a point: they cross, touch, overlap or one lies in the other."""
-    findings = computed_once(
-        _edge_pairs(left, right, 0.0, by),
-        _meets=Edge.of("left_edge").meets(Edge.of("right_edge")),
-        _winding=_mutual_winding(),
-    )
     return (
-        findings.where(F.col("_meets") | (F.col("_winding") != 0))
+        with_meeting(_edge_pairs(left, right, 0.0, by))
         .groupBy("_left", "_right", *_pair_columns(left, right))
-        .agg((F.bool_or("_meets") | (F.sum("_winding") > 0)).alias("_matches"))
+        .agg((F.bool_or("meets") | (F.sum("_winding") > 0)).alias("_matches"))
         .where("_matches")
         .select(*_pair_columns(left, right))
     )
@@ -49,15 +45,16 @@ def distance_join(
     left: DataFrame, right: DataFrame, reach: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Pair features at most ``reach`` apart and add their ``distance``, 0 if they share a point."""
-    findings = computed_once(
-        _edge_pairs(left, right, reach, by),
-        _gap=Edge.of("left_edge").gap(Edge.of("right_edge")),
-        _winding=_mutual_winding(),
-    )
+    edge, other = Edge.of("edge"), Edge.of("other")
+    pairs = with_meeting(_edge_pairs(left, right, reach, by))
+    for name, line, ends in (("_gap", edge, other), ("_other_gap", other, edge)):
+        gap = F.least(line.distance_to(*ends[:2]), line.distance_to(*ends[2:]))
+        pairs = computed_once(pairs, **{name: gap})
+    share_a_point = F.bool_or("meets") | (F.sum("_winding") > 0)
+    distance = F.when(share_a_point, 0.0).otherwise(F.min(F.least("_gap", "_other_gap")))
     return (
-        findings.where((F.col("_gap") <= reach) | (F.col("_winding") != 0))
-        .groupBy("_left", "_right", *_pair_columns(left, right))
-        .agg(F.when(F.sum("_winding") > 0, 0.0).otherwise(F.min("_gap")).alias("distance"))
+        pairs.groupBy("_left", "_right", *_pair_columns(left, right))
+        .agg(distance.alias("distance"))
         .where(F.col("distance") <= reach)
         .drop("_left", "_right")
     )
@@ -65,8 +62,7 @@ def distance_join(
 
 def contact_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row for each distinct ``contact``, a point or stretch, between two features' edges."""
-    pairs = _edge_pairs(left, right, 0.0, by)
-    contacts = with_contact(pairs, Edge.of("left_edge"), Edge.of("right_edge"))
+    contacts = contacts_of(_edge_pairs(left, right, 0.0, by))
     columns = [*_pair_columns(left, right), "contact"]
     return contacts.select("_left", "_right", *columns).distinct().select(*columns)
 
@@ -118,6 +114,26 @@ def buffer_join(
     )
 
 
+def count_in_buffers(
+    points: DataFrame,
+    shapes: DataFrame,
+    radius: float,
+    by: Sequence[str] = (),
+    groups: Sequence[str] = (),
+    distinct: bool = False,
+) -> DataFrame:
+    """The ``count`` of ``buffer_join`` pairs per ``by`` and ``groups``, without listing them.
+
+    ``shapes`` come from ``distinct_shapes``. With ``distinct``, a point counts at most once.
+    """
+    spots = distinct_positions(points, [*by, *groups])
+    pairs = buffer_join(spots, shapes, radius, by)
+    if distinct:
+        pairs = pairs.select(*attributes(spots), F.lit(1).alias("copies")).distinct()
+    count = F.coalesce(F.sum(F.col("points") * F.col("copies")), F.lit(0))
+    return pairs.groupBy(*by, *groups).agg(count.alias("count"))
+
+
 def corridor_join(points: DataFrame, rims: DataFrame, radius: float) -> DataFrame:
     """Pair points with the paths that have them strictly inside their buffer.
 
@@ -136,7 +152,7 @@ def corridor_join(points: DataFrame, rims: DataFrame, radius: float) -> DataFram
         *rims.columns, stretch.box().grown(radius).struct().alias("box")
     )
     spot = Box.of("left_box")
-    columns = attributes(points) + rims.drop(*Edge._fields, "x3", "y3", "srid").columns
+    columns = attributes(points) + rims.drop(*buffers.RIM_COLUMNS, "srid").columns
     return (
         buffers.with_corners(box_join(_point_boxes(points), boxed))
         .where(buffers.rim_covers(spot.xmin, spot.ymin, radius, outline=False))
@@ -166,7 +182,7 @@ def _numbered(layer: DataFrame, name: str) -> DataFrame:
 
 def _point_boxes(points: DataFrame) -> DataFrame:
     numbered = _numbered(points, "_left")
-    x, y = G.point_x(F.col("geom")), G.point_y(F.col("geom"))
+    x, y = G.point_x("geom"), G.point_y("geom")
     return numbered.where((F.col("geom.type") == "POINT") & x.isNotNull()).select(
         *attributes(numbered), Box(x, y, x, y).struct().alias("box")
     )
@@ -175,17 +191,17 @@ def _point_boxes(points: DataFrame) -> DataFrame:
 def _runs(layer: DataFrame) -> DataFrame:
     """One row for each point, line or ring, with ``is_ring`` and ``edges``."""
     kept, part = attributes(layer), F.col("part")
-    parts = G.parts_of(G.straight(F.col("geom")), G.POINT, G.LINE, G.SHELL, G.HOLE)
+    parts = G.straight_parts("geom")
     xs, ys = (
         F.when(F.col("backwards"), F.reverse(part[axis])).otherwise(part[axis])
         for axis in ("xs", "ys")
     )
     return (
         layer.select(*kept, F.explode(parts).alias("part"))
-        .withColumn("backwards", runs_backwards(part))
+        .withColumn("backwards", runs_backwards("part"))
         .select(
             *kept,
-            part["kind"].isin(G.SHELL, G.HOLE).alias("is_ring"),
+            G.is_ring(part).alias("is_ring"),
             edges_along(xs, ys).alias("edges"),
         )
     )
@@ -239,23 +255,25 @@ def _winding(edge: Edge, band: Column, x: Column, y: Column) -> Column:
 
 
 def _edge_pairs(left: DataFrame, right: DataFrame, reach: float, by: Sequence[str]) -> DataFrame:
-    """Every ``left_edge`` with every ``right_edge`` of the patches within ``reach`` of its own."""
+    """Each left ``edge`` with each right ``other`` that may be within ``reach`` or has a _winding.
+
+    Summed over a feature pair, that is the number of vertices of either that lie inside the other.
+    """
 
     def patches(layer: DataFrame, side: str, margin: float) -> DataFrame:
         cut = _patches(_runs(_numbered(layer, f"_{side}")), margin)
         return cut.withColumnsRenamed({"edges": f"{side}_edges", "band": f"{side}_band"})
 
-    return (
+    edge, other = Edge.of("edge"), Edge.of("other")
+    inside_right = _winding(other, F.col("right_band"), edge.x1, edge.y1)
+    inside_left = _winding(edge, F.col("left_band"), other.x1, other.y1)
+    box, other_box = edge.box().grown(reach), other.box()
+    level_pairs = (
         box_join(patches(left, "left", 0.0), patches(right, "right", reach), by)
-        .withColumn("left_edge", F.explode_outer("left_edges"))
-        .where(F.col("left_band").isNotNull() | Edge.of("left_edge").box().meets(Box.of("right_box")))
-        .withColumn("right_edge", F.explode_outer("right_edges"))
-    )
-
-
-def _mutual_winding() -> Column:
-    """Summed over a feature pair, the number of vertices of either that lie inside the other."""
-    left, right = Edge.of("left_edge"), Edge.of("right_edge")
-    return _winding(right, F.col("right_band"), left.x1, left.y1) + _winding(
-        left, F.col("left_band"), right.x1, right.y1
+        .withColumn("edge", F.explode_outer("left_edges"))
+        .where(F.col("left_band").isNotNull() | edge.box().meets(Box.of("right_box")))
+        .withColumn("other", F.explode_outer("right_edges"))
+        .where((box.ymin <= other_box.ymax) & (other_box.ymin <= box.ymax))
     )
+    wound = computed_once(level_pairs, _winding=inside_right + inside_left)
+    return wound.where((F.col("_winding") != 0) | box.meets(other_box))

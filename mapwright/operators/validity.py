@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import flat_map, let, successive
 from mapwright.functions.edges import Edge, edges_along, path_of
+from mapwright.functions.names import takes_name
 from mapwright.operators import linework
 from mapwright.operators.layers import computed_once
 
@@ -21,7 +22,7 @@ def invalid_polygons(layer: DataFrame, keys: Sequence[str]) -> DataFrame:
     touch at single points. No tolerance applies.
     """
     suspects = _contacts_within(layer, keys)
-    fault = F.coalesce("fault", F.when(_is_cut_apart(F.col("touches")), "holes cut the inside apart"))
+    fault = F.coalesce("fault", F.when(_is_cut_apart("touches"), "holes cut the inside apart"))
     probes = F.when(F.col("fault").isNull(), _probes(F.col("edges"), F.col("touches")))
 
     # Rings that do not cross lie wholly in or out of each other between their touching points.
@@ -77,9 +78,9 @@ def _labelled_edges(rings: Column) -> Column:
 def _contacts_within(layer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Polygons with a ``fault`` among their edges or with several rings, and where rings touch."""
     labelled = computed_once(
-        layer, edges=let(G.parts_of(F.col("geom"), G.SHELL, G.HOLE), _labelled_edges)
+        layer, edges=let(G.parts_of("geom", G.SHELL, G.HOLE), _labelled_edges)
     )
-    chunked = labelled.select(*keys, "edges", linework.boxed_chunks(F.col("edges")).alias("chunks"))
+    chunked = labelled.select(*keys, "edges", linework.boxed_chunks("edges").alias("chunks"))
     edge, other = F.col("edge"), F.col("other")
     one, two = Edge.of(edge), Edge.of(other)
     same_ring = edge["ring"] == other["ring"]
@@ -90,15 +91,15 @@ def _contacts_within(layer: DataFrame, keys: Sequence[str]) -> DataFrame:
     # An edge's meeting with itself stands for a ring of one point, and once for the whole polygon.
     is_itself = F.col("place") == F.col("other_place")
     is_summary = is_itself & (edge["ring"] == 1) & (edge["index"] == 0)
-    pairs = linework.near_edges(chunked, "chunks", "chunks").where(
-        is_contact | is_summary | (is_itself & one.is_point())
-    )
+    near = linework.near_edges(chunked, "chunks", "chunks").where(F.col("place") <= F.col("other_place"))
+    is_notable = is_contact | is_summary | (is_itself & one.is_point())
+    pairs = computed_once(near, is_notable=is_notable).where("is_notable")
 
     contact = Edge.of("contact")
     fault = (
         F.when(is_itself, F.when(one.is_point(), "a ring has no area"))
         .when(same_ring, "a ring crosses or touches itself")
-        .when(one.crosses(two) | ~contact.is_point(), "rings cross or share a stretch")
+        .when(F.col("cross") | ~contact.is_point(), "rings cross or share a stretch")
     )
 
     def touches(side: Column) -> Column:
@@ -106,7 +107,7 @@ def _contacts_within(layer: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.collect_set(F.when(~is_itself & fault.isNull(), touch))
 
     return (
-        linework.with_contact(pairs.withColumn("edges", F.when(is_summary, F.col("edges"))), one, two)
+        linework.contacts_of(pairs.withColumn("edges", F.when(is_summary, F.col("edges"))))
         .groupBy(*keys)
         .agg(
             F.min(fault).alias("fault"),
@@ -137,6 +138,7 @@ def _probes(edges: Column, touches: Column) -> Column:
     return F.flatten(F.array_compact(F.transform(edges, on_edge)))
 
 
+@takes_name
 def _is_cut_apart(touches: Column) -> Column:
     """Whether touching rings of one member form a circuit, which fences off part of its inside.
 

@@ -49,7 +49,7 @@ def city_plan_load(spark: SparkSession, data_dir: str, output: str | None = None
 def _load_plan_table(store: Store, target: str, type_name: str, rows: DataFrame) -> DataFrame:
     rules = {
         "unreadable": constraints.unreadable(),
-        "wrong_type": constraints.wrong_type(type_name) | G.has_z(F.col("geom")),
+        "wrong_type": constraints.wrong_type(type_name) | G.has_z("geom"),
         "name_too_long": constraints.too_long("name"),
     }
     rows = rows.select(F.col("gid").alias("id"), "name", "wkt")
@@ -66,51 +66,48 @@ def _load_plan_table(store: Store, target: str, type_name: str, rows: DataFrame)
 def total_road_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed length of all roads in metres; null if there are none."""
     roads = features(spark, data_dir, "road")
-    return roads.agg(F.sum(measures.length(F.col("geom"))).alias("total_length"))
+    return roads.agg(F.sum(measures.length("geom")).alias("total_length"))
 
 
 def building_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's outline in standard spelling, with its area and perimeter."""
-    geom = F.col("geom")
     return buildings(spark, data_dir).select(
         "gid",
         "name",
-        to_wkt(geom).alias("wkt_geometry"),
-        measures.area(geom).alias("area"),
-        measures.perimeter(geom).alias("perimeter"),
+        to_wkt("geom").alias("wkt_geometry"),
+        measures.area("geom").alias("area"),
+        measures.perimeter("geom").alias("perimeter"),
     )
 
 
 def building_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every building's area, and its position in name order with unnamed buildings last."""
     areas = snapshot(spark, data_dir, "buildings", NEW_YEAR).select(
-        "gid", "name", measures.area(F.col("geom")).alias("area")
+        "gid", "name", measures.area("geom").alias("area")
     )
     return number_rows(checkpoint(areas), [F.asc_nulls_last("name"), "gid"], "position")
 
 
 def largest_buildings(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
     """The perimeters of the buildings with the largest area; ties go to the lower gid."""
-    geom = F.col("geom")
     return (
         buildings(spark, data_dir)
-        .withColumn("area", measures.area(geom))
+        .withColumn("area", measures.area("geom"))
         .orderBy(F.desc("area"), "gid")
         .limit(count)
-        .select("gid", "name", measures.perimeter(geom).alias("perimeter"))
+        .select("gid", "name", measures.perimeter("geom").alias("perimeter"))
     )
 
 
 def building_poi_distance(spark: SparkSession, data_dir: str, name: str = "Town Hall") -> DataFrame:
     """The distance from each building of that name to every point of interest in its town."""
-    geom = F.col("geom")
     halls = (
         buildings(spark, data_dir)
         .where(F.col("name") == name)
-        .select(F.col("gid").alias("building_gid"), "town", outline_edges(geom).alias("outline"))
+        .select(F.col("gid").alias("building_gid"), "town", outline_edges("geom").alias("outline"))
     )
     points = pois(spark, data_dir).select(
-        F.col("gid").alias("poi_gid"), "town", G.point_x(geom).alias("x"), G.point_y(geom).alias("y")
+        F.col("gid").alias("poi_gid"), "town", G.point_x("geom").alias("x"), G.point_y("geom").alias("y")
     )
     pairs = lookup_join(points, halls, ["town"])
     keys = ["building_gid", "poi_gid", "town"]
@@ -129,9 +126,9 @@ def area_beyond_setback(spark: SparkSession, data_dir: str, setback: float = 0.5
     outlines = checkpoint(distinct_shapes(everything, "gid"))
     singles = outlines.where(F.col("copies") == 1).drop("copies")
     neighbours = outlines.select(
-        gid.alias("neighbour"), geom, "geom.srid", G.bounds(geom).grown(setback).struct().alias("box")
+        gid.alias("neighbour"), geom, "geom.srid", G.bounds("geom").grown(setback).struct().alias("box")
     )
-    boxes = singles.select(gid, "geom.srid", G.bounds(geom).struct().alias("box"))
+    boxes = singles.select(gid, "geom.srid", G.bounds("geom").struct().alias("box"))
     pairs = checkpoint(box_join(boxes, neighbours).where(gid != F.col("neighbour")).select(gid, geom))
 
     tile = F.lit(SETBACK_TILE)
@@ -143,10 +140,10 @@ def area_beyond_setback(spark: SparkSession, data_dir: str, setback: float = 0.5
         {"remainder": overlay.difference},
     )
     areas = singles.join(remainders, "gid", "left").select(
-        gid, F.coalesce("remainder", measures.area(geom)).alias("area")
+        gid, F.coalesce("remainder", measures.area("geom")).alias("area")
     )
     return everything.join(areas, "gid", "left").select(
-        gid, denoised(F.col("area")).alias("area_difference")
+        gid, denoised("area").alias("area_difference")
     )
 
 
@@ -154,7 +151,7 @@ def buildings_north_of_road(
     spark: SparkSession, data_dir: str, road_name: str = "High Street"
 ) -> DataFrame:
     """The buildings whose centroid lies north of that of a road of this name in their town."""
-    northing = G.point_y(measures.centroid(F.col("geom")))
+    northing = G.point_y(measures.centroid("geom"))
     roads = features(spark, data_dir, "road").where(F.col("name") == road_name)
     roads = roads.select(F.col("gid").alias("road_gid"), "town", northing.alias("road_y"))
     centres = computed_once(buildings(spark, data_dir), y=northing).select("gid", "town", "name", "y")
@@ -169,26 +166,40 @@ def layer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, area, perimeter and centroid of every map feature; null where it is unusable."""
     geom, layer = F.col("geom"), F.col("layer")
     checked = F.coalesce(
-        *(F.when((layer == name) & G.is_usable(geom, kinds), geom) for name, kinds in LAYER_TYPES.items())
+        *(F.when((layer == name) & G.is_usable("geom", kinds), geom) for name, kinds in LAYER_TYPES.items())
     )
     rows = parse_layer(read_table(spark, data_dir, "map_features", spread=True))
-    return computed_once(rows.withColumn("geom", checked), centre=measures.centroid(geom)).select(
+    return computed_once(rows.withColumn("geom", checked), centre=measures.centroid("geom")).select(
         "layer",
         "gid",
-        measures.length(geom).alias("length"),
-        measures.area(geom).alias("area"),
-        measures.perimeter(geom).alias("perimeter"),
-        G.point_x(F.col("centre")).alias("centroid_x"),
-        G.point_y(F.col("centre")).alias("centroid_y"),
+        measures.length("geom").alias("length"),
+        measures.area("geom").alias("area"),
+        measures.perimeter("geom").alias("perimeter"),
+        G.point_x("centre").alias("centroid_x"),
+        G.point_y("centre").alias("centroid_y"),
     )
 
 
 def approx_building_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of building area per town, to 0.1% in rank."""
-    sketch = F.percentile_approx(measures.area(F.col("geom")), [0.5, 0.9, 0.99], 1000)
+    sketch = F.percentile_approx(measures.area("geom"), [0.5, 0.9, 0.99], 1000)
     return (
         buildings(spark, data_dir)
         .groupBy("town")
         .agg(F.count("*").alias("n_buildings"), sketch.alias("areas"))
         .selectExpr("town", "n_buildings", "areas[0] AS p50", "areas[1] AS p90", "areas[2] AS p99")
     )
+
+
+JOBS = (
+    city_plan_load,
+    total_road_length,
+    building_profile,
+    building_areas,
+    largest_buildings,
+    building_poi_distance,
+    area_beyond_setback,
+    buildings_north_of_road,
+    layer_measures,
+    approx_building_area_quantiles,
+)

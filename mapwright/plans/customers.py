@@ -31,8 +31,8 @@ SKETCH_BITS = 14
 
 
 def export_nearby(store: Store, nearby: DataFrame) -> DataFrame:
-    """Refresh the table of nearby customers and its compressed CSV export; return the table."""
-    stored = store.table("nearby_customers").replace(nearby)
+    """Store the nearby customers, export that table as compressed CSV, and return it."""
+    stored = store.save("nearby_customers", lambda: nearby)
     store.table("nearby_customers_csv", form=COMPRESSED_CSV).replace(stored)
     return stored
 
@@ -44,10 +44,15 @@ def nearby_customers(
     lon: float = feeds.CENTRE_LON,
     lat: float = feeds.CENTRE_LAT,
     metres: float = feeds.SEARCH_METRES,
+    refresh: bool = True,
 ) -> DataFrame:
-    """Store and export the names of the customers within ``metres`` of a centre."""
+    """Store and export the names of the customers within ``metres`` of a centre.
+
+    Without ``refresh``, a table that an earlier run stored is kept and exported as it is.
+    """
+    store = Store(spark, output, resume=not refresh)
     nearby = radius_search(feeds.loaded_customers(spark, data_dir), lon, lat, metres)
-    return export_nearby(Store(spark, output), nearby.select(*feeds.FILE, *feeds.NAMES))
+    return export_nearby(store, nearby.select(*feeds.FILE, *feeds.NAMES))
 
 
 def geodesic_distance(
@@ -130,3 +135,12 @@ def customer_catchments(spark: SparkSession, data_dir: str, zones: int = 8) -> D
     return placed.withColumn("centre", nearest_centre(F.col("x_km"), F.col("y_km"), centres)).selectExpr(
         *placed.columns, "centre.zone", "centre.x AS centre_x", "centre.y AS centre_y"
     )
+
+
+JOBS = (
+    nearby_customers,
+    geodesic_distance,
+    customer_upsert,
+    approx_feed_customers,
+    customer_catchments,
+)

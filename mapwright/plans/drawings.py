@@ -38,7 +38,7 @@ def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _straight(shapes: DataFrame) -> DataFrame:
-    return usable(shapes).where(~G.has_arc(F.col("geom")))
+    return usable(shapes).where(~G.has_arc("geom"))
 
 
 def fence_plot_pairs(shapes: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def append_unions(table: Table, pairs: DataFrame) -> DataFrame:
         lambda: table.read().agg(F.max("id")).first()[0],
     )
     rows = number_rows(unions, PAIR, "id", start=(greatest or 0) + 1)
-    rows = rows.withColumns({"name": F.lit("union"), "wkt": to_wkt(F.col("geom"))})
+    rows = rows.withColumns({"name": F.lit("union"), "wkt": to_wkt("geom")})
     table.append(rows)
     return rows
 
@@ -117,16 +117,16 @@ def mixed_shapes(spark: SparkSession, data_dir: str, output: str | None = None)
         "id",
         "name",
         geom["type"].alias("geom_type"),
-        G.point_count(geom).alias("n_points"),
-        G.has_z(geom).alias("has_z"),
-        G.has_arc(geom).alias("has_arc"),
-        G.is_closed(geom).alias("is_closed"),
+        G.point_count("geom").alias("n_points"),
+        G.has_z("geom").alias("has_z"),
+        G.has_arc("geom").alias("has_arc"),
+        G.is_closed("geom").alias("is_closed"),
     )
 
 
 def wkt_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object's text in standard spelling; null where it is missing or unreadable."""
-    return _shapes(spark, data_dir).select("id", to_wkt(F.col("geom")).alias("wkt"))
+    return _shapes(spark, data_dir).select("id", to_wkt("geom").alias("wkt"))
 
 
 def collect_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +135,8 @@ def collect_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return computed_once(fence_plot_pairs(_shapes(spark, data_dir)), geom=bundle).select(
         *PAIR,
         geom["type"].alias("geom_type"),
-        G.member_count(geom).alias("n_members"),
-        to_wkt(geom).alias("wkt"),
+        G.member_count("geom").alias("n_members"),
+        to_wkt("geom").alias("wkt"),
     )
 
 
@@ -156,9 +156,8 @@ def connector_buffer_area(
 def buffer_layer(spark: SparkSession, data_dir: str, radius: float = BUFFER_RADIUS) -> DataFrame:
     """The buffer polygon of every object without arcs, with its area and bounds."""
     grown = overlay.buffer(_straight(_shapes(spark, data_dir)), ["id"], radius, outline=True)
-    geom = F.col("geom")
-    return computed_once(grown, geom=G.from_parts(F.col("parts"), empty_type="POLYGON")).select(
-        "id", "area", *G.bounds(geom).named(), to_wkt(geom).alias("wkt")
+    return computed_once(grown, geom=G.from_parts("parts", empty_type="POLYGON")).select(
+        "id", "area", *G.bounds("geom").named(), to_wkt("geom").alias("wkt")
     )
 
 
@@ -192,15 +191,15 @@ def close_and_polygonize(spark: SparkSession, data_dir: str, output: str | None
 
 def append_union(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Close the plots, append the union of each pair as a new object, and describe those."""
-    store, geom = Store(spark, output), F.col("geom")
+    store = Store(spark, output)
     table = store.table("shapes", SHAPE_TABLE)
     polygonize_plots(store, table, _shapes(spark, data_dir))
     return append_unions(table, checkpoint(fence_plot_pairs(table.read()))).select(
         "id",
         *PAIR,
-        denoised(measures.area(geom)).alias("area"),
-        denoised(measures.length(geom)).alias("line_length"),
-        F.size(G.parts_of(geom, G.POINT)).alias("n_points"),
+        denoised(measures.area("geom")).alias("area"),
+        denoised(measures.length("geom")).alias("line_length"),
+        F.size(G.parts_of("geom", G.POINT)).alias("n_points"),
         "wkt",
     )
 
@@ -240,3 +239,17 @@ def shape_edit_run(
             F.sum("buffer").alias("buffer_area"),
         )
     )
+
+
+JOBS = (
+    mixed_shapes,
+    wkt_export,
+    collect_features,
+    shortest_lines,
+    connector_buffer_area,
+    buffer_layer,
+    arc_free_buffer_area,
+    close_and_polygonize,
+    append_union,
+    shape_edit_run,
+)

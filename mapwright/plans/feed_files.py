@@ -66,7 +66,7 @@ def csv_load_strict(spark: SparkSession, data_dir: str, output: str | None = Non
     """Load the CSV files into five typed columns; one bad record refuses its whole file."""
     store = Store(spark, output)
     lines = file_lines(_ending_in(spark, data_dir, ".csv")).where(F.col("line_no") != 1)
-    fields = text.csv_fields(F.col("line"))
+    fields = text.csv_fields("line")
     fault = (
         F.when(fields.isNull(), "an open or stray quote")
         .when(F.size(fields) != len(text.FIELDS), "not five fields")
@@ -150,3 +150,6 @@ def customer_feed_run(
     stamp = F.lit(run_time.strftime(feeds.TIME_STAMP)).alias("run_stamp")
     store.table(f"log_{run_time:{feeds.DATE_STAMP}}").replace(entries.select(stamp, "*"))
     return nearby
+
+
+JOBS = (zip_ingest, line_scan, csv_load_strict, customer_feed_run)

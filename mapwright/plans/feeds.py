@@ -201,3 +201,6 @@ def customer_feed_restart(
     rerun = MonthlyLoad(lines, store)
     rerun.run()
     return rerun.stored_counts()
+
+
+JOBS = (feed_line_status, clean_customer_feed, feed_load_report, customer_feed_restart)

@@ -126,3 +126,18 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     teams = read_table(spark, data_dir, "football_teams").select("id", "teamname")
     return teams.join(totals, "id", "left").fillna(0)
+
+
+JOBS = (
+    team_goals,
+    match_by_id,
+    team_goal_venues,
+    scorers_by_prefix,
+    early_goals,
+    coach_matches,
+    stadium_scorers,
+    goals_conceded,
+    goals_per_team,
+    goals_per_stadium,
+    team_standings,
+)

@@ -49,7 +49,7 @@ def land_use_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     built = overlay.overlay(ground, footprints, ["gid"], {"built_area": overlay.intersection})
     return (
-        land.select("gid", "kind", denoised(measures.area(F.col("geom"))).alias("area"))
+        land.select("gid", "kind", denoised(measures.area("geom")).alias("area"))
         .join(counts, "gid", "left")
         .join(built, "gid", "left")
         .fillna(0, ["n_buildings", "built_area"])
@@ -70,7 +70,7 @@ def road_length_in_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
         "gid",
         "kind",
         F.coalesce("roads", F.lit(0)).alias("n_roads"),
-        denoised(F.col("length")).alias("road_length"),
+        denoised("length").alias("road_length"),
     )
 
 
@@ -107,10 +107,19 @@ def dissolve_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("zone").alias("zone_gid"), "geom", F.lit(LAND_USE_TILE).alias("tile")
     )
     unions = overlay.overlay(overlay.polygon_edges(linked), None, ["zone_gid"], {"union": overlay.union})
-    own_area = F.when(F.col("zone").isNull(), measures.area(F.col("geom")))
+    own_area = F.when(F.col("zone").isNull(), measures.area("geom"))
     return (
         members.groupBy(F.coalesce("zone", "gid").alias("zone_gid"), "kind")
         .agg(F.sum("copies").alias("n_features"), F.sum(own_area).alias("own"))
         .join(unions, "zone_gid", "left")
         .select("zone_gid", "kind", "n_features", F.coalesce("union", "own").alias("area"))
     )
+
+
+JOBS = (
+    pois_in_land_use,
+    land_use_coverage,
+    road_length_in_land_use,
+    overlay_difference,
+    dissolve_land_use,
+)

@@ -142,7 +142,7 @@ def shapefile_ingest(spark: SparkSession, data_dir: str, output: str | None = No
         "layer",
         "gid",
         F.lit(UNLABELLED).alias("srid"),
-        to_wkt(F.col("geom")).alias("wkt"),
+        to_wkt("geom").alias("wkt"),
         F.array_join(fields, "|").alias("attributes"),
     )
 
@@ -207,3 +207,6 @@ def city_snapshot_run(spark: SparkSession, data_dir: str, output: str | None = N
 
 def _side_by_side(*counts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "area", "full"), counts)
+
+
+JOBS = (shapefile_ingest, shapefile_change_report, city_snapshot_run)

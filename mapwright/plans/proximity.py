@@ -24,19 +24,24 @@ def count_store_pairs(
     poi_type: str = STORE_TYPE,
     radius: float = LAND_USE_RADIUS,
     by: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """The number of pairs of a store and a land-use polygon whose buffer covers it."""
-    stores = distinct_positions(points.where(F.col("poi_type") == poi_type), by)
-    pairs = buffer_join(stores, land_use.select(*by, "geom"), radius, by)
-    return pairs.groupBy(*by).agg(F.coalesce(F.sum("points"), F.lit(0)).alias("sport_store_count"))
+    stores, polygons = points.where(F.col("poi_type") == poi_type), distinct_shapes(land_use, "gid", by)
+    counts = count_in_buffers(stores, polygons, radius, by, distinct=distinct)
+    return counts.withColumnRenamed("count", "sport_store_count")
 
 
 def stores_near_land_use(
-    spark: SparkSession, data_dir: str, poi_type: str = STORE_TYPE, radius: float = LAND_USE_RADIUS
+    spark: SparkSession,
+    data_dir: str,
+    poi_type: str = STORE_TYPE,
+    radius: float = LAND_USE_RADIUS,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Count stores near land use of any kind; a store near three polygons counts three times."""
-    land_use = features(spark, data_dir, "land_use")
-    return count_store_pairs(pois(spark, data_dir), land_use, poi_type, radius)
+    """Count stores near land use of any kind: once per polygon, or with ``distinct`` once in all."""
+    points, land_use = pois(spark, data_dir), features(spark, data_dir, "land_use")
+    return count_store_pairs(points, land_use, poi_type, radius, distinct=distinct)
 
 
 def pois_near_parks(
@@ -44,8 +49,8 @@ def pois_near_parks(
 ) -> DataFrame:
     """Per type, all points of interest and those with a park nearby, each point counted once."""
     spots = checkpoint(distinct_positions(pois(spark, data_dir), ["poi_type"]))
-    parks = features(spark, data_dir, "land_use").where(F.col("kind") == kind).select("geom")
-    near = buffer_join(spots, parks, radius).distinct()
+    parks = features(spark, data_dir, "land_use").where(F.col("kind") == kind)
+    near = buffer_join(spots, parks.select("geom").distinct(), radius).distinct()
     return (
         spots.select("poi_type", F.col("points").alias("all"), F.lit(0).alias("near"))
         .union(near.select("poi_type", F.lit(0), "points"))
@@ -84,3 +89,13 @@ def poi_clusters(
 ) -> DataFrame:
     """Group points of interest into dense centres; each is 'core', 'border' or 'noise'."""
     return density_clusters(pois(spark, data_dir), "gid", reach, min_points)
+
+
+JOBS = (
+    stores_near_land_use,
+    pois_near_parks,
+    nearest_store,
+    buildings_near_waterways,
+    roads_meeting_buildings,
+    poi_clusters,
+)

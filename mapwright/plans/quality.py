@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +42,29 @@ def invalid_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["gid", "map_year"]
     invalid = invalid_polygons(buildings(spark, data_dir, year=None), keys)
     return read_table(spark, data_dir, "buildings").join(invalid, keys).select(*keys, "wkt")
+
+
+def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, vertices and extent of each layer per SRID and geometry type.
+
+    A null type stands for missing or unreadable text. An extent shows at a glance whether a layer
+    is in degrees or metres, which decides what a radius means.
+    """
+    scan, unlabelled = partial(read_table, spark, data_dir, spread=True), F.lit(UNLABELLED)
+    layers = (
+        scan("map_features").select("layer", unlabelled.alias("srid"), "wkt"),
+        *(scan(name).select(F.lit(name), unlabelled, "wkt") for name in ("buildings", "pois", "shapes")),
+        *(scan(name).select(F.lit(name), "srid", "wkt") for name in ("streets", "street_nodes")),
+    )
+    return (
+        parse_layer(reduce(DataFrame.union, layers))
+        .groupBy("layer", "srid", F.col("geom.type").alias("geom_type"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(G.point_count("geom")).alias("n_points"),
+            *G.bounds("geom").enclosing().named(),
+        )
+    )
+
+
+JOBS = (constraint_audit, equal_buildings, invalid_outlines, layer_inventory)

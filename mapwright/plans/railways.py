@@ -37,13 +37,12 @@ def store_crossings(
 def rail_water_crossings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Where railways meet waterways: isolated points, shared stretches and their bounds."""
     railways, waterways = (features(spark, data_dir, name) for name in ("railway", "waterway"))
-    geom = F.col("geom")
     return store_crossings(Store(spark, output), railways, waterways).select(
         *PAIR,
-        F.size(G.parts_of(geom, G.POINT)).alias("n_points"),
-        measures.length(geom).alias("shared_length"),
-        *G.bounds(geom).named(),
-        to_wkt(geom).alias("wkt"),
+        F.size(G.parts_of("geom", G.POINT)).alias("n_points"),
+        measures.length("geom").alias("shared_length"),
+        *G.bounds("geom").named(),
+        to_wkt("geom").alias("wkt"),
     )
 
 
@@ -55,7 +54,7 @@ def overlay_union(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = with_geometry(pairs, railways, "rail_gid", "rail")
     pairs = with_geometry(pairs, waterways, "water_gid", "water")
     edges = edges_of(G.collect(F.col("rail"), F.col("water")), G.LINE)
-    union = G.from_parts(F.col("parts"))
+    union = G.from_parts("parts")
     return dissolve_edges(pairs, PAIR, edges).select(
         *PAIR, measures.length(union).alias("length"), to_wkt(union).alias("wkt")
     )
@@ -63,12 +62,14 @@ def overlay_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_lines(spark: SparkSession, data_dir: str, layer: str = "railway") -> DataFrame:
     """The pieces of a line layer sewn into the longest lines that pass no junction."""
-    geom = F.col("geom")
     return sewing.merge_lines(features(spark, data_dir, layer), "gid").select(
         F.col("first.gid").alias("first_gid"),
         F.col("first.member").alias("first_member"),
         "n_pieces",
-        measures.length(geom).alias("length"),
-        G.is_closed(geom).alias("is_closed"),
-        to_wkt(geom).alias("wkt"),
+        measures.length("geom").alias("length"),
+        G.is_closed("geom").alias("is_closed"),
+        to_wkt("geom").alias("wkt"),
     )
+
+
+JOBS = (rail_water_crossings, overlay_union, merge_lines)

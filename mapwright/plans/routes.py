@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
+from mapwright.functions.arrays import let
+from mapwright.functions.edges import Edge
+from mapwright.functions.geodesic import geodesic_distance, to_geography
 from mapwright.functions.projection import WGS84, is_position, to_grid
 from mapwright.functions.wkt import to_wkt
+from mapwright.operators import overlay
+from mapwright.operators.buffers import offset_edges
 from mapwright.operators.layers import computed_once
 from mapwright.operators.numbering import number_rows
-from mapwright.operators.paths import path_rims, points_to_lines
+from mapwright.operators.paths import path_rims, points_to_lines, with_following
 from mapwright.operators.spatial_join import corridor_join
 from mapwright.plans.streets import on_grid, street_layer
 from mapwright.session import checkpoint, together
@@ -36,7 +41,7 @@ def waypoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projected(layer: DataFrame) -> DataFrame:
     """The layer on the metre grid."""
-    return computed_once(layer, geom=to_grid(F.col("geom")))
+    return computed_once(layer, geom=to_grid("geom"))
 
 
 def nodes_in_corridors(
@@ -59,9 +64,8 @@ def _point_table(spark: SparkSession, data_dir: str, store: Store) -> Table:
 
 
 def _listed(points: DataFrame) -> DataFrame:
-    geom = F.col("geom")
     return points.select(
-        "id", "route_id", "seq", "geom.srid", G.point_x(geom).alias("x"), G.point_y(geom).alias("y")
+        "id", "route_id", "seq", "geom.srid", G.point_x("geom").alias("x"), G.point_y("geom").alias("y")
     )
 
 
@@ -84,9 +88,8 @@ def input_points_reprojected(
 
 def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line through each route's waypoints in order; null for a single waypoint."""
-    geom = F.col("geom")
     return points_to_lines(waypoints(spark, data_dir), "route_id", "seq").select(
-        "route_id", "n_points", to_wkt(geom).alias("wkt"), G.is_closed(geom).alias("is_closed")
+        "route_id", "n_points", to_wkt("geom").alias("wkt"), G.is_closed("geom").alias("is_closed")
     )
 
 
@@ -97,3 +100,39 @@ def nodes_along_route(
     nodes = street_layer(spark, data_dir, "street_nodes").select("gid", "wkt", "geom")
     stops = checkpoint(projected(waypoints(spark, data_dir)))
     return nodes_in_corridors(nodes, stops, radius).select("route_id", "gid", "wkt")
+
+
+def route_corridors(
+    spark: SparkSession, data_dir: str, radius: float = CORRIDOR_RADIUS
+) -> DataFrame:
+    """The area of each route's corridor; ground that a route passes again counts once."""
+    rims = path_rims(checkpoint(projected(waypoints(spark, data_dir))), "route_id", "seq")
+    edges = offset_edges(rims.withColumn("tile", F.lit(radius)), radius)
+    return overlay.overlay(edges, None, ["route_id"], {"area": overlay.union})
+
+
+def route_geodesic_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's true length on the spheroid, beside its length on the metre grid.
+
+    The grid stretches distances far from its origin; the two show by how much.
+    """
+    spot = let(to_grid("geom"), lambda point: G.vertex(G.point_x(point), G.point_y(point)))
+    stop = F.struct(to_geography("geom").alias("position"), spot.alias("spot"))
+    stops = waypoints(spark, data_dir).select("route_id", "seq", stop.alias("stop"))
+    start, end = F.col("stop"), F.col("following")
+    legs = with_following(stops, "route_id", "seq", "stop")
+    legs = computed_once(legs, following=F.when(F.col("is_last"), start).otherwise(end))
+    return legs.groupBy("route_id").agg(
+        F.sum(geodesic_distance(start["position"], end["position"])).alias("geodesic_m"),
+        F.sum(Edge.between(start["spot"], end["spot"]).length()).alias("grid_m"),
+    )
+
+
+JOBS = (
+    input_points,
+    input_points_reprojected,
+    route_lines,
+    nodes_along_route,
+    route_corridors,
+    route_geodesic_lengths,
+)

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
+from mapwright.functions import measures
 from mapwright.functions.arrays import let_all
 from mapwright.functions.equality import equals
 from mapwright.functions.numbers import denoised
 from mapwright.functions.wkt import from_wkt, to_wkt
 from mapwright.operators import changes, overlay
-from mapwright.operators.copies import distinct_positions, distinct_shapes
+from mapwright.operators.copies import distinct_shapes
 from mapwright.operators.layers import usable
-from mapwright.operators.spatial_join import buffer_join
+from mapwright.operators.spatial_join import count_in_buffers
 from mapwright.session import checkpoint, together
 from mapwright.sources.map_layers import NEW_YEAR, OLD_YEAR, buildings, snapshot
 from mapwright.sources.store import Store, Table
@@ -53,14 +54,16 @@ def store_new_pois(store: Store, old: DataFrame, new: DataFrame, by: Sequence[st
 
 
 def count_near_changes(
-    points: DataFrame, changed: DataFrame, radius: float, by: Sequence[str] = ()
+    points: DataFrame,
+    changed: DataFrame,
+    radius: float,
+    by: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
-    """Per ``poi_type``, the pairs of a point and a listed change whose buffer covers it."""
-    groups = [*by, "poi_type"]
-    pairs = buffer_join(
-        distinct_positions(usable(points), groups), distinct_shapes(usable(changed), "gid", by), radius, by
-    )
-    return pairs.groupBy(*groups).agg(F.sum(F.col("points") * F.col("copies")).alias("new_poi_count"))
+    """Per ``poi_type``, the points in the buffer of a listed change, once for each such change."""
+    changes_near = distinct_shapes(usable(changed), "gid", by).drop("gid")
+    counts = count_in_buffers(usable(points), changes_near, radius, by, ["poi_type"], distinct)
+    return counts.withColumnRenamed("count", "new_poi_count")
 
 
 def stored_changes(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
@@ -74,12 +77,28 @@ def _stored_new_pois(spark: SparkSession, data_dir: str, store: Store) -> DataFr
     return store_new_pois(store, old, new)
 
 
-def changed_buildings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The new and the renovated buildings, by gid. An unusable outline always counts as new."""
+def changed_buildings(
+    spark: SparkSession, data_dir: str, output: str | None = None, exclusive: bool = False
+) -> DataFrame:
+    """The new and the renovated buildings, by gid. An unusable outline always counts as new.
+
+    With ``exclusive``, a building that is both is listed only as renovated.
+    """
     changed = stored_changes(spark, data_dir, Store(spark, output))
+    if exclusive:
+        changed = changed.groupBy("gid", "wkt").agg(F.max("change_type").alias("change_type"))
     return changed.select("gid", "change_type", "wkt").orderBy("gid", "change_type")
 
 
+def demolished_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old buildings that are gone: their gid is, and no other record has taken their outline."""
+    old = buildings(spark, data_dir, OLD_YEAR)
+    remaining = read_table(spark, data_dir, "buildings").where(F.col("map_year") == NEW_YEAR)
+    dropped = old.join(remaining, "gid", "left_anti")
+    gone = changes.geometry_anti_join(dropped, buildings(spark, data_dir, NEW_YEAR))
+    return gone.select("gid", "town", "name", measures.area("geom").alias("area"))
+
+
 def new_pois(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The points of interest whose position is new, whatever their name or type."""
     points = _stored_new_pois(spark, data_dir, Store(spark, output))
@@ -87,16 +106,24 @@ def new_pois(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 
 def new_pois_near_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, radius: float = CHANGE_RADIUS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    radius: float = CHANGE_RADIUS,
+    distinct: bool = False,
 ) -> DataFrame:
-    """New points of interest near changed buildings, counted by type and once per change."""
+    """New points of interest near changed buildings, counted by type, most first.
+
+    A point counts once for each change that it is near, or with ``distinct`` once in all.
+    """
     store = Store(spark, output)
     points, changed = together(
         spark,
         lambda: _stored_new_pois(spark, data_dir, store),
         lambda: stored_changes(spark, data_dir, store),
     )
-    return count_near_changes(points, changed, radius).orderBy(F.desc("new_poi_count"), "poi_type")
+    counts = count_near_changes(points, changed, radius, distinct=distinct)
+    return counts.orderBy(F.desc("new_poi_count"), "poi_type")
 
 
 def _matched_buildings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -137,7 +164,7 @@ def non_shared_area(spark: SparkSession, data_dir: str) -> DataFrame:
         {"area": overlay.symmetric_difference},
     )
     return pairs.join(areas, "gid", "left").select(
-        "gid", denoised(F.col("area")).alias("non_common_area")
+        "gid", denoised("area").alias("non_common_area")
     )
 
 
@@ -151,7 +178,7 @@ def overlay_symmetric_difference(spark: SparkSession, data_dir: str) -> DataFram
         {"gained_area": overlay.difference, "lost_area": overlay.reverse_difference},
         outline=overlay.symmetric_difference,
     )
-    region = G.from_parts(F.col("parts"), empty_type="POLYGON")
+    region = G.from_parts("parts", empty_type="POLYGON")
     return changed.select("gid", "gained_area", "lost_area", to_wkt(region).alias("wkt"))
 
 
@@ -192,3 +219,15 @@ def building_snapshot_merge(
     table = Store(spark, output).table("buildings")
     table.replace(old)
     return merge_buildings(table, new).join(table.read(), "gid", "left")
+
+
+JOBS = (
+    changed_buildings,
+    demolished_buildings,
+    new_pois,
+    new_pois_near_changes,
+    town_change_summary,
+    non_shared_area,
+    overlay_symmetric_difference,
+    building_snapshot_merge,
+)

@@ -54,3 +54,6 @@ def table_write_modes(spark: SparkSession, data_dir: str, output: str | None = N
     tables = together(spark, *(partial(written_twice, mode) for mode in WRITE_MODES))
     groups = reduce(DataFrame.union, tables).groupBy("mode", "outcome", "map_year", "poi_type")
     return groups.agg(F.count("*").alias("n_rows"))
+
+
+JOBS = (csv_export_round_trip, table_write_modes)

@@ -42,7 +42,7 @@ def on_grid(layer: DataFrame, types: tuple[str, ...]) -> DataFrame:
 
     A row that cannot be projected gets a null geometry and a ``problem``.
     """
-    geom = projection.assume_wgs84(F.col("geom"))
+    geom = projection.assume_wgs84("geom")
     problem = F.when(~G.is_usable(geom, types), "unusable geometry").when(
         ~projection.is_projectable(geom), "unknown SRID or degrees out of range"
     )
@@ -67,13 +67,13 @@ def streets_reprojected(spark: SparkSession, data_dir: str, output: str | None =
         "gid",
         *STREET_ATTRIBUTES,
         "geom.srid",
-        G.point_count(geom).alias("n_points"),
+        G.point_count("geom").alias("n_points"),
         first(start["xs"]).alias("start_x"),
         first(start["ys"]).alias("start_y"),
         last(end["xs"]).alias("end_x"),
         last(end["ys"]).alias("end_y"),
-        measures.length(geom).alias("length_m"),
-        to_wkt(geom).alias("wkt"),
+        measures.length("geom").alias("length_m"),
+        to_wkt("geom").alias("wkt"),
     )
 
 
@@ -85,7 +85,7 @@ def street_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_streets"),
             F.count("geom").alias("n_measured"),
-            F.sum(measures.length(F.col("geom"))).alias("length_m"),
+            F.sum(measures.length("geom")).alias("length_m"),
         )
     )
 
@@ -95,7 +95,7 @@ def assign_srid(spark: SparkSession, data_dir: str, output: str | None = None) -
     store = Store(spark, output)
 
     def relabel(name: str) -> DataFrame:
-        is_unlabelled = (F.col("srid") == projection.UNLABELLED) & from_wkt(F.col("wkt")).isNotNull()
+        is_unlabelled = (F.col("srid") == projection.UNLABELLED) & from_wkt("wkt").isNotNull()
         rows = read_table(spark, data_dir, name, spread=True)
         stored = store.table(name).replace(update_where(rows, is_unlabelled, srid=F.lit(projection.WGS84)))
         before = read_table(spark, data_dir, name).select("gid", F.col("srid").alias("srid_before"))
@@ -142,3 +142,12 @@ def predict_speed_category(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.when(F.col("split") == "train", F.col("speed_cat"))
     predicted = predict_commonest(streets, known, levels, "predicted_cat")
     return predicted.select("gid", "split", "speed_cat", "predicted_cat")
+
+
+JOBS = (
+    streets_reprojected,
+    street_length_by_class,
+    assign_srid,
+    street_components,
+    predict_speed_category,
+)

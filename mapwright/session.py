@@ -59,9 +59,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks that a shuffled step should be spread over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """The number of tasks that a costly step should be spread over.
+
+    That is the number of shuffle partitions, unless a single machine has left it at the default.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(setting)), context.defaultParallelism)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

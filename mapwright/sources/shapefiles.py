@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapwright.functions import geometry as G
+from mapwright.functions.geometry import GEOMETRY_TYPE, LINE, POINT
 from mapwright.operators.rings import as_part, nested_parts, ring_area
 from mapwright.operators.skew import lookup_join
 from mapwright.session import checkpoint, task_count
@@ -33,7 +33,7 @@ _BLOCKS = (
     "record_bytes int, names array<string>, widths array<int>"
 )
 _FEATURES = (
-    f"stem string, problem string, gid bigint, geom {G.GEOMETRY_TYPE}, "
+    f"stem string, problem string, gid bigint, geom {GEOMETRY_TYPE}, "
     "names array<string>, values array<string>"
 )
 
@@ -169,7 +169,7 @@ def _geometry(shape: bytes) -> dict | None:
     if shape_type == NULL_SHAPE:
         return None
     if shape_type == POINT_SHAPE:
-        return {"type": "POINT", "srid": 0, "parts": [as_part(G.POINT, _points(shape, 4, 1))]}
+        return {"type": "POINT", "srid": 0, "parts": [as_part(POINT, _points(shape, 4, 1))]}
     _require(shape_type in (LINE_SHAPE, POLYGON_SHAPE), f"shape type {shape_type} is not supported")
 
     run_count, point_count = struct.unpack_from("<36xII", shape)
@@ -178,14 +178,13 @@ def _geometry(shape: bytes) -> dict | None:
     runs = [points[low:high] for low, high in pairwise(limits)]
     _require(limits[0] == 0 and all(len(run) > 1 for run in runs), "a shape has a run too short")
     if shape_type == LINE_SHAPE:
-        return {"type": "MULTILINESTRING", "srid": 0, "parts": [as_part(G.LINE, r) for r in runs]}
+        return {"type": "MULTILINESTRING", "srid": 0, "parts": [as_part(LINE, r) for r in runs]}
 
     shells, holes = [], []
     for ring in runs:
         _require(len(ring) > 3 and ring[0].tolist() == ring[-1].tolist(), "a ring is not closed")
         (holes if len(runs) > 1 and ring_area(ring) > 0 else shells).append(ring)
-    parts = nested_parts(shells, holes) if shells else nested_parts(holes, [])
-    return {"type": "MULTIPOLYGON", "srid": 0, "parts": parts}
+    return {"type": "MULTIPOLYGON", "srid": 0, "parts": nested_parts(shells, holes)}
 
 
 def _points(shape: bytes, offset: int, count: int) -> np.ndarray:

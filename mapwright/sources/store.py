@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from mapwright.session import scratch_folder, together
 from mapwright.sources.filesystem import Location, literal_pattern
 
+UPDATES_BEFORE_COMPACTION = 24
+
 _FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added)(?:-(?P<tag>.+))?")
 
 
@@ -157,6 +159,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert or supersede rows. The highest revision wins, and each is applied only once."""
         self._updates.append(rows.withColumn("revision", F.lit(revision)), tag=str(revision))
+        if len(self._updates.current_paths()) > UPDATES_BEFORE_COMPACTION:
+            self.compact()
 
     def read(self) -> DataFrame:
         return self._latest().drop("revision")

@@ -27,7 +27,7 @@ _COUNTS = ("valid_lines", "invalid_lines", "duplicate_lines")
 
 def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_table(spark, data_dir, "feed_lines").where(F.col("line_no") != 1)
-    return lines.withColumn("is_valid", customer_lines.is_valid(F.col("line")))
+    return lines.withColumn("is_valid", customer_lines.is_valid("line"))
 
 
 def stream_feed_cleaning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -122,3 +122,6 @@ def stream_archive_ingest(
     files = stream_table(spark, data_dir, "source_files").where(F.col("file_path").endswith(".zip"))
     catch_up(files, store, "archive_ingest", write)
     return summary.read()
+
+
+JOBS = (stream_feed_cleaning, stream_nearby_customers, stream_feed_quality, stream_archive_ingest)

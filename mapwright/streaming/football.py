@@ -24,3 +24,6 @@ def stream_goals_per_team(
     )
     catch_up(counts, store, "goals_per_team", table.upsert, mode="update")
     return table.read()
+
+
+JOBS = (stream_goals_per_team,)

@@ -80,8 +80,8 @@ def stream_route_lengths(
 
 
 def _block_summaries(points: DataFrame, block_size: int) -> DataFrame:
-    geom, stops = F.col("geom"), F.col("stops")
-    stop = F.struct("seq", G.point_x(geom).alias("x"), G.point_y(geom).alias("y"))
+    stops = F.col("stops")
+    stop = F.struct("seq", G.point_x("geom").alias("x"), G.point_y("geom").alias("y"))
     return (
         points.groupBy("route_id", block_of("seq", block_size).alias("block"))
         .agg(
@@ -112,3 +112,6 @@ def _route_totals(blocks: DataFrame) -> DataFrame:
             F.max("last_recorded_at").alias("last_recorded_at"),
         )
     )
+
+
+JOBS = (stream_new_pois_near_changes, stream_route_lengths)
