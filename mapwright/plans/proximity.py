@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from mapwright.operators.clustering import density_clusters
 from mapwright.operators.copies import distinct_positions, distinct_shapes
 from mapwright.operators.nearest import nearest_join
-from mapwright.operators.spatial_join import buffer_join, distance_join, intersects_join
+from mapwright.operators.spatial_join import (
+    buffer_join,
+    count_in_buffers,
+    distance_join,
+    intersects_join,
+)
 from mapwright.session import checkpoint
 from mapwright.sources.map_layers import buildings, features, pois
 

@@ -111,7 +111,7 @@ class Table:
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows, all or none of them. They need the table's columns."""
         if self._declared is None and self.exists():
-            rows = rows.to(self._schema or self.read().schema)
+            rows = _conformed(rows, self._schema or self.read().schema)
         self._write(rows, "added", tag)
 
     def compact(self) -> None:

@@ -129,6 +129,16 @@ def tuples(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def task_loads(frame):
+    """The number of rows that each task produces, with small partitions left unmerged."""
+    settings, merging = frame.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    settings.set(merging, "false")
+    try:
+        return list(Counter(tuples(frame.selectExpr("spark_partition_id()"))).values())
+    finally:
+        settings.unset(merging)
+
+
 def assert_rows(frame, expected):
     """The same rows, as often, in any order."""
     assert Counter(tuples(frame)) == Counter(map(tuple, expected))

@@ -1,9 +1,11 @@
 from collections import Counter
 from functools import cache, partial
 
+from mapwright.functions.wkt import to_wkt
 from mapwright.plans import map_files
+from mapwright.sources.shapefiles import read_shapefiles
 from mapwright.sources.store import Store
-from tests.support import expected_maps, files
+from tests.support import expected_maps, files, text
 from tests.support.tables import LINES, Record, assert_rows
 
 CHANGE_LAYERS = [(year, name) for year in (2018, 2019) for name in ("buildings", "pois")]
@@ -86,3 +88,25 @@ def test_city_snapshot_run_and_restart(spark, tables, tmp_path):
         next((tmp_path / name).glob("*/_SUCCESS")).unlink()
     assert_rows(map_files.city_snapshot_run(spark, tables.path, str(tmp_path)), expected)
     assert {path.parent.name for path in tmp_path.glob("*/00000002-full")} == interrupted
+
+
+def test_holes_find_their_shell_and_a_bad_record_fails_its_layer(spark):
+    def ring(low, high, clockwise):
+        corners = text.rectangle(low, low, high, high)[:: -1 if clockwise else 1]
+        return corners + corners[:1]
+
+    outer, lake, island, pond = (ring(n, 10 - n, n % 2 == 0) for n in range(4))
+    stray = ring(20, 21, False)
+    shapes = [(5, [pond, outer, island, stray, lake]), (0, []), (0, []), (5, [outer])]
+    # The second layer is broken on purpose: its last ring is open.
+    contents = {"good": shapes, "bad": [*shapes[:3], (5, [outer[:-1]])]}
+    rows = [(f"{stem}.shp", files.raw_shp(own)) for stem, own in contents.items()]
+    rows += [(f"{stem}.dbf", files.dbf(["NAME"], [["a"]] * 4, deleted={1})) for stem in contents]
+    layers, features = read_shapefiles(spark.createDataFrame(rows, ["file_path", "content"]), 2)
+
+    def written(*members):
+        return text.write(text.Shape("MULTIPOLYGON", [("POLYGON", rings) for rings in members]))
+
+    expected = [written([outer, lake], [island, pond], [stray]), None, written([outer])]
+    assert_rows(features.select("gid", to_wkt("geom")), enumerate(expected, 1))
+    assert_rows(layers, [("good", None), ("bad", "a ring is not closed")])

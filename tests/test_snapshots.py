@@ -117,3 +117,40 @@ def test_invalid_outlines(spark, tables):
     rows = tables.buildings(2018) + tables.buildings(2019)
     expected = [(row.gid, row.map_year, row.wkt) for row in rows if not row.is_valid]
     assert_rows(quality.invalid_outlines(spark, tables.path), expected)
+
+
+def test_exclusive_labels_list_each_building_once(spark, built_tables):
+    listed = expected_maps.changed(*years(built_tables, "buildings"))
+    expected = {row.gid: (row.gid, change, row.wkt) for row, change in listed}
+    result = snapshots.changed_buildings(spark, built_tables.path, exclusive=True)
+    assert len(expected) < len(listed)
+    assert_rows(result, expected.values())
+
+
+def test_distinct_counts_take_each_point_once(spark, built_tables):
+    counts = Counter(point.poi_type for point in expected_maps.points_near_changes(built_tables.rows))
+    assert_rows(snapshots.new_pois_near_changes(spark, built_tables.path, distinct=True), counts.items())
+
+
+def test_demolished_buildings(spark, tables):
+    old, new = years(tables, "buildings")
+    remaining = {row.gid for row in new}
+    expected = [
+        (row.gid, row.town, row.name, row.geom.getArea())
+        for row, _ in expected_maps.changed(new, old)
+        if row.gid not in remaining and row.is_usable(POLYGONS)
+    ]
+    assert_keyed(snapshots.demolished_buildings(spark, tables.path), expected)
+
+
+def test_layer_inventory(spark, tables):
+    groups, expected = defaultdict(list), []
+    for name in ("map_features", "buildings", "pois", "shapes", "streets", "street_nodes"):
+        for row in tables.rows(name):
+            label = getattr(row, "layer", name), getattr(row, "srid", 0)
+            groups[*label, row.shape and row.shape.type].append(row.shape)
+    for group, shapes in groups.items():
+        vertices = [vertex for shape in filter(None, shapes) for vertex in shape.flat().vertices]
+        box = [pick(axis) for pick in (min, max) for axis in zip(*vertices)] or [None] * 4
+        expected.append((*group, len(shapes), len(vertices) if group[2] else None, *box))
+    assert_rows(quality.layer_inventory(spark, tables.path), expected)

@@ -1,10 +1,11 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from mapwright.plans import quality, routes, streets
 from tests.support import exact, expected_maps, globe, text
-from tests.support.tables import LINES, assert_keyed, assert_rows, tuples
+from tests.support.tables import LINES, assert_keyed, assert_rows, tuples, write_table
 
 
 def length(runs):
@@ -105,3 +106,24 @@ def test_nodes_along_route(spark, tables):
     pairs = expected_maps.corridor_pairs(tables, tables.rows("street_nodes"))
     expected = [(route, node.gid, node.wkt) for route, node in pairs]
     assert_rows(routes.nodes_along_route(spark, tables.path), expected)
+
+
+def test_route_corridors(spark, tables, planar):
+    expected = []
+    for route, stops in expected_maps.routes(tables).items():
+        path = [globe.project(stop.lon, stop.lat) for stop in stops]
+        area = planar.buffer([("LINESTRING", [path])], 200).getArea()
+        expected.append((route, pytest.approx(area, rel=1e-7)))
+    assert sorted(tuples(routes.route_corridors(spark, tables.path))) == expected
+
+
+def test_route_geodesic_lengths(spark, tmp_path):
+    spots, metres = [(9.0, 50.0)], 0.0
+    for azimuth in (0.0, 1.0, 4.0):
+        *spot, leg = globe.travel(*spots[-1], azimuth, 0.001)
+        spots, metres = [*spots, tuple(spot)], metres + leg
+    rows = [(1, 5000 * index, *spot, None) for index, spot in enumerate(spots)]
+    write_table(tmp_path, "route_points", [*rows, *rows, (1, 1, None, 50, None), (2, 0, 9, 50, None)])
+    on_grid = length([[globe.project(*spot) for spot in spots]])
+    result = routes.route_geodesic_lengths(spark, str(tmp_path))
+    assert_keyed(result, [(1, metres, on_grid), (2, 0.0, 0.0)], tolerance=1e-3)
