@@ -17,7 +17,7 @@ from mapwright.operators.layers import computed_once
 from mapwright.operators.skew import balanced_join
 from mapwright.session import checkpoint
 
-# The hash leads because it sorts far faster than the key; the key itself still decides.
+# Wherever shapes are keys, a hash leads because it sorts far faster. The shape still decides.
 SHAPE_KEY = ("_shape_hash", "_shape")
 
 
@@ -30,12 +30,19 @@ def with_shape_key(layer: DataFrame) -> DataFrame:
 def distinct_shapes(layer: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per geometry, vertex for vertex, and ``by``, with its lowest ``key`` and ``copies``."""
     return (
-        layer.groupBy("geom", *by)
+        layer.groupBy(F.xxhash64("geom"), "geom", *by)
         .agg(F.min(key).alias(key), F.count("*").alias("copies"))
         .select(*by, key, "copies", "geom")
     )
 
 
+def with_original(layer: DataFrame, key: str) -> DataFrame:
+    """Add each row's ``original``: the lowest key with its geometry. The layer is read thrice."""
+    hashed, group = layer.withColumn("_hash", F.xxhash64("geom")), ["_hash", "geom"]
+    originals = hashed.groupBy(*group).agg(F.min(key).alias("original"))
+    return balanced_join(hashed, originals, group).select(*layer.columns, "original")
+
+
 def distinct_positions(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per position and ``by``, with its ``x``, ``y`` and number of ``points``."""
     return (

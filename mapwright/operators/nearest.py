@@ -3,6 +3,7 @@
 A search radius would either miss remote shapes or pair them with every point. Instead both sides
 are summed up in ever finer grids, and each cell of shapes keeps only those cells of points that
 could still hold a nearest point for one of its shapes (a dual-tree search; Gray and Moore, 2001).
+Where points are much denser than shapes, each shape carries on alone through the finer grids.
 """
 
 from __future__ import annotations
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 from mapwright.functions import geometry as G
 from mapwright.functions.boxes import Box
 from mapwright.functions.numbers import NEGLIGIBLE
+from mapwright.operators.copies import with_original
 from mapwright.operators.pairwise import outline_edges, point_distances
 from mapwright.operators.skew import balanced_join
 from mapwright.session import checkpoint, together
 
-# Each grid has 2**3 by 2**3 cells for every cell of the one before.
-LEVEL_BITS = 3
-MAX_DEPTH = 10
-# The search goes on to the first grid whose cells are this empty, on average and at most.
-ROWS_PER_LEAF, MOST_POINTS_PER_LEAF = 16, 256
+# Each level has 2**3 by 2**3 cells for every cell of the one before. A cell is one number, with
+# its column in the upper half of the bits and its row in the lower half.
+LEVEL_BITS, FINEST_LEVEL = 3, 10
+# Shapes search together until cells hold this many rows on average, and then alone until no cell
+# holds more than this many points.
+ROWS_PER_CELL, MOST_POINTS_PER_CELL = 16, 64
 
 
 def nearest_join(shapes: DataFrame, shape_key: str, points: DataFrame, point_key: str) -> DataFrame:
@@ -30,116 +33,130 @@ def nearest_join(shapes: DataFrame, shape_key: str, points: DataFrame, point_key
     Points within ``NEGLIGIBLE`` of the least distance tie, and the lowest key wins. Both values
     are null if there are no points. Keys must be unique and geometries usable.
     """
-    spark = shapes.sparkSession
     x, y = F.col("x"), F.col("y")
-    outlines = shapes.select(
-        shape_key, G.bounds("geom").struct().alias("box"), outline_edges("geom").alias("outline")
-    )
     spots = (
         points.groupBy(G.point_x("geom").alias("x"), G.point_y("geom").alias("y"))
-        .agg(F.min(point_key).alias(point_key))
+        .agg(F.min(point_key).alias("point"))
         .withColumn("box", Box(x, y, x, y).struct())
     )
-    outlines, spots = together(spark, lambda: checkpoint(outlines), lambda: checkpoint(spots))
-    if spots.isEmpty() or outlines.isEmpty():
-        nothing = F.lit(None).cast(points.schema[point_key].dataType)
-        return outlines.select(
-            shape_key, nothing.alias(point_key), F.lit(None).cast("double").alias("distance")
-        )
-
-    outlines, spots, depth = _with_leaves(outlines, spots)
-    shape_cells, point_cells = together(
-        spark, lambda: _pyramid(outlines, depth), lambda: _pyramid(spots, depth)
-    )
-    candidates = spark.range(1).select(F.col("id").alias("shape_cell"), F.col("id").alias("cell"))
-    for level in range(1, depth + 1):
-        candidates = _refined(candidates, shape_cells, point_cells, level)
-
-    near_leaves = _pruned(candidates.select("shape_cell", "shape_box", "cell").join(spots, "cell"))
-    pairs = balanced_join(
-        outlines.select(shape_key, "outline", F.col("cell").alias("shape_cell")),
-        near_leaves.select("shape_cell", point_key, x, y),
-        ["shape_cell"],
+    labelled, spots = together(
+        shapes.sparkSession,
+        lambda: checkpoint(with_original(checkpoint(shapes.select(shape_key, "geom")), shape_key)),
+        lambda: checkpoint(spots),
     )
-    distance = F.col("distance")
-    return (
-        point_distances(pairs, [shape_key, point_key], F.col("outline"), x, y)
-        .withColumn("least", F.min(distance).over(Window.partitionBy(shape_key)))
-        .where(distance <= F.col("least") + NEGLIGIBLE)
-        .groupBy(shape_key)
-        .agg(F.min(point_key).alias(point_key), F.min(distance).alias("distance"))
+    originals = labelled.where(F.col(shape_key) == F.col("original")).select(
+        "original", G.bounds("geom").struct().alias("box"), outline_edges("geom").alias("outline")
     )
+    found = _nearest(checkpoint(originals), spots)
+    answered = balanced_join(labelled.select(shape_key, "original"), found, ["original"], "left")
+    return answered.select(shape_key, F.col("point").alias(point_key), "distance")
 
 
-def _with_leaves(outlines: DataFrame, spots: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Add each row's ``cell`` in the coarsest grid with few rows per cell, and give its depth."""
-    box = Box.of("box")
-    boxes = outlines.select("box").union(spots.select("box"))
-    xmin, ymin, xmax, ymax = boxes.agg(*box.enclosing()).first()
-    side = 1.001 * max(xmax - xmin, ymax - ymin) or 1.0
-
-    def cell(depth: int) -> Column:
-        scale = 2 ** (LEVEL_BITS * depth) / side
-        column, row = F.floor((box.xmin - xmin) * scale), F.floor((box.ymin - ymin) * scale)
-        return F.shiftleft(column, 32) + row
+def _nearest(shapes: DataFrame, spots: DataFrame) -> DataFrame:
+    """Each ``original`` with its nearest ``point`` and their ``distance``."""
+    spark = shapes.sparkSession
+    shapes, spots = _with_finest_cell(shapes, spots)
+    joint_levels, levels = _levels_needed(shapes, spots)
+    shape_cells, point_cells = together(
+        spark, lambda: _pyramid(shapes, joint_levels), lambda: _pyramid(spots, levels)
+    )
 
-    depths = range(1, MAX_DEPTH + 1)
-    occupied = dict(
-        boxes.select(F.posexplode(F.array(*map(cell, depths))))
-        .groupBy(F.col("pos") + 1)
-        .agg(F.approx_count_distinct("col", 0.2))
-        .collect()
+    def children(level: int) -> DataFrame:
+        """The cells of points at a level; below the last, the points themselves."""
+        if level <= levels:
+            return point_cells.where(F.col("level") == level).drop("level")
+        return spots.select(_cell_at(levels).alias("parent"), F.col("point").alias("cell"), "box", "x", "y")
+
+    candidates = spark.range(1).selectExpr("id AS shape_cell", "id AS cell")
+    for level in range(1, joint_levels + 1):
+        parents = candidates.selectExpr("shape_cell AS shape_parent", "cell AS parent")
+        own = shape_cells.where(F.col("level") == level).selectExpr(
+            "parent AS shape_parent", "cell AS shape_cell", "box AS shape_box"
+        )
+        candidates = _in_the_running(parents.join(children(level), "parent").join(own, "shape_parent"))
+    parents = candidates.selectExpr("shape_cell", "shape_box", "cell AS parent")
+    candidates = _in_the_running(parents.join(children(joint_levels + 1), "parent"))
+
+    outlines = shapes.select("original", "outline", _cell_at(joint_levels).alias("shape_cell"))
+    closest = _closest(balanced_join(outlines, candidates, ["shape_cell"]))
+    for level in range(joint_levels + 2, levels + 2):
+        parents = checkpoint(closest.selectExpr("original", "cell AS parent").join(outlines, "original"))
+        closest = _closest(balanced_join(parents, children(level), ["parent"]))
+    return closest.groupBy("original").agg(
+        F.min("cell").alias("point"), F.min("distance").alias("distance")
     )
-    depth = next(d for d in depths if occupied[d] * ROWS_PER_LEAF >= occupied[MAX_DEPTH])
-    while depth < MAX_DEPTH and not _crowded(spots, cell(depth)).isEmpty():
-        depth += 1
-    return outlines.withColumn("cell", cell(depth)), spots.withColumn("cell", cell(depth)), depth
 
 
-def _crowded(spots: DataFrame, cell: Column) -> DataFrame:
-    return spots.groupBy(cell).count().where(F.col("count") > MOST_POINTS_PER_LEAF)
+def _with_finest_cell(shapes: DataFrame, spots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the cell of each box's corner, in grids whose one root cell spans both sides."""
+    box = Box.of("box")
+    extent = shapes.select("box").union(spots.select("box")).agg(*box.enclosing()).first()
+    xmin, ymin, xmax, ymax = (side or 0.0 for side in extent)
+    scale = 2 ** (LEVEL_BITS * FINEST_LEVEL) / (1.001 * max(xmax - xmin, ymax - ymin) or 1.0)
+    column, row = F.floor((box.xmin - xmin) * scale), F.floor((box.ymin - ymin) * scale)
+    cell = F.shiftleft(column, 32) + row
+    return shapes.withColumn("finest_cell", cell), spots.withColumn("finest_cell", cell)
 
 
-def _ancestor(cell: Column, levels: int) -> Column:
-    column, row = F.shiftright(cell, 32), cell.bitwiseAND(2**32 - 1)
-    shift = LEVEL_BITS * levels
-    return F.shiftleft(F.shiftright(column, shift), 32) + F.shiftright(row, shift)
+def _cell_at(level: int) -> Column:
+    shift = LEVEL_BITS * (FINEST_LEVEL - level)
+    return F.expr(f"(finest_cell >> {32 + shift} << 32) + ((finest_cell & {2**32 - 1}) >> {shift})")
 
 
-def _pyramid(rows: DataFrame, depth: int) -> DataFrame:
-    """Each occupied cell of each level, with the ``box`` around its rows and one row's corner."""
+def _levels_needed(shapes: DataFrame, spots: DataFrame) -> tuple[int, int]:
+    """Down to which level shapes search together, and down to which at all."""
+    levels = range(FINEST_LEVEL + 1)
+    occupied = dict(
+        shapes.select("finest_cell")
+        .union(spots.select("finest_cell"))
+        .select(F.posexplode(F.array(*map(_cell_at, levels))).alias("level", "cell"))
+        .groupBy("level")
+        .agg(F.approx_count_distinct("cell", 0.2))
+        .collect()
+    )
+    rows = occupied.get(FINEST_LEVEL, 0)
+    joint = deepest = next(n for n in levels[1:] if occupied.get(n, 0) * ROWS_PER_CELL >= rows)
+    while deepest < FINEST_LEVEL:
+        counts = spots.groupBy(_cell_at(deepest)).count()
+        if counts.where(F.col("count") > MOST_POINTS_PER_CELL).isEmpty():
+            break
+        deepest += 1
+    return joint, deepest
+
+
+def _pyramid(rows: DataFrame, levels: int) -> DataFrame:
+    """Each level's occupied cells, with the ``box`` around their rows and one row's x and y."""
     box = Box.of("box")
-    summary = (
-        box.enclosing().struct().alias("box"),
-        F.min("x").alias("x"),
-        F.min_by("y", "x").alias("y"),
+    ancestry = (
+        F.struct(F.lit(n).alias("level"), _cell_at(n - 1).alias("parent"), _cell_at(n).alias("cell"))
+        for n in range(1, levels + 1)
     )
-    ancestors = F.array(*(_ancestor(F.col("cell"), depth - level) for level in range(depth + 1)))
     return checkpoint(
-        rows.select("cell", "box", box.xmin.alias("x"), box.ymin.alias("y"))
-        .select("box", "x", "y", F.posexplode(ancestors).alias("level", "cell"))
-        .groupBy("level", "cell")
-        .agg(*summary)
-    )
-
-
-def _refined(
-    candidates: DataFrame, shape_cells: DataFrame, point_cells: DataFrame, level: int
-) -> DataFrame:
-    """Replace each pair of cells by the pairs of their children that are still in the running."""
-    parent = _ancestor(F.col("cell"), 1)
-    shape_children = shape_cells.where(F.col("level") == level).select(
-        parent.alias("shape_parent"), F.col("cell").alias("shape_cell"), F.col("box").alias("shape_box")
+        rows.select("box", F.inline(F.array(*ancestry)))
+        .groupBy("level", "parent", "cell")
+        .agg(
+            box.enclosing().struct().alias("box"),
+            F.min(box.xmin).alias("x"),
+            F.min_by(box.ymin, box.xmin).alias("y"),
+        )
     )
-    point_children = point_cells.where(F.col("level") == level).withColumn("parent", parent)
-    parents = candidates.select(F.col("shape_cell").alias("shape_parent"), F.col("cell").alias("parent"))
-    return _pruned(parents.join(point_children, "parent").join(shape_children, "shape_parent"))
 
 
-def _pruned(pairs: DataFrame) -> DataFrame:
+def _in_the_running(pairs: DataFrame) -> DataFrame:
     """Drop a ``box`` of points if some point (x, y) is nearer than it to all of ``shape_box``."""
     shapes = Box.of("shape_box")
     assured = F.min(shapes.farthest(F.col("x"), F.col("y"))).over(Window.partitionBy("shape_cell"))
     return pairs.withColumn("assured", assured).where(
         shapes.gap(Box.of("box")) <= F.col("assured") + 2 * NEGLIGIBLE
     )
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The same for single shapes, by their true ``distance`` to each cell's point (x, y)."""
+    x, y, distance = F.col("x"), F.col("y"), F.col("distance")
+    spread = pairs.withColumn("spread", Box.of("box").farthest(x, y))
+    return (
+        point_distances(spread, ["original", "cell", "spread"], F.col("outline"), x, y)
+        .withColumn("least", F.min(distance).over(Window.partitionBy("original")))
+        .where(distance - F.col("spread") <= F.col("least") + NEGLIGIBLE)
+    )
