@@ -23,9 +23,15 @@ def shape_key(geom: Column) -> Column:
     return F.array_distinct(F.sort_array(F.transform(parts, _part_key)))
 
 
-def equals(one: Column, other: Column) -> Column:
+@takes_name
+def equals(one: Column, other: Column | str) -> Column:
     """Whether two geometries cover the same points; see ``shape_key``."""
-    return F.when(G.common_srid(one, other).isNotNull(), shape_key(one) == shape_key(other))
+
+    def compare(pair: Column) -> Column:
+        same_key = let(F.transform(pair, lambda geom: shape_key(geom)), lambda k: k[0] == k[1])
+        return F.when(G.common_srid(pair[0], pair[1]) == pair[1]["srid"], same_key)
+
+    return let(F.array(one, other), compare)
 
 
 def _part_key(part: Column) -> Column:

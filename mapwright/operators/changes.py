@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
+from mapwright.functions.arrays import let
 from mapwright.functions.equality import equals
+from mapwright.functions.wkt import from_wkt
 from mapwright.operators.copies import SHAPE_KEY, with_shape_key
 from mapwright.operators.layers import computed_once
 from mapwright.operators.skew import balanced_join, lookup_join
@@ -29,9 +31,30 @@ def pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
 def match_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``pair_by_key`` with ``same_shape``, which is null unless both rows have a geometry."""
+    return _compared(pair_by_key(old, new, keys))
+
+
+def match_texts(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], types: tuple[str, ...]
+) -> DataFrame:
+    """``match_snapshots`` for rows that have ``wkt`` instead of a geometry of ``types``.
+
+    Most texts are the same in both snapshots, and those are parsed only once.
+    """
+
+    def parsed(side: str) -> Column:
+        return let(from_wkt(f"{side}.wkt"), lambda geom: F.when(G.is_usable(geom, types), geom))
+
+    before, after = F.col("old"), F.col("new")
+    shared = F.when(before["wkt"] == after["wkt"], before["geom"]).otherwise(parsed("new"))
+    paired = computed_once(pair_by_key(old, new, keys), old=before.withField("geom", parsed("old")))
+    return _compared(computed_once(paired, new=after.withField("geom", shared)))
+
+
+def _compared(paired: DataFrame) -> DataFrame:
     before, after = F.col("old.geom"), F.col("new.geom")
-    same_shape = F.when(before == after, True).otherwise(equals(before, after))
-    return computed_once(pair_by_key(old, new, keys), same_shape=same_shape)
+    same_shape = F.when(before == after, True).otherwise(equals("old.geom", "new.geom"))
+    return computed_once(paired, same_shape=same_shape)
 
 
 def reshaped(matched: DataFrame) -> DataFrame:

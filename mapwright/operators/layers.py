@@ -32,8 +32,7 @@ def usable(layer: DataFrame, types: tuple[str, ...] | None = None) -> DataFrame:
 
 def blank_unusable(layer: DataFrame, types: tuple[str, ...] | None = None) -> DataFrame:
     """All rows, with a null geometry in place of one that is empty or not of ``types``."""
-    geom = F.col("geom")
-    return layer.withColumn("geom", F.when(G.is_usable("geom", types), geom))
+    return layer.withColumn("geom", F.when(G.is_usable("geom", types), F.col("geom")))
 
 
 def attributes(layer: DataFrame) -> list[str]:

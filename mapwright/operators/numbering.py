@@ -18,7 +18,8 @@ def number_rows(
     """Put a column ``name`` in front that counts from ``start``, without gaps, in ``order``.
 
     The rows are sorted into ranges and numbered within each. One count per range then gives the
-    offsets. ``order`` should be unique, which also keeps the ranges even.
+    offsets, which is all that is collected and broadcast. ``order`` should be unique, which also
+    keeps the ranges even.
     """
     ranged = checkpoint(
         rows.orderBy(*order).withColumns(

@@ -83,6 +83,7 @@ def _salted(
     split: DataFrame, copied: DataFrame, keys: Sequence[str], shares: dict[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key in ``split`` to its shares, and copy their partners to all."""
+    # There is at most one hot key per task, so this is always small enough to broadcast.
     table = pa.table({"_key": list(shares), "_shares": list(shares.values())})
     hot = F.broadcast(split.sparkSession.createDataFrame(table))
     is_hot = F.xxhash64(*keys) == F.col("_key")

@@ -139,11 +139,10 @@ def area_beyond_setback(spark: SparkSession, data_dir: str, setback: float = 0.5
         ["gid"],
         {"remainder": overlay.difference},
     )
-    areas = singles.join(remainders, "gid", "left").select(
-        gid, F.coalesce("remainder", measures.area("geom")).alias("area")
-    )
-    return everything.join(areas, "gid", "left").select(
-        gid, denoised("area").alias("area_difference")
+    return (
+        everything.join(singles.select(gid, measures.area("geom").alias("whole")), "gid", "left")
+        .join(remainders, "gid", "left")
+        .select(gid, denoised(F.coalesce("remainder", "whole")).alias("area_difference"))
     )
 
 

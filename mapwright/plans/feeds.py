@@ -48,7 +48,8 @@ def _marked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of all months' new and loadable lines."""
-    typed = feed_cleaning.with_new_customer(_marked(spark, data_dir))
+    new_lines = _marked(spark, data_dir).where(F.col("status") == "new")
+    typed = feed_cleaning.with_customer(new_lines, F.col("line"))
     return typed.where("is_loadable").select(*LINE, *FIELDS, "position")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mapwright.functions import geometry as G
 from mapwright.functions.projection import UNLABELLED
 from mapwright.functions.wkt import to_wkt
+from mapwright.operators.changes import match_snapshots
 from mapwright.operators.layers import blank_unusable
 from mapwright.plans import proximity, railways, routes, snapshots, streets
 from mapwright.session import checkpoint, together
@@ -72,7 +73,7 @@ def store_layers(
     ``read`` is not called if a resumed run finds all of them complete.
     """
     names = [*kinds, "loaded_layers", "failed_layers"]
-    if store.resume and all(store.table(name).exists() for name in names):
+    if store.keeps(*names):
         return {name: store.table(name).read() for name in names}
     layers, features = read()
 
@@ -120,11 +121,11 @@ class AreaMaps:
         """Store and return each area's new points of interest and changed buildings."""
         years = OLD_YEAR, NEW_YEAR
         points = (self.layer("pois", year).withColumnRenamed("type", "poi_type") for year in years)
-        outlines = (self.layer("buildings", year) for year in years)
+        matched = match_snapshots(*(self.layer("buildings", year) for year in years), ["area", "gid"])
         return together(
             self.store.spark,
             lambda: snapshots.store_new_pois(self.store, *points, ["area"]),
-            lambda: snapshots.store_changed_buildings(self.store, *outlines, ["area"]),
+            lambda: snapshots.store_changed_buildings(self.store, matched, ["area"]),
         )
 
     def _complete(self, rows: DataFrame) -> DataFrame:

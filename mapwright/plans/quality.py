@@ -12,6 +12,7 @@ from mapwright.functions.projection import UNLABELLED, WGS84
 from mapwright.operators import constraints
 from mapwright.operators.copies import equal_groups
 from mapwright.operators.layers import parse_layer
+from mapwright.operators.skew import lookup_join
 from mapwright.operators.validity import invalid_polygons
 from mapwright.sources.map_layers import buildings
 from mapwright.sources.tables import read_table
@@ -41,7 +42,8 @@ def invalid_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings of either year whose outline has no well-defined inside."""
     keys = ["gid", "map_year"]
     invalid = invalid_polygons(buildings(spark, data_dir, year=None), keys)
-    return read_table(spark, data_dir, "buildings").join(invalid, keys).select(*keys, "wkt")
+    texts = read_table(spark, data_dir, "buildings").select(*keys, "wkt")
+    return lookup_join(texts, invalid, keys, "left_semi")
 
 
 def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +11,12 @@ from mapwright.functions import geometry as G
 from mapwright.functions import measures
 from mapwright.functions.arrays import let_all
 from mapwright.functions.equality import equals
-from mapwright.functions.numbers import denoised
 from mapwright.functions.wkt import from_wkt, to_wkt
 from mapwright.operators import changes, overlay
 from mapwright.operators.copies import distinct_shapes
 from mapwright.operators.layers import usable
 from mapwright.operators.spatial_join import count_in_buffers
-from mapwright.session import checkpoint, together
+from mapwright.session import checkpoint, task_count, together
 from mapwright.sources.map_layers import NEW_YEAR, OLD_YEAR, buildings, snapshot
 from mapwright.sources.store import Store, Table
 from mapwright.sources.tables import read_table
@@ -26,26 +24,25 @@ from mapwright.sources.tables import read_table
 CHANGE_RADIUS = 500.0
 
 
-def store_changed_buildings(
-    store: Store, old: DataFrame, new: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """Store the new and the renovated buildings, then both together, and return the latter.
+def store_changed_buildings(store: Store, matched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Store the new and the renovated of ``matched`` buildings, then both together; return those.
 
     A building is 'new' if no old one has its outline, and 'renovated' if the old one with its gid
     has another. A reshaped building is thus usually listed twice; demolitions are not listed.
     """
     keys = [*by, "gid"]
-    matched = cache(lambda: checkpoint(changes.match_snapshots(old, new, keys)))
-
-    def renovated() -> DataFrame:
-        return changes.reshaped(matched()).select(*keys, "new.*", F.col("old.geom").alias("old_geom"))
-
-    listings = {
-        "new": store.save("new_buildings", lambda: changes.new_shapes(matched(), keys, by)),
-        "renovated": store.save("renovated_buildings", renovated).drop("old_geom"),
-    }
-    labelled = (rows.withColumn("change_type", F.lit(label)) for label, rows in listings.items())
-    return store.save("changed_buildings", lambda: DataFrame.unionByName(*labelled))
+    if not store.keeps("new_buildings", "renovated_buildings"):
+        matched = checkpoint(matched)
+    reshaped = changes.reshaped(matched).select(*keys, "new.*", F.col("old.geom").alias("old_geom"))
+    new, renovated = together(
+        store.spark,
+        lambda: store.save("new_buildings", lambda: changes.new_shapes(matched, keys, by)),
+        lambda: store.save("renovated_buildings", lambda: reshaped),
+    )
+    changed = new.withColumn("change_type", F.lit("new")).unionByName(
+        renovated.drop("old_geom").withColumn("change_type", F.lit("renovated"))
+    )
+    return store.save("changed_buildings", lambda: changed)
 
 
 def store_new_pois(store: Store, old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,10 +63,22 @@ def count_near_changes(
     return counts.withColumnRenamed("count", "new_poi_count")
 
 
+def matched_buildings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each gid with its ``old`` and ``new`` row, and whether they have the ``same_shape``."""
+    rows = read_table(spark, data_dir, "buildings")
+    old, new = (
+        rows.where(F.col("map_year") == year)
+        .select("gid", "wkt", *columns)
+        .repartition(task_count(spark), "gid")
+        for year in (OLD_YEAR, NEW_YEAR)
+    )
+    return changes.match_texts(old, new, ["gid"], G.POLYGONS)
+
+
 def stored_changes(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
     """``store_changed_buildings`` for the two years of the buildings table."""
-    old, new = (snapshot(spark, data_dir, "buildings", year) for year in (OLD_YEAR, NEW_YEAR))
-    return store_changed_buildings(store, old.select("gid", "geom"), new.select("gid", "wkt", "geom"))
+    matched = matched_buildings(spark, data_dir)
+    return store_changed_buildings(store, matched.withColumn("old", F.col("old").dropFields("wkt")))
 
 
 def _stored_new_pois(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
@@ -126,20 +135,12 @@ def new_pois_near_changes(
     return counts.orderBy(F.desc("new_poi_count"), "poi_type")
 
 
-def _matched_buildings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    old, new = (
-        buildings(spark, data_dir, year).select("gid", "geom", *columns)
-        for year in (OLD_YEAR, NEW_YEAR)
-    )
-    return changes.match_snapshots(old, new, ["gid"])
-
-
 def town_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Built, demolished, reshaped and unchanged buildings per town, each building once."""
     old, new, same_shape = F.col("old"), F.col("new"), F.col("same_shape")
     town = F.when(new.isNull(), old["town"]).otherwise(new["town"])
     return (
-        _matched_buildings(spark, data_dir, "town")
+        matched_buildings(spark, data_dir, "town")
         .groupBy(town.alias("town"))
         .agg(
             F.count_if(old.isNull()).alias("built"),
@@ -154,24 +155,17 @@ def non_shared_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each building of both years, the area inside one of its two outlines but not both."""
     same_shape = F.col("same_shape")
     outlines = (F.when(~same_shape, F.col(f"{side}.geom")).alias(side) for side in ("old", "new"))
-    matched = _matched_buildings(spark, data_dir).where(same_shape.isNotNull())
+    matched = matched_buildings(spark, data_dir).where(same_shape.isNotNull())
     pairs = checkpoint(matched.select("gid", same_shape, *outlines))
-    areas = overlay.overlay_pairs(
-        changes.reshaped(pairs),
-        ["gid"],
-        F.col("old"),
-        F.col("new"),
-        {"area": overlay.symmetric_difference},
-    )
-    return pairs.join(areas, "gid", "left").select(
-        "gid", denoised("area").alias("non_common_area")
-    )
+    rule = {"non_common_area": overlay.symmetric_difference}
+    areas = overlay.overlay_pairs(changes.reshaped(pairs), ["gid"], F.col("old"), F.col("new"), rule)
+    return areas.union(pairs.where(same_shape).select("gid", F.lit(0.0)))
 
 
 def overlay_symmetric_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground that each renovated building gained or lost, as areas and as geometry."""
     changed = overlay.overlay_pairs(
-        changes.reshaped(_matched_buildings(spark, data_dir)),
+        changes.reshaped(matched_buildings(spark, data_dir)),
         ["gid"],
         F.col("new.geom"),
         F.col("old.geom"),

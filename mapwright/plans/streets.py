@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +52,15 @@ def on_grid(layer: DataFrame, types: tuple[str, ...]) -> DataFrame:
 
 def store_projected_streets(store: Store, streets: DataFrame) -> DataFrame:
     """Store and return all streets on the grid; those without geometry are also quarantined."""
-    projected = cache(lambda: checkpoint(on_grid(streets, G.LINES)))
-    has_problem = F.col("problem").isNotNull()
-    store.save("streets_quarantine", lambda: projected().where(has_problem).drop("geom"))
-    return store.save("streets_reprojected", lambda: projected().drop("problem", "srid", "wkt"))
+    projected = on_grid(streets, G.LINES)
+    if not store.keeps("streets_quarantine", "streets_reprojected"):
+        projected = checkpoint(projected)
+    stored, _ = together(
+        store.spark,
+        lambda: store.save("streets_reprojected", lambda: projected.drop("problem", "srid", "wkt")),
+        lambda: store.save("streets_quarantine", lambda: projected.dropna(subset="problem")),
+    )
+    return stored
 
 
 def streets_reprojected(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

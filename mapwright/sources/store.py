@@ -196,6 +196,10 @@ class Store:
         table = self.table(name)
         return table.create_if_absent(build) if self.resume else table.replace(build())
 
+    def keeps(self, *names: str) -> bool:
+        """Whether ``save`` would leave all these tables as they are."""
+        return self.resume and all(self.table(name).exists() for name in names)
+
     def replace(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several tables at once, and return their rows as stored."""
         return together(

@@ -21,13 +21,19 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--data-set", None) or [BUILT, "sf0.001"]
+        usual = [BUILT, *getattr(metafunc.module, "MORE_DATA_SETS", ())]
+        names = metafunc.config.getoption("--data-set", None) or usual
         metafunc.parametrize("tables", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Many small jobs finish sooner if the JVM keeps to its quick compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -1,5 +1,8 @@
 """What must hold for all jobs alike."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from mapwright.cli import find_jobs
@@ -15,17 +18,23 @@ TOTALS_OF_NOTHING = {
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
+def on_empty_tables(spark, tmp_path_factory):
+    """Each job's result and rows, as futures; the jobs mostly wait, so they run side by side."""
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         write_table(folder, name, [])
-    return str(folder)
+
+    def run(job):
+        result = job(spark, str(folder))
+        return result, tuples(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in find_jobs().items()}
 
 
 @pytest.mark.parametrize("name", find_jobs())
-def test_job_takes_empty_tables_and_plans_no_all_pairs_join(spark, empty_tables, capsys, name):
-    result = find_jobs()[name](spark, empty_tables)
+def test_job_takes_empty_tables_and_plans_no_all_pairs_join(on_empty_tables, capsys, name):
+    result, rows = on_empty_tables[name].result()
+    assert rows == TOTALS_OF_NOTHING.get(name, [])
     result.explain()
-    plan = capsys.readouterr().out
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert tuples(result) == TOTALS_OF_NOTHING.get(name, [])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
