@@ -29,7 +29,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of its further arguments."""
-    parser = argparse.ArgumentParser(prog="mapwright", description="Run one analytics job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="mapwright", description="Run one analytics job on Spark."
+    )
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
@@ -37,7 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables or delivered files")
-        command.add_argument("--result", help="store the result as a table here, instead of showing it")
+        command.add_argument(
+            "--result", help="store the result as a table here, instead of showing it"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = "--" + parameter.name.replace("_", "-")
             command.add_argument(option, help="default: %(default)s", **_reading(parameter.default))

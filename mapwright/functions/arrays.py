@@ -59,7 +59,9 @@ def without_repeats(values: Column) -> Column:
     """Drop every element that equals the one before it."""
     return let(
         values,
-        lambda items: F.filter(items, lambda item, index: ~item.eqNullSafe(F.get(items, index - 1))),
+        lambda items: F.filter(
+            items, lambda item, index: ~item.eqNullSafe(F.get(items, index - 1))
+        ),
     )
 
 

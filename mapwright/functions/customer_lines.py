@@ -45,7 +45,9 @@ def is_valid(line: Column, expected_fields: Column | int = len(FIELDS)) -> Colum
 def csv_fields(line: Column) -> Column:
     """The fields of a strict CSV record, still quoted; null if a quote is open or stray."""
     is_record = line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
-    return F.when(is_record, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})")))
+    return F.when(
+        is_record, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"))
+    )
 
 
 def field_value(field: Column) -> Column:

@@ -109,7 +109,9 @@ def _by_iteration(apart: Column, sin1: Column, cos1: Column, sin2: Column, cos2:
         def arc(sin_sigma: Column, cos_sigma: Column) -> Column:
             def with_azimuth(sin_alpha: Column) -> Column:
                 middle = cos_sigma - F.try_divide(2 * sin1 * sin2, 1 - sin_alpha * sin_alpha)
-                return _arc(F.atan2(sin_sigma, cos_sigma), sin_alpha, F.coalesce(middle, F.lit(0.0)))
+                return _arc(
+                    F.atan2(sin_sigma, cos_sigma), sin_alpha, F.coalesce(middle, F.lit(0.0))
+                )
 
             sin_alpha = F.try_divide(cos1 * cos2 * F.sin(omega), sin_sigma)
             return let(F.coalesce(sin_alpha, F.lit(0.0)), with_azimuth)

@@ -148,7 +148,11 @@ def straight_parts(geom: Column, *kinds: int) -> Column:
 
     def is_wanted(part: Column) -> Column:
         wanted = is_any(part["kind"], kinds) if kinds else F.lit(True)
-        return F.when(F.size(part["xs"]) == 0, False).when(part["kind"] == ARC, refusal).otherwise(wanted)
+        return (
+            F.when(F.size(part["xs"]) == 0, False)
+            .when(part["kind"] == ARC, refusal)
+            .otherwise(wanted)
+        )
 
     return F.filter(geom["parts"], is_wanted)
 

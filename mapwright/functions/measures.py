@@ -95,7 +95,9 @@ def _centre_of(masses: Column) -> Column:
 
         def along(axis: str) -> Column:
             origin = items[0][axis]
-            return origin + total(items, lambda item: item["weight"] * (item[axis] - origin)) / weight
+            return (
+                origin + total(items, lambda item: item["weight"] * (item[axis] - origin)) / weight
+            )
 
         return F.when(weight != 0, G.vertex(along("x"), along("y")))
 

@@ -153,7 +153,9 @@ def _cassini_soldner(from_origin: Column, phi: Column) -> Column:
         t, a2 = tan * tan, a * a
         east = a * (1 - t * a2 * (1 / 6 + (8 - t + 8 * c) * a2 / 120))
         north = tan * a2 * (1 / 2 + (5 - t + 6 * c) * a2 / 24)
-        return G.vertex(FALSE_EASTING + radius * east, equator + _meridian_arc(phi) + radius * north)
+        return G.vertex(
+            FALSE_EASTING + radius * east, equator + _meridian_arc(phi) + radius * north
+        )
 
     cos = F.cos(phi)
     terms = [from_origin * cos, F.tan(phi), e2 / (1 - e2) * cos * cos]

@@ -71,7 +71,9 @@ def from_wkt(text: Column, srid: Column | int = 0) -> Column:
     def read(tidy: Column, has_z: Column, type_name: Column) -> Column:
         return let(
             F.transform(_runs(tidy, type_name), lambda run: _read_part(run, type_name, has_z)),
-            lambda parts: F.when(_joins_up(type_name, parts), G.make_geometry(type_name, parts, srid)),
+            lambda parts: F.when(
+                _joins_up(type_name, parts), G.make_geometry(type_name, parts, srid)
+            ),
         )
 
     tidied = F.translate(text, ascii_lowercase + "\t\n\v\f\r", ascii_uppercase + " " * 5)
@@ -169,7 +171,9 @@ def _write_part(part: Column, following: Column, type_name: Column) -> Column:
         (type_name == "COMPOUNDCURVE") & (kind == G.ARC)
     )
     ends_polygon = G.is_ring(part) & ~following["kind"].eqNullSafe(G.HOLE)
-    flat = F.zip_with(part["xs"], part["ys"], lambda x, y: F.concat_ws(" ", *map(plain_text, (x, y))))
+    flat = F.zip_with(
+        part["xs"], part["ys"], lambda x, y: F.concat_ws(" ", *map(plain_text, (x, y)))
+    )
     raised = F.zip_with(flat, part["zs"], lambda xy, z: F.concat_ws(" ", xy, plain_text(z)))
     positions = F.when(part["zs"].isNull(), flat).otherwise(raised)
     text = F.concat_ws(

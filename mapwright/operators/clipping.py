@@ -51,7 +51,9 @@ def clipped_lengths(lines: DataFrame, polygons: DataFrame) -> DataFrame:
     pair_keys = attributes(lines) + attributes(polygons)
     edge, piece, contact = Edge.of("edge"), Edge.of("piece"), Edge.of("contact")
     numbered = F.posexplode(edges_of("geom", G.LINE)).alias("place", "edge")
-    edges = checkpoint(lines.select(*attributes(lines), F.col("geom.srid").alias("_srid"), numbered))
+    edges = checkpoint(
+        lines.select(*attributes(lines), F.col("geom.srid").alias("_srid"), numbered)
+    )
     segment = G.make_line(F.array(edge.start(), edge.end()), F.col("_srid"))
     segments = edges.withColumn("geom", segment).withColumnRenamed("edge", "_edge")
     contacts = checkpoint(contact_join(segments, polygons).withColumnRenamed("_edge", "edge"))

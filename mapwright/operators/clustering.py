@@ -34,7 +34,9 @@ def density_clusters(points: DataFrame, key: str, reach: float, min_points: int)
     cluster among its core neighbours, and the rest is 'noise'.
     """
     position = ["x", "y"]
-    points = checkpoint(points.select(key, G.point_x("geom").alias("x"), G.point_y("geom").alias("y")))
+    points = checkpoint(
+        points.select(key, G.point_x("geom").alias("x"), G.point_y("geom").alias("y"))
+    )
     spots = checkpoint(
         points.groupBy(*position)
         .agg(F.count("*").alias("weight"), F.min(key).alias("spot"))
@@ -89,14 +91,18 @@ def _are_close(reach: float) -> Column:
 
 def _non_core(spots: DataFrame, reach: float, min_points: int) -> DataFrame:
     """The spots with too few points in reach, each with those few as ``neighbours``."""
-    sparse_cells = spots.groupBy("cell").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points)
+    sparse_cells = (
+        spots.groupBy("cell").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points)
+    )
     sparse = _with_cells_around(balanced_join(spots, sparse_cells, ["cell"]), "cell", "other_cell")
     close = checkpoint(
         balanced_join(_as_other(spots), sparse, ["other_cell"])
         .where(_are_close(reach))
         .select("spot", "x", "y", "other_spot", "other_weight")
     )
-    lonely = close.groupBy("spot").agg(F.sum("other_weight").alias("n")).where(F.col("n") < min_points)
+    lonely = (
+        close.groupBy("spot").agg(F.sum("other_weight").alias("n")).where(F.col("n") < min_points)
+    )
     return (
         balanced_join(close, lonely, ["spot"], "left_semi")
         .groupBy("spot", "x", "y")
@@ -105,7 +111,7 @@ def _non_core(spots: DataFrame, reach: float, min_points: int) -> DataFrame:
 
 
 def _summaries(core: DataFrame, reach: float, level: int) -> DataFrame:
-    """Each block of a level with its size, box, lowest spot as ``node``, and that spot's position."""
+    """Each block of a level with its size and box, and its lowest spot as ``node``, x and y."""
     x, y = F.col("x"), F.col("y")
     return core.groupBy(
         _block(reach, max(level - 1, 0)).alias("parent"), _block(reach, level).alias("block")
@@ -129,7 +135,9 @@ def _cell_links(core: DataFrame, reach: float) -> DataFrame:
         .withColumns({"source": F.col("node"), "target": F.col("other_node")})
     )
     while True:
-        pairs = checkpoint(pairs.where(Box.of("box").gap(Box.of("other_box")) <= reach * (1 + 1e-12)))
+        pairs = checkpoint(
+            pairs.where(Box.of("box").gap(Box.of("other_box")) <= reach * (1 + 1e-12))
+        )
         settled, unsettled = pairs.where(_are_close(reach)), pairs.where(~_are_close(reach))
         is_small = F.col("size") * F.col("other_size") <= DIRECT_PAIRS
         spots = core.select("x", "y", _block(reach, level).alias("block"))
@@ -147,7 +155,9 @@ def _cell_links(core: DataFrame, reach: float) -> DataFrame:
         level += 1
         blocks = _summaries(core, reach, level)
         pairs = (
-            crowded.select(*ends, F.col("block").alias("parent"), F.col("other_block").alias("other_parent"))
+            crowded.select(
+                *ends, F.col("block").alias("parent"), F.col("other_block").alias("other_parent")
+            )
             .join(settled.select(*ends), ends, "left_anti")
             .join(blocks, "parent")
             .join(_as_other(blocks), "other_parent")

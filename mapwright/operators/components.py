@@ -30,7 +30,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     tasks = max(task_count(links.sparkSession), math.ceil(links.count() / links_per_task))
     passes = []
     while tasks > 1:
-        names = _contracted(links, tasks).groupBy("node").agg(F.collect_set("component").alias("all"))
+        names = (
+            _contracted(links, tasks).groupBy("node").agg(F.collect_set("component").alias("all"))
+        )
         names = checkpoint(names.withColumn("name", F.array_min("all")))
         passes.append(names.select("node", "name"))
         links = checkpoint(

@@ -1,4 +1,4 @@
-"""Table constraints as data: which rule each row breaks, instead of one error for the whole load."""
+"""Table constraints as data: the rules that each row breaks, not one error for a whole load."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ def with_shape_key(layer: DataFrame) -> DataFrame:
 
 
 def distinct_shapes(layer: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per geometry, vertex for vertex, and ``by``, with its lowest ``key`` and ``copies``."""
+    """One row per ``by`` and geometry as drawn, with its lowest ``key`` and its ``copies``."""
     return (
         layer.groupBy(F.xxhash64("geom"), "geom", *by)
         .agg(F.min(key).alias(key), F.count("*").alias("copies"))

@@ -40,7 +40,9 @@ def with_status(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
     goes on to meet the others, so even a line that fills a third of a feed overloads no task.
     """
     line, period, is_header = F.col("line"), F.col("period"), F.col("line_no") == 1
-    headers = lines.where(is_header).select("feed", "period", text.field_count(line).alias("_width"))
+    headers = lines.where(is_header).select(
+        "feed", "period", text.field_count(line).alias("_width")
+    )
     block = F.when(is_header, -1).otherwise(F.abs(F.floor(F.col("line_no") / lines_per_block)))
     copies = Window.partitionBy("line", "feed", "_block").orderBy("period", "line_no")
     last_seen = F.lag("period").over(copies)
@@ -106,13 +108,18 @@ def rejects(loaded: DataFrame, keys: Sequence[str]) -> DataFrame:
 def line_counts(marked: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """Each file's number of lines before and after cleaning; headers are not counted."""
     return marked.groupBy(*file_keys).agg(
-        *(F.count_if(F.col("status").isin(*kinds)).alias(name) for name, kinds in LINE_COUNTS.items())
+        *(
+            F.count_if(F.col("status").isin(*kinds)).alias(name)
+            for name, kinds in LINE_COUNTS.items()
+        )
     )
 
 
 def radius_search(rows: DataFrame, lon: float, lat: float, metres: float) -> DataFrame:
     """The rows whose ``position`` is within ``metres`` of a centre, with their ``distance_m``."""
     position = F.col("position")
-    candidates = computed_once(rows, position=position).where(may_be_within(position, lon, lat, metres))
+    candidates = computed_once(rows, position=position).where(
+        may_be_within(position, lon, lat, metres)
+    )
     distance = geodesic_distance(position, make_geography(F.lit(lon), F.lit(lat)))
     return computed_once(candidates, distance_m=distance).where(F.col("distance_m") <= metres)

@@ -73,7 +73,10 @@ def _cell(ordinate: Column) -> Column:
 def _measured(rows: DataFrame) -> tuple[DataFrame, list[Row]]:
     """The rows, checkpointed, and their count per SRID and scale."""
     rows = checkpoint(rows)
-    return rows, rows.groupBy("srid", _scale().alias("scale")).agg(F.count("*").alias("n")).collect()
+    return (
+        rows,
+        rows.groupBy("srid", _scale().alias("scale")).agg(F.count("*").alias("n")).collect(),
+    )
 
 
 def _median_scale(sizes: list[Row]) -> int | None:
@@ -85,7 +88,9 @@ def _median_scale(sizes: list[Row]) -> int | None:
 def _grids_for(sizes: list[Row], finest: int) -> list[int]:
     """The scales of the grids that boxes of these sizes need, finest first."""
     excess = (size.scale - finest - MAX_SPAN for size in sizes if size.scale is not None)
-    return sorted({finest} | {finest + GRID_STEP * math.ceil(e / GRID_STEP) for e in excess if e > 0})
+    return sorted(
+        {finest} | {finest + GRID_STEP * math.ceil(e / GRID_STEP) for e in excess if e > 0}
+    )
 
 
 def _in_cells(rows: DataFrame, side: str, grids: list[int], other_grids: list[int]) -> DataFrame:

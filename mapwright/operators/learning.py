@@ -36,7 +36,9 @@ def fit_centres(points: DataFrame, x: str, y: str, count: int, tolerance: float)
         elif all(math.dist(means[zone], centres[zone]) <= tolerance for zone in means):
             break
         else:
-            centres = [tuple(round(v, CENTRE_PLACES) for v in means[zone]) for zone in sorted(means)]
+            centres = [
+                tuple(round(v, CENTRE_PLACES) for v in means[zone]) for zone in sorted(means)
+            ]
     return centres
 
 

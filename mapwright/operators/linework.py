@@ -73,7 +73,12 @@ def with_meeting(pairs: DataFrame) -> DataFrame:
     step of their own, which keeps the generated methods small enough for the JVM to compile.
     """
     edge, other = Edge.of("edge"), Edge.of("other")
-    sides = other.side(*edge[:2]), other.side(*edge[2:]), edge.side(*other[:2]), edge.side(*other[2:])
+    sides = (
+        other.side(*edge[:2]),
+        other.side(*edge[2:]),
+        edge.side(*other[:2]),
+        edge.side(*other[2:]),
+    )
     # Each is -1 if one edge has its ends on both sides of the other's line, and 0 if one is on it.
     straddles = "signum(_start) * signum(_end), signum(_other_start) * signum(_other_end)"
     return computed_once(pairs, **dict(zip(_SIDES, sides))).withColumns(
@@ -89,7 +94,9 @@ def with_contact(pairs: DataFrame) -> DataFrame:
 
     A contact is an edge that starts at its lesser end. A shared point has zero length.
     """
-    boxes = zip((F.greatest, F.greatest, F.least, F.least), Edge.of("edge").box(), Edge.of("other").box())
+    boxes = zip(
+        (F.greatest, F.greatest, F.least, F.least), Edge.of("edge").box(), Edge.of("other").box()
+    )
     overlap = Box(*(inner(side, other_side) for inner, side, other_side in boxes))
     bounded = computed_once(pairs, _overlap=F.when(F.col("meets"), overlap.struct()))
     return computed_once(bounded, contact=_contact("_overlap")).drop("_overlap", *_SIDES)

@@ -65,7 +65,9 @@ def _nearest(shapes: DataFrame, spots: DataFrame) -> DataFrame:
         """The cells of points at a level; below the last, the points themselves."""
         if level <= levels:
             return point_cells.where(F.col("level") == level).drop("level")
-        return spots.select(_cell_at(levels).alias("parent"), F.col("point").alias("cell"), "box", "x", "y")
+        return spots.select(
+            _cell_at(levels).alias("parent"), F.col("point").alias("cell"), "box", "x", "y"
+        )
 
     candidates = spark.range(1).selectExpr("id AS shape_cell", "id AS cell")
     for level in range(1, joint_levels + 1):
@@ -73,14 +75,18 @@ def _nearest(shapes: DataFrame, spots: DataFrame) -> DataFrame:
         own = shape_cells.where(F.col("level") == level).selectExpr(
             "parent AS shape_parent", "cell AS shape_cell", "box AS shape_box"
         )
-        candidates = _in_the_running(parents.join(children(level), "parent").join(own, "shape_parent"))
+        candidates = _in_the_running(
+            parents.join(children(level), "parent").join(own, "shape_parent")
+        )
     parents = candidates.selectExpr("shape_cell", "shape_box", "cell AS parent")
     candidates = _in_the_running(parents.join(children(joint_levels + 1), "parent"))
 
     outlines = shapes.select("original", "outline", _cell_at(joint_levels).alias("shape_cell"))
     closest = _closest(balanced_join(outlines, candidates, ["shape_cell"]))
     for level in range(joint_levels + 2, levels + 2):
-        parents = checkpoint(closest.selectExpr("original", "cell AS parent").join(outlines, "original"))
+        parents = checkpoint(
+            closest.selectExpr("original", "cell AS parent").join(outlines, "original")
+        )
         closest = _closest(balanced_join(parents, children(level), ["parent"]))
     return closest.groupBy("original").agg(
         F.min("cell").alias("point"), F.min("distance").alias("distance")
@@ -128,7 +134,9 @@ def _pyramid(rows: DataFrame, levels: int) -> DataFrame:
     """Each level's occupied cells, with the ``box`` around their rows and one row's x and y."""
     box = Box.of("box")
     ancestry = (
-        F.struct(F.lit(n).alias("level"), _cell_at(n - 1).alias("parent"), _cell_at(n).alias("cell"))
+        F.struct(
+            F.lit(n).alias("level"), _cell_at(n - 1).alias("parent"), _cell_at(n).alias("cell")
+        )
         for n in range(1, levels + 1)
     )
     return checkpoint(

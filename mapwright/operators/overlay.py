@@ -112,7 +112,9 @@ def overlay_pairs(
     return _overlay_edges(polygon_edges(operands), keys, areas, outline)
 
 
-def buffer(layer: DataFrame, keys: Sequence[str], radius: float, outline: bool = False) -> DataFrame:
+def buffer(
+    layer: DataFrame, keys: Sequence[str], radius: float, outline: bool = False
+) -> DataFrame:
     """The ``area`` of each feature's buffer and, with ``outline``, its ``parts``."""
     geom = F.col("geom")
     tile = fitted_tile(G.bounds("geom").extent() + 2 * radius, 6 * G.point_count("geom") + 32)

@@ -20,7 +20,8 @@ from mapwright.operators.layers import computed_once
 def outline_edges(geom: Column) -> Column:
     """All edges of a geometry, as ``rings`` and ``others``, for ``point_distances``."""
     return F.struct(
-        edges_of(geom, G.SHELL, G.HOLE).alias("rings"), edges_of(geom, G.POINT, G.LINE).alias("others")
+        edges_of(geom, G.SHELL, G.HOLE).alias("rings"),
+        edges_of(geom, G.POINT, G.LINE).alias("others"),
     )
 
 
@@ -115,7 +116,9 @@ def dissolved_union(pairs: DataFrame, keys: Sequence[str], one: Column, other: C
     )
     parts = F.concat(F.coalesce("polygons", G.no_parts()), F.coalesce("others", G.no_parts()))
     return (
-        bundles.join(polygons.withColumnRenamed("parts", "polygons").hint("merge"), list(keys), "left")
+        bundles.join(
+            polygons.withColumnRenamed("parts", "polygons").hint("merge"), list(keys), "left"
+        )
         .join(others.withColumnRenamed("parts", "others").hint("merge"), list(keys), "left")
         .select(*keys, G.from_parts(parts, geom["srid"]).alias("geom"))
     )

@@ -125,9 +125,14 @@ def _boundary_graph(pieces: np.ndarray, noise: float) -> tuple[list, list]:
 
     # Nodes are sorted by x, then y. What arrives at a node and does not leave it flows upwards.
     rising = np.cumsum(np.bincount(end, minlength=count) - np.bincount(start, minlength=count))
-    links, link = np.unique(np.minimum(start, end) * count + np.maximum(start, end), return_inverse=True)
+    links, link = np.unique(
+        np.minimum(start, end) * count + np.maximum(start, end), return_inverse=True
+    )
     net = np.append(np.bincount(link, np.sign(end - start)).astype(np.int64), rising)
-    low, high = np.append(links // count, np.arange(count)), np.append(links % count, np.arange(count) + 1)
+    low, high = (
+        np.append(links // count, np.arange(count)),
+        np.append(links % count, np.arange(count) + 1),
+    )
     arcs = np.where(net > 0, [low, high], [high, low]).T.repeat(np.abs(net), axis=0)
     return list(zip(x[picked].tolist(), y[picked].tolist())), arcs.tolist()
 
@@ -160,7 +165,12 @@ def _simple_loops(nodes: list, arcs: list) -> Iterator[list[int]]:
 
 
 def _turn(before: tuple, spot: tuple, after: tuple) -> float:
-    ux, uy, vx, vy = spot[0] - before[0], spot[1] - before[1], after[0] - spot[0], after[1] - spot[1]
+    ux, uy, vx, vy = (
+        spot[0] - before[0],
+        spot[1] - before[1],
+        after[0] - spot[0],
+        after[1] - spot[1],
+    )
     return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
 
 

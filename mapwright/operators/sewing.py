@@ -35,7 +35,9 @@ def merge_lines(layer: DataFrame, key: str) -> DataFrame:
     seams = checkpoint(
         pieces.select("node", "srid", F.explode(F.array(first(path), last(path))).alias("spot"))
         .groupBy("srid", "spot")
-        .agg(F.count("*").alias("ends"), F.min("node").alias("source"), F.max("node").alias("target"))
+        .agg(
+            F.count("*").alias("ends"), F.min("node").alias("source"), F.max("node").alias("target")
+        )
         .where(F.col("ends") == 2)
     )
     sewn_at = (
@@ -75,7 +77,9 @@ def polygonize(layer: DataFrame, key: str) -> DataFrame:
         F.size(path) < 4, "a ring has no area"
     )
     rings = checkpoint(
-        computed_once(sewn, path=closed).select(key, polygon.alias("geom"), refusal.alias("refusal"))
+        computed_once(sewn, path=closed).select(
+            key, polygon.alias("geom"), refusal.alias("refusal")
+        )
     )
     return rings.join(invalid_polygons(rings, [key]), key, "left").select(
         key,
@@ -95,7 +99,7 @@ def _piece(name: Column, path: Column, head: Column, tail: Column) -> Column:
 
 
 def _with_sewn_path(rows: DataFrame) -> DataFrame:
-    """Add the ``path`` through all of a row's ``pieces``; null unless they form exactly one line."""
+    """Add the ``path`` through all of a row's ``pieces``; null unless they form one line."""
 
     @F.arrow_udf("array<int>")
     def entry_order(rows_of_ends: pa.Array) -> pa.Array:

@@ -146,7 +146,10 @@ def corridor_join(points: DataFrame, rims: DataFrame, radius: float) -> DataFram
     count = F.least(F.floor(F.least(F.abs(rim.dx), F.abs(rim.dy)) / (4 * radius)) + 1, F.lit(1024))
     start, end = piece / count, (piece + 1) / count
     stretch = Edge(
-        rim.x1 + start * rim.dx, rim.y1 + start * rim.dy, rim.x1 + end * rim.dx, rim.y1 + end * rim.dy
+        rim.x1 + start * rim.dx,
+        rim.y1 + start * rim.dy,
+        rim.x1 + end * rim.dx,
+        rim.y1 + end * rim.dy,
     )
     boxed = rims.withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1))).select(
         *rims.columns, stretch.box().grown(radius).struct().alias("box")

@@ -91,7 +91,9 @@ def _contacts_within(layer: DataFrame, keys: Sequence[str]) -> DataFrame:
     # An edge's meeting with itself stands for a ring of one point, and once for the whole polygon.
     is_itself = F.col("place") == F.col("other_place")
     is_summary = is_itself & (edge["ring"] == 1) & (edge["index"] == 0)
-    near = linework.near_edges(chunked, "chunks", "chunks").where(F.col("place") <= F.col("other_place"))
+    near = linework.near_edges(chunked, "chunks", "chunks").where(
+        F.col("place") <= F.col("other_place")
+    )
     is_notable = is_contact | is_summary | (is_itself & one.is_point())
     pairs = computed_once(near, is_notable=is_notable).where("is_notable")
 
@@ -126,7 +128,10 @@ def _probes(edges: Column, touches: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             x, y = Edge.between(start, end).middle()
             return F.struct(
-                x.alias("x"), y.alias("y"), item["ring"].alias("ring"), item["member"].alias("member")
+                x.alias("x"),
+                y.alias("y"),
+                item["ring"].alias("ring"),
+                item["member"].alias("member"),
             )
 
         def spots(touched: Column) -> Column:

@@ -59,7 +59,9 @@ def _load_plan_table(store: Store, target: str, type_name: str, rows: DataFrame)
     accepted = judged.where(~is_refused).withColumnRenamed("geom", "geometry")
     loaded = store.table(target, PLAN_TABLE).replace(accepted)
     refused = store.table(f"{target}_quarantine").replace(judged.where(is_refused).drop("geom"))
-    statuses = loaded.select("id", F.lit("loaded").alias("status")).union(refused.select("id", "reason"))
+    statuses = loaded.select("id", F.lit("loaded").alias("status")).union(
+        refused.select("id", "reason")
+    )
     return statuses.select(F.lit(target).alias("target"), "*")
 
 
@@ -107,7 +109,10 @@ def building_poi_distance(spark: SparkSession, data_dir: str, name: str = "Town
         .select(F.col("gid").alias("building_gid"), "town", outline_edges("geom").alias("outline"))
     )
     points = pois(spark, data_dir).select(
-        F.col("gid").alias("poi_gid"), "town", G.point_x("geom").alias("x"), G.point_y("geom").alias("y")
+        F.col("gid").alias("poi_gid"),
+        "town",
+        G.point_x("geom").alias("x"),
+        G.point_y("geom").alias("y"),
     )
     pairs = lookup_join(points, halls, ["town"])
     keys = ["building_gid", "poi_gid", "town"]
@@ -126,10 +131,15 @@ def area_beyond_setback(spark: SparkSession, data_dir: str, setback: float = 0.5
     outlines = checkpoint(distinct_shapes(everything, "gid"))
     singles = outlines.where(F.col("copies") == 1).drop("copies")
     neighbours = outlines.select(
-        gid.alias("neighbour"), geom, "geom.srid", G.bounds("geom").grown(setback).struct().alias("box")
+        gid.alias("neighbour"),
+        geom,
+        "geom.srid",
+        G.bounds("geom").grown(setback).struct().alias("box"),
     )
     boxes = singles.select(gid, "geom.srid", G.bounds("geom").struct().alias("box"))
-    pairs = checkpoint(box_join(boxes, neighbours).where(gid != F.col("neighbour")).select(gid, geom))
+    pairs = checkpoint(
+        box_join(boxes, neighbours).where(gid != F.col("neighbour")).select(gid, geom)
+    )
 
     tile = F.lit(SETBACK_TILE)
     crowded = singles.join(pairs.select(gid).distinct(), "gid", "left_semi")
@@ -153,7 +163,9 @@ def buildings_north_of_road(
     northing = G.point_y(measures.centroid("geom"))
     roads = features(spark, data_dir, "road").where(F.col("name") == road_name)
     roads = roads.select(F.col("gid").alias("road_gid"), "town", northing.alias("road_y"))
-    centres = computed_once(buildings(spark, data_dir), y=northing).select("gid", "town", "name", "y")
+    centres = computed_once(buildings(spark, data_dir), y=northing).select(
+        "gid", "town", "name", "y"
+    )
     return (
         lookup_join(centres, roads, ["town"])
         .where(F.col("y") - F.col("road_y") > NEGLIGIBLE)
@@ -165,7 +177,10 @@ def layer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, area, perimeter and centroid of every map feature; null where it is unusable."""
     geom, layer = F.col("geom"), F.col("layer")
     checked = F.coalesce(
-        *(F.when((layer == name) & G.is_usable("geom", kinds), geom) for name, kinds in LAYER_TYPES.items())
+        *(
+            F.when((layer == name) & G.is_usable("geom", kinds), geom)
+            for name, kinds in LAYER_TYPES.items()
+        )
     )
     rows = parse_layer(read_table(spark, data_dir, "map_features", spread=True))
     return computed_once(rows.withColumn("geom", checked), centre=measures.centroid("geom")).select(

@@ -132,7 +132,8 @@ def customer_catchments(spark: SparkSession, data_dir: str, zones: int = 8) -> D
         )
     )
     centres = fit_centres(placed, "x_km", "y_km", zones, CENTRE_TOLERANCE_KM)
-    return placed.withColumn("centre", nearest_centre(F.col("x_km"), F.col("y_km"), centres)).selectExpr(
+    centre = nearest_centre(F.col("x_km"), F.col("y_km"), centres)
+    return placed.withColumn("centre", centre).selectExpr(
         *placed.columns, "centre.zone", "centre.x AS centre_x", "centre.y AS centre_y"
     )
 

@@ -169,7 +169,9 @@ def arc_free_buffer_area(
     return areas.agg(F.count("*").alias("n_shapes"), F.sum("area").alias("total_area"))
 
 
-def close_and_polygonize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def close_and_polygonize(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Turn the plots that are lines into polygons, and show what happened to every object."""
     store = Store(spark, output)
     table = store.table("shapes", SHAPE_TABLE)

@@ -51,7 +51,9 @@ def line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the CSV files, with its own and its header's number of fields."""
     lines = checkpoint(file_lines(_ending_in(spark, data_dir, ".csv")))
     line, is_header = F.col("line"), F.col("line_no") == 1
-    headers = lines.where(is_header).select("file_path", text.field_count(line).alias("expected_fields"))
+    headers = lines.where(is_header).select(
+        "file_path", text.field_count(line).alias("expected_fields")
+    )
     return lookup_join(lines.where(~is_header), headers, ["file_path"]).select(
         "file_path",
         "line_no",
@@ -73,7 +75,9 @@ def csv_load_strict(spark: SparkSession, data_dir: str, output: str | None = Non
         .otherwise("a coordinate that is no number")
     )
     records = feed_cleaning.with_typed_fields(lines, fields)
-    records = checkpoint(records.withColumn("fault", F.when(~F.col("is_typed"), fault)).drop("line"))
+    records = checkpoint(
+        records.withColumn("fault", F.when(~F.col("is_typed"), fault)).drop("line")
+    )
     refused = store.table("refused_files").replace(
         records.where(~F.col("is_typed"))
         .groupBy("file_path")
@@ -89,12 +93,17 @@ def read_feed_folders(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     The previous file is period 0 and the new one period 1.
     """
     path, pattern = F.col("file_path"), r"(?s)\Afeeds/([^/]+)/(.+)"
-    feed, name = F.regexp_extract(path, pattern, 1).alias("feed"), F.regexp_extract(path, pattern, 2)
+    feed, name = (
+        F.regexp_extract(path, pattern, 1).alias("feed"),
+        F.regexp_extract(path, pattern, 2),
+    )
     archives, new_lines = unpack_archives(files.where(path.endswith(NEW_FILE) & (name == NEW_FILE)))
     old_lines = file_lines(files.where(path.endswith(OLD_FILE) & (name == OLD_FILE)))
 
     missing = (F.when(~F.bool_or(name == own), f"{own} is missing") for own in (NEW_FILE, OLD_FILE))
-    folders = files.where(path.rlike(pattern)).groupBy(feed).agg(F.coalesce(*missing).alias("missing"))
+    folders = (
+        files.where(path.rlike(pattern)).groupBy(feed).agg(F.coalesce(*missing).alias("missing"))
+    )
     outcomes = checkpoint(
         folders.join(archives.select(feed, archive_problem().alias("problem")), "feed", "left")
         .select("feed", F.coalesce("missing", "problem").alias("problem"))
@@ -104,7 +113,10 @@ def read_feed_folders(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         for period, lines in enumerate((old_lines, new_lines))
     )
     failed = outcomes.where(F.col("problem").isNotNull()).select("feed")
-    return outcomes, checkpoint(lookup_join(old_lines.union(new_lines), failed, ["feed"], "left_anti"))
+    return (
+        outcomes,
+        checkpoint(lookup_join(old_lines.union(new_lines), failed, ["feed"], "left_anti")),
+    )
 
 
 def customer_feed_run(

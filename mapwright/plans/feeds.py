@@ -38,7 +38,9 @@ DATE_STAMP, TIME_STAMP, REPORT_NAME = "%m%d%Y", "%Y%m%d%H%M%S", "CUSTOMERS_LOAD_
 
 def mark_monthly(lines: DataFrame) -> DataFrame:
     """Add each line's ``status``, judged against the feed's previous calendar month."""
-    periods = lines.select(*LINE, "line", F.expr("12 * year(feed_month) + month(feed_month) AS period"))
+    periods = lines.select(
+        *LINE, "line", F.expr("12 * year(feed_month) + month(feed_month) AS period")
+    )
     return feed_cleaning.with_status(periods).drop("period")
 
 
@@ -64,7 +66,9 @@ def rejects_name(run_time: datetime) -> str:
 
 def stamped_report(counts: DataFrame, run_time: datetime) -> DataFrame:
     """Add the run's stamp, the report's name and its two lines of text to ``line_counts``."""
-    text = F.format_string("Lines received: %d\nLines after cleaning: %d", "data_lines", "final_lines")
+    text = F.format_string(
+        "Lines received: %d\nLines after cleaning: %d", "data_lines", "final_lines"
+    )
     return counts.withColumns(
         {
             "run_stamp": F.lit(run_time.strftime(TIME_STAMP)),
@@ -111,7 +115,9 @@ def clean_customer_feed(
         lambda: table.replace(typed.where("is_loadable")),
         lambda: store.table(rejects_name(run_time)).replace(feed_cleaning.rejects(typed, LINE)),
     )
-    return customers.selectExpr(*LINE, *FIELDS, "position.lon AS geo_lon", "position.lat AS geo_lat")
+    return customers.selectExpr(
+        *LINE, *FIELDS, "position.lon AS geo_lon", "position.lat AS geo_lat"
+    )
 
 
 def feed_load_report(
@@ -144,7 +150,8 @@ class MonthlyLoad:
             "reports": f"{counts}, run_stamp string, report_name string, report_text string",
         }
         self.tables = {
-            name: store.table(name, f"{FILE_COLUMNS}, {columns}") for name, columns in schemas.items()
+            name: store.table(name, f"{FILE_COLUMNS}, {columns}")
+            for name, columns in schemas.items()
         }
 
     def steps(self) -> Iterator[tuple[date, list[str]]]:
@@ -155,7 +162,9 @@ class MonthlyLoad:
                 missing = [name for name in step if not self.tables[name].has(tag)]
                 if missing:
                     outputs = outputs or self._outputs(month)
-                    writes = (partial(self.tables[name].append, outputs[name], tag) for name in missing)
+                    writes = (
+                        partial(self.tables[name].append, outputs[name], tag) for name in missing
+                    )
                     together(self.lines.sparkSession, *writes)
                     yield month, missing
 

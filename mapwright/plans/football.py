@@ -90,7 +90,9 @@ def _ranked_goal_counts(goals: DataFrame, named: DataFrame, key: str, name: str)
 
 def goals_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals with a known scorer per team name, most first. Teams without goals are absent."""
-    return _ranked_goal_counts(_goals(spark, data_dir), _teams(spark, data_dir), "teamid", "teamname")
+    return _ranked_goal_counts(
+        _goals(spark, data_dir), _teams(spark, data_dir), "teamid", "teamname"
+    )
 
 
 def goals_per_stadium(spark: SparkSession, data_dir: str) -> DataFrame:

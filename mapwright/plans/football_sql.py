@@ -36,11 +36,17 @@ WHERE 'GER' IN (m.team1, m.team2) AND g.teamid <> 'GER'
 """
 
 GOALS_PER_TEAM = f"""
-SELECT t.teamname, count(g.player) AS goal_count FROM {_GOALS_OF_TEAMS} GROUP BY ALL ORDER BY 2 DESC
+SELECT t.teamname, count(g.player) AS goal_count
+FROM {_GOALS_OF_TEAMS}
+GROUP BY ALL
+ORDER BY goal_count DESC
 """
 
 GOALS_PER_STADIUM = f"""
-SELECT m.stadium, count(g.player) AS goal_count FROM {_GOALS_IN_MATCHES} GROUP BY ALL ORDER BY 2 DESC
+SELECT m.stadium, count(g.player) AS goal_count
+FROM {_GOALS_IN_MATCHES}
+GROUP BY ALL
+ORDER BY goal_count DESC
 """
 
 TEAM_STANDINGS = """

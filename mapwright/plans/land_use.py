@@ -24,7 +24,9 @@ BUILDING_TILE, LAND_USE_TILE = 64.0, 256.0
 def pois_in_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point of interest with each land-use polygon that has it strictly inside."""
     points = pois(spark, data_dir).select(F.col("gid").alias("poi_gid"), "poi_type", "geom")
-    land = features(spark, data_dir, "land_use").select(F.col("gid").alias("land_gid"), "kind", "geom")
+    land = features(spark, data_dir, "land_use").select(
+        F.col("gid").alias("land_gid"), "kind", "geom"
+    )
     return contains_join(points, land).select("poi_gid", "land_gid", "poi_type", "kind")
 
 
@@ -42,7 +44,10 @@ def land_use_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pairs = checkpoint(intersects_join(outlines, land.select("gid", "geom")))
     counts = pairs.groupBy("gid").agg(F.sum("copies").alias("n_buildings"))
-    operands = land.join(counts, "gid", "left_semi"), with_geometry(pairs, outlines, "building", "geom")
+    operands = (
+        land.join(counts, "gid", "left_semi"),
+        with_geometry(pairs, outlines, "building", "geom"),
+    )
     ground, footprints = (
         overlay.polygon_edges(rows.select("gid", "geom", F.lit(BUILDING_TILE).alias("tile")))
         for rows in operands
@@ -64,7 +69,9 @@ def road_length_in_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (
         clipped_lengths(roads.withColumnRenamed("gid", "road"), land.select("gid", "geom"))
         .groupBy("gid")
-        .agg(F.sum("copies").alias("roads"), F.sum(F.col("copies") * F.col("length")).alias("length"))
+        .agg(
+            F.sum("copies").alias("roads"), F.sum(F.col("copies") * F.col("length")).alias("length")
+        )
     )
     return land.join(totals, "gid", "left").select(
         "gid",
@@ -94,7 +101,7 @@ def overlay_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dissolve_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones of polygons of one kind that are connected by touching, with the area of their union."""
+    """Zones of touching polygons of one kind, with the area of their union."""
     polygons = checkpoint(distinct_shapes(features(spark, data_dir, "land_use"), "gid", ["kind"]))
     # Wrapped in a struct, a null kind joins with another null kind.
     sources, targets = (
@@ -106,7 +113,9 @@ def dissolve_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = members.where(F.col("zone").isNotNull()).select(
         F.col("zone").alias("zone_gid"), "geom", F.lit(LAND_USE_TILE).alias("tile")
     )
-    unions = overlay.overlay(overlay.polygon_edges(linked), None, ["zone_gid"], {"union": overlay.union})
+    unions = overlay.overlay(
+        overlay.polygon_edges(linked), None, ["zone_gid"], {"union": overlay.union}
+    )
     own_area = F.when(F.col("zone").isNull(), measures.area("geom"))
     return (
         members.groupBy(F.coalesce("zone", "gid").alias("zone_gid"), "kind")

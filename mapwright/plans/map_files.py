@@ -81,10 +81,14 @@ def store_layers(
         if name not in KINDS:
             return layers.where(F.col("problem").isNull() == (name == "loaded_layers"))
         typed = (
-            F.get("values", F.array_position("names", field).cast("int") - 1).try_cast(to).alias(field)
+            F.get(
+                "values", F.array_position("names", field).cast("int") - 1
+            ).try_cast(to).alias(field)
             for field, to in KINDS[name].fields.items()
         )
-        return features.where(F.col("layer") == name).select("area", "map_year", "gid", *typed, "geom")
+        return features.where(F.col("layer") == name).select(
+            "area", "map_year", "gid", *typed, "geom"
+        )
 
     saves = (partial(store.save, name, partial(table, name)) for name in names)
     return dict(zip(names, together(store.spark, *saves)))
@@ -121,7 +125,9 @@ class AreaMaps:
         """Store and return each area's new points of interest and changed buildings."""
         years = OLD_YEAR, NEW_YEAR
         points = (self.layer("pois", year).withColumnRenamed("type", "poi_type") for year in years)
-        matched = match_snapshots(*(self.layer("buildings", year) for year in years), ["area", "gid"])
+        matched = match_snapshots(
+            *(self.layer("buildings", year) for year in years), ["area", "gid"]
+        )
         return together(
             self.store.spark,
             lambda: snapshots.store_new_pois(self.store, *points, ["area"]),
@@ -175,7 +181,9 @@ def city_snapshot_run(spark: SparkSession, data_dir: str, output: str | None = N
         near = snapshots.count_near_changes(points, changed, snapshots.CHANGE_RADIUS, by)
         is_new = F.col("change_type") == "new"
         return _side_by_side(
-            tally(changed, new_buildings=F.count_if(is_new), renovated_buildings=F.count_if(~is_new)),
+            tally(
+                changed, new_buildings=F.count_if(is_new), renovated_buildings=F.count_if(~is_new)
+            ),
             tally(points, new_pois=F.count("*")),
             tally(near, poi_pairs=F.sum("new_poi_count")),
         )
@@ -195,7 +203,9 @@ def city_snapshot_run(spark: SparkSession, data_dir: str, output: str | None = N
         return counts.toDF("area", "store_pairs")
 
     def crossings() -> DataFrame:
-        stored = railways.store_crossings(store, maps.layer("railways"), maps.layer("waterways"), by)
+        stored = railways.store_crossings(
+            store, maps.layer("railways"), maps.layer("waterways"), by
+        )
         return tally(stored, crossings=F.count("*"))
 
     def summary() -> DataFrame:

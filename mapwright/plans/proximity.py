@@ -32,7 +32,10 @@ def count_store_pairs(
     distinct: bool = False,
 ) -> DataFrame:
     """The number of pairs of a store and a land-use polygon whose buffer covers it."""
-    stores, polygons = points.where(F.col("poi_type") == poi_type), distinct_shapes(land_use, "gid", by)
+    stores, polygons = (
+        points.where(F.col("poi_type") == poi_type),
+        distinct_shapes(land_use, "gid", by),
+    )
     counts = count_in_buffers(stores, polygons, radius, by, distinct=distinct)
     return counts.withColumnRenamed("count", "sport_store_count")
 
@@ -44,7 +47,7 @@ def stores_near_land_use(
     radius: float = LAND_USE_RADIUS,
     distinct: bool = False,
 ) -> DataFrame:
-    """Count stores near land use of any kind: once per polygon, or with ``distinct`` once in all."""
+    """Count stores near any land use: once per polygon, or with ``distinct`` once in all."""
     points, land_use = pois(spark, data_dir), features(spark, data_dir, "land_use")
     return count_store_pairs(points, land_use, poi_type, radius, distinct=distinct)
 

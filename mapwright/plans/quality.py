@@ -55,7 +55,10 @@ def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     scan, unlabelled = partial(read_table, spark, data_dir, spread=True), F.lit(UNLABELLED)
     layers = (
         scan("map_features").select("layer", unlabelled.alias("srid"), "wkt"),
-        *(scan(name).select(F.lit(name), unlabelled, "wkt") for name in ("buildings", "pois", "shapes")),
+        *(
+            scan(name).select(F.lit(name), unlabelled, "wkt")
+            for name in ("buildings", "pois", "shapes")
+        ),
         *(scan(name).select(F.lit(name), "srid", "wkt") for name in ("streets", "street_nodes")),
     )
     return (

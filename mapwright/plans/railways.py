@@ -34,7 +34,9 @@ def store_crossings(
     return store.save("crossings", lambda: line_intersections(*sides, by))
 
 
-def rail_water_crossings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rail_water_crossings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Where railways meet waterways: isolated points, shared stretches and their bounds."""
     railways, waterways = (features(spark, data_dir, name) for name in ("railway", "waterway"))
     return store_crossings(Store(spark, output), railways, waterways).select(

@@ -54,7 +54,9 @@ def nodes_in_corridors(
 
 def _point_table(spark: SparkSession, data_dir: str, store: Store) -> Table:
     table = store.table("input_points", POINT_TABLE)
-    refused = read_table(spark, data_dir, "route_points").where(~is_position(F.col("lon"), F.col("lat")))
+    refused = read_table(spark, data_dir, "route_points").where(
+        ~is_position(F.col("lon"), F.col("lat"))
+    )
     together(
         spark,
         lambda: table.replace(number_rows(waypoints(spark, data_dir), ["route_id", "seq"])),
@@ -65,7 +67,12 @@ def _point_table(spark: SparkSession, data_dir: str, store: Store) -> Table:
 
 def _listed(points: DataFrame) -> DataFrame:
     return points.select(
-        "id", "route_id", "seq", "geom.srid", G.point_x("geom").alias("x"), G.point_y("geom").alias("y")
+        "id",
+        "route_id",
+        "seq",
+        "geom.srid",
+        G.point_x("geom").alias("x"),
+        G.point_y("geom").alias("y"),
     )
 
 

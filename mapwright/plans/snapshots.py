@@ -45,7 +45,9 @@ def store_changed_buildings(store: Store, matched: DataFrame, by: Sequence[str]
     return store.save("changed_buildings", lambda: changed)
 
 
-def store_new_pois(store: Store, old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def store_new_pois(
+    store: Store, old: DataFrame, new: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Store and return the new points at whose position there is no old one."""
     return store.save("new_pois", lambda: changes.position_anti_join(new, old, by))
 
@@ -100,7 +102,7 @@ def changed_buildings(
 
 
 def demolished_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old buildings that are gone: their gid is, and no other record has taken their outline."""
+    """The old buildings whose gid is gone and whose outline no other record has taken over."""
     old = buildings(spark, data_dir, OLD_YEAR)
     remaining = read_table(spark, data_dir, "buildings").where(F.col("map_year") == NEW_YEAR)
     dropped = old.join(remaining, "gid", "left_anti")
@@ -158,7 +160,9 @@ def non_shared_area(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = matched_buildings(spark, data_dir).where(same_shape.isNotNull())
     pairs = checkpoint(matched.select("gid", same_shape, *outlines))
     rule = {"non_common_area": overlay.symmetric_difference}
-    areas = overlay.overlay_pairs(changes.reshaped(pairs), ["gid"], F.col("old"), F.col("new"), rule)
+    areas = overlay.overlay_pairs(
+        changes.reshaped(pairs), ["gid"], F.col("old"), F.col("new"), rule
+    )
     return areas.union(pairs.where(same_shape).select("gid", F.lit(0.0)))
 
 

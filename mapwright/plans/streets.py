@@ -66,7 +66,9 @@ def store_projected_streets(store: Store, streets: DataFrame) -> DataFrame:
 def streets_reprojected(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every street with its attributes and, where it can be projected, its line on the grid."""
     store, geom = Store(spark, output), F.col("geom")
-    store.table("street_srids").replace(read_table(spark, data_dir, "streets").groupBy("srid").count())
+    store.table("street_srids").replace(
+        read_table(spark, data_dir, "streets").groupBy("srid").count()
+    )
     start, end = first(geom["parts"]), last(geom["parts"])
     return store_projected_streets(store, street_layer(spark, data_dir, "streets")).select(
         "gid",
@@ -102,7 +104,9 @@ def assign_srid(spark: SparkSession, data_dir: str, output: str | None = None) -
     def relabel(name: str) -> DataFrame:
         is_unlabelled = (F.col("srid") == projection.UNLABELLED) & from_wkt("wkt").isNotNull()
         rows = read_table(spark, data_dir, name, spread=True)
-        stored = store.table(name).replace(update_where(rows, is_unlabelled, srid=F.lit(projection.WGS84)))
+        stored = store.table(name).replace(
+            update_where(rows, is_unlabelled, srid=F.lit(projection.WGS84))
+        )
         before = read_table(spark, data_dir, name).select("gid", F.col("srid").alias("srid_before"))
         return (
             stored.join(before, "gid")
@@ -122,7 +126,9 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     nodes = connected_components(links.dropna()).toDF("node_id", "component_id")
     sizes = nodes.groupBy("component_id").agg(F.count("*").alias("n_nodes"))
-    return balanced_join(nodes, sizes, ["component_id"]).select("node_id", "component_id", "n_nodes")
+    return balanced_join(nodes, sizes, ["component_id"]).select(
+        "node_id", "component_id", "n_nodes"
+    )
 
 
 def predict_speed_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def read_shapefiles(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
     cut off or malformed file fails as a whole and gives no features.
     """
     path, pattern = F.col("file_path"), r"(?s)\A(.*)\.(shp|shx|dbf)\z"
-    members = files.where(path.rlike(pattern)).withColumn("stem", F.regexp_extract(path, pattern, 1))
+    members = files.where(path.rlike(pattern)).withColumn(
+        "stem", F.regexp_extract(path, pattern, 1)
+    )
 
     def contents(extension: str) -> DataFrame:
         wanted = members.where(path.endswith(extension))
@@ -74,7 +76,9 @@ def read_shapefiles(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
     blocks = blocks.repartition(task_count(files.sparkSession), "stem", "first_gid")
     rows = checkpoint(decode_rows(blocks, decode, _FEATURES))
     is_feature = F.col("gid").isNotNull()
-    layers = checkpoint(rows.where(~is_feature).groupBy("stem").agg(F.min("problem").alias("problem")))
+    layers = checkpoint(
+        rows.where(~is_feature).groupBy("stem").agg(F.min("problem").alias("problem"))
+    )
     failed = layers.where(F.col("problem").isNotNull()).select("stem")
     features = lookup_join(rows.where(is_feature).drop("problem"), failed, ["stem"], "left_anti")
     return Shapefiles(layers, features)

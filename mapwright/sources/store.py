@@ -181,7 +181,9 @@ class Store:
     With ``resume``, ``save`` takes a table that is already complete as it is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, resume: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, resume: bool = False
+    ) -> None:
         self.spark, self.resume = spark, resume
         self.folder = folder or scratch_folder(spark, "output")
 

@@ -62,7 +62,9 @@ def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Location(spark, data_dir)
     if folder.exists("source_files.parquet"):
         return read_table(spark, data_dir, "source_files", spread=True)
-    files = spark.read.format("binaryFile").load(literal_pattern(data_dir), recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(
+        literal_pattern(data_dir), recursiveFileLookup=True
+    )
     # Spark lists files without bytes but reads no row for them; to a job, empty is not missing.
     listed = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
     empty = spark.createDataFrame(listed).join(files, "path", "left_anti")

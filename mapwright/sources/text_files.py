@@ -106,5 +106,7 @@ def _lines(blocks: DataFrame) -> DataFrame:
     return (
         blocks.repartition(task_count(blocks.sparkSession), "file_path", "member", "first_line")
         .select("*", F.posexplode(F.split("text", r"\n")).alias("offset", "line"))
-        .select("file_path", "member", (F.col("first_line") + F.col("offset")).alias("line_no"), "line")
+        .select(
+            "file_path", "member", (F.col("first_line") + F.col("offset")).alias("line_no"), "line"
+        )
     )

@@ -30,7 +30,9 @@ def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumn("is_valid", customer_lines.is_valid("line"))
 
 
-def stream_feed_cleaning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feed_cleaning(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pass on each feed's distinct valid lines once, and quarantine the invalid ones.
 
     A repeat may come at any later time, so the state holds every line passed on. At scale, run
@@ -60,7 +62,9 @@ def stream_nearby_customers(
         "nearby_lines", f"{_LINE_COLUMNS}, first_name string, last_name string, distance_m double"
     )
     valid = _arriving_lines(spark, data_dir).where("is_valid")
-    nearby = feeds.near_centre(feed_cleaning.with_customer(valid, F.col("line")).where("is_loadable"))
+    nearby = feeds.near_centre(
+        feed_cleaning.with_customer(valid, F.col("line")).where("is_loadable")
+    )
     catch_up(
         nearby.select(*feeds.LINE, *feeds.NAMES, "distance_m"),
         store,
@@ -81,7 +85,9 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None =
     counts = (
         _arriving_lines(spark, data_dir)
         .groupBy("feed", F.window("sent_at", "1 hour"))
-        .agg(F.count_if(is_valid).alias("valid_lines"), F.count_if(~is_valid).alias("invalid_lines"))
+        .agg(
+            F.count_if(is_valid).alias("valid_lines"), F.count_if(~is_valid).alias("invalid_lines")
+        )
         .withColumn("hour_start", F.col("window.start"))
     )
     catch_up(counts, store, "feed_quality", table.upsert, mode="update")
@@ -107,7 +113,9 @@ def stream_archive_ingest(
         sound = lookup_join(lines.drop("member"), failed, ["file_path"], "left_anti")
         alone = sound.withColumns({"feed": F.col("file_path"), "period": F.lit(0)})
         marked = checkpoint(feed_cleaning.with_status(alone))
-        counts = archives.join(feed_cleaning.line_counts(marked, ["file_path"]), "file_path", "left")
+        counts = archives.join(
+            feed_cleaning.line_counts(marked, ["file_path"]), "file_path", "left"
+        )
         outputs = {
             valid: marked.where(status == "new"),
             rejects: marked.where(status.isin("invalid", "duplicate")),
@@ -117,7 +125,9 @@ def stream_archive_ingest(
                 *(F.when(~has_failed, F.coalesce(name, F.lit(0))).alias(name) for name in _COUNTS),
             ),
         }
-        together(spark, *(partial(table.append, rows, str(number)) for table, rows in outputs.items()))
+        together(
+            spark, *(partial(table.append, rows, str(number)) for table, rows in outputs.items())
+        )
 
     files = stream_table(spark, data_dir, "source_files").where(F.col("file_path").endswith(".zip"))
     catch_up(files, store, "archive_ingest", write)

@@ -39,7 +39,9 @@ def stream_new_pois_near_changes(
     changed, known = together(
         spark,
         lambda: distinct_shapes(usable(snapshots.stored_changes(spark, data_dir, store)), "gid"),
-        lambda: store.save("old_positions", lambda: distinct_positions(pois(spark, data_dir, OLD_YEAR))),
+        lambda: store.save(
+            "old_positions", lambda: distinct_positions(pois(spark, data_dir, OLD_YEAR))
+        ),
     )
 
     def write(batch: DataFrame, number: int) -> None:

@@ -42,7 +42,10 @@ def typed(fields):
     if len(values) != 5 or not all(NUMBER.fullmatch(n) and abs(float(n)) < 1e20 for n in numbers):
         return None
     rounding = Context(prec=38, rounding=ROUND_HALF_UP)
-    return (*values[:3], *(t and rounding.quantize(Decimal(t), Decimal("1e-18")) for t in values[3:]))
+    return (
+        *values[:3],
+        *(t and rounding.quantize(Decimal(t), Decimal("1e-18")) for t in values[3:]),
+    )
 
 
 def customer(line):

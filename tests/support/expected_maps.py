@@ -52,7 +52,9 @@ def points_near_changes(rows_of):
 
 
 def meeting_pairs(left, right):
-    return [(one, other) for one, other in near_pairs(left, right) if one.geom.distance(other.geom) == 0]
+    return [
+        (one, other) for one, other in near_pairs(left, right) if one.geom.distance(other.geom) == 0
+    ]
 
 
 def on_grid(row, types=LINES):
@@ -69,7 +71,9 @@ def on_grid(row, types=LINES):
 
 def routes(tables):
     """Each route's distinct valid waypoints, in order."""
-    valid = {(r.route_id, r.seq): r for r in tables.rows("route_points") if globe.in_range(r.lon, r.lat)}
+    valid = {
+        (r.route_id, r.seq): r for r in tables.rows("route_points") if globe.in_range(r.lon, r.lat)
+    }
     result = defaultdict(list)
     for route, seq in sorted(valid):
         result[route].append(valid[route, seq])

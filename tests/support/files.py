@@ -101,12 +101,16 @@ def _shape_text(content, planar):
         return text.point(*struct.unpack("<dd", content[4:]))
     parts, count = struct.unpack("<ii", content[36:44])
     points = list(struct.iter_unpack("<dd", content[44 + 4 * parts :]))
-    runs = [points[a:b] for a, b in pairwise([*struct.unpack_from(f"<{parts}i", content, 44), count])]
+    runs = [
+        points[a:b] for a, b in pairwise([*struct.unpack_from(f"<{parts}i", content, 44), count])
+    ]
     if content[0] == 3:
         return text.write(text.Shape("MULTILINESTRING", [("LINESTRING", [run]) for run in runs]))
     members = [("POLYGON", [run]) for run in runs if len(runs) == 1 or signed_area(run) <= 0]
     for hole in (run for run in runs if len(runs) > 1 and signed_area(run) > 0):
         inner = planar.read(text.line(hole))
-        around = [rings for _, rings in members if planar.read(text.polygon(rings[:1])).covers(inner)]
+        around = [
+            rings for _, rings in members if planar.read(text.polygon(rings[:1])).covers(inner)
+        ]
         min(around, key=lambda rings: -signed_area(rings[0])).append(hole)
     return text.write(text.Shape("MULTIPOLYGON", members))

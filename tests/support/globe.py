@@ -12,7 +12,9 @@ _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 
 
 def _integral(function, low, high):
-    return float(function((high - low) / 2 * _NODES + (high + low) / 2) @ _WEIGHTS) * (high - low) / 2
+    return (
+        float(function((high - low) / 2 * _NODES + (high + low) / 2) @ _WEIGHTS) * (high - low) / 2
+    )
 
 
 def in_range(lon, lat):
@@ -35,7 +37,9 @@ def project(lon, lat):
         nu = a / math.sqrt(1 - e2 * math.sin(phi) ** 2)
         phi = math.atan2(z + e2 * nu * math.sin(phi), math.hypot(x, y))
     arc = _integral(
-        lambda p: a * (1 - e2) / (1 - e2 * np.sin(p) ** 2) ** 1.5, math.radians(52.41864827777778), phi
+        lambda p: a * (1 - e2) / (1 - e2 * np.sin(p) ** 2) ** 1.5,
+        math.radians(52.41864827777778),
+        phi,
     )
     span = math.remainder(math.atan2(y, x) - math.radians(13.62720366666667), math.tau)
     w, t, c = span * math.cos(phi), math.tan(phi) ** 2, e2 * math.cos(phi) ** 2 / (1 - e2)
@@ -74,13 +78,17 @@ def distance_from_centre(lon, lat):
 
     def unit(lon, lat):
         lam, phi = math.radians(lon - CENTRE[0]), math.radians(lat)
-        return np.array([math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)])
+        return np.array(
+            [math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)]
+        )
 
     up, north = unit(*CENTRE), unit(CENTRE[0], CENTRE[1] + 90)
     aim = target = unit(lon, lat)
     for _ in range(60):
         sideways = math.hypot(aim[1], aim @ north)
-        *end, metres = travel(*CENTRE, math.atan2(aim[1], aim @ north), math.atan2(sideways, aim @ up))
+        *end, metres = travel(
+            *CENTRE, math.atan2(aim[1], aim @ north), math.atan2(sideways, aim @ up)
+        )
         miss = target - unit(*end)
         if np.abs(miss).max() < 1e-13:
             return metres

@@ -17,7 +17,19 @@ ORIGIN = (-310_000.0, -315_000.0)
 START = datetime(2024, 9, 1, tzinfo=UTC)
 TOWNS = ["Velmora", "Velmora", "velmora ", "Oskel", None]
 TYPES = ["Sporting Goods Store", "sporting goods store", "Cafe", "", None]
-NAMES = [None, None, None, "Town Hall", "town hall", "", " Mill", "Émile", "😀", "x" * 256, "ż" * 255]
+NAMES = [
+    None,
+    None,
+    None,
+    "Town Hall",
+    "town hall",
+    "",
+    " Mill",
+    "Émile",
+    "😀",
+    "x" * 256,
+    "ż" * 255,
+]
 HEADER = "first_name,last_name,email,lat,lon"
 UNUSABLE = [
     None,
@@ -66,11 +78,15 @@ def buildings(seed, count=140):
     for gid, members in enumerate(outlines):
         town, name, old = pen.choice(TOWNS), pen.choice(NAMES), text.polygon(*members)
         moved = text.polygon(*pen.choice(outlines))
-        new = pen.choice([old, old.lower(), pen.redrawn(members), pen.redrawn(members), moved, pen.polygon()])
+        new = pen.choice(
+            [old, old.lower(), pen.redrawn(members), pen.redrawn(members), moved, pen.polygon()]
+        )
         for year, wkt in ((2018, old), (2019, old if gid == 1 else new)):
             if pen.random() < 0.92:
                 town = town if pen.random() < 0.9 else pen.choice(TOWNS)
-                rows.append((gid, year, town, name, wkt if pen.random() < 0.93 else pen.choice(UNUSABLE)))
+                rows.append(
+                    (gid, year, town, name, wkt if pen.random() < 0.93 else pen.choice(UNUSABLE))
+                )
     far = Sketcher(seed, size=4, origin=(5e5, 5e5))
     rows += [(count + n, 2018, None, None, far.tangle()) for n in range(count // 10)]
     return [*rows, (-1, 2019, "Oskel", None, "POLYGON Z((9e5 0 1,9e5 4 1,900003 0 2,9e5 0 1))")]
@@ -82,7 +98,10 @@ def pois(seed, count=300):
         pen.size, pen.step = pen.choice([(40, 50.0), (16, 100.0), (14, 30.0)])
         old = pen.point()
         respelled = old.replace("POINT(", "point ( ").replace(")", ".00 7)")
-        for year, wkt in ((2018, old), (2019, pen.choice([old, respelled, pen.point(), pen.point()]))):
+        for year, wkt in (
+            (2018, old),
+            (2019, pen.choice([old, respelled, pen.point(), pen.point()])),
+        ):
             if pen.random() < 0.9:
                 name = pen.choice([*NAMES, 'a "b", c', "two\nlines", "cr\rlf\r\n", "back\\", '""'])
                 wkt = wkt if pen.random() < 0.95 else pen.choice(UNUSABLE)
@@ -103,7 +122,14 @@ def map_features(seed, count=24):
         "waterway": [rails.line() for _ in range(count // 2)] + [text.line(pen.walk(150, 1))],
     }
     return [
-        (gid, layer, pen.choice(TOWNS), pen.choice(["High Street", *NAMES]), pen.choice(["park", "Park", None]), wkt)
+        (
+            gid,
+            layer,
+            pen.choice(TOWNS),
+            pen.choice(["High Street", *NAMES]),
+            pen.choice(["park", "Park", None]),
+            wkt,
+        )
         for layer, texts in layers.items()
         for gid, wkt in enumerate([*texts, *texts[:3], *UNUSABLE])
     ]
@@ -123,7 +149,12 @@ def streets(seed, count=120):
         speed = pen.choice([30, 50, 100, None])
         category = pen.choice([{30: "7", 50: "6", 100: "3", None: "8"}[speed]] * 6 + ["5", None])
         ends = [pen.choice([None, *range(-3, 130)]) for _ in "ab"]
-        labels = pen.choice([None, *range(150)]), pen.choice(NAMES), *ends, pen.choice(["1", "4", None])
+        labels = (
+            pen.choice([None, *range(150)]),
+            pen.choice(NAMES),
+            *ends,
+            pen.choice(["1", "4", None]),
+        )
         travel = category, speed, pen.choice([0, speed]), pen.choice(["B", "F", None])
         rows.append((gid, *labels, *travel, pen.choice(TOWNS), *_labelled(pen, pen.line)))
     return rows
@@ -138,9 +169,18 @@ def route_points():
     pen = Sketcher(6, size=12, step=2**-10, origin=(9.0, 50.0))
     paths = [pen.walk(pen.randint(1, 7), pen.choice([0, 1, 3, 3])) for _ in range(25)]
     paths += [path + path[:1] for path in paths[:5]]
-    paths += [[(9.0, 50.0), (None, 50.0), (math.nan, 50.0), (181.0, 0.0), (12.0, 53.0)], [(9.0, 90.5)]]
+    paths += [
+        [(9.0, 50.0), (None, 50.0), (math.nan, 50.0), (181.0, 0.0), (12.0, 53.0)],
+        [(9.0, 90.5)],
+    ]
     rows = [
-        (route, (index - 2) * (3000 if route % 2 else 1), lon, lat, START + timedelta(hours=pen.randrange(99)))
+        (
+            route,
+            (index - 2) * (3000 if route % 2 else 1),
+            lon,
+            lat,
+            START + timedelta(hours=pen.randrange(99)),
+        )
         for route, path in enumerate(paths)
         for index, (lon, lat) in enumerate(path)
     ]
@@ -224,7 +264,10 @@ def source_files():
     feeds = {
         "plain": (files.archive(("note.txt", b"hi"), ("a.csv", b"\xef\xbb\xbf" + new)), old),
         "first": (stored, b""),
-        "bytes": (files.archive(("a.csv", csv(["\r", ""]) + b"\xff\xe2\x82,x,a@b.test,41.4,-75.6\n")), csv([])),
+        "bytes": (
+            files.archive(("a.csv", csv(["\r", ""]) + b"\xff\xe2\x82,x,a@b.test,41.4,-75.6\n")),
+            csv([]),
+        ),
         "hollow": (files.archive(("a.csv", b"")), csv(strict, "\r\n")),
         "orphan": (stored, None),
         "late": (None, csv([*strict, 'a"b,c,d,1,2'])),
@@ -236,7 +279,10 @@ def source_files():
     }
     contents = {}
     for feed, (archive, previous) in feeds.items():
-        contents |= {f"feeds/{feed}/customers_new.zip": archive, f"feeds/{feed}/customers_old.csv": previous}
+        contents |= {
+            f"feeds/{feed}/customers_new.zip": archive,
+            f"feeds/{feed}/customers_old.csv": previous,
+        }
     for seed, area in enumerate(["north", "south", "no-dbf", "cut-shp", "miscounted"]):
         contents |= {f"maps/{area}/{name}": data for name, data in _area_files(10 + seed).items()}
     contents["maps/no-dbf/2019/streets.dbf"] = None
@@ -252,14 +298,23 @@ def _area_files(seed):
         layers[f"{year}/buildings"] = ["NAME"], [((row[3] or "")[:9], row[4]) for row in own]
         own = [row for row in pois(seed, 40) if row[1] == year]
         layers[f"{year}/pois"] = ["NAME", "TYPE"], [(None, row[4], row[5]) for row in own]
-    for name, layer in (("land_use", "land_use"), ("railways", "railway"), ("waterways", "waterway")):
+    for name, layer in (
+        ("land_use", "land_use"),
+        ("railways", "railway"),
+        ("waterways", "waterway"),
+    ):
         own = [row[4:] for row in map_features(seed, 6) if row[1] == layer]
         layers[f"2019/{name}"] = ["KIND" if name == "land_use" else "NAME"], own
     layers["2019/street_nodes"] = ["NODE_ID"], [(row[1], row[4]) for row in street_nodes(seed, 40)]
-    layers["2019/streets"] = ["LINK_ID", "FR_SPEED_L"], [(r[1], r[7], r[12]) for r in streets(seed, 20)]
+    layers["2019/streets"] = (
+        ["LINK_ID", "FR_SPEED_L"],
+        [(r[1], r[7], r[12]) for r in streets(seed, 20)],
+    )
     contents = {}
     for stem, (fields, rows) in layers.items():
-        contents[f"{stem}.shp"] = files.shp([None if row[-1] in UNUSABLE else row[-1] for row in rows])
+        contents[f"{stem}.shp"] = files.shp(
+            [None if row[-1] in UNUSABLE else row[-1] for row in rows]
+        )
         contents[f"{stem}.dbf"] = files.dbf(fields, [row[:-1] for row in rows], deleted={2})
     return contents
 
@@ -267,7 +322,12 @@ def _area_files(seed):
 def football():
     pick = random.Random(8).choice
     coach = "Orvik Brenzavel"
-    teams = [("POL", "Reds", coach), ("GER", "Reds", coach), ("ESP", None, None), ("IDL", "Idle", "")]
+    teams = [
+        ("POL", "Reds", coach),
+        ("GER", "Reds", coach),
+        ("ESP", None, None),
+        ("IDL", "Idle", ""),
+    ]
     codes = ["POL", "POL", "GER", "GER", "ESP", "ger", "POL ", "XXX", None]
     stadiums = ["National Stadium, Velmora", "national stadium, velmora", "Quay", None]
     days = [date(2012, 6, 8), date(2012, 6, 9), None]
@@ -275,10 +335,16 @@ def football():
     return {
         "football_teams": teams,
         "football_matches": [
-            (number, pick(days), pick(stadiums), pick(codes), pick(codes)) for number in range(1000, 1060)
+            (number, pick(days), pick(stadiums), pick(codes), pick(codes))
+            for number in range(1000, 1060)
         ],
         "football_goals": [
-            (pick([None, *range(990, 1050)]), pick(codes), pick(players), pick([None, -1, 0, 10, 11]))
+            (
+                pick([None, *range(990, 1050)]),
+                pick(codes),
+                pick(players),
+                pick([None, -1, 0, 10, 11]),
+            )
             for _ in range(400)
         ],
     }

@@ -73,4 +73,8 @@ def _pieces(loop, radius):
         turn = (onward - out) % math.tau
         if cross > 0 or (cross == 0 and abs(turn - math.pi) < 1):
             chords = max(1, round(math.degrees(turn) / 11.25))
-            yield [b, *(shifted(b, out + turn * k / chords) for k in range(chords)), shifted(b, onward)]
+            yield [
+                b,
+                *(shifted(b, out + turn * k / chords) for k in range(chords)),
+                shifted(b, onward),
+            ]

@@ -46,7 +46,9 @@ class Sketcher(random.Random):
         for index in range(count):
             angle = math.tau * index / count
             length = radius * (1 + 0.2 * math.sin(7 * angle)) * 64
-            spots.append((i + round(length * math.cos(angle)) / 64, j + round(length * math.sin(angle)) / 64))
+            spots.append(
+                (i + round(length * math.cos(angle)) / 64, j + round(length * math.sin(angle)) / 64)
+            )
         return self.place(spots)
 
     def members(self):

@@ -121,7 +121,9 @@ def write_table(folder, name, rows, part="part-0"):
 
 def layer_of(spark, texts, key="id", srid=0):
     """A layer of geometry texts, numbered from 0."""
-    rows = pa.table({key: pa.array(range(len(texts)), pa.int64()), "wkt": pa.array(texts, pa.string())})
+    rows = pa.table(
+        {key: pa.array(range(len(texts)), pa.int64()), "wkt": pa.array(texts, pa.string())}
+    )
     return parse_layer(spark.createDataFrame(rows), srid).drop("wkt")
 
 

@@ -58,7 +58,9 @@ def database(tables):
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(tables.path, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(
+            str(path / "*.parquet" if path.is_dir() else path)
+        ).create_view(name)
     return connection
 
 
@@ -66,7 +68,9 @@ def database(tables):
 def test_job_matches_its_sql(spark, tables, database, job):
     result, expected = job(spark, tables.path), database.sql(STATEMENTS[job])
     in_utc = {
-        name: F.col(name).cast("timestamp_ntz") for name, kind in result.dtypes if kind == "timestamp"
+        name: F.col(name).cast("timestamp_ntz")
+        for name, kind in result.dtypes
+        if kind == "timestamp"
     }
     assert result.columns == expected.columns
     assert_rows(result.withColumns(in_utc), expected.fetchall())

@@ -36,7 +36,9 @@ def test_nearby_customers_are_stored_and_exported(spark, tables, tmp_path):
         if expected.is_nearby(line)
     ]
     assert_rows(customers.nearby_customers(spark, tables.path, str(tmp_path)), rows)
-    exports = [gzip.decompress(path.read_bytes()).splitlines() for path in tmp_path.rglob("*.csv.gz")]
+    exports = [
+        gzip.decompress(path.read_bytes()).splitlines() for path in tmp_path.rglob("*.csv.gz")
+    ]
     assert {lines[0] for lines in exports} == {b"feed,feed_month,first_name,last_name"}
     assert sum(len(lines) - 1 for lines in exports) == len(rows)
 
@@ -87,7 +89,9 @@ def test_approx_feed_customers(spark, tables):
             for feed in (row.feed, None):
                 addresses[feed].append(row.line.split(",")[2].lower())
     rows = tuples(customers.approx_feed_customers(spark, tables.path))
-    assert Counter(row[:2] for row in rows) == Counter((f, len(own)) for f, own in addresses.items())
+    assert Counter(row[:2] for row in rows) == Counter(
+        (f, len(own)) for f, own in addresses.items()
+    )
     for feed, _, estimate in rows:
         exact = len(set(addresses[feed]))
         assert abs(estimate - exact) <= max(2, 0.05 * exact)

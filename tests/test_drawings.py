@@ -68,7 +68,9 @@ def union_measures(members, planar):
     def is_free(spot):
         return not any(exact.covers(own, spot) for _, own in polygons)
 
-    free = [piece for piece in set(exact.pieces(lines, lines + rings)) if is_free(exact.middle(piece))]
+    free = [
+        piece for piece in set(exact.pieces(lines, lines + rings)) if is_free(exact.middle(piece))
+    ]
     points = {a for a, b in others if a == b and not any(exact.lies_on(a, line) for line in lines)}
     return planar.union(polygons).getArea(), exact.length(free), sum(map(is_free, points))
 
@@ -100,14 +102,18 @@ def test_collect_features(spark, tables):
         members = fence.shape.flat().members + plot.shape.flat().members
         kinds = {kind for kind, _ in members}
         name = "MULTI" + kinds.pop() if len(kinds) == 1 else "GEOMETRYCOLLECTION"
-        expected.append((fence.id, plot.id, name, len(members), text.write(text.Shape(name, members))))
+        expected.append(
+            (fence.id, plot.id, name, len(members), text.write(text.Shape(name, members)))
+        )
     assert_rows(drawings.collect_features(spark, tables.path), expected)
 
 
 def test_shortest_lines(spark, tables, planar):
     pairs = pairs_of(tables.rows("shapes"))
     rows = sorted(tuples(drawings.shortest_lines(spark, tables.path)))
-    assert_keyed([row[:3] for row in rows], [(f.id, p.id, distance(f, p)) for f, p in pairs], keys=2)
+    assert_keyed(
+        [row[:3] for row in rows], [(f.id, p.id, distance(f, p)) for f, p in pairs], keys=2
+    )
     for (fence, plot), row in zip(pairs, rows):
         assert math.dist(row[3:5], row[5:]) == pytest.approx(row[2])
         for shape, end in ((fence, row[3:5]), (plot, row[5:])):
@@ -144,7 +150,9 @@ def test_close_and_polygonize(spark, tables, planar, tmp_path):
     for key, action, area, perimeter, wkt in rows:
         after = outcomes[key][1]
         if action == "polygonized":
-            assert (area, perimeter) == pytest.approx((after.geom.getArea(), after.geom.getLength()))
+            assert (area, perimeter) == pytest.approx(
+                (after.geom.getArea(), after.geom.getLength())
+            )
             assert planar.read(wkt).equalsTopo(after.geom)
         else:
             assert (area, perimeter, wkt) == (None, None, after.wkt)
@@ -178,8 +186,12 @@ def test_shape_edit_run(spark, tables, planar):
             buffers[row.drawing_id] += row.buffer(5).getArea()
     for fence, plot in pairs_of(closed):
         objects[fence.drawing_id] += 1
-        buffers[fence.drawing_id] += planar.buffer(fence.shape.members + plot.shape.members, 5).getArea()
-    expected = [(key, count, connectors.get(key), buffers.get(key)) for key, count in objects.items()]
+        buffers[fence.drawing_id] += (
+            planar.buffer(fence.shape.members + plot.shape.members, 5).getArea()
+        )
+    expected = [
+        (key, count, connectors.get(key), buffers.get(key)) for key, count in objects.items()
+    ]
     assert_keyed(drawings.shape_edit_run(spark, tables.path), expected)
 
 

@@ -37,7 +37,9 @@ def run_outcome(tables):
             failed.append((feed,))
             continue
         lines = numbered(*members.values())
-        for number, status in expected.statuses(lines, numbered(files.split_lines(previous))).items():
+        for number, status in expected.statuses(
+            lines, numbered(files.split_lines(previous))
+        ).items():
             if status == "new" and expected.is_nearby(lines[number]):
                 nearby.append((feed, *expected.customer(lines[number])[:2]))
     return nearby, failed
@@ -100,7 +102,9 @@ def test_customer_feed_run_twice_on_a_folder_of_files(spark, built_tables, tmp_p
         (inbox / path).write_bytes(content)
     sizes = []
     for _ in range(2):
-        assert_rows(feed_files.customer_feed_run(spark, str(inbox), output), run_outcome(built_tables)[0])
+        assert_rows(
+            feed_files.customer_feed_run(spark, str(inbox), output), run_outcome(built_tables)[0]
+        )
         names = "customers", "rejects_12022024", "load_report", "log_12022024"
         sizes.append([Store(spark, output).table(name).read().count() for name in names])
     assert sizes[0] == sizes[1]

@@ -29,7 +29,9 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_join_equals_a_plain_join(skewed, lookup, how):
-    assert_rows(balanced_join(skewed, lookup, ["key"], how), tuples(skewed.join(lookup, "key", how)))
+    assert_rows(
+        balanced_join(skewed, lookup, ["key"], how), tuples(skewed.join(lookup, "key", how))
+    )
 
 
 def test_balanced_join_splits_a_key_that_is_hot_on_either_side(skewed, lookup):
@@ -47,7 +49,9 @@ def test_lookup_is_broadcast_only_if_small(skewed, lookup, capsys, limit, is_bro
 
 
 def test_rows_are_numbered_across_many_ranges(spark):
-    rows = spark.range(200_000).selectExpr("id AS n", "if(id % 3 = 0, NULL, sha(string(id))) AS name")
+    rows = spark.range(200_000).selectExpr(
+        "id AS n", "if(id % 3 = 0, NULL, sha(string(id))) AS name"
+    )
     numbered = number_rows(rows, [F.asc_nulls_last("name"), "n"], start=10)
     found = sorted(tuples(numbered), key=lambda row: (row[2] is None, row[2], row[1]))
     assert [row[0] for row in found] == list(range(10, 200_010))
@@ -63,8 +67,14 @@ def test_components_of_long_chains_and_a_hub_take_several_passes(spark):
 
 
 def test_successors_are_found_across_blocks(spark):
-    orders = {"long": sorted(random.Random(2).sample(range(-60, 60), 70)), "lone": [5], None: [1, 99]}
-    rows = spark.createDataFrame([(key, n) for key, own in orders.items() for n in own], "key string, n int")
+    orders = {
+        "long": sorted(random.Random(2).sample(range(-60, 60), 70)),
+        "lone": [5],
+        None: [1, 99],
+    }
+    rows = spark.createDataFrame(
+        [(key, n) for key, own in orders.items() for n in own], "key string, n int"
+    )
     expected = [
         (key, n, following, n == own[-1])
         for key, own in orders.items()
@@ -74,7 +84,10 @@ def test_successors_are_found_across_blocks(spark):
 
 
 def test_repeated_lines_are_found_across_blocks(spark):
-    files = {period: dict(enumerate([HEADER, *customer_lines(period, 300)] * 2, 1)) for period in (1, 2, 4)}
+    files = {
+        period: dict(enumerate([HEADER, *customer_lines(period, 300)] * 2, 1))
+        for period in (1, 2, 4)
+    }
     rows = [("shop", period, *item) for period, lines in files.items() for item in lines.items()]
     lines = spark.createDataFrame(rows, "feed string, period int, line_no long, line string")
     expected = [
@@ -82,7 +95,9 @@ def test_repeated_lines_are_found_across_blocks(spark):
         for period, own in files.items()
         for item in {1: "header", **statuses(own, files.get(period - 1, {}))}.items()
     ]
-    assert_rows(with_status(lines, lines_per_block=50).select("period", "line_no", "status"), expected)
+    assert_rows(
+        with_status(lines, lines_per_block=50).select("period", "line_no", "status"), expected
+    )
 
 
 def test_fewer_positions_than_centres_give_one_centre_each(spark):

@@ -39,7 +39,12 @@ def test_land_use_coverage(spark, tables, planar):
 
 def test_road_length_in_land_use(spark, tables):
     expected = [
-        (land.gid, land.kind, len(roads), sum((exact.length_in(r.shape, land.shape) for r in roads), 0.0))
+        (
+            land.gid,
+            land.kind,
+            len(roads),
+            sum((exact.length_in(r.shape, land.shape) for r in roads), 0.0),
+        )
         for land, roads in partners(tables.features("land_use"), tables.features("road"))
     ]
     assert_keyed(land_use.road_length_in_land_use(spark, tables.path), expected)
@@ -47,7 +52,9 @@ def test_road_length_in_land_use(spark, tables):
 
 def test_overlay_difference(spark, tables, planar):
     polygons = tables.features("land_use")
-    pairs = {(a.gid, b.gid): (a.geom, b.geom) for a, b in meeting_pairs(polygons, polygons) if a is not b}
+    pairs = {
+        (a.gid, b.gid): (a.geom, b.geom) for a, b in meeting_pairs(polygons, polygons) if a is not b
+    }
     rows = tuples(land_use.overlay_difference(spark, tables.path))
     assert sorted(row[:2] for row in rows) == sorted(pairs)
     for first, second, area, wkt in rows:

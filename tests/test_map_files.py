@@ -17,7 +17,9 @@ def loaded_layers(tables):
     """The records of each (area, year, layer) that loads."""
     contents, layers = {row.file_path: row.content for row in tables.rows("source_files")}, {}
     for stem in {path[:-4] for path in contents if path.startswith("maps/")}:
-        records = files.read_layer(contents.get(f"{stem}.shp"), contents.get(f"{stem}.dbf"), tables.planar)
+        records = files.read_layer(
+            contents.get(f"{stem}.shp"), contents.get(f"{stem}.dbf"), tables.planar
+        )
         _, area, year, name = stem.split("/")
         if records is not None:
             layers[area, int(year), name] = [
@@ -42,8 +44,12 @@ def area_counts(tables):
     for area, rows_of in complete_areas(tables, CHANGE_LAYERS + [(2019, n) for n in OTHER_LAYERS]):
         listed = expected_maps.changed(rows_of("buildings", 2018), rows_of("buildings"))
         changes = Counter(change for _, change in listed)
-        stores = [row for row in rows_of("pois") if row.fields.get("type") == "Sporting Goods Store"]
-        lines = ([r for r in rows_of(name) if r.is_usable(LINES)] for name in ("railways", "waterways"))
+        stores = [
+            row for row in rows_of("pois") if row.fields.get("type") == "Sporting Goods Store"
+        ]
+        lines = (
+            [r for r in rows_of(name) if r.is_usable(LINES)] for name in ("railways", "waterways")
+        )
         yield (
             area,
             changes["new"],
@@ -65,7 +71,9 @@ def test_shapefile_ingest(spark, tables, tmp_path):
     ]
     assert_rows(map_files.shapefile_ingest(spark, tables.path, str(tmp_path)), expected)
     nodes = Store(spark, str(tmp_path)).table("street_nodes").read().select("node_id").dropna()
-    assert_rows(nodes, [(int(row.fields["node_id"]),) for _, row in records if "node_id" in row.fields])
+    assert_rows(
+        nodes, [(int(row.fields["node_id"]),) for _, row in records if "node_id" in row.fields]
+    )
 
 
 def test_shapefile_change_report(spark, tables):

@@ -26,9 +26,13 @@ def outlines(result):
 def test_overlay_of_touching_and_overlapping_polygons(spark, planar, lattice):
     pen = Sketcher(1, size=3, **LATTICES[lattice])
     firsts, seconds = ([pen.polygon() for _ in range(250)] for _ in "ab")
-    pairs = layer_of(spark, firsts).toDF("id", "a").join(layer_of(spark, seconds).toDF("id", "b"), "id")
+    pairs = (
+        layer_of(spark, firsts).toDF("id", "a").join(layer_of(spark, seconds).toDF("id", "b"), "id")
+    )
     rules = {"both": overlay.intersection, "first": overlay.difference, "either": overlay.union}
-    result = overlay.overlay_pairs(pairs, ["id"], pairs.a, pairs.b, rules, overlay.symmetric_difference)
+    result = overlay.overlay_pairs(
+        pairs, ["id"], pairs.a, pairs.b, rules, overlay.symmetric_difference
+    )
     rows = outlines(result)
     assert len(rows) == len(firsts)
     for key, *areas, wkt in rows:
@@ -43,8 +47,12 @@ def test_overlay_of_touching_and_overlapping_polygons(spark, planar, lattice):
 def test_union_does_not_depend_on_the_tile_size(spark, planar, tile):
     pen = Sketcher(2, size=24, origin=(-12.0, -12.0))
     texts = [pen.polygon() for _ in range(60)]
-    edges = overlay.polygon_edges(layer_of(spark, texts).withColumns({"id": F.lit(0), "tile": F.lit(tile)}))
-    [(_, area, wkt)] = outlines(overlay.overlay(edges, None, ["id"], {"area": overlay.union}, overlay.union))
+    edges = overlay.polygon_edges(
+        layer_of(spark, texts).withColumns({"id": F.lit(0), "tile": F.lit(tile)})
+    )
+    [(_, area, wkt)] = outlines(
+        overlay.overlay(edges, None, ["id"], {"area": overlay.union}, overlay.union)
+    )
     expected = planar.union([member for own in texts for member in text.read(own).members])
     assert area == pytest.approx(expected.getArea(), abs=1e-6)
     assert planar.read(wkt).isValid()
@@ -70,7 +78,9 @@ def test_buffer_areas_worked_out_independently(spark):
         "POLYGON((0 0,0 2,3 2,3 0,0 0))": 6 + 50 + 400 * math.sin(math.pi / 16),
         "LINESTRING(0 0,0 20,20 20,20 0,0 0)": 400 - 100 + 400 + 400 * math.sin(math.pi / 16),
     }
-    assert_keyed(overlay.buffer(layer_of(spark, list(areas)), ["id"], 5.0), enumerate(areas.values()))
+    assert_keyed(
+        overlay.buffer(layer_of(spark, list(areas)), ["id"], 5.0), enumerate(areas.values())
+    )
 
 
 def test_a_buffer_needs_a_positive_radius(spark):

@@ -22,7 +22,9 @@ def by_gid(old, new):
 
 def in_both_years(tables):
     """The gids with two usable outlines, and those of them with an invalid one."""
-    pairs = [pair for pair in by_gid(tables.buildings(2018), tables.buildings(2019)) if all(pair[1:])]
+    pairs = [
+        pair for pair in by_gid(tables.buildings(2018), tables.buildings(2019)) if all(pair[1:])
+    ]
     invalid = {gid for gid, old, new in pairs if not (old.is_valid and new.is_valid)}
     return [pair for pair in pairs if pair[0] not in invalid], invalid
 
@@ -75,7 +77,9 @@ def test_overlay_symmetric_difference(spark, tables, planar):
         assert gained == pytest.approx(planar.difference(new, old).getArea(), abs=1e-6)
         assert lost == pytest.approx(planar.difference(old, new).getArea(), abs=1e-6)
         assert region.isValid()
-        assert planar.symmetric_difference(region, planar.symmetric_difference(old, new)).getArea() < 1e-6
+        assert planar.symmetric_difference(
+            region, planar.symmetric_difference(old, new)
+        ).getArea() < 1e-6
 
 
 def test_building_snapshot_merge(spark, tables, tmp_path):
@@ -128,8 +132,12 @@ def test_exclusive_labels_list_each_building_once(spark, built_tables):
 
 
 def test_distinct_counts_take_each_point_once(spark, built_tables):
-    counts = Counter(point.poi_type for point in expected_maps.points_near_changes(built_tables.rows))
-    assert_rows(snapshots.new_pois_near_changes(spark, built_tables.path, distinct=True), counts.items())
+    counts = Counter(
+        point.poi_type for point in expected_maps.points_near_changes(built_tables.rows)
+    )
+    assert_rows(
+        snapshots.new_pois_near_changes(spark, built_tables.path, distinct=True), counts.items()
+    )
 
 
 def test_demolished_buildings(spark, tables):

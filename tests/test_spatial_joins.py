@@ -21,7 +21,10 @@ def records(planar, texts):
 
 def assorted(seed):
     pen = Sketcher(seed, size=24, origin=(-12.0, -12.0))
-    large = [text.polygon([pen.blob(12, 12, 10, 150), pen.blob(12, 12, 4, 60)]), text.line(pen.walk(99, 1))]
+    large = [
+        text.polygon([pen.blob(12, 12, 10, 150), pen.blob(12, 12, 4, 60)]),
+        text.line(pen.walk(99, 1)),
+    ]
     return large + [pen.choice([pen.point, pen.line, pen.polygon])() for _ in range(60)]
 
 
@@ -33,16 +36,23 @@ def test_box_join_finds_each_pair_once_at_any_cell_size(spark, planar, cell_size
         for key in "ab"
     )
     pairs = near_pairs(records(planar, texts), records(planar, texts))
-    assert_rows(box_join(left, right, cell_size=cell_size).select("a", "b"), [(a.gid, b.gid) for a, b in pairs])
+    assert_rows(
+        box_join(left, right, cell_size=cell_size).select("a", "b"),
+        [(a.gid, b.gid) for a, b in pairs],
+    )
 
 
 def test_contact_and_distance_between_any_types(spark, planar):
     texts = assorted(2), assorted(3)
-    left, right = (layer_of(spark, [*own, None, "POINT EMPTY"], key) for own, key in zip(texts, "ab"))
+    left, right = (
+        layer_of(spark, [*own, None, "POINT EMPTY"], key) for own, key in zip(texts, "ab")
+    )
     pairs = near_pairs(*(records(planar, own) for own in texts), 1.5)
     distances = [(a.gid, b.gid, a.geom.distance(b.geom)) for a, b in pairs]
     assert_rows(spatial_join.intersects_join(left, right), [d[:2] for d in distances if d[2] == 0])
-    assert_keyed(spatial_join.distance_join(left, right, 1.5), [d for d in distances if d[2] <= 1.5], 2)
+    assert_keyed(
+        spatial_join.distance_join(left, right, 1.5), [d for d in distances if d[2] <= 1.5], 2
+    )
 
 
 def test_buffer_join_follows_the_chords(spark, planar):
@@ -55,7 +65,9 @@ def test_buffer_join_follows_the_chords(spark, planar):
         for length, angle in [(radius * pen.uniform(0.993, 1.001), pen.uniform(0, math.tau))]
     ]
     pairs = near_pairs(records(planar, spots), shapes, radius)
-    covered = [(point.gid, shape.gid) for point, shape in pairs if shape.buffer_covers(point, radius)]
+    covered = [
+        (point.gid, shape.gid) for point, shape in pairs if shape.buffer_covers(point, radius)
+    ]
     assert len(covered) < sum(shape.geom.distance(point.geom) <= radius for point, shape in pairs)
     layers = layer_of(spark, spots, "a"), layer_of(spark, [shape.wkt for shape in shapes], "b")
     assert_rows(spatial_join.buffer_join(*layers, radius), covered)
@@ -63,13 +75,18 @@ def test_buffer_join_follows_the_chords(spark, planar):
 
 @pytest.mark.parametrize(("outline", "count"), [(True, 6), (False, 4)])
 def test_buffer_join_keeps_equal_rows_and_may_leave_out_the_outline(spark, outline, count):
-    points = layer_of(spark, ["POINT(1 1)", "POINT(1 1)", "POINT(5 1)", "POINT(5.001 1)"]).drop("id")
+    points = (
+        layer_of(spark, ["POINT(1 1)", "POINT(1 1)", "POINT(5 1)", "POINT(5.001 1)"]).drop("id")
+    )
     squares = layer_of(spark, [text.polygon([text.rectangle(0, 0, 2, 2)])] * 2).drop("id")
     assert spatial_join.buffer_join(points, squares, 3.0, outline=outline).count() == count
 
 
 def test_layers_in_different_coordinate_systems_are_refused(spark):
-    left, right = layer_of(spark, ["POINT(9 50)"], "a", 4326), layer_of(spark, ["POINT(0 0)"], "b", 3068)
+    left, right = (
+        layer_of(spark, ["POINT(9 50)"], "a", 4326),
+        layer_of(spark, ["POINT(0 0)"], "b", 3068),
+    )
     with pytest.raises(ValueError, match="different coordinate systems"):
         spatial_join.intersects_join(left, right)
 
@@ -86,7 +103,9 @@ def test_nearest_join_with_remote_shapes_ties_and_a_dense_cluster(spark, planar)
 @pytest.mark.parametrize("gap", [0.99, 1.01])
 def test_dense_streaks_are_linked_only_by_a_close_pair(spark, gap):
     dice, shift = np.random.default_rng(8), gap / math.sqrt(2)
-    streaks = [(t + side * shift, t - side * shift) for side, t in product((0, 1), dice.random(500))]
+    streaks = [
+        (t + side * shift, t - side * shift) for side, t in product((0, 1), dice.random(500))
+    ]
     spots = np.array([*dice.permutation(streaks), *dice.uniform(-12, 12, (500, 2)) + (15, 0)])
     points = layer_of(spark, [text.point(*spot) for spot in spots])
     expected = expected_maps.clusters(range(len(spots)), spots, 1.0, 5)
@@ -96,7 +115,9 @@ def test_dense_streaks_are_linked_only_by_a_close_pair(spark, gap):
 
 def test_a_crowded_cell_is_spread_over_tasks(spark):
     x = F.when(F.col("id") % 2 == 0, 0.5).otherwise(F.col("id") % 64 + 0.5)
-    points = spark.range(60_000).select("id", F.lit(0).alias("srid"), Box(x, x, x, x).struct().alias("box"))
+    points = spark.range(60_000).select(
+        "id", F.lit(0).alias("srid"), Box(x, x, x, x).struct().alias("box")
+    )
     low = F.col("id").cast("double")
     box = Box(low, low, low + 0.75, low + 0.75).struct().alias("box")
     squares = spark.range(64).select(F.lit(0).alias("srid"), box)

@@ -45,14 +45,34 @@ def test_an_append_must_have_the_tables_columns(spark, store):
 
 def test_the_highest_revision_of_a_key_wins(spark, store):
     table = store.keyed_table("totals", "name string, total int", ["name"])
-    for revision, rows in ((2, "('a', 20), (NULL, 2)"), (1, "('a', 10), ('b', 1), (NULL, 1)"), (2, "('a', 0)")):
+    for revision, rows in (
+        (2, "('a', 20), (NULL, 2)"),
+        (1, "('a', 10), ('b', 1), (NULL, 1)"),
+        (2, "('a', 0)"),
+    ):
         table.upsert(spark.sql(f"VALUES {rows}").toDF("name", "total"), revision)
         table.compact()
     assert_rows(table.read(), [("a", 20), ("b", 1), (None, 2)])
 
 
 def test_csv_keeps_every_awkward_text(spark, store):
-    texts = [None, "", " ", '"', '""', "\\", '\\"', "a,b", " a ", "\n", "\r", "a\r\nb", "#", "﻿", "\0"]
+    texts = [
+        None,
+        "",
+        " ",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a,b",
+        " a ",
+        "\n",
+        "\r",
+        "a\r\nb",
+        "#",
+        "﻿",
+        "\0",
+    ]
     texts += ["null", "first", "\t", "ż😀", 'a"', '"a', "x" * 10_000]
     rows = [(first, second) for first in texts for second in texts]
     table = store.table("texts", "first string, second string", COMPRESSED_CSV)

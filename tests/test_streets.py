@@ -19,7 +19,9 @@ def test_streets_reprojected(spark, tables):
         if runs := expected_maps.on_grid(row):
             vertices[row.gid] = [vertex for run in runs for vertex in run]
             line = 3068, len(vertices[row.gid]), *runs[0][0], *runs[-1][-1], length(runs)
-        expected.append((row.gid, *(getattr(row, name) for name in streets.STREET_ATTRIBUTES), *line))
+        expected.append(
+            (row.gid, *(getattr(row, name) for name in streets.STREET_ATTRIBUTES), *line)
+        )
     rows = tuples(streets.streets_reprojected(spark, tables.path))
     assert_keyed([row[:-1] for row in rows], expected, tolerance=1e-3)
     for gid, *_, wkt in rows:
@@ -44,7 +46,9 @@ def test_assign_srid(spark, tables):
         for name in ("streets", "street_nodes")
         for row in tables.rows(name)
     )
-    assert_rows(streets.assign_srid(spark, tables.path), [(*k, count) for k, count in counts.items()])
+    assert_rows(
+        streets.assign_srid(spark, tables.path), [(*k, count) for k, count in counts.items()]
+    )
 
 
 def test_constraint_audit(spark, tables):
@@ -123,7 +127,9 @@ def test_route_geodesic_lengths(spark, tmp_path):
         *spot, leg = globe.travel(*spots[-1], azimuth, 0.001)
         spots, metres = [*spots, tuple(spot)], metres + leg
     rows = [(1, 5000 * index, *spot, None) for index, spot in enumerate(spots)]
-    write_table(tmp_path, "route_points", [*rows, *rows, (1, 1, None, 50, None), (2, 0, 9, 50, None)])
+    write_table(
+        tmp_path, "route_points", [*rows, *rows, (1, 1, None, 50, None), (2, 0, 9, 50, None)]
+    )
     on_grid = length([[globe.project(*spot) for spot in spots]])
     result = routes.route_geodesic_lengths(spark, str(tmp_path))
     assert_keyed(result, [(1, metres, on_grid), (2, 0.0, 0.0)], tolerance=1e-3)
