@@ -142,13 +142,15 @@ def path_of(part: Column) -> Column:
     )
 
 
+def part_edges(part: Column) -> Column:
+    """The edges along ``path_of``."""
+    return let(path_of(part), lambda path: edges_along(path["x"], path["y"]))
+
+
 @takes_name
-def edges_of(geom: Column, *kinds: int) -> Column:
-    """The edges of all parts of the given kinds, following ``path_of``."""
-    return flat_map(
-        G.straight_parts(geom, *kinds),
-        lambda part: let(path_of(part), lambda path: edges_along(path["x"], path["y"])),
-    )
+def line_edges(geom: Column) -> Column:
+    """The ``part_edges`` of all lines of a geometry."""
+    return flat_map(G.straight_parts(geom, G.LINE), part_edges)
 
 
 def box_around(edges: Column) -> Box:

@@ -171,11 +171,14 @@ def _write_part(part: Column, following: Column, type_name: Column) -> Column:
         (type_name == "COMPOUNDCURVE") & (kind == G.ARC)
     )
     ends_polygon = G.is_ring(part) & ~following["kind"].eqNullSafe(G.HOLE)
-    flat = F.zip_with(
-        part["xs"], part["ys"], lambda x, y: F.concat_ws(" ", *map(plain_text, (x, y)))
+    axes = F.array_compact(F.array(part["xs"], part["ys"], part["zs"]))
+    positions = F.aggregate(
+        axes,
+        F.array().cast("array<string>"),
+        lambda texts, axis: F.zip_with(
+            texts, axis, lambda so_far, value: F.concat_ws(" ", so_far, plain_text(value))
+        ),
     )
-    raised = F.zip_with(flat, part["zs"], lambda xy, z: F.concat_ws(" ", xy, plain_text(z)))
-    positions = F.when(part["zs"].isNull(), flat).otherwise(raised)
     text = F.concat_ws(
         "",
         F.when(is_named, G.kind_name(kind)),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
-from mapwright.functions.edges import Edge, edges_of
+from mapwright.functions.edges import Edge, line_edges
 from mapwright.operators.layers import attributes
 from mapwright.operators.linework import cut_at_contacts, dissolve_edges
 from mapwright.operators.rings import RELATIVE_NOISE
@@ -50,7 +50,7 @@ def clipped_lengths(lines: DataFrame, polygons: DataFrame) -> DataFrame:
     edge_keys = [*attributes(lines), "place"]
     pair_keys = attributes(lines) + attributes(polygons)
     edge, piece, contact = Edge.of("edge"), Edge.of("piece"), Edge.of("contact")
-    numbered = F.posexplode(edges_of("geom", G.LINE)).alias("place", "edge")
+    numbered = F.posexplode(line_edges("geom")).alias("place", "edge")
     edges = checkpoint(
         lines.select(*attributes(lines), F.col("geom.srid").alias("_srid"), numbered)
     )

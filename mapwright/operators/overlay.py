@@ -24,7 +24,7 @@ from mapwright.functions.edges import Edge, edges_along, runs_backwards
 from mapwright.functions.names import takes_name
 from mapwright.functions.numbers import denoised
 from mapwright.operators import buffers
-from mapwright.operators.layers import attributes
+from mapwright.operators.layers import attributes, computed_once
 from mapwright.operators.rings import traced_parts
 from mapwright.session import task_count
 
@@ -56,7 +56,7 @@ def symmetric_difference(first: Column, second: Column) -> Column:
 
 def fitted_tile(extent: Column, edge_count: Column) -> Column:
     """A tile size for so many edges spread over a square of side ``extent``."""
-    return extent / F.sqrt(edge_count / EDGES_PER_TILE)
+    return F.try_divide(extent, F.sqrt(edge_count / EDGES_PER_TILE))
 
 
 def polygon_edges(layer: DataFrame) -> DataFrame:
@@ -92,20 +92,16 @@ def overlay(
 def overlay_pairs(
     pairs: DataFrame,
     keys: Sequence[str],
-    first: Column,
-    second: Column,
+    first: str,
+    second: str,
     areas: Mapping[str, Rule],
     outline: Rule | None = None,
 ) -> DataFrame:
     """``overlay`` for the polygons of two geometry columns of a row; rows with none are absent."""
-    both = G.make_geometry(
-        "GEOMETRYCOLLECTION",
-        F.concat(first["parts"], second["parts"]),
-        G.common_srid(first, second),
-    )
-    tile = let(both, lambda geom: fitted_tile(G.bounds(geom).extent(), G.point_count(geom)))
+    tile = fitted_tile(G.bounds("geom").extent(), G.point_count("geom"))
     operands = (
-        pairs.withColumn("tile", tile)
+        computed_once(pairs, geom=G.collect(F.col(first), F.col(second)))
+        .withColumn("tile", tile)
         .select(*keys, "tile", F.posexplode(F.array(first, second)).alias("operand", "geom"))
         .select(*keys, "tile", (F.col("operand") == 0).alias("is_first"), "geom")
     )
@@ -122,6 +118,11 @@ def buffer(
     return overlay(edges, None, keys, {"area": union}, union if outline else None)
 
 
+def with_polygons(result: DataFrame, srid: int = 0) -> DataFrame:
+    """Turn the ``parts`` of an overlay into ``geom``: a POLYGON, maybe empty, or MULTIPOLYGON."""
+    return computed_once(result, geom=G.from_parts("parts", srid, "POLYGON")).drop("parts")
+
+
 def _overlay_edges(
     edges: DataFrame, keys: Sequence[str], areas: Mapping[str, Rule], outline: Rule | None
 ) -> DataFrame:

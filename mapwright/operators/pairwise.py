@@ -9,20 +9,27 @@ from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import first, let, smallest
-from mapwright.functions.edges import Edge, edges_of, encloses
+from mapwright.functions.edges import Edge, encloses, part_edges
 from mapwright.functions.names import takes_name
 from mapwright.functions.numbers import NEGLIGIBLE
 from mapwright.operators import linework, overlay
 from mapwright.operators.layers import computed_once
+from mapwright.session import checkpoint, together
 
 
 @takes_name
 def outline_edges(geom: Column) -> Column:
-    """All edges of a geometry, as ``rings`` and ``others``, for ``point_distances``."""
-    return F.struct(
-        edges_of(geom, G.SHELL, G.HOLE).alias("rings"),
-        edges_of(geom, G.POINT, G.LINE).alias("others"),
-    )
+    """All edges of a geometry, as those of its ``rings`` and the ``others``."""
+
+    def sorted_out(runs: Column) -> Column:
+        rings = F.filter(runs, lambda run: run["is_ring"])["edges"]
+        others = F.filter(runs, lambda run: ~run["is_ring"])["edges"]
+        return F.struct(F.flatten(rings).alias("rings"), F.flatten(others).alias("others"))
+
+    def as_run(part: Column) -> Column:
+        return F.struct(G.is_ring(part).alias("is_ring"), part_edges(part).alias("edges"))
+
+    return let(F.transform(G.straight_parts(geom), as_run), sorted_out)
 
 
 def point_distances(
@@ -39,18 +46,20 @@ def point_distances(
     )
 
 
-def shortest_lines(pairs: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
-    """The shortest line from one geometry to the other: ``distance``, x1, y1, x2 and y2.
+def shortest_lines(pairs: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The shortest line from one geometry column to the other: ``distance``, x1, y1, x2 and y2.
 
     Either end may lie mid-edge. Where the two meet, or one lies in the other's polygon, both ends
     are one shared point.
     """
-    inner = F.coalesce(_vertex_inside(start, end), _vertex_inside(end, start))
+    outlines = F.transform(F.array(start, end), lambda geom: outline_edges(geom))
+    comparable = G.common_srid(F.col(start), F.col(end)) == F.col(end)["srid"]
+    start_edges, end_edges = F.col("_outlines")[0], F.col("_outlines")[1]
     chunked = computed_once(
-        pairs,
-        _inner=F.when(G.common_srid(start, end).isNotNull(), inner),
-        _starts=linework.boxed_chunks(edges_of(start)),
-        _ends=linework.boxed_chunks(edges_of(end)),
+        computed_once(pairs, _outlines=F.when(comparable, outlines)),
+        _inner=F.coalesce(_vertex_inside(start, end_edges), _vertex_inside(end, start_edges)),
+        _starts=linework.boxed_chunks(F.concat(start_edges["rings"], start_edges["others"])),
+        _ends=linework.boxed_chunks(F.concat(end_edges["rings"], end_edges["others"])),
     )
 
     def span(chunk: Column, other_chunk: Column) -> Column:
@@ -93,32 +102,33 @@ def shortest_lines(pairs: DataFrame, keys: Sequence[str], start: Column, end: Co
     )
 
 
-def _vertex_inside(geom: Column, polygons: Column) -> Column:
-    """The start of a part of ``geom`` that lies inside ``polygons``, if there is one."""
+def _vertex_inside(geom: str, outline: Column) -> Column:
+    """The start of a part of ``geom`` that lies inside the rings of ``outline``, if any does."""
     starts = F.transform(G.straight_parts(geom), G.start_of)
-    return let(
-        edges_of(polygons, G.SHELL, G.HOLE),
-        lambda rings: first(F.filter(starts, lambda spot: encloses(rings, spot["x"], spot["y"]))),
-    )
+    return first(F.filter(starts, lambda spot: encloses(outline["rings"], spot["x"], spot["y"])))
 
 
-def dissolved_union(pairs: DataFrame, keys: Sequence[str], one: Column, other: Column) -> DataFrame:
-    """The union of two geometries of any straight type, as ``geom``.
+def dissolved_union(pairs: DataFrame, keys: Sequence[str], one: str, other: str) -> DataFrame:
+    """The union of two geometry columns of any straight type, as ``geom``.
 
     Polygons are merged, lines are kept where no polygon covers them, and points where nothing else
     does. ``pairs`` is read more than once.
     """
-    bundles = computed_once(pairs, geom=G.collect(one, other)).select(*keys, "geom")
-    geom = F.col("geom")
-    polygons = overlay.overlay_pairs(pairs, keys, one, other, {}, overlay.union)
-    others = linework.dissolve_edges(
-        bundles, keys, edges_of("geom", G.POINT, G.LINE), edges_of("geom", G.SHELL, G.HOLE)
-    )
-    parts = F.concat(F.coalesce("polygons", G.no_parts()), F.coalesce("others", G.no_parts()))
+    keys = list(keys)
+
+    def merged_polygons() -> DataFrame:
+        merged = overlay.overlay_pairs(pairs, keys, one, other, {}, overlay.union)
+        return checkpoint(merged.withColumnRenamed("parts", "polygons"))
+
+    def uncovered_rest() -> DataFrame:
+        bundles = pairs.select(*keys, G.collect(F.col(one), F.col(other)).alias("geom"))
+        edges = computed_once(bundles, outline=outline_edges("geom")).select(*keys, "outline.*")
+        return checkpoint(linework.dissolve_edges(edges, keys, F.col("others"), F.col("rings")))
+
+    polygons, rest = together(pairs.sparkSession, merged_polygons, uncovered_rest)
+    parts = F.flatten(F.array_compact(F.array("polygons", "parts")))
     return (
-        bundles.join(
-            polygons.withColumnRenamed("parts", "polygons").hint("merge"), list(keys), "left"
-        )
-        .join(others.withColumnRenamed("parts", "others").hint("merge"), list(keys), "left")
-        .select(*keys, G.from_parts(parts, geom["srid"]).alias("geom"))
+        pairs.join(polygons, keys, "left")
+        .join(rest, keys, "left")
+        .select(*keys, G.from_parts(parts, F.col(one)["srid"]).alias("geom"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import flat_map, let, successive
-from mapwright.functions.edges import Edge, edges_along, path_of
+from mapwright.functions.edges import Edge, part_edges
 from mapwright.functions.names import takes_name
 from mapwright.operators import linework
 from mapwright.operators.layers import computed_once
@@ -66,7 +66,7 @@ def _labelled_edges(rings: Column) -> Column:
             )
 
         return let(
-            let(path_of(ring), lambda path: edges_along(path["x"], path["y"])),
+            part_edges(ring),
             lambda edges: let(
                 (number + 1 - back_to_shell).cast("int"), lambda member: label(edges, member)
             ),

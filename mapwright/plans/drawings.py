@@ -16,7 +16,13 @@ from mapwright.functions.numbers import denoised
 from mapwright.functions.wkt import to_wkt
 from mapwright.operators import constraints, overlay, pairwise
 from mapwright.operators.buffers import segment_buffer_area
-from mapwright.operators.layers import computed_once, parse_layer, update_where, usable
+from mapwright.operators.layers import (
+    attributes,
+    computed_once,
+    parse_layer,
+    update_where,
+    usable,
+)
 from mapwright.operators.numbering import number_rows
 from mapwright.operators.sewing import polygonize
 from mapwright.operators.skew import balanced_join
@@ -77,7 +83,7 @@ def polygonize_plots(store: Store, table: Table, shapes: DataFrame) -> DataFrame
     outcomes = checkpoint(polygonize(usable(shapes.where(F.col("name") == PLOT), G.LINES), "id"))
     polygon = F.col("polygon")
     joined = shapes.join(outcomes.withColumnRenamed("geom", "polygon"), "id", "left")
-    updated = update_where(joined, polygon.isNotNull(), geom=polygon, wkt=to_wkt(polygon))
+    updated = update_where(joined, polygon.isNotNull(), geom=polygon, wkt=to_wkt("polygon"))
     refused = outcomes.where(F.col("refusal").isNotNull()).drop("geom")
     together(
         store.spark,
@@ -92,7 +98,7 @@ def append_unions(table: Table, pairs: DataFrame) -> DataFrame:
     keys = [*PAIR, "drawing_id"]
     unions, greatest = together(
         table.spark,
-        lambda: checkpoint(pairwise.dissolved_union(pairs, keys, F.col(FENCE), F.col(PLOT))),
+        lambda: checkpoint(pairwise.dissolved_union(pairs, keys, FENCE, PLOT)),
         lambda: table.read().agg(F.max("id")).first()[0],
     )
     rows = number_rows(unions, PAIR, "id", start=(greatest or 0) + 1)
@@ -102,7 +108,7 @@ def append_unions(table: Table, pairs: DataFrame) -> DataFrame:
 
 
 def _connectors(pairs: DataFrame) -> DataFrame:
-    return pairwise.shortest_lines(pairs, [*PAIR, "drawing_id"], F.col(FENCE), F.col(PLOT))
+    return pairwise.shortest_lines(pairs, [*PAIR, "drawing_id"], FENCE, PLOT)
 
 
 def _connector_area(radius: float) -> Column:
@@ -156,7 +162,7 @@ def connector_buffer_area(
 def buffer_layer(spark: SparkSession, data_dir: str, radius: float = BUFFER_RADIUS) -> DataFrame:
     """The buffer polygon of every object without arcs, with its area and bounds."""
     grown = overlay.buffer(_straight(_shapes(spark, data_dir)), ["id"], radius, outline=True)
-    return computed_once(grown, geom=G.from_parts("parts", empty_type="POLYGON")).select(
+    return overlay.with_polygons(grown).select(
         "id", "area", *G.bounds("geom").named(), to_wkt("geom").alias("wkt")
     )
 
@@ -216,17 +222,24 @@ def shape_edit_run(
     """
     store = Store(spark, output)
     table = load_shapes(store, _shapes(spark, data_dir))
-    connectors = _connectors(fence_plot_pairs(table.read()))
-    polygonize_plots(store, table, table.read())
-    objects = table.read()
-    pairs = checkpoint(fence_plot_pairs(objects))
-    unions = append_unions(table, pairs)
+    loaded = table.read()
+    connectors, _ = together(
+        spark,
+        lambda: checkpoint(_connectors(fence_plot_pairs(loaded))),
+        lambda: polygonize_plots(store, table, loaded),
+    )
+    closed = table.read()
+    pairs = checkpoint(fence_plot_pairs(closed))
 
     # Dissolving cuts lines and so would add corners; the uncut pair has the union's true buffer.
-    bundles = unions.select("id", *PAIR).join(pairs, PAIR)
-    bundles = bundles.select("id", "drawing_id", G.collect(F.col(FENCE), F.col(PLOT)).alias("geom"))
-    measured = _straight(objects).select(*bundles.columns).union(bundles)
-    buffers = overlay.buffer(measured, ["id", "drawing_id"], radius)
+    bundles = pairs.select(*PAIR, "drawing_id", G.collect(F.col(FENCE), F.col(PLOT)))
+    objects = _straight(closed).select("id", F.lit(None).alias("partner"), "drawing_id", "geom")
+    keys = attributes(objects)
+    buffers, _ = together(
+        spark,
+        lambda: checkpoint(overlay.buffer(objects.union(bundles), keys, radius)),
+        lambda: append_unions(table, pairs),
+    )
     entries = (
         table.read().select("drawing_id", F.lit(1).alias("object")),
         connectors.select("drawing_id", _connector_area(radius).alias("connector")),

@@ -13,6 +13,7 @@ from mapwright.operators import overlay
 from mapwright.operators.clipping import clipped_lengths
 from mapwright.operators.components import connected_components
 from mapwright.operators.copies import distinct_shapes
+from mapwright.operators.layers import update_where
 from mapwright.operators.spatial_join import contains_join, intersects_join, with_geometry
 from mapwright.session import checkpoint, together
 from mapwright.sources.map_layers import buildings, features, pois
@@ -88,16 +89,10 @@ def overlay_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = checkpoint(intersects_join(first, second).where(F.col("gid_a") != F.col("gid_b")))
     operands = with_geometry(with_geometry(pairs, first, "gid_a", "a"), second, "gid_b", "b")
     remainders = overlay.overlay_pairs(
-        operands,
-        ["gid_a", "gid_b"],
-        F.col("a"),
-        F.col("b"),
-        {"area": overlay.difference},
-        outline=overlay.difference,
+        operands, ["gid_a", "gid_b"], "a", "b", {"area": overlay.difference}, overlay.difference
     )
-    parts = F.when(F.col("area") > 0, F.col("parts")).otherwise(G.no_parts())
-    region = G.from_parts(parts, empty_type="POLYGON")
-    return remainders.select("gid_a", "gid_b", "area", to_wkt(region).alias("wkt"))
+    cleared = update_where(remainders, F.col("area") == 0, parts=G.no_parts())
+    return overlay.with_polygons(cleared).withColumn("wkt", to_wkt("geom")).drop("geom")
 
 
 def dissolve_land_use(spark: SparkSession, data_dir: str) -> DataFrame:

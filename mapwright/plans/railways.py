@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
 from mapwright.functions import measures
-from mapwright.functions.edges import edges_of
+from mapwright.functions.edges import line_edges
 from mapwright.functions.wkt import to_wkt
 from mapwright.operators import sewing
 from mapwright.operators.clipping import line_intersections
+from mapwright.operators.layers import computed_once
 from mapwright.operators.linework import dissolve_edges
 from mapwright.operators.spatial_join import intersects_join, with_geometry
 from mapwright.session import checkpoint
@@ -55,10 +56,10 @@ def overlay_union(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = checkpoint(intersects_join(railways, waterways))
     pairs = with_geometry(pairs, railways, "rail_gid", "rail")
     pairs = with_geometry(pairs, waterways, "water_gid", "water")
-    edges = edges_of(G.collect(F.col("rail"), F.col("water")), G.LINE)
-    union = G.from_parts("parts")
-    return dissolve_edges(pairs, PAIR, edges).select(
-        *PAIR, measures.length(union).alias("length"), to_wkt(union).alias("wkt")
+    edges = line_edges(G.collect(F.col("rail"), F.col("water")))
+    unions = computed_once(dissolve_edges(pairs, PAIR, edges), geom=G.from_parts("parts"))
+    return unions.select(
+        *PAIR, measures.length("geom").alias("length"), to_wkt("geom").alias("wkt")
     )
 
 

@@ -138,15 +138,20 @@ def new_pois_near_changes(
 
 
 def town_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Built, demolished, reshaped and unchanged buildings per town, each building once."""
-    old, new, same_shape = F.col("old"), F.col("new"), F.col("same_shape")
-    town = F.when(new.isNull(), old["town"]).otherwise(new["town"])
+    """Built, demolished, reshaped and unchanged buildings per town, each building once.
+
+    An unusable row counts as no row.
+    """
+    is_built, is_gone = F.col("old.geom").isNull(), F.col("new.geom").isNull()
+    town = F.when(is_gone, F.col("old.town")).otherwise(F.col("new.town"))
+    same_shape = F.col("same_shape")
     return (
         matched_buildings(spark, data_dir, "town")
+        .where(~(is_built & is_gone))
         .groupBy(town.alias("town"))
         .agg(
-            F.count_if(old.isNull()).alias("built"),
-            F.count_if(new.isNull()).alias("demolished"),
+            F.count_if(is_built).alias("built"),
+            F.count_if(is_gone).alias("demolished"),
             F.count_if(~same_shape).alias("reshaped"),
             F.count_if(same_shape).alias("unchanged"),
         )
@@ -160,9 +165,7 @@ def non_shared_area(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = matched_buildings(spark, data_dir).where(same_shape.isNotNull())
     pairs = checkpoint(matched.select("gid", same_shape, *outlines))
     rule = {"non_common_area": overlay.symmetric_difference}
-    areas = overlay.overlay_pairs(
-        changes.reshaped(pairs), ["gid"], F.col("old"), F.col("new"), rule
-    )
+    areas = overlay.overlay_pairs(changes.reshaped(pairs), ["gid"], "old", "new", rule)
     return areas.union(pairs.where(same_shape).select("gid", F.lit(0.0)))
 
 
@@ -171,13 +174,12 @@ def overlay_symmetric_difference(spark: SparkSession, data_dir: str) -> DataFram
     changed = overlay.overlay_pairs(
         changes.reshaped(matched_buildings(spark, data_dir)),
         ["gid"],
-        F.col("new.geom"),
-        F.col("old.geom"),
+        "new.geom",
+        "old.geom",
         {"gained_area": overlay.difference, "lost_area": overlay.reverse_difference},
         outline=overlay.symmetric_difference,
     )
-    region = G.from_parts("parts", empty_type="POLYGON")
-    return changed.select("gid", "gained_area", "lost_area", to_wkt(region).alias("wkt"))
+    return overlay.with_polygons(changed).withColumn("wkt", to_wkt("geom")).drop("geom")
 
 
 def merge_buildings(table: Table, incoming: DataFrame) -> DataFrame:

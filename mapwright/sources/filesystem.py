@@ -27,9 +27,9 @@ class Location:
         """The bytes in all files at or below this location."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def qualified(self) -> str:
-        """The absolute path with its scheme, as Spark reports it."""
-        return self._system.makeQualified(self._path).toString()
+    def absolute(self) -> str:
+        """The path from the root of its file system."""
+        return self._system.makeQualified(self._path).toUri().getPath()
 
 
 def literal_pattern(path: str) -> str:

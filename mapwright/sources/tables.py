@@ -62,14 +62,15 @@ def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Location(spark, data_dir)
     if folder.exists("source_files.parquet"):
         return read_table(spark, data_dir, "source_files", spread=True)
-    files = spark.read.format("binaryFile").load(
-        literal_pattern(data_dir), recursiveFileLookup=True
-    )
-    # Spark lists files without bytes but reads no row for them; to a job, empty is not missing.
-    listed = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
-    empty = spark.createDataFrame(listed).join(files, "path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True).select(
-        F.substr("path", F.lit(len(folder.qualified()) + 2)).alias("file_path"),
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    scan, root = reader.load(literal_pattern(data_dir)), f"{folder.absolute()}/"
+    files = scan.select(
+        F.substr("path", F.instr("path", root) + len(root)).alias("file_path"),
         F.col("modificationTime").alias("delivered_at"),
-        F.coalesce("content", F.lit(b"")).alias("content"),
+        "content",
     )
+    # Spark lists files without bytes but reads no row for them; to a job, empty is not missing.
+    paths = [unquote(uri).partition(root)[2] for uri in scan.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    empty = listed.join(files, "file_path", "left_anti").withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)

@@ -3,7 +3,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from mapwright.functions import geometry as G
 from mapwright.functions.wkt import to_wkt
 from mapwright.operators import overlay
 from mapwright.operators.validity import invalid_polygons
@@ -19,7 +18,7 @@ LATTICES = {
 
 
 def outlines(result):
-    return tuples(result.withColumn("parts", to_wkt(G.from_parts("parts", empty_type="POLYGON"))))
+    return tuples(overlay.with_polygons(result).withColumn("geom", to_wkt("geom")))
 
 
 @pytest.mark.parametrize("lattice", LATTICES)
@@ -31,7 +30,7 @@ def test_overlay_of_touching_and_overlapping_polygons(spark, planar, lattice):
     )
     rules = {"both": overlay.intersection, "first": overlay.difference, "either": overlay.union}
     result = overlay.overlay_pairs(
-        pairs, ["id"], pairs.a, pairs.b, rules, overlay.symmetric_difference
+        pairs, ["id"], "a", "b", rules, overlay.symmetric_difference
     )
     rows = outlines(result)
     assert len(rows) == len(firsts)
