@@ -49,6 +49,12 @@ def may_be_within(position: Column, lon: float, lat: float, metres: float) -> Co
     return in_band & (_degrees_apart(position["lon"], F.lit(lon)) <= width)
 
 
+@takes_name
+def distance_from(position: Column, lon: float, lat: float) -> Column:
+    """The ``geodesic_distance`` from a fixed centre."""
+    return geodesic_distance(position, make_geography(F.lit(lon), F.lit(lat)))
+
+
 def geodesic_distance(one: Column, other: Column) -> Column:
     """The length in metres of the shortest path between two positions; null if either is null."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapwright.functions import customer_lines as text
-from mapwright.functions.geodesic import geodesic_distance, make_geography, may_be_within
+from mapwright.functions.geodesic import distance_from, make_geography, may_be_within
 from mapwright.functions.numbers import to_decimal
 from mapwright.operators.layers import computed_once
 from mapwright.operators.skew import lookup_join
@@ -117,9 +117,7 @@ def line_counts(marked: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
 def radius_search(rows: DataFrame, lon: float, lat: float, metres: float) -> DataFrame:
     """The rows whose ``position`` is within ``metres`` of a centre, with their ``distance_m``."""
-    position = F.col("position")
-    candidates = computed_once(rows, position=position).where(
-        may_be_within(position, lon, lat, metres)
-    )
-    distance = geodesic_distance(position, make_geography(F.lit(lon), F.lit(lat)))
-    return computed_once(candidates, distance_m=distance).where(F.col("distance_m") <= metres)
+    placed = computed_once(rows, position=F.col("position"))
+    candidates = placed.where(may_be_within("position", lon, lat, metres))
+    measured = computed_once(candidates, distance_m=distance_from("position", lon, lat))
+    return measured.where(F.col("distance_m") <= metres)

@@ -28,7 +28,7 @@ def fit_centres(points: DataFrame, x: str, y: str, count: int, tolerance: float)
     x, y, weight = F.col("x"), F.col("y"), F.col("count")
     mean = F.struct(*(F.sum(axis * weight) / F.sum(weight) for axis in (x, y)))
     while centres:
-        nearest = nearest_centre(x, y, centres)
+        nearest = nearest_centre("x", "y", centres)
         means = dict(spots.groupBy(nearest["zone"]).agg(mean).collect())
         empty = [zone for zone in range(len(centres)) if zone not in means]
         if empty:
@@ -42,18 +42,14 @@ def fit_centres(points: DataFrame, x: str, y: str, count: int, tolerance: float)
     return centres
 
 
-def nearest_centre(x: Column, y: Column, centres: Sequence[Centre]) -> Column:
-    """The ``distance``, ``zone`` number, ``x`` and ``y`` of the centre nearest to (x, y)."""
+def nearest_centre(x: str, y: str, centres: Sequence[Centre]) -> Column:
+    """The ``distance``, ``zone`` number, ``x`` and ``y`` of the centre nearest to a row's point."""
     options = (
-        F.struct(
-            F.hypot(x - centre_x, y - centre_y).alias("distance"),
-            F.lit(zone).alias("zone"),
-            F.lit(centre_x).alias("x"),
-            F.lit(centre_y).alias("y"),
-        )
-        for zone, (centre_x, centre_y) in enumerate(centres or [(0.0, 0.0)])
+        f"struct(hypot(`{x}` - {east}D, `{y}` - {north}D) AS distance, "
+        f"{zone} AS zone, {east}D AS x, {north}D AS y)"
+        for zone, (east, north) in enumerate(centres or [(0.0, 0.0)])
     )
-    return F.array_min(F.array(*options))
+    return F.expr(f"array_min(array({', '.join(options)}))")
 
 
 def _seeds(spots: DataFrame, count: int) -> list[Centre]:

@@ -31,7 +31,8 @@ from mapwright.session import task_count
 # Tells from "inside the first operand" and "inside the second" whether ground is in the result.
 Rule = Callable[[Column, Column], Column]
 
-EDGES_PER_TILE = 16
+# Work in a tile grows with the square of its edges; smaller tiles than this only add cuts.
+EDGES_PER_TILE = 4
 
 
 def union(first: Column, second: Column) -> Column:
@@ -98,9 +99,9 @@ def overlay_pairs(
     outline: Rule | None = None,
 ) -> DataFrame:
     """``overlay`` for the polygons of two geometry columns of a row; rows with none are absent."""
-    tile = fitted_tile(G.bounds("geom").extent(), G.point_count("geom"))
+    tile = fitted_tile(G.bounds("_both").extent(), G.point_count("_both"))
     operands = (
-        computed_once(pairs, geom=G.collect(F.col(first), F.col(second)))
+        computed_once(pairs, _both=G.collect(F.col(first), F.col(second)))
         .withColumn("tile", tile)
         .select(*keys, "tile", F.posexplode(F.array(first, second)).alias("operand", "geom"))
         .select(*keys, "tile", (F.col("operand") == 0).alias("is_first"), "geom")
@@ -112,9 +113,10 @@ def buffer(
     layer: DataFrame, keys: Sequence[str], radius: float, outline: bool = False
 ) -> DataFrame:
     """The ``area`` of each feature's buffer and, with ``outline``, its ``parts``."""
-    geom = F.col("geom")
-    tile = fitted_tile(G.bounds("geom").extent() + 2 * radius, 6 * G.point_count("geom") + 32)
-    edges = buffers.buffer_edges(layer.select(*keys, tile.alias("tile"), geom), radius)
+    # One full turn of chords, and a few more edges at every vertex.
+    edge_count = 32 + 6 * G.point_count("geom")
+    tile = fitted_tile(G.bounds("geom").extent() + 2 * radius, edge_count)
+    edges = buffers.buffer_edges(layer.select(*keys, tile.alias("tile"), "geom"), radius)
     return overlay(edges, None, keys, {"area": union}, union if outline else None)
 
 

@@ -59,8 +59,7 @@ def geodesic_distance(
     spark: SparkSession, data_dir: str, lon: float = feeds.CENTRE_LON, lat: float = feeds.CENTRE_LAT
 ) -> DataFrame:
     """Every customer's distance from a centre on the spheroid; null without a position."""
-    centre = geodesic.make_geography(F.lit(lon), F.lit(lat))
-    distance = geodesic.geodesic_distance(F.col("position"), centre)
+    distance = geodesic.distance_from("position", lon, lat)
     return feeds.loaded_customers(spark, data_dir).select(*feeds.LINE, distance.alias("distance_m"))
 
 
@@ -132,7 +131,7 @@ def customer_catchments(spark: SparkSession, data_dir: str, zones: int = 8) -> D
         )
     )
     centres = fit_centres(placed, "x_km", "y_km", zones, CENTRE_TOLERANCE_KM)
-    centre = nearest_centre(F.col("x_km"), F.col("y_km"), centres)
+    centre = nearest_centre("x_km", "y_km", centres)
     return placed.withColumn("centre", centre).selectExpr(
         *placed.columns, "centre.zone", "centre.x AS centre_x", "centre.y AS centre_y"
     )

@@ -1,4 +1,8 @@
-"""Goals, matches and teams. Codes and names compare verbatim, and repeated goals all count."""
+"""Goals, matches and teams. Codes and names compare verbatim, and repeated goals all count.
+
+The joins are plain on purpose. Their sides are filtered scans of known size, so Spark broadcasts
+the small ones by itself and its adaptive execution splits a hot match or team in the others.
+"""
 
 from __future__ import annotations
 

@@ -114,7 +114,7 @@ def route_corridors(
 ) -> DataFrame:
     """The area of each route's corridor; ground that a route passes again counts once."""
     rims = path_rims(checkpoint(projected(waypoints(spark, data_dir))), "route_id", "seq")
-    edges = offset_edges(rims.withColumn("tile", F.lit(radius)), radius)
+    edges = offset_edges(rims.withColumn("tile", F.lit(radius / 2)), radius)
     return overlay.overlay(edges, None, ["route_id"], {"area": overlay.union})
 
 

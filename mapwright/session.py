@@ -36,7 +36,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Every executor must reach it, so only a local session may fall back to a temporary folder.
+    Spark sets it up by itself if the session started with that setting. Every executor must reach
+    it, so only a local session may fall back to a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

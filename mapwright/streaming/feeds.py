@@ -35,8 +35,7 @@ def stream_feed_cleaning(
 ) -> DataFrame:
     """Pass on each feed's distinct valid lines once, and quarantine the invalid ones.
 
-    A repeat may come at any later time, so the state holds every line passed on. At scale, run
-    this with Spark's RocksDB state store.
+    A repeat may come at any later time, so the state holds every line passed on.
     """
     store, lines = Store(spark, output), _arriving_lines(spark, data_dir)
     passed = store.table("distinct_lines", "feed string, line string")

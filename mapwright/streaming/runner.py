@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mapwright.sources.store import Store
 
+# No row is ever too late, so state is never dropped and must not be limited by the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_SETTINGS_LOCK = threading.Lock()
+
 
 def catch_up(
     stream: DataFrame,
@@ -26,11 +38,26 @@ def catch_up(
         finally:
             batch.unpersist()
 
-    (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handle)
         .option("checkpointLocation", f"{store.folder}/progress/{name}")
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    with _defaults(stream.sparkSession, STATE_ON_DISK):
+        query = writer.start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings for a while that the session has not chosen itself."""
+    with _SETTINGS_LOCK:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)

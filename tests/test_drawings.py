@@ -7,7 +7,7 @@ import pytest
 from mapwright.plans import drawings
 from mapwright.sources.store import Store
 from tests.support import exact, text
-from tests.support.tables import LINES, Record, assert_keyed, assert_rows, tuples, write_table
+from tests.support.tables import LINES, Record, assert_keyed, assert_rows, layer_of, tuples
 
 END_CAPS = 400 * math.sin(math.pi / 16)
 
@@ -174,7 +174,7 @@ def test_append_union(spark, tables, planar, tmp_path):
     assert Store(spark, str(tmp_path)).table("shapes").read().count() == len(shapes) + len(pairs)
 
 
-def test_shape_edit_run(spark, tables, planar):
+def test_shape_edit_run_after_an_earlier_one(spark, tables, planar, tmp_path):
     loaded = list(filter(is_loadable, tables.rows("shapes")))
     closed = [after_closing(row)[1] for row in loaded]
     objects, connectors, buffers = defaultdict(int), defaultdict(float), defaultdict(float)
@@ -192,14 +192,11 @@ def test_shape_edit_run(spark, tables, planar):
     expected = [
         (key, count, connectors.get(key), buffers.get(key)) for key, count in objects.items()
     ]
-    assert_keyed(drawings.shape_edit_run(spark, tables.path), expected)
 
-
-def test_shape_edit_rerun_appends_nothing_twice(spark, tmp_path):
-    square = text.rectangle(0, 0, 4, 4)
-    rows = [(1, 1, "fence", text.point(30, 2)), (2, 1, "plot", text.line(square))]
-    write_table(tmp_path, "shapes", rows)
-    both = 16 + 80 + 2 * END_CAPS
-    for _ in range(2):
-        result = drawings.shape_edit_run(spark, str(tmp_path), str(tmp_path / "out"))
-        assert_keyed(result, [(1, 3, 260 + END_CAPS, 2 * both)])
+    # An earlier run in the same folder got as far as appending its unions.
+    table = Store(spark, str(tmp_path)).table("shapes", drawings.SHAPE_TABLE)
+    leftovers = layer_of(spark, ["POINT(0 0)"]).selectExpr(
+        "*", "1 drawing_id", "'union' name", "'' wkt"
+    )
+    table.append(leftovers)
+    assert_keyed(drawings.shape_edit_run(spark, tables.path, str(tmp_path)), expected)
