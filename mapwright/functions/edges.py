@@ -66,6 +66,10 @@ class Edge(NamedTuple):
     def middle(self) -> tuple[Column, Column]:
         return (self.x1 + self.x2) * 0.5, (self.y1 + self.y2) * 0.5
 
+    def point_at(self, share: Column) -> tuple[Column, Column]:
+        """The point that lies this share of the way from start to end."""
+        return self.x1 + share * self.dx, self.y1 + share * self.dy
+
     def length(self) -> Column:
         return F.hypot(self.dx, self.dy)
 
@@ -109,7 +113,7 @@ class Edge(NamedTuple):
         """The point of the edge that is nearest to (x, y)."""
         progress, full = self.progress(x, y), self.progress(self.x2, self.y2)
         share = F.when(progress <= 0, 0.0).when(progress >= full, 1.0).otherwise(progress / full)
-        return self.x1 + share * self.dx, self.y1 + share * self.dy
+        return self.point_at(share)
 
     def distance_to(self, x: Column, y: Column) -> Column:
         backwards = Edge(self.x2, self.y2, self.x1, self.y1)

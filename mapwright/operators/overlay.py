@@ -14,6 +14,8 @@ walls and overlapping copies need no special cases.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,11 +104,18 @@ def overlay_pairs(
     tile = fitted_tile(G.bounds("_both").extent(), G.point_count("_both"))
     operands = (
         computed_once(pairs, _both=G.collect(F.col(first), F.col(second)))
-        .withColumn("tile", tile)
-        .select(*keys, "tile", F.posexplode(F.array(first, second)).alias("operand", "geom"))
-        .select(*keys, "tile", (F.col("operand") == 0).alias("is_first"), "geom")
+        .withColumns({"tile": _power_of_two(tile), "first_box": G.bounds(first).struct()})
+        .select("*", F.posexplode(F.array(first, second)).alias("_place", "_operand"))
+        .selectExpr(*keys, "tile", "first_box", "_place = 0 AS is_first", "_operand AS geom")
     )
-    return _overlay_edges(polygon_edges(operands), keys, areas, outline)
+    # If the result lies within the first operand, only the columns of tiles that it is in matter.
+    rules = [*areas.values(), *([outline] if outline else [])]
+    is_needed = reduce(or_, (rule(F.lit(False), F.lit(True)) for rule in rules))
+    span, limits, tile = Edge.columns().box(), Box.of("first_box"), F.col("tile")
+    is_needed |= (F.floor(span.xmax / tile) >= F.floor(limits.xmin / tile)) & (
+        F.floor(span.xmin / tile) <= F.floor(limits.xmax / tile)
+    )
+    return _overlay_edges(polygon_edges(operands).where(is_needed), keys, areas, outline)
 
 
 def buffer(
@@ -150,6 +159,11 @@ def _overlay_edges(
     return slabs.groupBy(*keys).agg(*results)
 
 
+def _power_of_two(size: Column) -> Column:
+    """The next size that puts tile borders on exact numbers."""
+    return F.pow(2.0, F.coalesce(F.ceil(F.log2(size) - 1e-9), F.lit(0)))
+
+
 def _reversed_if(condition: Column, edge: Edge) -> Edge:
     backwards = Edge(edge.x2, edge.y2, edge.x1, edge.y1)
     return Edge(*(F.when(condition, back).otherwise(forth) for back, forth in zip(backwards, edge)))
@@ -166,8 +180,7 @@ def _cut_into_tiles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     weight = F.when(edge.x1 > edge.x2, -1).otherwise(1)
     directed = edges.select(
         *keys,
-        # A power of two puts tile borders on exact numbers.
-        F.pow(2.0, F.coalesce(F.ceil(F.log2(tile)), F.lit(0))).alias("tile"),
+        _power_of_two(tile).alias("tile"),
         F.when(F.col("is_first"), weight).otherwise(0).alias("first"),
         F.when(F.col("is_first"), 0).otherwise(weight).alias("second"),
         *_reversed_if(edge.x1 > edge.x2, edge).named(),

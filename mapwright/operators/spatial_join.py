@@ -1,8 +1,7 @@
 """Joins between layers on contact, distance, containment and buffers.
 
-Features are first cut into *patches* of a few dozen edges, so a river or forest of thousands of
-vertices is spread over many tasks and only its nearby edges are looked at. Patches are paired on
-the grid, their edges are tested in generated code, and the findings are added up per feature pair.
+Features are cut into patches, patches are paired on the grid, their edges are tested in generated
+code, and the findings are added up per pair of features.
 
 Every join returns one row per pair of input rows, with all columns of both sides but ``geom``.
 Only rows that agree in the ``by`` columns are paired; all other names must differ between the
@@ -18,27 +17,24 @@ from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
 from mapwright.functions.boxes import Box
-from mapwright.functions.edges import Edge, box_around, edges_along, runs_backwards
+from mapwright.functions.edges import Edge
 from mapwright.operators import buffers
 from mapwright.operators.copies import distinct_positions
 from mapwright.operators.grid import box_join
 from mapwright.operators.layers import attributes, computed_once
 from mapwright.operators.linework import contacts_of, with_meeting
+from mapwright.operators.patches import band_winding, cut_into_patches, edge_runs, starts_in_patch
 from mapwright.operators.skew import balanced_join
 
-PATCH_EDGES = 32
+# A feature with many partners is large, so its pairs are spread sooner than plain rows would be.
 PAIRS_PER_SHARE = 256
+# The box of a long diagonal is full of far points, so it is followed by up to this many small ones.
+BOXES_PER_EDGE = 1024
 
 
 def intersects_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair features that share a point: they cross, touch, overlap or one lies in the other."""
-    return (
-        with_meeting(_edge_pairs(left, right, 0.0, by))
-        .groupBy("_left", "_right", *_pair_columns(left, right))
-        .agg((F.bool_or("meets") | (F.sum("_winding") > 0)).alias("_matches"))
-        .where("_matches")
-        .select(*_pair_columns(left, right))
-    )
+    return _pairs_where(with_meeting(_edge_pairs(left, right, 0.0, by)), by, _share_a_point())
 
 
 def distance_join(
@@ -46,41 +42,32 @@ def distance_join(
 ) -> DataFrame:
     """Pair features at most ``reach`` apart and add their ``distance``, 0 if they share a point."""
     edge, other = Edge.of("edge"), Edge.of("other")
-    pairs = with_meeting(_edge_pairs(left, right, reach, by))
-    for name, line, ends in (("_gap", edge, other), ("_other_gap", other, edge)):
-        gap = F.least(line.distance_to(*ends[:2]), line.distance_to(*ends[2:]))
-        pairs = computed_once(pairs, **{name: gap})
-    share_a_point = F.bool_or("meets") | (F.sum("_winding") > 0)
-    distance = F.when(share_a_point, 0.0).otherwise(F.min(F.least("_gap", "_other_gap")))
-    return (
-        pairs.groupBy("_left", "_right", *_pair_columns(left, right))
-        .agg(distance.alias("distance"))
-        .where(F.col("distance") <= reach)
-        .drop("_left", "_right")
-    )
+    findings = with_meeting(_edge_pairs(left, right, reach, by))
+    for name, line, ends in (("gap", edge, other), ("other_gap", other, edge)):
+        gap = F.least(line.distance_to(ends.x1, ends.y1), line.distance_to(ends.x2, ends.y2))
+        findings = computed_once(findings, **{name: gap})
+    distance = F.when(_share_a_point(), 0.0).otherwise(F.min(F.least("gap", "other_gap")))
+    pairs = findings.groupBy("_left", "_right", *by).agg(distance.alias("distance"))
+    return _unpacked(pairs.where(F.col("distance") <= reach), by, "distance")
 
 
 def contact_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row for each distinct ``contact``, a point or stretch, between two features' edges."""
     contacts = contacts_of(_edge_pairs(left, right, 0.0, by))
-    columns = [*_pair_columns(left, right), "contact"]
-    return contacts.select("_left", "_right", *columns).distinct().select(*columns)
+    return _unpacked(contacts.select("_left", "_right", *by, "contact").distinct(), by, "contact")
 
 
 def contains_join(points: DataFrame, polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair points with the polygons that have them strictly inside; rings and holes are outside."""
-    pairs = box_join(_point_boxes(points), _patches(_runs(_numbered(polygons, "_right"))), by)
-    spot, edge = Box.of("left_box"), Edge.columns()
-    winding = _winding(edge, F.col("band"), spot.xmin, spot.ymin)
-    on_ring = edge.holds(spot.xmin, spot.ymin)
-    return (
-        pairs.select("*", F.inline_outer("edges"))
-        .where(spot.ymin.between(edge.box().ymin, edge.box().ymax))
-        .groupBy("_left", "_right", *_pair_columns(points, polygons))
-        .agg(((F.sum(winding) > 0) & ~F.bool_or(on_ring)).alias("_matches"))
-        .where("_matches")
-        .select(*_pair_columns(points, polygons))
+    patches = cut_into_patches(edge_runs(_packed(polygons, "_right", by)))
+    edge, (x, y, _, _) = Edge.columns(), Box.of("left_box")
+    findings = (
+        box_join(_point_boxes(points, by), patches, by)
+        .select("*", F.inline_outer("edges"))
+        .where(y.between(edge.box().ymin, edge.box().ymax))
     )
+    is_inside = F.sum(band_winding(edge, "band", x, y)) > 0
+    return _pairs_where(findings, by, is_inside & ~F.bool_or(edge.holds(x, y)))
 
 
 def buffer_join(
@@ -96,22 +83,17 @@ def buffer_join(
     distance zone of ``distance_join``. ``outline`` tells whether a point on its edge counts.
     """
     buffers.check_radius(radius)
-    patches = _patches(buffers.rim_loops(_numbered(shapes, "_right")), radius + buffers.SEAM)
-    spot = Box.of("left_box")
-    winding = _winding(Edge.columns(), F.col("band"), spot.xmin, spot.ymin)
-    covers = buffers.rim_covers(spot.xmin, spot.ymin, radius, outline)
-    rims = (
-        box_join(_point_boxes(points), patches, by)
+    reach = radius + buffers.SEAM
+    patches = cut_into_patches(buffers.rim_loops(_packed(shapes, "_right", by)), reach)
+    rim, spot = Edge.columns(), Box.of("left_box")
+    winding = band_winding(rim, "band", spot.xmin, spot.ymin)
+    findings = buffers.with_corners(
+        box_join(_point_boxes(points, by), patches, by)
         .select("*", F.inline_outer("edges"))
-        .where(Edge.columns().box().grown(radius + buffers.SEAM).meets(spot) | (winding != 0))
-    )
-    return (
-        buffers.with_corners(rims)
-        .groupBy("_left", "_right", *_pair_columns(points, shapes))
-        .agg((F.bool_or(covers) | (F.sum(winding) > 0)).alias("_matches"))
-        .where("_matches")
-        .select(*_pair_columns(points, shapes))
+        .where(rim.box().grown(reach).meets(spot) | (winding != 0))
     )
+    is_close = F.bool_or(buffers.rim_covers(spot.xmin, spot.ymin, radius, outline))
+    return _pairs_where(findings, by, is_close | (F.sum(winding) > 0))
 
 
 def count_in_buffers(
@@ -122,7 +104,7 @@ def count_in_buffers(
     groups: Sequence[str] = (),
     distinct: bool = False,
 ) -> DataFrame:
-    """The ``count`` of ``buffer_join`` pairs per ``by`` and ``groups``, without listing them.
+    """The ``count`` of ``buffer_join`` pairs per ``by`` and ``groups``, without listing copies.
 
     ``shapes`` come from ``distinct_shapes``. With ``distinct``, a point counts at most once.
     """
@@ -141,135 +123,72 @@ def corridor_join(points: DataFrame, rims: DataFrame, radius: float) -> DataFram
     whole. Its columns other than the rim and ``srid`` name the path.
     """
     buffers.check_radius(radius)
-    rim, piece = Edge.columns(), F.col("_piece")
-    # A long diagonal has a box full of far points, so it is followed by a chain of small boxes.
-    count = F.least(F.floor(F.least(F.abs(rim.dx), F.abs(rim.dy)) / (4 * radius)) + 1, F.lit(1024))
-    start, end = piece / count, (piece + 1) / count
-    stretch = Edge(
-        rim.x1 + start * rim.dx,
-        rim.y1 + start * rim.dy,
-        rim.x1 + end * rim.dx,
-        rim.y1 + end * rim.dy,
-    )
-    boxed = rims.withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1))).select(
-        *rims.columns, stretch.box().grown(radius).struct().alias("box")
+    rim, step = Edge.columns(), F.col("_step")
+    slant = F.least(F.abs(rim.dx), F.abs(rim.dy))
+    steps = F.least(F.floor(slant / (4 * radius)) + 1, F.lit(BOXES_PER_EDGE))
+    stretch = Edge(*rim.point_at(step / steps), *rim.point_at((step + 1) / steps))
+    boxed = rims.withColumn("_step", F.explode(F.sequence(F.lit(0), steps - 1))).select(
+        F.struct(*rims.drop(*buffers.RIM_COLUMNS, "srid").columns).alias("_right"),
+        *buffers.RIM_COLUMNS,
+        "srid",
+        stretch.box().grown(radius).struct().alias("box"),
     )
     spot = Box.of("left_box")
-    columns = attributes(points) + rims.drop(*buffers.RIM_COLUMNS, "srid").columns
-    return (
-        buffers.with_corners(box_join(_point_boxes(points), boxed))
-        .where(buffers.rim_covers(spot.xmin, spot.ymin, radius, outline=False))
-        .select("_left", *columns)
-        .distinct()
-        .drop("_left")
-    )
+    findings = buffers.with_corners(box_join(_point_boxes(points, ()), boxed))
+    covered = findings.where(buffers.rim_covers(spot.xmin, spot.ymin, radius, outline=False))
+    return _unpacked(covered.select("_left", "_right").distinct(), ())
 
 
 def with_geometry(pairs: DataFrame, layer: DataFrame, key: str, name: str) -> DataFrame:
-    """Fetch one side's geometry back into the pairs of a join, as ``name``.
-
-    A feature with many partners is large, so its pairs are spread sooner than plain rows would be.
-    """
+    """Fetch one side's geometry back into the pairs of a join, as ``name``."""
     shapes = layer.select(key, F.col("geom").alias(name))
     return balanced_join(pairs, shapes, [key], rows_per_share=PAIRS_PER_SHARE)
 
 
-def _pair_columns(left: DataFrame, right: DataFrame) -> list[str]:
-    return list(dict.fromkeys(attributes(left) + attributes(right)))
-
-
-def _numbered(layer: DataFrame, name: str) -> DataFrame:
-    """Tell equal rows apart. The numbers are fixed when the grid join checkpoints its input."""
-    return layer.withColumns({name: F.monotonically_increasing_id(), "srid": F.col("geom.srid")})
-
-
-def _point_boxes(points: DataFrame) -> DataFrame:
-    numbered = _numbered(points, "_left")
-    x, y = G.point_x("geom"), G.point_y("geom")
-    return numbered.where((F.col("geom.type") == "POINT") & x.isNotNull()).select(
-        *attributes(numbered), Box(x, y, x, y).struct().alias("box")
-    )
-
-
-def _runs(layer: DataFrame) -> DataFrame:
-    """One row for each point, line or ring, with ``is_ring`` and ``edges``."""
-    kept, part = attributes(layer), F.col("part")
-    parts = G.straight_parts("geom")
-    xs, ys = (
-        F.when(F.col("backwards"), F.reverse(part[axis])).otherwise(part[axis])
-        for axis in ("xs", "ys")
-    )
-    return (
-        layer.select(*kept, F.explode(parts).alias("part"))
-        .withColumn("backwards", runs_backwards("part"))
-        .select(
-            *kept,
-            G.is_ring(part).alias("is_ring"),
-            edges_along(xs, ys).alias("edges"),
-        )
-    )
-
-
-def _patches(runs: DataFrame, reach: float = 0.0) -> DataFrame:
-    """Cut runs into patches, each with its ``edges`` and a ``box`` grown by ``reach``.
+def _packed(layer: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """Put a layer's other columns out of the way in one struct, with a number for each row.
 
-    A line is cut into consecutive stretches. A ring is cut into horizontal bands that hold every
-    edge at their height, which is all it takes to tell whether a point of the ``band`` is inside.
+    The numbers tell equal rows apart. They are fixed when the grid join checkpoints its input.
     """
-    kept = runs.drop("is_ring", "edges").columns
-    edges, is_ring, index, count = map(F.col, ("edges", "is_ring", "_index", "_count"))
-    size, whole = F.size(edges), Box.of("_whole")
-    wanted = (
-        F.when(size <= PATCH_EDGES, 1)
-        .when(is_ring, F.ceil(F.sqrt(size) / 2))
-        .otherwise(F.ceil(size / PATCH_EDGES))
-    )
+    number = F.monotonically_increasing_id().alias("_number")
+    row = F.struct(number, *layer.drop("geom", *by).columns)
+    return layer.select(*by, row.alias(name), "geom.srid", "geom")
 
-    def level(step: Column) -> Column:
-        between = whole.ymin + (whole.ymax - whole.ymin) * step / count
-        return F.when(step == count, whole.ymax).otherwise(between)
 
-    band = F.when(is_ring, F.struct(level(index).alias("low"), level(index + 1).alias("high")))
-    low, high = F.col("band.low"), F.col("band.high")
+def _unpacked(pairs: DataFrame, by: Sequence[str], *findings: str) -> DataFrame:
+    return pairs.select(*by, "_left.*", "_right.*", *findings).drop("_number")
 
-    def in_band(edge: Column) -> Column:
-        heights = Edge.of(edge).box()
-        return (heights.ymin <= high) & (heights.ymax >= low)
 
-    own_edges = (
-        F.when(count == 1, edges)
-        .when(is_ring, F.filter(edges, in_band))
-        .otherwise(F.slice(edges, index * PATCH_EDGES + 1, PATCH_EDGES))
-    )
-    around = box_around(edges)
-    box = Box(around.xmin, F.coalesce(low, around.ymin), around.xmax, F.coalesce(high, around.ymax))
-    return (
-        runs.withColumns({"_whole": around.struct(), "_count": wanted.cast("int")})
-        .withColumn("_index", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumn("band", band)
-        .withColumn("edges", own_edges)
-        .select(*kept, "band", "edges", box.grown(reach).struct().alias("box"))
-    )
+def _pairs_where(findings: DataFrame, by: Sequence[str], verdict: Column) -> DataFrame:
+    """The feature pairs for whose findings the aggregate ``verdict`` is true."""
+    pairs = findings.groupBy("_left", "_right", *by).agg(verdict.alias("_matches"))
+    return _unpacked(pairs.where("_matches"), by)
 
 
-def _winding(edge: Edge, band: Column, x: Column, y: Column) -> Column:
-    """The edge's share of the winding number, counted only in the one band that holds (x, y)."""
-    return F.when((band["low"] <= y) & (y < band["high"]), edge.winding(x, y)).otherwise(0)
+def _point_boxes(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    x, y = G.point_x("geom"), G.point_y("geom")
+    placed = points.where((F.col("geom.type") == "POINT") & x.isNotNull())
+    return _packed(placed, "_left", by).withColumn("box", Box(x, y, x, y).struct()).drop("geom")
 
 
 def _edge_pairs(left: DataFrame, right: DataFrame, reach: float, by: Sequence[str]) -> DataFrame:
-    """Each left ``edge`` with each right ``other`` that may be within ``reach`` or has a _winding.
+    """Each left ``edge`` with each right ``other`` that is near it or adds to its ``winding``.
 
-    Summed over a feature pair, that is the number of vertices of either that lie inside the other.
+    Summed over a feature pair, ``winding`` is positive if a vertex of one lies inside the other.
     """
 
     def patches(layer: DataFrame, side: str, margin: float) -> DataFrame:
-        cut = _patches(_runs(_numbered(layer, f"_{side}")), margin)
+        cut = cut_into_patches(edge_runs(_packed(layer, f"_{side}", by)), margin)
         return cut.withColumnsRenamed({"edges": f"{side}_edges", "band": f"{side}_band"})
 
+    def around_start(own: Edge, own_band: str, ring_edge: Edge, ring_band: str) -> Column:
+        # Only the patch that holds a vertex is sure to meet every shell and hole around it.
+        winding = band_winding(ring_edge, ring_band, own.x1, own.y1)
+        return F.when(starts_in_patch(own, own_band), winding).otherwise(0)
+
     edge, other = Edge.of("edge"), Edge.of("other")
-    inside_right = _winding(other, F.col("right_band"), edge.x1, edge.y1)
-    inside_left = _winding(edge, F.col("left_band"), other.x1, other.y1)
+    inside_right = around_start(edge, "left_band", other, "right_band")
+    inside_left = around_start(other, "right_band", edge, "left_band")
     box, other_box = edge.box().grown(reach), other.box()
     level_pairs = (
         box_join(patches(left, "left", 0.0), patches(right, "right", reach), by)
@@ -278,5 +197,9 @@ def _edge_pairs(left: DataFrame, right: DataFrame, reach: float, by: Sequence[st
         .withColumn("other", F.explode_outer("right_edges"))
         .where((box.ymin <= other_box.ymax) & (other_box.ymin <= box.ymax))
     )
-    wound = computed_once(level_pairs, _winding=inside_right + inside_left)
-    return wound.where((F.col("_winding") != 0) | box.meets(other_box))
+    wound = computed_once(level_pairs, winding=inside_right + inside_left)
+    return wound.where((F.col("winding") != 0) | box.meets(other_box))
+
+
+def _share_a_point() -> Column:
+    return F.bool_or("meets") | (F.sum("winding") > 0)

@@ -55,6 +55,16 @@ def test_contact_and_distance_between_any_types(spark, planar):
     )
 
 
+def test_an_island_does_not_meet_the_forest_around_its_lake(spark):
+    # The island's long eastern shore passes through all of its bands.
+    shore = [(-(y % 2), y) for y in range(40, -41, -1)] + [(9, -40), (9, 40)]
+    lake = Sketcher(0).blob(0, 0, 60, 400)
+    island = layer_of(spark, [text.polygon([shore])], "edge")
+    forest = layer_of(spark, [text.polygon([text.rectangle(-99, -99, 99, 99), lake])], "srid")
+    assert_rows(spatial_join.intersects_join(island, forest), [])
+    assert spatial_join.distance_join(forest, island, 30.0).first().distance > 0
+
+
 def test_buffer_join_follows_the_chords(spark, planar):
     pen, radius = Sketcher(4, size=60), 2.0
     shapes = records(planar, [pen.choice([pen.point, pen.line, pen.polygon])() for _ in range(25)])
