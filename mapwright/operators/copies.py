@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
@@ -23,16 +23,26 @@ SHAPE_KEY = ("_shape_hash", "_shape")
 
 def with_shape_key(layer: DataFrame) -> DataFrame:
     """Add the ``SHAPE_KEY`` columns, which are equal for features that cover the same points."""
-    keyed = computed_once(layer, _shape=shape_key("geom"))
-    return keyed.withColumn("_shape_hash", F.xxhash64("_shape"))
+    return _keyed_by(layer, shape_key("geom"))
 
 
-def distinct_shapes(layer: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``by`` and geometry as drawn, with its lowest ``key`` and its ``copies``."""
+def _keyed_by(layer: DataFrame, shape: Column) -> DataFrame:
+    return computed_once(layer, _shape=shape).withColumn("_shape_hash", F.xxhash64("_shape"))
+
+
+def distinct_shapes(
+    layer: DataFrame, key: str, by: Sequence[str] = (), as_drawn: bool = False
+) -> DataFrame:
+    """One row per shape and ``by``, with its lowest ``key`` and its number of ``copies``.
+
+    With ``as_drawn``, copies must agree vertex for vertex, as they must to be equally long.
+    """
+    shape = F.col("geom") if as_drawn else shape_key("geom")
     return (
-        layer.groupBy(F.xxhash64("geom"), "geom", *by)
-        .agg(F.min(key).alias(key), F.count("*").alias("copies"))
-        .select(*by, key, "copies", "geom")
+        _keyed_by(layer, shape)
+        .groupBy(*SHAPE_KEY, *by)
+        .agg(F.count("*").alias("copies"), F.min_by(F.struct(key, "geom"), key).alias("first"))
+        .select(*by, "copies", "first.*")
     )
 
 

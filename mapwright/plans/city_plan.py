@@ -123,8 +123,8 @@ def building_poi_distance(spark: SparkSession, data_dir: str, name: str = "Town
 def area_beyond_setback(spark: SparkSession, data_dir: str, setback: float = 0.5) -> DataFrame:
     """How much of each building lies outside the ``setback`` buffers of all other buildings.
 
-    A building with an exact copy has nothing left and one without neighbours keeps everything, so
-    only the rest go through an overlay.
+    A building with a copy has nothing left and one without neighbours keeps everything, so only
+    the rest go through an overlay.
     """
     geom, gid = F.col("geom"), F.col("gid")
     everything = checkpoint(buildings(spark, data_dir).select(gid, geom))

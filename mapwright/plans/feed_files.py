@@ -93,10 +93,8 @@ def read_feed_folders(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     The previous file is period 0 and the new one period 1.
     """
     path, pattern = F.col("file_path"), r"(?s)\Afeeds/([^/]+)/(.+)"
-    feed, name = (
-        F.regexp_extract(path, pattern, 1).alias("feed"),
-        F.regexp_extract(path, pattern, 2),
-    )
+    feed = F.regexp_extract(path, pattern, 1).alias("feed")
+    name = F.regexp_extract(path, pattern, 2)
     archives, new_lines = unpack_archives(files.where(path.endswith(NEW_FILE) & (name == NEW_FILE)))
     old_lines = file_lines(files.where(path.endswith(OLD_FILE) & (name == OLD_FILE)))
 
@@ -113,10 +111,8 @@ def read_feed_folders(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         for period, lines in enumerate((old_lines, new_lines))
     )
     failed = outcomes.where(F.col("problem").isNotNull()).select("feed")
-    return (
-        outcomes,
-        checkpoint(lookup_join(old_lines.union(new_lines), failed, ["feed"], "left_anti")),
-    )
+    lines = lookup_join(old_lines.union(new_lines), failed, ["feed"], "left_anti")
+    return outcomes, checkpoint(lines)
 
 
 def customer_feed_run(

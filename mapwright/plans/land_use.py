@@ -66,7 +66,7 @@ def land_use_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_length_in_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon's number of roads, and their length inside it or along its outline."""
     land = _land_use(spark, data_dir)
-    roads = distinct_shapes(features(spark, data_dir, "road"), "gid")
+    roads = distinct_shapes(features(spark, data_dir, "road"), "gid", as_drawn=True)
     totals = (
         clipped_lengths(roads.withColumnRenamed("gid", "road"), land.select("gid", "geom"))
         .groupBy("gid")

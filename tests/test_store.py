@@ -70,7 +70,7 @@ def test_csv_keeps_every_awkward_text(spark, store):
         "\r",
         "a\r\nb",
         "#",
-        "﻿",
+        "\ufeff",
         "\0",
     ]
     texts += ["null", "first", "\t", "ż😀", 'a"', '"a', "x" * 10_000]
