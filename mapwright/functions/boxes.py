@@ -39,6 +39,15 @@ class Box(NamedTuple):
         """Aggregate expressions for the box around a group of boxes."""
         return Box(F.min(self.xmin), F.min(self.ymin), F.max(self.xmax), F.max(self.ymax))
 
+    def overlap(self, other: Box) -> Box:
+        """What two boxes that meet have in common."""
+        return Box(
+            F.greatest(self.xmin, other.xmin),
+            F.greatest(self.ymin, other.ymin),
+            F.least(self.xmax, other.xmax),
+            F.least(self.ymax, other.ymax),
+        )
+
     def meets(self, other: Box) -> Column:
         """Whether the boxes share a point, outlines included."""
         return (

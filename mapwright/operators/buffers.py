@@ -128,9 +128,13 @@ def offset_edges(rims: DataFrame, radius: float) -> DataFrame:
     kept = rims.drop(*RIM_COLUMNS).columns
     rim = Edge.columns()
     nx, ny, turn, step = F.col("nx"), F.col("ny"), F.col("turn"), F.col("step")
-    # At a concave corner the curve takes two steps: in to the vertex and out again.
-    steps = F.when(turn < 0, 2).otherwise(F.col("chords"))
-    next_nx, next_ny = _normal(_following(rim))
+    following, steps = _following(rim), F.col("steps")
+    next_nx, next_ny = _normal(following)
+    # At a concave corner the curve takes two steps: in to the vertex and out again. It may cut a
+    # corner that both rectangles cover anyway, as long as each loop keeps one where it turns back.
+    is_gentle = (rim.dx * following.dx > 0) & (turn > -math.pi / 2)
+    may_cut = is_gentle & (radius * F.sin(-turn) <= F.least(rim.length(), following.length()))
+    step_count = F.when((turn < 0) & ~may_cut, 2).otherwise(F.col("chords"))
 
     def position(index: Column) -> list[Column]:
         angle = turn * index / steps
@@ -145,7 +149,7 @@ def offset_edges(rims: DataFrame, radius: float) -> DataFrame:
         ]
 
     return (
-        with_corners(rims)
+        computed_once(with_corners(rims), steps=step_count)
         .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
         .select(*kept, *Edge(*position(step - 1), *position(step)).named())
     )

@@ -53,11 +53,12 @@ def box_join(
     )
 
     one, other = Box.of("left_box"), Box.of("right_box")
+    overlap = one.overlap(other)
     return pairs.where(
         one.meets(other)
         & (F.col("_left_is_home") | F.col("_right_is_home"))
-        & (_cell(F.greatest(one.xmin, other.xmin)) == F.col("_column"))
-        & (_cell(F.greatest(one.ymin, other.ymin)) == F.col("_row"))
+        & (_cell(overlap.xmin) == F.col("_column"))
+        & (_cell(overlap.ymin) == F.col("_row"))
     ).drop("_column", "_row", "_grid", "_left_is_home", "_right_is_home")
 
 
@@ -73,10 +74,8 @@ def _cell(ordinate: Column) -> Column:
 def _measured(rows: DataFrame) -> tuple[DataFrame, list[Row]]:
     """The rows, checkpointed, and their count per SRID and scale."""
     rows = checkpoint(rows)
-    return (
-        rows,
-        rows.groupBy("srid", _scale().alias("scale")).agg(F.count("*").alias("n")).collect(),
-    )
+    sizes = rows.groupBy("srid", _scale().alias("scale")).agg(F.count("*").alias("n"))
+    return rows, sizes.collect()
 
 
 def _median_scale(sizes: list[Row]) -> int | None:

@@ -74,10 +74,10 @@ def with_meeting(pairs: DataFrame) -> DataFrame:
     """
     edge, other = Edge.of("edge"), Edge.of("other")
     sides = (
-        other.side(*edge[:2]),
-        other.side(*edge[2:]),
-        edge.side(*other[:2]),
-        edge.side(*other[2:]),
+        other.side(edge.x1, edge.y1),
+        other.side(edge.x2, edge.y2),
+        edge.side(other.x1, other.y1),
+        edge.side(other.x2, other.y2),
     )
     # Each is -1 if one edge has its ends on both sides of the other's line, and 0 if one is on it.
     straddles = "signum(_start) * signum(_end), signum(_other_start) * signum(_other_end)"
@@ -94,10 +94,7 @@ def with_contact(pairs: DataFrame) -> DataFrame:
 
     A contact is an edge that starts at its lesser end. A shared point has zero length.
     """
-    boxes = zip(
-        (F.greatest, F.greatest, F.least, F.least), Edge.of("edge").box(), Edge.of("other").box()
-    )
-    overlap = Box(*(inner(side, other_side) for inner, side, other_side in boxes))
+    overlap = Edge.of("edge").box().overlap(Edge.of("other").box())
     bounded = computed_once(pairs, _overlap=F.when(F.col("meets"), overlap.struct()))
     return computed_once(bounded, contact=_contact("_overlap")).drop("_overlap", *_SIDES)
 

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
+from mapwright.functions.arrays import chunks, let_all, successive
 from mapwright.functions.boxes import Box
 from mapwright.functions.edges import Edge, box_around, edges_along, runs_backwards
+from mapwright.functions.names import takes_name
 from mapwright.operators.layers import attributes
 
 PATCH_EDGES = 32
@@ -35,39 +37,54 @@ def edge_runs(layer: DataFrame) -> DataFrame:
 def cut_into_patches(runs: DataFrame, reach: float = 0.0) -> DataFrame:
     """Each patch with its ``edges``, its ``band`` if any, and its ``box`` grown by ``reach``."""
     kept = runs.drop("is_ring", "edges").columns
-    edges, is_ring, index, count = map(F.col, ("edges", "is_ring", "_index", "_count"))
-    size, whole = F.size(edges), Box.of("_whole")
-    wanted = (
-        F.when(size <= PATCH_EDGES, 1)
-        .when(is_ring, F.ceil(F.sqrt(size) / 2))
-        .otherwise(F.ceil(size / PATCH_EDGES))
+    edges, is_ring = F.col("edges"), F.col("is_ring")
+    around = box_around(edges)
+    whole = F.array(_patch(F.when(is_ring, _band(around.ymin, around.ymax)), edges))
+    # A run is cut while it is still one row, so that it is never copied along with each patch.
+    patches = (
+        F.when(F.size(edges) <= PATCH_EDGES, whole)
+        .when(is_ring, _bands("edges"))
+        .otherwise(_stretches("edges"))
+    )
+    low, high = F.coalesce("band.low", around.ymin), F.coalesce("band.high", around.ymax)
+    return (
+        runs.withColumn("patches", patches)
+        .select(*kept, F.inline_outer("patches"))
+        .withColumn("box", Box(around.xmin, low, around.xmax, high).grown(reach).struct())
     )
 
-    def level(step: Column) -> Column:
-        between = whole.ymin + (whole.ymax - whole.ymin) * step / count
-        return F.when(step == count, whole.ymax).otherwise(between)
 
-    band = F.when(is_ring, F.struct(level(index).alias("low"), level(index + 1).alias("high")))
-    low, high = F.col("band.low"), F.col("band.high")
+def _patch(band: Column, edges: Column) -> Column:
+    return F.struct(band.alias("band"), edges.alias("edges"))
 
-    def reaches_band(edge: Column) -> Column:
-        heights = Edge.of(edge).box()
-        return (heights.ymin <= high) & (heights.ymax >= low)
 
-    own_edges = (
-        F.when(count == 1, edges)
-        .when(is_ring, F.filter(edges, reaches_band))
-        .otherwise(F.slice(edges, index * PATCH_EDGES + 1, PATCH_EDGES))
-    )
-    around = box_around(edges)
-    box = Box(around.xmin, F.coalesce(low, around.ymin), around.xmax, F.coalesce(high, around.ymax))
-    return (
-        runs.withColumns({"_whole": around.struct(), "_count": wanted.cast("int")})
-        .withColumn("_index", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumn("band", band)
-        .withColumn("edges", own_edges)
-        .select(*kept, "band", "edges", box.grown(reach).struct().alias("box"))
-    )
+def _band(low: Column, high: Column) -> Column:
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+@takes_name
+def _stretches(edges: Column) -> Column:
+    return F.transform(chunks(edges, PATCH_EDGES), lambda run: _patch(F.lit(None), run))
+
+
+@takes_name
+def _bands(edges: Column) -> Column:
+    count = F.ceil(F.sqrt(F.size(edges)) / 2)
+
+    def levels(bottom: Column, top: Column) -> Column:
+        steps = F.sequence(F.lit(0), count - 1)
+        return F.array_append(
+            F.transform(steps, lambda n: bottom + (top - bottom) * n / count), top
+        )
+
+    def band(low: Column, high: Column) -> Column:
+        def reaches_it(edge: Column) -> Column:
+            heights = Edge.of(edge).box()
+            return (heights.ymin <= high) & (heights.ymax >= low)
+
+        return _patch(_band(low, high), F.filter(edges, reaches_it))
+
+    return successive(let_all([F.array_min(edges["y1"]), F.array_max(edges["y1"])], levels), band)
 
 
 def band_winding(edge: Edge, band: str, x: Column, y: Column) -> Column:

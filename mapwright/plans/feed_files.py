@@ -15,9 +15,9 @@ from mapwright.operators.skew import lookup_join
 from mapwright.plans import feeds
 from mapwright.plans.customers import export_nearby
 from mapwright.session import checkpoint, together
+from mapwright.sources.deliveries import delivered_files, delivered_lines
 from mapwright.sources.store import Store
-from mapwright.sources.tables import delivered_files
-from mapwright.sources.text_files import file_lines, unpack_archives
+from mapwright.sources.text_files import unpack_archives
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,6 @@ STRICT_TABLE = (
 )
 
 
-def _ending_in(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
-    return delivered_files(spark, data_dir).where(F.col("file_path").endswith(suffix))
-
-
 def archive_problem() -> Column:
     """Why a row of ``Unpacked.archives`` cannot serve as a feed's file; null if it can."""
     ambiguous = F.when(F.col("csv_members") != 1, "the archive has not exactly one .csv member")
@@ -41,7 +37,7 @@ def archive_problem() -> Column:
 
 def zip_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numbered lines of every CSV member of every archive; unreadable ones are quarantined."""
-    archives, lines = unpack_archives(_ending_in(spark, data_dir, ".zip"))
+    archives, lines = unpack_archives(delivered_files(spark, data_dir, ".zip"))
     unreadable = archives.where(F.col("problem").isNotNull()).select("file_path", "problem")
     Store(spark, output).table("archive_quarantine").replace(unreadable)
     return lines
@@ -49,7 +45,7 @@ def zip_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the CSV files, with its own and its header's number of fields."""
-    lines = checkpoint(file_lines(_ending_in(spark, data_dir, ".csv")))
+    lines = checkpoint(delivered_lines(spark, data_dir, ".csv"))
     line, is_header = F.col("line"), F.col("line_no") == 1
     headers = lines.where(is_header).select(
         "file_path", text.field_count(line).alias("expected_fields")
@@ -67,7 +63,7 @@ def line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_strict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV files into five typed columns; one bad record refuses its whole file."""
     store = Store(spark, output)
-    lines = file_lines(_ending_in(spark, data_dir, ".csv")).where(F.col("line_no") != 1)
+    lines = delivered_lines(spark, data_dir, ".csv").where(F.col("line_no") != 1)
     fields = text.csv_fields("line")
     fault = (
         F.when(fields.isNull(), "an open or stray quote")
@@ -87,7 +83,7 @@ def csv_load_strict(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.table("customer_records", STRICT_TABLE).replace(accepted)
 
 
-def read_feed_folders(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_feed_folders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Every ``feed`` with its ``problem``, if any, and the lines of the feeds that have none.
 
     The previous file is period 0 and the new one period 1.
@@ -95,8 +91,9 @@ def read_feed_folders(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     path, pattern = F.col("file_path"), r"(?s)\Afeeds/([^/]+)/(.+)"
     feed = F.regexp_extract(path, pattern, 1).alias("feed")
     name = F.regexp_extract(path, pattern, 2)
+    files = delivered_files(spark, data_dir)
     archives, new_lines = unpack_archives(files.where(path.endswith(NEW_FILE) & (name == NEW_FILE)))
-    old_lines = file_lines(files.where(path.endswith(OLD_FILE) & (name == OLD_FILE)))
+    old_lines = delivered_lines(spark, data_dir, OLD_FILE).where(name == OLD_FILE)
 
     missing = (F.when(~F.bool_or(name == own), f"{own} is missing") for own in (NEW_FILE, OLD_FILE))
     folders = (
@@ -132,7 +129,7 @@ def customer_feed_run(
         steps.append(step)
         log.info("%s - %s", datetime.now().strftime(feeds.TIME_STAMP), step)
 
-    outcomes, lines = read_feed_folders(delivered_files(spark, data_dir))
+    outcomes, lines = read_feed_folders(spark, data_dir)
     done("unpacked the archives and read the previous files")
     marked = feed_cleaning.with_status(lines).where(F.col("period") == 1)
     typed = checkpoint(feed_cleaning.with_new_customer(marked))

@@ -99,7 +99,7 @@ def feed_line_status(
         rejects_name(run_time): marked.where(status.isin("invalid", "duplicate")),
         "final_lines": marked.where(status == "new"),
     }
-    valid, rejected, _ = Store(spark, output).replace(**outputs)
+    valid, rejected, _ = Store(spark, output).save_all(**outputs)
     return valid.union(rejected)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from mapwright.functions.wkt import to_wkt
 from mapwright.operators import overlay
 from mapwright.operators.clipping import clipped_lengths
 from mapwright.operators.components import connected_components
-from mapwright.operators.copies import distinct_shapes
+from mapwright.operators.copies import distinct_shapes, with_original
 from mapwright.operators.layers import update_where
+from mapwright.operators.skew import balanced_join
 from mapwright.operators.spatial_join import contains_join, intersects_join, with_geometry
 from mapwright.session import checkpoint, together
 from mapwright.sources.map_layers import buildings, features, pois
@@ -35,46 +38,59 @@ def _land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(features(spark, data_dir, "land_use").select("gid", "kind", "geom"))
 
 
+def _per_polygon(land: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add to each polygon what ``measure`` finds per ``original``, so copies are measured once."""
+    labelled = checkpoint(with_original(land, "gid"))
+    originals = labelled.where(F.col("gid") == F.col("original")).select("original", "geom")
+    return balanced_join(labelled, measure(originals), ["original"], "left")
+
+
 def land_use_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon's area, the buildings that meet it and the area of it that they cover."""
-    outlines = buildings(spark, data_dir).withColumnRenamed("gid", "building")
     land, outlines = together(
         spark,
         lambda: _land_use(spark, data_dir),
-        lambda: checkpoint(distinct_shapes(outlines, "building")),
-    )
-    pairs = checkpoint(intersects_join(outlines, land.select("gid", "geom")))
-    counts = pairs.groupBy("gid").agg(F.sum("copies").alias("n_buildings"))
-    operands = (
-        land.join(counts, "gid", "left_semi"),
-        with_geometry(pairs, outlines, "building", "geom"),
+        lambda: checkpoint(distinct_shapes(buildings(spark, data_dir), "gid")),
     )
-    ground, footprints = (
-        overlay.polygon_edges(rows.select("gid", "geom", F.lit(BUILDING_TILE).alias("tile")))
-        for rows in operands
-    )
-    built = overlay.overlay(ground, footprints, ["gid"], {"built_area": overlay.intersection})
+
+    def built_on(polygons: DataFrame) -> DataFrame:
+        pairs = checkpoint(intersects_join(outlines, polygons))
+        counts = pairs.groupBy("original").agg(F.sum("copies").alias("buildings"))
+        ground = polygons.join(counts, "original", "left_semi")
+        footprints = with_geometry(pairs, outlines, "gid", "geom").select("original", "geom")
+        tile = F.lit(BUILDING_TILE)
+        edges = (
+            overlay.polygon_edges(rows.withColumn("tile", tile)) for rows in (ground, footprints)
+        )
+        built = overlay.overlay(*edges, ["original"], {"built": overlay.intersection})
+        return counts.join(built, "original", "left")
+
     return (
-        land.select("gid", "kind", denoised(measures.area("geom")).alias("area"))
-        .join(counts, "gid", "left")
-        .join(built, "gid", "left")
-        .fillna(0, ["n_buildings", "built_area"])
-        .withColumn("built_area", F.least("built_area", "area"))
+        _per_polygon(land, built_on)
+        .withColumn("area", denoised(measures.area("geom")))
+        .select(
+            "gid",
+            "kind",
+            "area",
+            F.coalesce("buildings", F.lit(0)).alias("n_buildings"),
+            F.least(denoised("built"), "area").alias("built_area"),
+        )
     )
 
 
 def road_length_in_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon's number of roads, and their length inside it or along its outline."""
-    land = _land_use(spark, data_dir)
     roads = distinct_shapes(features(spark, data_dir, "road"), "gid", as_drawn=True)
-    totals = (
-        clipped_lengths(roads.withColumnRenamed("gid", "road"), land.select("gid", "geom"))
-        .groupBy("gid")
-        .agg(
-            F.sum("copies").alias("roads"), F.sum(F.col("copies") * F.col("length")).alias("length")
+
+    def road_totals(polygons: DataFrame) -> DataFrame:
+        copies = F.col("copies")
+        return (
+            clipped_lengths(roads, polygons)
+            .groupBy("original")
+            .agg(F.sum(copies).alias("roads"), F.sum(copies * F.col("length")).alias("length"))
         )
-    )
-    return land.join(totals, "gid", "left").select(
+
+    return _per_polygon(_land_use(spark, data_dir), road_totals).select(
         "gid",
         "kind",
         F.coalesce("roads", F.lit(0)).alias("n_roads"),

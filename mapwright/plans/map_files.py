@@ -6,7 +6,7 @@ All areas are processed together, with ``area`` as one more key of every join.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +19,10 @@ from mapwright.operators.changes import match_snapshots
 from mapwright.operators.layers import blank_unusable
 from mapwright.plans import proximity, railways, routes, snapshots, streets
 from mapwright.session import checkpoint, together
+from mapwright.sources.deliveries import delivered_files
 from mapwright.sources.map_layers import NEW_YEAR, OLD_YEAR
 from mapwright.sources.shapefiles import Shapefiles, read_shapefiles
 from mapwright.sources.store import Store
-from mapwright.sources.tables import delivered_files
 
 
 class LayerKind(NamedTuple):
@@ -76,22 +76,40 @@ def store_layers(
     if store.keeps(*names):
         return {name: store.table(name).read() for name in names}
     layers, features = read()
+    tables = {kind: _typed_layer(features, kind) for kind in kinds}
+    tables["loaded_layers"] = layers.where(F.col("problem").isNull()).drop("problem")
+    tables["failed_layers"] = layers.where(F.col("problem").isNotNull())
+    return dict(zip(tables, store.save_all(**tables)))
 
-    def table(name: str) -> DataFrame:
-        if name not in KINDS:
-            return layers.where(F.col("problem").isNull() == (name == "loaded_layers"))
-        typed = (
-            F.get(
-                "values", F.array_position("names", field).cast("int") - 1
-            ).try_cast(to).alias(field)
-            for field, to in KINDS[name].fields.items()
-        )
-        return features.where(F.col("layer") == name).select(
-            "area", "map_year", "gid", *typed, "geom"
-        )
 
-    saves = (partial(store.save, name, partial(table, name)) for name in names)
-    return dict(zip(names, together(store.spark, *saves)))
+def _typed_layer(features: DataFrame, kind: str) -> DataFrame:
+    def value(field: str) -> Column:
+        return F.get("values", F.array_position("names", field).cast("int") - 1)
+
+    fields = (value(name).try_cast(to).alias(name) for name, to in KINDS[kind].fields.items())
+    return features.where(F.col("layer") == kind).select("area", "map_year", "gid", *fields, "geom")
+
+
+def _incomplete_areas(
+    files: DataFrame, loaded_layers: DataFrame, kinds: Sequence[str]
+) -> DataFrame:
+    """Each ``area`` with any file that lacks one of the layers, with the ``reason``."""
+    needed = F.lit([f"{year}/{kind}" for kind in kinds for year in KINDS[kind].years])
+    label = F.concat_ws("/", "map_year", "layer")
+    loaded = (
+        loaded_layers.where(F.array_contains(needed, label))
+        .groupBy("area")
+        .agg(F.collect_set(label).alias("loaded"))
+    )
+    lacking = F.array_except(needed, F.coalesce("loaded", F.array()))
+    reason = F.concat(F.lit("missing or failed: "), F.array_join(lacking, ", "))
+    return (
+        files.select(F.regexp_extract("file_path", r"\Amaps/([^/]+)/", 1).alias("area"))
+        .distinct()
+        .join(loaded, "area", "left")
+        .where((F.col("area") != "") & (F.size(lacking) > 0))
+        .select("area", reason.alias("reason"))
+    )
 
 
 class AreaMaps:
@@ -100,18 +118,8 @@ class AreaMaps:
     def __init__(self, store: Store, files: DataFrame, kinds: Sequence[str]) -> None:
         self.store = store
         self._tables = store_layers(store, lambda: read_maps(files, kinds), kinds)
-        needed = F.lit([f"{year}/{kind}" for kind in kinds for year in KINDS[kind].years])
-        label = F.concat_ws("/", "map_year", "layer")
-        layers = self._tables["loaded_layers"].where(F.array_contains(needed, label))
-        loaded = layers.groupBy("area").agg(F.collect_set(label).alias("loaded"))
-        area = F.regexp_extract("file_path", r"\Amaps/([^/]+)/", 1).alias("area")
-        lacking = F.array_except(needed, F.coalesce("loaded", F.array()))
-        areas = files.select(area).where("area != ''").distinct().join(loaded, "area", "left")
-        reason = F.concat(F.lit("missing or failed: "), F.array_join(lacking, ", "))
-        self._incomplete = store.save(
-            "incomplete_areas",
-            lambda: areas.where(F.size(lacking) > 0).select("area", reason.alias("reason")),
-        )
+        incomplete = _incomplete_areas(files, self._tables["loaded_layers"], kinds)
+        self._incomplete = store.save("incomplete_areas", lambda: incomplete)
 
     def areas(self) -> DataFrame:
         return self._complete(self._tables["loaded_layers"].select("area").distinct())

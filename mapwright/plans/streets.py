@@ -55,10 +55,9 @@ def store_projected_streets(store: Store, streets: DataFrame) -> DataFrame:
     projected = on_grid(streets, G.LINES)
     if not store.keeps("streets_quarantine", "streets_reprojected"):
         projected = checkpoint(projected)
-    stored, _ = together(
-        store.spark,
-        lambda: store.save("streets_reprojected", lambda: projected.drop("problem", "srid", "wkt")),
-        lambda: store.save("streets_quarantine", lambda: projected.dropna(subset="problem")),
+    stored, _ = store.save_all(
+        streets_reprojected=projected.drop("problem", "srid", "wkt"),
+        streets_quarantine=projected.where(F.col("problem").isNotNull()).drop("geom"),
     )
     return stored
 

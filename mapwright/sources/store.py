@@ -202,9 +202,7 @@ class Store:
         """Whether ``save`` would leave all these tables as they are."""
         return self.resume and all(self.table(name).exists() for name in names)
 
-    def replace(self, **tables: DataFrame) -> list[DataFrame]:
-        """Replace several tables at once, and return their rows as stored."""
-        return together(
-            self.spark,
-            *(partial(self.table(name).replace, rows) for name, rows in tables.items()),
-        )
+    def save_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """``save`` several tables at once."""
+        saves = (partial(self.save, name, partial(tables.get, name)) for name in tables)
+        return together(self.spark, *saves)

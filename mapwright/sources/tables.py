@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mapwright.sources.filesystem import Location, literal_pattern
 
@@ -55,22 +51,3 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{literal_pattern(data_dir)}/{{{name}}}.parquet")
-
-
-def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered files, unopened: the ``source_files`` table or else the folder's own files."""
-    folder = Location(spark, data_dir)
-    if folder.exists("source_files.parquet"):
-        return read_table(spark, data_dir, "source_files", spread=True)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scan, root = reader.load(literal_pattern(data_dir)), f"{folder.absolute()}/"
-    files = scan.select(
-        F.substr("path", F.instr("path", root) + len(root)).alias("file_path"),
-        F.col("modificationTime").alias("delivered_at"),
-        "content",
-    )
-    # Spark lists files without bytes but reads no row for them; to a job, empty is not missing.
-    paths = [unquote(uri).partition(root)[2] for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-    empty = listed.join(files, "file_path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)

@@ -41,14 +41,22 @@ def stream_feed_cleaning(
     passed = store.table("distinct_lines", "feed string, line string")
     quarantine = store.table("invalid_lines", f"{_LINE_COLUMNS}, line string")
     is_valid = F.col("is_valid")
-    first_copies = lines.where(is_valid).select("feed", "line", is_valid).dropDuplicates()
+    # Unlike dropDuplicates, an aggregate thins out a much repeated line before the shuffle.
+    # Every batch has a time of its own, which stays the same if the batch is replayed.
+    batch_time = F.current_timestamp()
+    first_copies = (
+        lines.where(is_valid)
+        .groupBy("line", "feed", is_valid)
+        .agg(F.min(batch_time).alias("first_seen"))
+        .where(F.col("first_seen") == batch_time)
+    )
 
     def write(batch: DataFrame, number: int) -> None:
         passed.append(batch.where(is_valid), tag=str(number))
         quarantine.append(batch.where(~is_valid), tag=str(number))
 
     both = lines.where(~is_valid).unionByName(first_copies, allowMissingColumns=True)
-    catch_up(both, store, "feed_cleaning", write)
+    catch_up(both, store, "feed_cleaning", write, mode="update")
     return passed.read()
 
 

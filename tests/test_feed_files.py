@@ -1,12 +1,14 @@
 import re
 
+import pytest
+
 from mapwright.plans import feed_files
+from mapwright.sources.deliveries import delivered_files, delivered_lines
 from mapwright.sources.store import Store
-from mapwright.sources.tables import delivered_files
 from mapwright.sources.text_files import unpack_archives
 from tests.support import expected_feeds as expected
 from tests.support import files
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, tuples
 
 
 def contents(tables, suffix=""):
@@ -95,16 +97,27 @@ def test_customer_feed_run(spark, tables, tmp_path):
     assert_rows(log.select("feed").dropna(), failed)
 
 
-def test_customer_feed_run_twice_on_a_folder_of_files(spark, built_tables, tmp_path):
-    inbox, output = tmp_path / "in box", str(tmp_path / "out")
+@pytest.fixture
+def inbox(built_tables, tmp_path):
+    """The delivered files as real files in a folder."""
+    folder = tmp_path / "in box+1"
     for path, content in contents(built_tables).items():
-        (inbox / path).parent.mkdir(parents=True, exist_ok=True)
-        (inbox / path).write_bytes(content)
-    sizes = []
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
+def test_files_in_a_folder_are_numbered_across_splits(spark, built_tables, inbox):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    whole = tuples(delivered_lines(spark, built_tables.path, ".csv"))
+    assert_rows(delivered_lines(session, inbox, ".csv"), whole)
+
+
+def test_customer_feed_run_twice_on_a_folder_of_files(spark, built_tables, inbox, tmp_path):
+    (nearby, _), output, sizes = run_outcome(built_tables), str(tmp_path / "out"), []
     for _ in range(2):
-        assert_rows(
-            feed_files.customer_feed_run(spark, str(inbox), output), run_outcome(built_tables)[0]
-        )
+        assert_rows(feed_files.customer_feed_run(spark, inbox, output), nearby)
         names = "customers", "rejects_12022024", "load_report", "log_12022024"
         sizes.append([Store(spark, output).table(name).read().count() for name in names])
     assert sizes[0] == sizes[1]

@@ -82,6 +82,18 @@ def test_buffer_areas_worked_out_independently(spark):
     )
 
 
+def test_a_round_courtyard_closes_as_it_gets_narrower_than_the_buffer(spark, planar):
+    def circle(radius, count):
+        angles = (math.tau * (step + 0.3) / count for step in range(count))
+        return [(radius * math.cos(angle), radius * math.sin(angle)) for angle in angles]
+
+    rings = [circle(radius, count) for radius in (3, 4.5, 4.99, 5.05, 7) for count in (5, 8, 40)]
+    texts = [text.polygon([circle(9, 12), ring]) for ring in rings]
+    texts += [text.line(ring + ring[:1]) for ring in rings]
+    areas = (planar.buffer(text.read(wkt).members, 5).getArea() for wkt in texts)
+    assert_keyed(overlay.buffer(layer_of(spark, texts), ["id"], 5.0), enumerate(areas))
+
+
 def test_a_buffer_needs_a_positive_radius(spark):
     with pytest.raises(ValueError, match="positive radius"):
         overlay.buffer(layer_of(spark, ["POINT(0 0)"]), ["id"], 0.0)
