@@ -42,13 +42,13 @@ def stream_feed_cleaning(
     quarantine = store.table("invalid_lines", f"{_LINE_COLUMNS}, line string")
     is_valid = F.col("is_valid")
     # Unlike dropDuplicates, an aggregate thins out a much repeated line before the shuffle.
-    # Every batch has a time of its own, which stays the same if the batch is replayed.
-    batch_time = F.current_timestamp()
+    # A line is new for as long as it has been seen at the time of a single batch only.
     first_copies = (
         lines.where(is_valid)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("line", "feed", is_valid)
-        .agg(F.min(batch_time).alias("first_seen"))
-        .where(F.col("first_seen") == batch_time)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
 
     def write(batch: DataFrame, number: int) -> None:
