@@ -16,6 +16,7 @@ from mapwright.operators.buffers import offset_edges
 from mapwright.operators.layers import computed_once
 from mapwright.operators.numbering import number_rows
 from mapwright.operators.paths import path_rims, points_to_lines, with_following
+from mapwright.operators.skew import lookup_join
 from mapwright.operators.spatial_join import corridor_join
 from mapwright.plans.streets import on_grid, street_layer
 from mapwright.session import checkpoint, together
@@ -113,8 +114,12 @@ def route_corridors(
     spark: SparkSession, data_dir: str, radius: float = CORRIDOR_RADIUS
 ) -> DataFrame:
     """The area of each route's corridor; ground that a route passes again counts once."""
-    rims = path_rims(checkpoint(projected(waypoints(spark, data_dir))), "route_id", "seq")
-    edges = offset_edges(rims.withColumn("tile", F.lit(radius / 2)), radius)
+    stops = checkpoint(projected(waypoints(spark, data_dir)))
+    rims = checkpoint(path_rims(stops, "route_id", "seq"))
+    # Tiles grow with a route's legs, so a stray waypoint far away is not cut into millions of them.
+    tile = F.greatest(F.avg(Edge.columns().length()) / 2, F.lit(radius / 2))
+    tiles = rims.groupBy("route_id").agg(tile.alias("tile"))
+    edges = offset_edges(lookup_join(rims, tiles, ["route_id"]), radius)
     return overlay.overlay(edges, None, ["route_id"], {"area": overlay.union})
 
 
