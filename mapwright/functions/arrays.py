@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from operator import or_
@@ -76,6 +77,26 @@ def chunks(values: Column, size: int) -> Column:
     return let(values, cut)
 
 
+def count_at_most(ascending: Column, value: Column, longest: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, found by binary search.
+
+    The array may have up to ``longest`` elements. A null value gives 0.
+    """
+    steps = [2**power for power in reversed(range(max(longest, 1).bit_length()))]
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda count, step: F.when(
+            F.get(ascending, count + step - 1) <= value, count + step
+        ).otherwise(count),
+    )
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A literal of nested lists and dicts. ``lit`` would call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def flat_map(values: Column, expand: Callable[..., Column]) -> Column:
     """Concatenate the arrays that ``expand`` gives for the elements."""
     return F.flatten(F.transform(values, expand))

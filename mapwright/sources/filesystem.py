@@ -23,9 +23,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
-    def size(self) -> int:
-        """The bytes in all files at or below this location."""
-        return self._system.getContentSummary(self._path).getLength()
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or below this location, and the bytes in them."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def absolute(self) -> str:
         """The path from the root of its file system."""

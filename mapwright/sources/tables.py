@@ -30,16 +30,24 @@ ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan an input table under its declared schema.
+    """Scan an input table under its declared schema."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread)
+
+
+def read_parquet(
+    spark: SparkSession, path: str, schema: str | None = None, spread: bool = False
+) -> DataFrame:
+    """Scan a Parquet file or folder, under its own schema unless one is given.
 
     ``spread`` is for costly work per row: a table too small to give every core a row group is
     dealt out to them. Larger tables are never shuffled for this.
     """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(literal_pattern(path))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and len(rows.inputFiles()) < cores:
-        if Location(spark, path).size() < cores * ROW_GROUP_BYTES:
+    reader = spark.read.schema(schema) if schema else spark.read
+    rows = reader.parquet(literal_pattern(path))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        files, size = Location(spark, path).extent()
+        if files < cores and size < cores * ROW_GROUP_BYTES:
             return rows.repartition(cores)
     return rows
 
