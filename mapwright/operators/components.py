@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapwright.operators.skew import balanced_join
 from mapwright.session import checkpoint, task_count
 
 LINKS_PER_TASK = 1_000_000
+LABELS = "node long, component long"
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -42,28 +44,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         )
         tasks = math.ceil(links.count() / links_per_task)
 
-    components = _contracted(links, 1)
+    # What is left has been counted, and fits one task.
+    components = checkpoint(links.repartition(1).mapInArrow(_label_nodes, LABELS))
     for names in reversed(passes):
-        # A name stands for nodes of a single task, so no key of this join is hot.
-        components = names.join(components.toDF("name", "component"), "name", "left").select(
-            "node", F.coalesce("component", "name").alias("component")
+        # If a hub has the lowest id, every task names its nodes after it.
+        renamed = balanced_join(names, components.toDF("name", "component"), ["name"], "left")
+        components = checkpoint(
+            renamed.select("node", F.coalesce("component", "name").alias("component"))
         )
-    return checkpoint(components)
+    return components
 
 
-def _contracted(links: DataFrame, tasks: int) -> DataFrame:
-    """Label nodes task by task. Ranges keep a node's links together, yet split up a hub's."""
-    both_ways = links.union(links.select("target", "source"))
-    return both_ways.repartitionByRange(tasks, "source", "target").mapInArrow(
-        _label_nodes, "node long, component long"
-    )
-
-
-def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, (source, target) = np.unique(np.hstack(ends), return_inverse=True)
+def lowest_reachable(source: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes of one task's links, and the lowest node that each reaches by them."""
+    nodes, (source, target) = np.unique(np.stack([source, target]), return_inverse=True)
     root = np.arange(len(nodes))
     while len(source):
         np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
@@ -71,4 +65,17 @@ def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = higher
         apart = root[source] != root[target]
         source, target = root[source[apart]], root[target[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _contracted(links: DataFrame, tasks: int) -> DataFrame:
+    """Label nodes task by task. Ranges keep a node's links together, yet split up a hub's."""
+    both_ways = links.union(links.select("target", "source"))
+    return both_ways.repartitionByRange(tasks, "source", "target").mapInArrow(_label_nodes, LABELS)
+
+
+def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if ends:
+        nodes, lowest = lowest_reachable(*np.hstack(ends))
+        yield pa.record_batch({"node": nodes, "component": lowest})

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapwright.session import checkpoint, task_count, together
+from mapwright.session import checkpoint, task_count
 
-# A key is split into one share for every so many rows.
+# A key is split into one share for every so many rows, or for every so many pairs that it yields.
 ROWS_PER_SHARE = 4096
+PAIRS_PER_SHARE = 32768
+# Shares are hashed to tasks, and it takes several for each task to leave none of them idle.
+SHARES_PER_TASK = 8
 BROADCAST_BYTES = 32 * 2**20
 
 
@@ -28,25 +30,23 @@ def balanced_join(
     """An inner or left equi-join in which the rows of a hot key are spread over many tasks.
 
     The keys of ``left`` are counted first, so it should be cheap to read twice. Only hot keys are
-    salted, and only their partners are copied. With ``both_sides``, an inner join also splits the
-    keys that are hot in ``right``.
+    salted, and only their partners are copied. With ``both_sides``, an inner join counts ``right``
+    too, and also splits the keys that are hot there or that yield many pairs.
     """
     if how != "inner" and (both_sides or not how.startswith("left")):
         raise ValueError(f"A {how} join would repeat the unmatched rows of a copied side.")
-    counted = [left, right] if both_sides else [left]
-    hot_keys = together(
-        left.sparkSession,
-        *(lambda side=side: _hot_keys(side, keys, rows_per_share) for side in counted),
-    )
-    sides, salts = [left, right], []
-    for index, shares in enumerate(hot_keys):
-        if shares:
-            salt = f"_salt_{index}"
-            sides[index], sides[1 - index] = _salted(
-                sides[index], sides[1 - index], keys, shares, salt
-            )
-            salts.append(salt)
-    return sides[0].join(sides[1].hint("merge"), [*keys, *salts], how).drop(*salts)
+    hot_keys = _hot_keys(left, right if both_sides else None, keys, rows_per_share)
+    on = list(keys)
+    if hot_keys.num_rows:
+        # There is at most one hot key per task, so this is always small enough to broadcast.
+        hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
+        left = _salted(left, keys, hot, F.col("_splits_left"))
+        right = _salted(right, keys, hot, ~F.col("_splits_left"))
+        on.append("_salt")
+    if both_sides:
+        # Few bytes can hold many pairs, so Spark must not merge these partitions by their size.
+        left, right = (side.repartition(task_count(left.sparkSession), *on) for side in (left, right))
+    return left.join(right.hint("merge"), on, how).drop("_salt")
 
 
 def lookup_join(
@@ -68,29 +68,37 @@ def lookup_join(
     return balanced_join(rows, lookup, keys, how)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> dict[int, int]:
-    """The number of shares for the hash of each hot key.
+def _hot_keys(
+    left: DataFrame, right: DataFrame | None, keys: Sequence[str], rows_per_share: int
+) -> pa.Table:
+    """The hash of each hot key, its number of shares, and whether its left side is the larger.
 
-    With n tasks, a key outside the n commonest holds less than one task's share of the rows.
+    With n tasks, a key outside the n heaviest holds less than one task's share of the work.
     """
-    tasks = task_count(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > rows_per_share)
-    commonest = counts.orderBy(F.desc("count")).limit(tasks).collect()
-    return {key: min(tasks, math.ceil(count / rows_per_share)) for key, count in commonest}
-
-
-def _salted(
-    split: DataFrame, copied: DataFrame, keys: Sequence[str], shares: dict[int, int], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key in ``split`` to its shares, and copy their partners to all."""
-    # There is at most one hot key per task, so this is always small enough to broadcast.
-    table = pa.table({"_key": list(shares), "_shares": list(shares.values())})
-    hot = F.broadcast(split.sparkSession.createDataFrame(table))
-    is_hot = F.xxhash64(*keys) == F.col("_key")
-    count = F.coalesce("_shares", F.lit(1))
-    dealt = F.when(count > 1, F.pmod(F.xxhash64(*split.columns), count)).otherwise(0)
-    every = F.explode(F.sequence(F.lit(0), count - 1))
+    tasks, key = task_count(left.sparkSession), F.xxhash64(*keys).alias("_key")
+    rows = left.select(key, F.lit(True).alias("is_left"))
+    if right is not None:
+        rows = rows.union(right.select(key, F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    load = F.greatest(F.greatest(lefts, rights) / rows_per_share, lefts / PAIRS_PER_SHARE * rights)
+    shares = F.ceil(F.least("load", F.lit(SHARES_PER_TASK * tasks)))
     return (
-        split.join(hot, is_hot, "left").select(*split.columns, dealt.alias(salt)),
-        copied.join(hot, is_hot, "left").select(*copied.columns, every.alias(salt)),
+        rows.groupBy("_key")
+        .agg(load.alias("load"), (lefts >= rights).alias("_splits_left"))
+        .where(F.col("load") > 1)
+        .orderBy(F.desc("load"), "_key")
+        .limit(tasks)
+        .select("_key", shares.alias("_shares"), "_splits_left")
+        .toArrow()
+    )
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, is_split: Column) -> DataFrame:
+    """Deal a hot key's rows to its shares if this is its split side, and else copy them to all."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = F.array(F.pmod(F.xxhash64(*hashable), shares))
+    salts = F.when(is_split, dealt).otherwise(F.sequence(F.lit(0), shares - 1))
+    return rows.join(hot, F.xxhash64(*keys) == F.col("_key"), "left").select(
+        *rows.columns, F.explode(salts).alias("_salt")
     )
