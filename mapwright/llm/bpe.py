@@ -74,7 +74,8 @@ class BytePairCodec:
 
             def convert(texts: pa.Array) -> pa.Array:
                 ids = encode(texts)
-                return pc.make_struct(ids, self._decoder.decode(ids), field_names=["ids", "decoded"])
+                decoded = self._decoder.decode(ids)
+                return pc.make_struct(ids, decoded, field_names=["ids", "decoded"])
 
             return convert
 

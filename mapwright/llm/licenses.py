@@ -139,7 +139,8 @@ class _TemplateJoin:
         self._templates, self._threshold = templates, threshold
         self.stride = max(MIN_STRIDE, *(len(words_of(each.wording)) for each in templates))
         mentioned = " ".join(f"{each.wording} {each.needs} {each.unless}" for each in templates)
-        self._codes = {word: n for n, word in enumerate(sorted(set(words_of(mentioned))), OTHER + 1)}
+        vocabulary = sorted(set(words_of(mentioned)))
+        self._codes = {word: code for code, word in enumerate(vocabulary, OTHER + 1)}
         words = F.regexp_extract_all(F.coalesce(named(text), F.lit("")), F.lit(WORD), 0)
         self.coded = checkpoint(
             documents.select(

@@ -173,7 +173,7 @@ def _enqueue(
     queue_count: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Tokenize one partition, or ``block``, giving each document its position in its queue there."""
+    """Tokenize one partition, or ``block``, and note each document's position in its queue."""
     block, filled = TaskContext.get().partitionId(), np.zeros(queue_count, np.int64)
     for batch in batches:
         for part in slices(sizes_of(batch["text"]), TEXT_BATCH_BYTES):

@@ -27,7 +27,7 @@ from mapwright.operators.layers import computed_once
 from mapwright.session import checkpoint, task_count, together
 
 PIVOTS = 32
-# A block of candidates holds at most about this many components, and is not split below so many rows.
+# A block of candidates has at most about this many components, and if possible so many rows.
 BLOCK_VALUES = 2**22
 MIN_BLOCK_ROWS = 512
 QUERIES_PER_BLOCK = 4096

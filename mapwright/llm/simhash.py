@@ -73,7 +73,7 @@ def near_duplicates(
         named(key).alias("key"), simhash(named(text), shingle_words).alias("fingerprint")
     )
     grouped = _with_first_of_group(checkpoint(rows), max_distance)
-    return grouped.select(F.col("key").alias(key), "fingerprint", F.col("first").alias("component_id"))
+    return grouped.select("key", "fingerprint", "first").toDF(key, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

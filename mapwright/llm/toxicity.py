@@ -135,7 +135,7 @@ def fit_model(
     """Minimise the non-negative risk, plus a price on the weights that falls as texts are added."""
     noise = np.sum(~is_confirmed) ** -0.5
     # Too low a prior makes the mildest toxic texts pass as clean, whereas the floor under the risk
-    # absorbs one that is a little high. So it is raised by what chance may have added to the sample.
+    # absorbs one that is a little high. So it is raised by two of the sample's standard errors.
     prior = min(1.0, prior + 2 * noise * (prior * (1 - prior)) ** 0.5)
     weights, bias = np.zeros(len(features)), np.zeros(())
     optimiser = Adam({"weights": weights, "bias": bias}, rate=0.2, steps=steps)

@@ -144,7 +144,7 @@ def _host(url: Column) -> Column:
 
 
 def _with_address(rows: DataFrame, url: str) -> DataFrame:
-    """Add the labels of the ``domain``, an IP address being one, and the segments of the ``path``."""
+    """Add the ``domain`` as labels, an IP address being one, and the ``path`` as segments."""
 
     def labels(host: Column) -> Column:
         parts = F.array_remove(F.split(host, r"\."), "")

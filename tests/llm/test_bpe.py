@@ -20,7 +20,7 @@ from tests.support.tables import assert_rows
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", "́", "'s", "a", "aa", "the", "É", "ß", "1", "!"]
 FRAGMENTS += ["<|endoftext|>", "</w>", "Σ", "語", "=", "--"]
-TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=3)), max_size=25).map("".join)
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module", params=FILES)
@@ -107,6 +107,7 @@ def test_digests_of_the_sample_corpus(spark):
     def expected(row):
         ids = library.encode(row["text"], add_special_tokens=False).ids
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        return row["doc_id"], len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+        return row["doc_id"], len(ids), *digests
 
     assert_rows(jobs.token_round_trips(spark, folder), map(expected, corpus.read_rows(folder)))

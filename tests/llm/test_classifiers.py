@@ -15,7 +15,7 @@ LABELLED = "doc_id long, text string, quality int"
 
 
 def scores(spark, model, texts):
-    rows = frame(spark, [(n, text, "taken") for n, text in enumerate(texts)], "n int, text string, score string")
+    rows = frame(spark, enumerate(texts), "n int, text string, score string")
     return [score for _, score in sorted(tuples(rows.select("n", model.score("text"))))]
 
 
@@ -35,7 +35,9 @@ def detector(spark):
     confirmed = [(n, abusive(n)) for n in range(1000, 1080)] * 2 + [(None, None)]
     unlabelled = [(n, abusive(n) if n % 9 == 0 else prose(n)) for n in range(900)]
     odd = list(enumerate(ODD_TEXTS, 2000))
-    return toxicity.train_toxicity_model(frame(spark, confirmed), frame(spark, unlabelled + odd), 0.11)
+    return toxicity.train_toxicity_model(
+        frame(spark, confirmed), frame(spark, unlabelled + odd), 0.11
+    )
 
 
 def test_sample_is_bounded_and_the_same_under_any_partitioning(spark):
@@ -124,8 +126,13 @@ def test_risk_equals_the_supervised_risk_when_the_prior_is_right():
     logits = np.concatenate([toxic, toxic, clean])
     is_confirmed = np.arange(10) < 2
     risk, slopes = toxicity.non_negative_risk(logits, is_confirmed, 0.25)
-    assert risk == pytest.approx((np.logaddexp(0, -toxic).sum() + (1 / (1 + np.exp(-clean))).sum()) / 8)
-    nudged = [toxicity.non_negative_risk(logits + 1e-7 * unit, is_confirmed, 0.25)[0] for unit in np.eye(10)]
+    assert risk == pytest.approx(
+        (np.logaddexp(0, -toxic).sum() + (1 / (1 + np.exp(-clean))).sum()) / 8
+    )
+    nudged = [
+        toxicity.non_negative_risk(logits + 1e-7 * unit, is_confirmed, 0.25)[0]
+        for unit in np.eye(10)
+    ]
     assert (np.array(nudged) - risk) / 1e-7 == pytest.approx(slopes, abs=1e-6)
 
 
@@ -178,7 +185,9 @@ def test_held_out_labels_are_never_learned(spark, tmp_path_factory, job):
 
     def result(flipped):
         flips = [flipped and corpus.is_held_out(n) for n in range(120)]
-        labels = [(n, int(flip ^ (n % 4 != 1)), int(flip ^ (n % 4 == 0))) for n, flip in enumerate(flips)]
+        labels = [
+            (n, int(flip ^ (n % 4 != 1)), int(flip ^ (n % 4 == 0))) for n, flip in enumerate(flips)
+        ]
         return job(spark, corpus.write_corpus(tmp_path_factory.mktemp("fold"), documents, labels))
 
     assert_rows(result(True), tuples(result(False)))

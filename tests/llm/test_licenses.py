@@ -28,7 +28,8 @@ def base_findings(key, text):
     ]
     starts = [at for at, _ in places]
     labels = ",".join(sorted({label for _, label in places}))
-    return key, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return key, len(words), len(places), first, last, labels
 
 
 def assert_base_findings(spark, folder):
@@ -51,7 +52,7 @@ def test_join_equals_comparing_every_block_with_every_template(spark, threshold)
         for start in range(0, len(words), 12)
         for block in [words[start : start + 24]]
         for number, wording in enumerate(map(set, wordings))
-        if (share := Fraction(len(wording.intersection(block)), len(wording))) >= Fraction(threshold)
+        if (share := Fraction(len(wording & set(block)), len(wording))) >= Fraction(threshold)
     ]
     rows = frame(spark, [(key, " ".join(words)) for key, words in enumerate(texts)])
     templates = [Template("any", " ".join(wording)) for wording in wordings]
@@ -70,7 +71,9 @@ def test_phrases_of_the_sample_corpus(spark):
 
 
 def test_notices_earn_only_their_own_label(spark):
-    texts = [f"{prose(n, 30 + n)}\n{notice.wording}\n{prose(n)}" for n, notice in enumerate(NOTICES)]
+    texts = [
+        f"{prose(n, 30 + n)}\n{notice.wording}\n{prose(n)}" for n, notice in enumerate(NOTICES)
+    ]
     for row in records(scan_licenses(frame(spark, enumerate(texts)))):
         assert set(row["labels"]) - set(row["phrase_labels"]) == {NOTICES[row["doc_id"]].label}
         assert row["score"] == 1

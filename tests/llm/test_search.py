@@ -54,14 +54,16 @@ def test_bounds_hold_and_spare_most_of_clustered_data():
     for query in vectors[:50]:
         scores = vectors @ query
         assert (table.upper_bounds(query) >= scores).all()
-        assert table.search(query, 10, None)[0].tolist() == np.argsort(-scores, stable=True)[:10].tolist()
+        found, _ = table.search(query, 10, None)
+        assert found.tolist() == np.argsort(-scores, stable=True)[:10].tolist()
     assert table.scored < 0.1 * 50 * 8000
 
 
 def test_odd_rows_and_clashing_names(spark):
     usable = [(1, [1, 2, 3]), (2, [5]), (3, []), (4, [-1, 0, 1])]
     others = [(1, [1, 2, 3]), (2, [6]), (None, [9]), (5, None), (6, [1, None]), (7, [2**31, 0])]
-    rows = frame(spark, usable + others, SCHEMA).selectExpr("*", "0 AS id", "0 AS score", "0 AS cell")
+    rows = frame(spark, usable + others, SCHEMA)
+    rows = rows.selectExpr("*", "0 AS id", "0 AS score", "0 AS cell")
     assert_rows(top_inner_products(rows, rows, 10), brute_force(usable, usable, 10))
     own_too = top_inner_products(rows.where("vec_id = 1"), rows, 1, exclude_own=False)
     assert_rows(own_too, [(1, 1, 1, 14)])

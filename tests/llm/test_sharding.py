@@ -54,7 +54,9 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 
 def test_rows_move_only_into_subtrees_that_gained_weight(spark):
     heavier = [leaf._replace(weight=9) if leaf.shard == 7 else leaf for leaf in TREE]
-    moves = [pair for pair in zip(places(spark, TREE), places(spark, heavier)) if pair[0] != pair[1]]
+    moves = [
+        pair for pair in zip(places(spark, TREE), places(spark, heavier)) if pair[0] != pair[1]
+    ]
     assert moves
     for old, new in moves:
         level = next(level for level in range(3) if old[level] != new[level])

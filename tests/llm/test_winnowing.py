@@ -15,7 +15,9 @@ from tests.support.tables import tuples
 def winnowed(text, k=5, w=8):
     """Every hash computed afresh, and every window searched from end to end."""
     unspaced = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
-    words = regex.findall(rf"{unspaced}|(?:(?!{unspaced})[\p{{L}}\p{{N}}\p{{M}}])+", (text or "").lower())
+    words = regex.findall(
+        rf"{unspaced}|(?:(?!{unspaced})[\p{{L}}\p{{N}}\p{{M}}])+", (text or "").lower()
+    )
     symbols = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
     runs = [symbols[at : at + k] for at in range(max(len(symbols) - k + 1, bool(symbols)))]
     hashes = [
@@ -31,7 +33,9 @@ def winnowed(text, k=5, w=8):
 
 
 def prints_of(spark, texts, *settings):
-    rows = frame(spark, [(n, text, 0) for n, text in enumerate(texts)], "n int, text string, hash int")
+    rows = frame(
+        spark, [(n, text, 0) for n, text in enumerate(texts)], "n int, text string, hash int"
+    )
     return [found for _, found in sorted(tuples(rows.select("n", fingerprints("text", *settings))))]
 
 
@@ -61,7 +65,9 @@ def test_every_shared_passage_of_twelve_words_is_located(spark):
         cases.append((offsets, texts))
     found = iter(prints_of(spark, [text for _, texts in cases for text in texts]))
     for offsets, _ in cases:
-        one, other = ({(each["position"] - at, each["hash"]) for each in next(found)} for at in offsets)
+        one, other = (
+            {(each["position"] - at, each["hash"]) for each in next(found)} for at in offsets
+        )
         assert any(0 <= position <= 7 for position, _ in one & other)
 
 
