@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapwright.functions import geometry as G
+from mapwright.functions.projection import WGS84, is_projectable
 from mapwright.operators.skew import balanced_join
+from mapwright.session import checkpoint
 
 MAX_NAME_LENGTH = 255
 
@@ -15,6 +19,55 @@ MAX_NAME_LENGTH = 255
 Rules = Mapping[str, Column]
 
 
+class ConstraintError(ValueError):
+    """Rows break what was declared for them."""
+
+
+class Declaration(NamedTuple):
+    """What a layer promises: a unique, non-null key, and one flat geometry type in one SRID."""
+
+    key: str
+    geometry_type: str
+    srid: int
+    geometry: str = "geom"
+
+    def rules(self, geometry: str | None = None) -> Rules:
+        """The rules that each row must keep by itself. A null or empty geometry is allowed."""
+        name = geometry or self.geometry
+        geom = F.col(name)
+        return {
+            "wrong_type": (geom["type"] != self.geometry_type) | G.has_z(name),
+            "wrong_srid": geom.isNotNull() & ~geom["srid"].eqNullSafe(self.srid),
+            "out_of_range": (geom["srid"] == WGS84) & ~is_projectable(name),
+            "null_key": F.col(self.key).isNull(),
+        }
+
+    def require(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
+        """Raise unless all ``rows`` can join the ``stored`` ones."""
+        broken = rows.select(first_broken(self.rules()).alias("rule"), self.key)
+        if offender := broken.where(F.col("rule").isNotNull()).agg(F.min(F.struct("*"))).first()[0]:
+            raise ConstraintError(f"{offender[0]} in the row with {self.key} {offender[1]}: {self}")
+        keys = rows.select(self.key)
+        require_key(keys if stored is None else keys.union(stored.select(self.key)), self.key)
+
+    def judge(self, offered: DataFrame, stored: DataFrame, order: str) -> DataFrame:
+        """Add the ``refusal`` that each parsed row would meet if they were inserted one by one.
+
+        ``order`` names a unique column that says which comes first.
+        """
+        rules = {"unreadable": unreadable(), **self.rules()}
+        judged = checkpoint(offered.withColumn("refusal", first_broken(rules)))
+        winners = (
+            judged.where(F.col("refusal").isNull())
+            .groupBy(self.key)
+            .agg(F.min(order).alias(order))
+            .join(stored, self.key, "left_anti")
+            .select(order, F.lit(True).alias("_wins"))
+        )
+        refusal = F.coalesce("refusal", F.when(F.col("_wins").isNull(), "duplicate_key"))
+        return judged.join(winners, order, "left").withColumn("refusal", refusal).drop("_wins")
+
+
 def unreadable() -> Column:
     """There is geometry text, but no geometry came of it."""
     return F.col("wkt").isNotNull() & F.col("geom").isNull()
@@ -53,4 +106,4 @@ def require_key(rows: DataFrame, key: str) -> None:
     counts = rows.groupBy(key).count()
     offender = counts.where(F.col(key).isNull() | (F.col("count") > 1)).first()
     if offender is not None:
-        raise ValueError(f"{key} is no key: the value {offender[0]} occurs {offender[1]} time(s).")
+        raise ConstraintError(f"{key} is no key: {offender[0]} occurs {offender[1]} time(s).")

@@ -45,7 +45,8 @@ def balanced_join(
         on.append("_salt")
     if both_sides:
         # Few bytes can hold many pairs, so Spark must not merge these partitions by their size.
-        left, right = (side.repartition(task_count(left.sparkSession), *on) for side in (left, right))
+        tasks = task_count(left.sparkSession)
+        left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
     return left.join(right.hint("merge"), on, how).drop("_salt")
 
 
@@ -62,12 +63,17 @@ def lookup_join(
     That side is measured. It is broadcast if it is small enough, and else joined in balance.
     """
     lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = lookup.agg(F.sum(row_bytes())).first()[0] or 0
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return balanced_join(rows, lookup, keys, how)
 
 
+def row_bytes() -> Column:
+    """A generous measure of a row's size: its length as JSON."""
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
 def _hot_keys(
     left: DataFrame, right: DataFrame | None, keys: Sequence[str], rows_per_share: int
 ) -> pa.Table:

@@ -31,12 +31,16 @@ def write_table(table: Table, rows: DataFrame, mode: str) -> str:
     if mode == "append":
         table.append(rows)
         return "appended"
-    if mode not in WRITE_MODES:
+    if mode == "if_absent":
+        before = table.current_paths()
+        table.create_if_absent(lambda: rows)
+        return "skipped" if table.current_paths() == before else "created"
+    if mode != "create":
         raise ValueError(f"The mode must be one of {WRITE_MODES}, not {mode!r}.")
     try:
         table.create(rows)
     except TableExistsError:
-        return "refused" if mode == "create" else "skipped"
+        return "refused"
     return "created"
 
 

@@ -1,10 +1,11 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths and small marker files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -28,11 +29,30 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def read_text(self, below: str) -> str:
+        stream = self._system.open(self._path.suffix(f"/{below}"))
+        with closing(stream):
+            return bytes(stream.readAllBytes()).decode()
+
+    def create(self, below: str, text: str = "") -> None:
+        """Write a new file; an error if it exists."""
+        stream = self._system.create(self._path.suffix(f"/{below}"), False)
+        with closing(stream):
+            stream.write(text.encode())
+
     def absolute(self) -> str:
         """The path from the root of its file system."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def literal_pattern(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

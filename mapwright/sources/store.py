@@ -8,28 +8,33 @@ history, to be expired by the storage's own retention rules. A table has one wri
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mapwright.operators.constraints import Declaration
+from mapwright.operators.skew import lookup_join
 from mapwright.session import scratch_folder, together
 from mapwright.sources.filesystem import Location, literal_pattern
 
-UPDATES_BEFORE_COMPACTION = 24
+APPENDS_BEFORE_COMPACTION = 24
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added)(?:-(?P<tag>.+))?")
+_ENTRY_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added|declaration)(?:-(?P<tag>.+))?")
 
 
 class Format(NamedTuple):
     name: str
     write_options: Mapping[str, object]
     read_options: Mapping[str, object]
+    # Columns that get a folder for each value. Such a table is only ever replaced whole.
+    partition_by: Sequence[str] = ()
 
 
 _CSV_DIALECT = {
@@ -56,42 +61,48 @@ class TableExistsError(Exception):
 
 
 class Table:
-    """A stored table. With a declared ``schema``, all rows are cast to it as they are written.
+    """A stored table. With a ``schema``, all rows are cast to it as they are written.
 
-    A write may carry a ``tag``, such as a month or batch number. A second write with the same tag
-    is skipped, which makes repeated and resumed runs harmless.
+    A table may also be given a ``Declaration``. That is stored with it and binds every later write,
+    whoever makes it: one that breaks it raises ``ConstraintError`` and leaves the table unchanged.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | None = None, form: Format = PARQUET
     ) -> None:
         self.spark, self.path, self.form = spark, path, form
-        self._declared = StructType.fromDDL(schema) if schema else None
-        self._schema = self._declared
+        self._columns = StructType.fromDDL(schema) if schema else None
+        self._schema = self._columns
         self._location = Location(spark, path)
+        self._known_complete: set[str] = set()
 
     def exists(self) -> bool:
-        return any(map(self._is_complete, reversed(self._folders())))
+        return bool(self._current(self._entries()))
+
+    def tags(self) -> set[str]:
+        """The tags of all writes that were ever completed."""
+        return {entry["tag"] for entry in filter(self._is_complete, self._entries())} - {None}
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has been completed."""
-        return any(self._is_complete(folder) for folder in self._folders() if folder["tag"] == tag)
+        return any(self._is_complete(entry) for entry in self._entries() if entry["tag"] == tag)
+
+    def is_version(self, tag: str | None) -> bool:
+        """Whether the table exists, and was last replaced with this tag."""
+        return [entry["tag"] for entry in self._current(self._entries())[-1:]] == [tag]
 
     def current_paths(self) -> list[str]:
-        """The folders that make up the table now."""
-        paths = []
-        for folder in filter(self._is_complete, reversed(self._folders())):
-            paths.append(f"{self.path}/{folder[0]}")
-            if folder["kind"] == "full":
-                break
-        return paths
+        """The folders that make up the table now, newest first."""
+        return [f"{self.path}/{entry[0]}" for entry in self._current(self._entries())]
+
+    def declaration(self) -> Declaration | None:
+        return self._declaration(self._entries())
 
     def read(self) -> DataFrame:
         paths = self.current_paths()
         if not paths and self._schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        reader = self.spark.read.format(self.form.name).options(**self.form.read_options)
-        return reader.load([literal_pattern(path) for path in paths], schema=self._schema)
+        return self._scan(paths, self._schema)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Store a new table and return its rows; an error if it exists."""
@@ -103,40 +114,89 @@ class Table:
         """The table's rows; ``build`` is called for them only if it does not exist yet."""
         return self.read() if self.exists() else self.replace(build())
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the table's next version, and return them as stored."""
-        self._write(rows, "full", tag)
+    def replace(
+        self, rows: DataFrame, tag: str | None = None, declaration: Declaration | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the table's next version, and return them as stored.
+
+        A new ``declaration`` takes effect together with the rows.
+        """
+        self._write(rows, "full", tag, declaration)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows, all or none of them. They need the table's columns."""
-        if self._declared is None and self.exists():
+        """Add rows, all or none of them. They need the table's columns.
+
+        A second append with the same ``tag``, such as a month or batch number, is skipped, which
+        makes repeated and resumed runs harmless. Once many appends have doubled the table it is
+        compacted, so on average that costs each of them no more than its own rows did.
+        """
+        if tag is not None and self.has(tag):
+            return
+        if self._columns is None and self.exists():
             rows = _conformed(rows, self._schema or self.read().schema)
         self._write(rows, "added", tag)
+        *added, base = self.current_paths()
+        if added and len(added) % APPENDS_BEFORE_COMPACTION == 0:
+            base_size, *sizes = (Location(self.spark, path).extent()[1] for path in (base, *added))
+            if sum(sizes) >= base_size:
+                self.compact()
 
     def compact(self) -> None:
         """Rewrite a table that many appends have scattered over small folders."""
         self.replace(self.read())
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str | None, declaration: Declaration | None = None
+    ) -> None:
         if tag is not None and not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag is part of a folder name and cannot be {tag!r}.")
-        if tag is not None and self.has(tag):
-            return
-        if self._declared is not None:
-            rows = _conformed(rows, self._declared)
-        number = max((int(folder["number"]) for folder in self._folders()), default=0) + 1
+        if self._columns is not None:
+            rows = _conformed(rows, self._columns)
+        entries, schema = self._entries(), rows.schema.toNullable()
+        declaration = declaration or self._declaration(entries)
+        number = max((int(entry["number"]) for entry in entries), default=0) + 1
         name = "-".join(filter(None, [f"{number:08}", kind, tag]))
         writer = rows.write.format(self.form.name).options(**self.form.write_options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{name}")
-        self._schema = rows.schema.toNullable()
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", declaration is None)
+        writer.save(f"{self.path}/{name}", partitionBy=list(self.form.partition_by) or None)
+        if declaration is not None:
+            # What was written is checked, and only then marked complete.
+            stored = self.read() if kind == "added" else None
+            declaration.require(self._scan([f"{self.path}/{name}"], schema), stored)
+            if kind == "full":
+                self._location.create(f"{number:08}-declaration", json.dumps(declaration._asdict()))
+            self._location.create(f"{name}/_SUCCESS")
+        self._schema = schema
+
+    def _scan(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.format(self.form.name).options(**self.form.read_options)
+        return reader.load([literal_pattern(path) for path in paths], schema=schema)
+
+    def _entries(self) -> list[re.Match]:
+        return list(filter(None, map(_ENTRY_NAME.fullmatch, sorted(self._location.children()))))
+
+    def _current(self, entries: list[re.Match]) -> list[re.Match]:
+        folders = []
+        for folder in filter(self._is_complete, reversed(entries)):
+            folders.append(folder)
+            if folder["kind"] == "full":
+                break
+        return folders
 
-    def _folders(self) -> list[re.Match]:
-        return list(filter(None, map(_FOLDER_NAME.fullmatch, sorted(self._location.children()))))
+    def _declaration(self, entries: list[re.Match]) -> Declaration | None:
+        files = {entry["number"]: entry[0] for entry in entries if entry["kind"] == "declaration"}
+        for base in self._current(entries)[-1:] if files else ():
+            if base["number"] in files:
+                return Declaration(**json.loads(self._location.read_text(files[base["number"]])))
+        return None
 
-    def _is_complete(self, folder: re.Match) -> bool:
-        return self._location.exists(f"{folder[0]}/_SUCCESS")
+    def _is_complete(self, entry: re.Match) -> bool:
+        name = entry[0]
+        if name not in self._known_complete and entry["kind"] != "declaration":
+            if self._location.exists(f"{name}/_SUCCESS"):
+                self._known_complete.add(name)
+        return name in self._known_complete
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -149,58 +209,82 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names).to(schema.toNullable()).withColumns(required)
 
 
-class KeyedTable:
-    """One current row per key. An update costs as much as its own rows, not the whole table."""
+class KeyedTable(Table):
+    """One current row per key. An update stores only its own rows, and reading merges them.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self._updates = Table(spark, path, f"{schema}, revision bigint")
+    ``merge`` holds an aggregate for each other column. By default the highest revision wins.
+    """
 
-    def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Insert or supersede rows. The highest revision wins, and each is applied only once."""
-        self._updates.append(rows.withColumn("revision", F.lit(revision)), tag=str(revision))
-        if len(self._updates.current_paths()) > UPDATES_BEFORE_COMPACTION:
-            self.compact()
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Mapping[str, Column] | None = None,
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, revision bigint")
+        self.keys, self._merge = list(keys), merge
 
-    def read(self) -> DataFrame:
-        return self._latest().drop("revision")
+    def upsert(self, rows: DataFrame, revision: int) -> None:
+        """Insert or supersede rows. Each revision is applied only once."""
+        revised = rows.withColumn("revision", F.lit(revision))
+        self.append(revised.sortWithinPartitions(self.keys[0]), tag=str(revision))
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """All current rows, or those whose first key is ``among`` these. No others are merged."""
+        updates, key = super().read(), self.keys[0]
+        if among is not None:
+            # Files are sorted by this key, so its range lets the scan skip most of them.
+            updates = updates.where(F.col(key).between(*among.agg(F.min(key), F.max(key)).first()))
+            updates = lookup_join(updates, among.select(key).distinct(), [key], "left_semi")
+        return self._merged(updates).drop("revision")
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows."""
-        self._updates.replace(self._latest())
+        self.replace(self._merged(super().read()).orderBy(*self.keys))
 
-    def _latest(self) -> DataFrame:
-        updates = self._updates.read()
-        newest = F.max_by(F.struct(*updates.drop(*self.keys).columns), "revision")
-        return updates.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
+    def _merged(self, updates: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*updates.drop(*self.keys).columns), "revision")
+        if self._merge:
+            aggregates = {**self._merge, "revision": F.max("revision")}
+            row = F.struct(*(value.alias(name) for name, value in aggregates.items()))
+        merged = updates.groupBy(*self.keys).agg(row.alias("row"))
+        return merged.select(*self.keys, "row.*").select(*self._columns.names)
 
 
 class Store:
     """The output folder of a job; without one, a new folder on the session's shared storage.
 
-    With ``resume``, ``save`` takes a table that is already complete as it is.
+    With ``resume``, ``save`` takes a table as it is if a run with the same ``run_id`` completed it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, resume: bool = False
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        resume: bool = False,
+        run_id: str | None = None,
     ) -> None:
-        self.spark, self.resume = spark, resume
+        self.spark, self.resume, self.run_id = spark, resume, run_id
         self.folder = folder or scratch_folder(spark, "output")
 
     def table(self, name: str, schema: str | None = None, form: Format = PARQUET) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, form)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], merge: Mapping[str, Column] | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, merge)
 
     def save(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store what ``build`` returns as one step of a job, and return it as stored."""
         table = self.table(name)
-        return table.create_if_absent(build) if self.resume else table.replace(build())
+        return table.read() if self.keeps(name) else table.replace(build(), self.run_id)
 
     def keeps(self, *names: str) -> bool:
         """Whether ``save`` would leave all these tables as they are."""
-        return self.resume and all(self.table(name).exists() for name in names)
+        return self.resume and all(self.table(name).is_version(self.run_id) for name in names)
 
     def save_all(self, **tables: DataFrame) -> list[DataFrame]:
         """``save`` several tables at once."""

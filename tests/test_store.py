@@ -37,6 +37,21 @@ def test_a_tagged_append_happens_once_even_after_compaction(spark, store):
     assert len(table.current_paths()) == 1
 
 
+def test_thirty_batches_give_the_rows_of_one_and_are_compacted(spark, store):
+    table = store.table("numbers", "id bigint")
+    totals = store.keyed_table("last", "key int, id bigint", ["key"])
+    for number in range(30):
+        batch = spark.range(number, number + 1, numPartitions=1)
+        table.append(batch, str(number))
+        totals.upsert(batch.withColumn("key", F.lit(number % 4)), number)
+    assert_rows(table.read(), [(number,) for number in range(30)])
+    assert_rows(totals.read(), [(0, 28), (1, 29), (2, 26), (3, 27)])
+    assert_rows(
+        totals.read(among=spark.sql("VALUES (0), (2), (2)").toDF("key")), [(0, 28), (2, 26)]
+    )
+    assert len(table.current_paths()) == len(totals.current_paths()) == 6
+
+
 def test_an_append_must_have_the_tables_columns(spark, store):
     store.table("numbers").create(spark.range(1))
     with pytest.raises(AnalysisException):
