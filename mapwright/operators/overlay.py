@@ -1,7 +1,7 @@
 """Polygon overlay as a relational job: union, difference, intersection and dissolved buffers.
 
-1. Edges are cut into square tiles, so a region of any size is spread over many tasks. A running
-   sum up each column of tiles carries the winding numbers from one tile to the next.
+1. Edges are cut into tiles of a few edges each (see ``tiling``), so a region of any size and a pile
+   of any depth are spread over many tasks.
 2. Within a tile, every vertex and crossing starts a vertical slab, in which no two edges cross.
 3. A window orders each slab's edges by height and counts how often each operand covers the ground
    above them. Where the rule's answer flips, the edge is on the result's boundary.
@@ -14,7 +14,7 @@ walls and overlapping copies need no special cases.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +29,7 @@ from mapwright.functions.numbers import denoised
 from mapwright.operators import buffers
 from mapwright.operators.layers import attributes, computed_once
 from mapwright.operators.rings import traced_parts
-from mapwright.session import task_count
+from mapwright.operators.tiling import OPERANDS, Tiling, power_of_two, reversed_if
 
 # Tells from "inside the first operand" and "inside the second" whether ground is in the result.
 Rule = Callable[[Column, Column], Column]
@@ -70,7 +70,7 @@ def polygon_edges(layer: DataFrame) -> DataFrame:
     return (
         rings.withColumn("backwards", runs_backwards("part"))
         .select(*kept, "backwards", F.inline(edges_along(part["xs"], part["ys"])))
-        .select(*kept, *_reversed_if(F.col("backwards"), edge).named())
+        .select(*kept, *reversed_if(F.col("backwards"), edge).named())
     )
 
 
@@ -105,7 +105,7 @@ def overlay_pairs(
     tile = fitted_tile(G.bounds("_both").extent(), G.point_count("_both"))
     operands = (
         computed_once(pairs, _both=G.collect(F.col(first), F.col(second)))
-        .withColumns({"tile": _power_of_two(tile), "first_box": G.bounds(first).struct()})
+        .withColumns({"tile": power_of_two(tile), "first_box": G.bounds(first).struct()})
         .select("*", F.posexplode(F.array(first, second)).alias("_place", "_operand"))
         .selectExpr(*keys, "tile", "first_box", "_place = 0 AS is_first", "_operand AS geom")
     )
@@ -130,7 +130,40 @@ def buffer(
     return overlay(edges, None, keys, {"area": union}, union if outline else None)
 
 
-def with_polygons(result: DataFrame, srid: int = 0) -> DataFrame:
+def exclusive_areas(polygons: DataFrame, zones: DataFrame, key: str, tile: float) -> DataFrame:
+    """The ``area`` of each polygon that lies in no zone but its own; absent if there is none.
+
+    Both are layers, and each polygon lies within one zone of its own. All are laid over each other
+    at once, so no pair of neighbours is ever listed: where only one zone covers the ground, the
+    keys of the polygons there, which are integers, add up to the key of the one that owns it.
+    """
+    sides = ((polygons, 1, F.col(key)), (zones, 0, F.lit(0)))
+    outlines, rims = (
+        layer.select("geom", F.lit(first).alias("first"), owner.cast("decimal(20)").alias("owner"))
+        for layer, first, owner in sides
+    )
+    weighted = outlines.union(rims).withColumns({"second": 1 - F.col("first"), "tile": F.lit(tile)})
+
+    def matters(first_varies: Column, second_varies: Column) -> Column:
+        in_first, in_second = F.col("first_below") > 0, F.col("second_below") > 0
+        return (first_varies | in_first) & (second_varies | ~in_second)
+
+    weights = [*OPERANDS, "owner"]
+    pieces = _ordered_pieces(polygon_edges(weighted), Tiling([], weights, matters, handicap=1))
+    above = [F.col(f"{name}_above") for name in weights]
+    below = [total - F.col(name) for total, name in zip(above, weights)]
+    shares = (
+        F.struct(
+            F.when((first == 1) & (second <= 0), owner.try_cast("long")).alias(key),
+            (sign * _area_below()).alias("area"),
+        )
+        for (first, second, owner), sign in ((above, -1), (below, 1))
+    )
+    owned = pieces.select(F.inline(F.array(*shares))).where(F.col(key).isNotNull())
+    return owned.groupBy(key).agg(denoised(F.sum("area")).alias("area"))
+
+
+def with_polygons(result: DataFrame, srid: Column | int = 0) -> DataFrame:
     """Turn the ``parts`` of an overlay into ``geom``: a POLYGON, maybe empty, or MULTIPOLYGON."""
     return computed_once(result, geom=G.from_parts("parts", srid, "POLYGON")).drop("parts")
 
@@ -139,9 +172,11 @@ def _overlay_edges(
     edges: DataFrame, keys: Sequence[str], areas: Mapping[str, Rule], outline: Rule | None
 ) -> DataFrame:
     rules = [*areas.values(), *([outline] if outline else [])]
-    tiles = _tiles(_cut_into_tiles(edges, keys), keys)
-    slabs = _counted(_slabs(tiles, keys, rules), keys)
-    piece = Edge.columns()
+    is_first, piece = F.col("is_first").cast("int"), Edge.columns()
+    slabs = _ordered_pieces(
+        edges.withColumns({"first": is_first, "second": 1 - is_first}),
+        Tiling(keys, OPERANDS, partial(_may_hold_boundary, rules)),
+    )
 
     def flip(rule: Rule) -> Column:
         """1 if the result begins above the piece, -1 if it ends there."""
@@ -149,121 +184,36 @@ def _overlay_edges(
         below = rule(first - F.col("first") > 0, second - F.col("second") > 0)
         return rule(first > 0, second > 0).cast("int") - below.cast("int")
 
-    area_below = piece.dx * ((piece.y1 - F.col("base")) + (piece.y2 - F.col("base"))) * 0.5
+    area_below = _area_below()
     results = [
         denoised(F.sum(-flip(rule) * area_below)).alias(name) for name, rule in areas.items()
     ]
     if outline:
-        directed = F.array(*_reversed_if(flip(outline) < 0, piece))
+        directed = F.array(*reversed_if(flip(outline) < 0, piece))
         boundary = F.flatten(F.collect_list(F.when(flip(outline) != 0, directed)))
         results.append(traced_parts(boundary).alias("parts"))
     return slabs.groupBy(*keys).agg(*results)
 
 
-def _power_of_two(size: Column) -> Column:
-    """The next size that puts tile borders on exact numbers."""
-    return F.pow(2.0, F.coalesce(F.ceil(F.log2(size) - 1e-9), F.lit(0)))
-
-
-def _reversed_if(condition: Column, edge: Edge) -> Edge:
-    backwards = Edge(edge.x2, edge.y2, edge.x1, edge.y1)
-    return Edge(*(F.when(condition, back).otherwise(forth) for back, forth in zip(backwards, edge)))
-
-
-def _cut_into_tiles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Direct all edges left to right and cut them at tile borders.
-
-    ``first`` and ``second`` are the change in each operand's winding number on passing a piece
-    upwards. ``enters`` marks a piece that starts on its tile's left border, and ``floor_step`` one
-    that passes through its floor.
-    """
-    edge, tile, column, row = Edge.columns(), F.col("tile"), F.col("column"), F.col("row")
-    weight = F.when(edge.x1 > edge.x2, -1).otherwise(1)
-    directed = edges.select(
-        *keys,
-        _power_of_two(tile).alias("tile"),
-        F.when(F.col("is_first"), weight).otherwise(0).alias("first"),
-        F.when(F.col("is_first"), 0).otherwise(weight).alias("second"),
-        *_reversed_if(edge.x1 > edge.x2, edge).named(),
-    )
-
-    def spanned(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(F.floor(low / tile), F.floor(high / tile)))
-
-    left, right = column * tile, (column + 1) * tile
-    in_columns = directed.withColumn("column", spanned(edge.x1, edge.x2)).withColumns(
-        {
-            "enters": edge.x1 < left,
-            "x1": F.greatest(edge.x1, left),
-            "y1": F.when(edge.x1 < left, edge.y_at(left)).otherwise(edge.y1),
-            "x2": F.least(edge.x2, right),
-            "y2": F.when(edge.x2 > right, edge.y_at(right)).otherwise(edge.y2),
-        }
-    )
-
-    def x_at(y: Column, own_x: Column, own_y: Column) -> Column:
-        sideways = Edge(edge.y1, edge.x1, edge.y2, edge.x2).y_at(y)
-        clamped = F.least(F.greatest(sideways, edge.x1), edge.x2)
-        return F.when(y == own_y, own_x).otherwise(clamped) + 0.0
-
-    floor, ceiling = row * tile, (row + 1) * tile
-    y1, y2 = (F.least(F.greatest(y, floor), ceiling) for y in (edge.y1, edge.y2))
-    return (
-        in_columns.repartition(task_count(edges.sparkSession), *keys, "column")
-        .withColumn("row", spanned(edge.y1, edge.y2))
-        .withColumns(
-            {
-                "enters": F.col("enters") & (F.floor(edge.y1 / tile) == row),
-                "floor_step": F.when(edge.y1 < floor, -1).when(edge.y2 < floor, 1),
-                "x1": x_at(y1, edge.x1, edge.y1),
-                "y1": y1,
-                "x2": x_at(y2, edge.x2, edge.y2),
-                "y2": y2,
-            }
-        )
-    )
-
-
-def _tiles(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per tile: its ``pieces``, and what it inherits from the tiles below.
+def _area_below() -> Column:
+    piece, base = Edge.columns(), F.col("base")
+    return piece.dx * ((piece.y1 - base) + (piece.y2 - base)) * 0.5
 
-    That is each operand's winding number at the floor's left end, and ``steps``: level edges under
-    the floor that change those numbers from where an outline passes through it.
-    """
-    piece, tile, step = Edge.columns(), F.col("tile"), F.col("floor_step")
-    right, cellar = (F.col("column") + 1) * tile, (F.col("row") - 1) * tile
-    shadow = Edge(F.when(step < 0, piece.x1).otherwise(piece.x2), cellar, right, cellar)
 
-    def gathered(edge: Edge, factor: Column) -> Column:
-        weights = ((F.col(name) * factor).alias(name) for name in ("first", "second"))
-        has_width = factor.isNotNull() & (edge.x1 < edge.x2)
-        return F.collect_list(F.when(has_width, F.struct(*edge.named(), *weights)))
+def _ordered_pieces(edges: DataFrame, tiling: Tiling) -> DataFrame:
+    """The edges cut into pieces that cross no other, with each weight's sum just ``_above``."""
 
-    def entering(name: str) -> Column:
-        return F.sum(F.when(F.col("enters"), F.col(name)).otherwise(0)).alias(name)
+    def counted(tiles: DataFrame, place: list[str]) -> DataFrame:
+        upwards = Window.partitionBy(*place, "slab").orderBy(F.col("y1") + F.col("y2"))
+        upwards = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = [
+            (F.col(f"{name}_below") + F.sum(name).over(upwards)).alias(f"{name}_above")
+            for name in tiling.weights
+        ]
+        kept = [*tiling.keys, *tiling.weights, *Edge._fields, "base", "is_step"]
+        return _slabs(tiles, tiling).select(*kept, *sums).where(~F.col("is_step"))
 
-    upwards = Window.partitionBy(*keys, "column").orderBy("row")
-    upwards = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        pieces.groupBy(*keys, "column", "row", "tile")
-        .agg(
-            gathered(piece, F.lit(1)).alias("pieces"),
-            gathered(shadow, step).alias("steps"),
-            entering("first"),
-            entering("second"),
-        )
-        .select(
-            *keys,
-            "column",
-            "row",
-            "pieces",
-            "steps",
-            cellar.alias("cellar"),
-            (F.first("row").over(upwards) * tile).alias("base"),
-            (F.sum("first").over(upwards) - F.col("first")).alias("first_below"),
-            (F.sum("second").over(upwards) - F.col("second")).alias("second_below"),
-        )
-    )
+    return reduce(DataFrame.union, (counted(*table) for table in tiling.tiles(edges)))
 
 
 def _crossing_x(one: Edge, other: Edge) -> Column:
@@ -301,47 +251,35 @@ def _crossings(pieces: Column) -> Column:
     return F.array_compact(flat_map(pieces, with_later))
 
 
-def _may_hold_boundary(rules: Sequence[Rule]) -> Column:
+def _may_hold_boundary(
+    rules: Sequence[Rule], first_varies: Column, second_varies: Column
+) -> Column:
     """False where one operand is uniform throughout a tile and that alone decides every rule."""
-    edges, yes, no = F.concat("pieces", "steps"), F.lit(True), F.lit(False)
+    yes, no = F.lit(True), F.lit(False)
     in_first, in_second = F.col("first_below") > 0, F.col("second_below") > 0
-    has_first, has_second = (F.array_contains(edges[name], 0) for name in ("second", "first"))
-    matters = has_first & has_second
+    matters = first_varies & second_varies
     for rule in rules:
-        matters |= has_first & (rule(yes, in_second) != rule(no, in_second))
-        matters |= has_second & (rule(in_first, yes) != rule(in_first, no))
+        matters |= first_varies & (rule(yes, in_second) != rule(no, in_second))
+        matters |= second_varies & (rule(in_first, yes) != rule(in_first, no))
     return matters
 
 
-def _slabs(tiles: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+def _slabs(tiles: DataFrame, tiling: Tiling) -> DataFrame:
     """Cut the pieces of each tile at every x where one of them ends or two cross.
 
     A tile without boundary leaves one row of nulls, so that its key stays in the result.
     """
     edges, cuts, slab, edge = F.col("edges"), F.col("cuts"), F.col("slab"), Edge.columns()
+    both = F.concat("pieces", "steps")
+    varies = (F.size(F.array_remove(both[name], 0)) > 0 for name in OPERANDS)
     all_cuts = F.concat(edges["x1"], edges["x2"], _crossings("pieces"))
     start, stop = (F.array_position(cuts, x).cast("int") for x in (edge.x1, edge.x2))
     left, right = cuts[slab - 1], cuts[slab]
     return (
-        tiles.withColumn("edges", F.when(_may_hold_boundary(rules), F.concat("pieces", "steps")))
+        tiles.withColumn("edges", F.when(tiling.matters(*varies), both))
         .withColumn("cuts", F.when(edges.isNotNull(), F.sort_array(F.array_distinct(all_cuts))))
         .select("*", F.inline_outer(edges))
         .withColumn("slab", F.explode_outer(F.sequence(start, stop - 1)))
-        .select(
-            *keys,
-            *("column", "row", "slab", "base", "first", "second", "first_below", "second_below"),
-            edge.y1.eqNullSafe(F.col("cellar")).alias("is_step"),
-            *Edge(left, edge.y_at(left), right, edge.y_at(right)).named(),
-        )
+        .withColumn("is_step", edge.y1.eqNullSafe(F.col("cellar")))
+        .withColumns(Edge(left, edge.y_at(left), right, edge.y_at(right))._asdict())
     )
-
-
-def _counted(slabs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each operand's winding number just above each piece."""
-    upwards = Window.partitionBy(*keys, "column", "row", "slab").orderBy(F.col("y1") + F.col("y2"))
-    upwards = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = {
-        f"{name}_above": F.col(f"{name}_below") + F.sum(name).over(upwards)
-        for name in ("first", "second")
-    }
-    return slabs.withColumns(counts).where(~F.col("is_step"))

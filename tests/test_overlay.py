@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapwright.functions.wkt import to_wkt
-from mapwright.operators import overlay
+from mapwright.operators import overlay, tiling
 from mapwright.operators.validity import invalid_polygons
 from tests.support import text
 from tests.support.sketches import Sketcher
@@ -21,8 +21,15 @@ def outlines(result):
     return tuples(overlay.with_polygons(result).withColumn("geom", to_wkt("geom")))
 
 
+@pytest.fixture(params=["usual tiles", "tiles split early"])
+def splitting(request, monkeypatch):
+    if request.param == "tiles split early":
+        for name, value in {"CROWDED": 6, "ROOMY": 4, "MOST_SPLITS": 2}.items():
+            monkeypatch.setattr(tiling, name, value)
+
+
 @pytest.mark.parametrize("lattice", LATTICES)
-def test_overlay_of_touching_and_overlapping_polygons(spark, planar, lattice):
+def test_overlay_of_touching_and_overlapping_polygons(spark, planar, lattice, splitting):
     pen = Sketcher(1, size=3, **LATTICES[lattice])
     firsts, seconds = ([pen.polygon() for _ in range(250)] for _ in "ab")
     pairs = (
