@@ -21,6 +21,8 @@ from mapwright.operators.layers import attributes, computed_once
 
 # Corners are rounded with eight chords per quarter circle.
 CHORD_ANGLE = math.pi / 16
+# No chord cuts closer to a shape than this share of the radius.
+SURELY_COVERED = 0.98
 # Absorbs rounding where a rectangle and a fan abut, and on the outline itself.
 SEAM = 1e-9
 
@@ -42,11 +44,12 @@ def rim_loops(layer: DataFrame) -> DataFrame:
     """One row for each closed walk around a feature, with ``is_ring`` and its rims in ``edges``.
 
     A ring gives one walk, an open line one that goes there and back, and a closed line two.
+    ``is_only`` marks the walk of a feature that has no other.
     """
     kept = attributes(layer)
-    parts = G.straight_parts("geom")
+    parts, is_only = G.straight_parts("geom"), (F.size("geom.parts") == 1).alias("is_only")
     paths = computed_once(
-        layer.select(*kept, F.explode(parts).alias("part")),
+        layer.select(*kept, is_only, F.explode(parts).alias("part")),
         is_ring=G.is_ring(F.col("part")),
         path=path_of("part"),
     )
@@ -63,8 +66,9 @@ def rim_loops(layer: DataFrame) -> DataFrame:
         for start in (1, 2, 3)
         for axis in "xy"
     ]
-    return paths.select(*kept, "is_ring", F.explode(loops).alias("loop")).select(
-        *kept, "is_ring", F.arrays_zip(*shifted).cast(RIMS_TYPE).alias("edges")
+    is_only = (F.col("is_only") & (F.col("is_ring") | (F.size(loops) == 1))).alias("is_only")
+    return paths.select(*kept, "is_ring", is_only, F.explode(loops).alias("loop")).select(
+        *kept, "is_ring", "is_only", F.arrays_zip(*shifted).cast(RIMS_TYPE).alias("edges")
     )
 
 

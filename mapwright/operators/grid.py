@@ -3,30 +3,54 @@
 This is the partition-based spatial merge join (Patel and DeWitt, 1996), with each pair kept only
 in the cell that holds the corner of its overlap (Dittrich and Seeger, 2000). Cells are fitted to
 the typical box. The rare box that dwarfs them is joined on a coarser grid instead of being copied
-to millions of cells, and crowded cells are split over several tasks.
+to millions of cells. A side that is measured to be small is broadcast; otherwise the cells that
+yield many pairs are split over several tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from mapwright.functions import geometry as G
 from mapwright.functions.boxes import Box
-from mapwright.operators.skew import balanced_join
-from mapwright.session import checkpoint, together
+from mapwright.operators.skew import BROADCAST_BYTES, balanced_join, lookup_join, row_bytes
+from mapwright.session import checkpoint, task_count, together
 
 # Sizes are powers of two, named by their exponent or "scale". A box may be 2**5 cells wide before
 # it moves to the next grid, whose cells are 2**3 times as wide.
 MAX_SPAN = 5
 GRID_STEP = 3
+# Only a side of at most so many rows is weighed for a broadcast.
+BROADCAST_ROWS = 50_000
+# If a cell of a broadcast side holds more rows than this, the other side is dealt out evenly.
+ROWS_PER_CELL = 32
+
+
+class Boxes(NamedTuple):
+    """One side of a join that is cheap to read again, with its count per SRID and scale."""
+
+    rows: DataFrame
+    sizes: list[Row]
+
+    @classmethod
+    def measure(cls, stored: DataFrame) -> Boxes:
+        sizes = stored.groupBy("srid", _scale().alias("scale")).agg(F.count("*").alias("n"))
+        return cls(stored, sizes.collect())
 
 
 def box_join(
-    left: DataFrame, right: DataFrame, by: Sequence[str] = (), cell_size: float | None = None
+    left: DataFrame | Boxes,
+    right: DataFrame | Boxes,
+    by: Sequence[str] = (),
+    cell_size: float | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Each pair of rows that agree in ``by`` and whose boxes share a point, exactly once.
 
@@ -34,8 +58,9 @@ def box_join(
     as ``left_box`` and ``right_box``; other names must differ between the sides. ``cell_size``
     overrides the fitted cells and never changes the result.
     """
+    spark = (left.rows if isinstance(left, Boxes) else left).sparkSession
     (left, left_sizes), (right, right_sizes) = together(
-        left.sparkSession, lambda: _measured(left), lambda: _measured(right)
+        spark, lambda: _measured(left), lambda: _measured(right)
     )
     srids = {size.srid for size in left_sizes + right_sizes}
     if len(srids) > 1:
@@ -45,12 +70,13 @@ def box_join(
     fitted = max((scale for scale in medians if scale is not None), default=0)
     finest = math.ceil(math.log2(cell_size)) if cell_size else fitted
     left_grids, right_grids = _grids_for(left_sizes, finest), _grids_for(right_sizes, finest)
-    pairs = balanced_join(
-        _in_cells(left, "left", left_grids, right_grids),
-        _in_cells(right, "right", right_grids, left_grids),
-        ["_column", "_row", "_grid", *by],
-        both_sides=True,
-    )
+    sides = [
+        partial(_in_cells, side="left", grids=left_grids, other_grids=right_grids),
+        partial(_in_cells, side="right", grids=right_grids, other_grids=left_grids),
+    ]
+    counts = [sum(size.n for size in sizes) for sizes in (left_sizes, right_sizes)]
+    keys = ["_column", "_row", "_grid", *by]
+    pairs = _join_cells([left, right], sides, counts, keys, broadcast_bytes)
 
     one, other = Box.of("left_box"), Box.of("right_box")
     overlap = one.overlap(other)
@@ -62,6 +88,47 @@ def box_join(
     ).drop("_column", "_row", "_grid", "_left_is_home", "_right_is_home")
 
 
+def may_have_neighbours(layer: DataFrame, key: str, reach: float, pile_size: float) -> DataFrame:
+    """The keys of all features that are within ``reach`` of another, and perhaps of a few more.
+
+    Where many start in one square of ``pile_size``, they are all taken without being paired.
+    """
+    box = Box.of("box")
+    boxes = checkpoint(layer.select(key, "geom.srid", G.bounds("geom").struct().alias("box")))
+    square = F.xxhash64(F.floor(box.xmin / pile_size), F.floor(box.ymin / pile_size))
+    placed = boxes.withColumn("_square", square)
+    piles = placed.groupBy("_square").count().where(F.col("count") > ROWS_PER_CELL)
+    placed = lookup_join(placed, piles, ["_square"], "left")
+    is_piled = F.col("count").isNotNull()
+    others = boxes.withColumnRenamed(key, "_other").withColumn("box", box.grown(reach).struct())
+    pairs = box_join(placed.where(~is_piled).select(*boxes.columns), Boxes.measure(others))
+    paired = pairs.where(F.col(key) != F.col("_other")).select(key).distinct()
+    return paired.union(placed.where(is_piled).select(key))
+
+
+def _join_cells(
+    rows: list[DataFrame],
+    in_cells: list[Callable[[DataFrame], DataFrame]],
+    counts: list[int],
+    keys: list[str],
+    broadcast_bytes: int,
+) -> DataFrame:
+    """Join two sides cell by cell, broadcasting the smaller if all its copies are small enough."""
+    small = counts.index(min(counts))
+    large, spark = 1 - small, rows[0].sparkSession
+    if counts[small] <= BROADCAST_ROWS:
+        cells = in_cells[small](rows[small].withColumn("_bytes", row_bytes()))
+        cells = cells.groupBy(*keys).agg(F.sum("_bytes").alias("size"), F.count("*").alias("n"))
+        size, fullest = cells.agg(F.sum("size"), F.max("n")).fillna(0).first()
+        if size <= broadcast_bytes:
+            if fullest > ROWS_PER_CELL or counts[large] <= BROADCAST_ROWS:
+                rows[large] = rows[large].repartition(task_count(spark))
+            sides = [copy(side) for copy, side in zip(in_cells, rows)]
+            sides[small] = F.broadcast(sides[small])
+            return sides[0].join(sides[1], keys)
+    return balanced_join(*(copy(side) for copy, side in zip(in_cells, rows)), keys, both_sides=True)
+
+
 def _scale() -> Column:
     """The scale of a row's box; null for a point."""
     return F.ceil(F.log2(Box.of("box").extent()))
@@ -71,11 +138,8 @@ def _cell(ordinate: Column) -> Column:
     return F.floor(ordinate / F.pow(2.0, "_grid"))
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, list[Row]]:
-    """The rows, checkpointed, and their count per SRID and scale."""
-    rows = checkpoint(rows)
-    sizes = rows.groupBy("srid", _scale().alias("scale")).agg(F.count("*").alias("n"))
-    return rows, sizes.collect()
+def _measured(side: DataFrame | Boxes) -> Boxes:
+    return side if isinstance(side, Boxes) else Boxes.measure(checkpoint(side))
 
 
 def _median_scale(sizes: list[Row]) -> int | None:

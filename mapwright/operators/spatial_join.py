@@ -16,14 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
+from mapwright.functions.arrays import let, smallest
 from mapwright.functions.boxes import Box
-from mapwright.functions.edges import Edge
+from mapwright.functions.edges import Edge, encloses
 from mapwright.operators import buffers
 from mapwright.operators.copies import distinct_positions
-from mapwright.operators.grid import box_join
-from mapwright.operators.layers import attributes, computed_once
+from mapwright.operators.grid import Boxes, box_join
+from mapwright.operators.layers import computed_once
 from mapwright.operators.linework import contacts_of, with_meeting
-from mapwright.operators.patches import band_winding, cut_into_patches, edge_runs, starts_in_patch
+from mapwright.operators.patches import (
+    PATCH_EDGES,
+    band_winding,
+    cut_into_patches,
+    edge_runs,
+    starts_in_patch,
+)
 from mapwright.operators.skew import balanced_join
 
 # A feature with many partners is large, so its pairs are spread sooner than plain rows would be.
@@ -82,18 +89,39 @@ def buffer_join(
     A buffer is a polygon with chords at its corners, so it is a little smaller than the true
     distance zone of ``distance_join``. ``outline`` tells whether a point on its edge counts.
     """
+    findings = _buffer_findings(points, buffer_patches(shapes, radius, by), radius, by)
+    return _pairs_where(findings, by, _is_in_buffer(radius, outline))
+
+
+def buffer_patches(shapes: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
+    """The shapes in the form that ``buffer_totals`` takes, which may be stored and used again."""
     buffers.check_radius(radius)
-    reach = radius + buffers.SEAM
-    patches = cut_into_patches(buffers.rim_loops(_packed(shapes, "_right", by)), reach)
-    rim, spot = Edge.columns(), Box.of("left_box")
-    winding = band_winding(rim, "band", spot.xmin, spot.ymin)
-    findings = buffers.with_corners(
-        box_join(_point_boxes(points, by), patches, by)
-        .select("*", F.inline_outer("edges"))
-        .where(rim.box().grown(reach).meets(spot) | (winding != 0))
+    loops = buffers.rim_loops(_packed(shapes, "_right", by))
+    is_whole = F.col("is_only") & (F.size("edges") <= PATCH_EDGES)
+    loops = loops.withColumn("is_whole", is_whole).drop("is_only")
+    return cut_into_patches(loops, radius + buffers.SEAM)
+
+
+def buffer_totals(
+    points: DataFrame, patches: DataFrame | Boxes, radius: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each point that lies in any buffer, with the summed ``copies`` of those buffers' shapes.
+
+    A shape of one patch is nearly always decided in the row where it meets the point, and is added
+    to the point's total on the spot. Only the other pairs are shuffled.
+    """
+    is_settled, copies = F.col("is_whole") & F.col("is_sure"), F.col("_right.copies")
+    pair = F.when(is_settled, None).otherwise(F.col("_right._number"))
+    total = F.coalesce(F.sum(F.when(is_settled, copies)), F.max(copies))
+    totals = (
+        _buffer_findings(points, patches, radius, by)
+        .groupBy("_left", *by, pair)
+        .agg(_is_in_buffer(radius, outline=True).alias("_matches"), total.alias("copies"))
+        .where("_matches")
+        .groupBy("_left", *by)
+        .agg(F.sum("copies").alias("copies"))
     )
-    is_close = F.bool_or(buffers.rim_covers(spot.xmin, spot.ymin, radius, outline))
-    return _pairs_where(findings, by, is_close | (F.sum(winding) > 0))
+    return totals.select(*by, "_left.*", "copies").drop("_number")
 
 
 def count_in_buffers(
@@ -104,16 +132,14 @@ def count_in_buffers(
     groups: Sequence[str] = (),
     distinct: bool = False,
 ) -> DataFrame:
-    """The ``count`` of ``buffer_join`` pairs per ``by`` and ``groups``, without listing copies.
+    """The ``count`` of ``buffer_join`` pairs per ``by`` and ``groups``, without listing them.
 
     ``shapes`` come from ``distinct_shapes``. With ``distinct``, a point counts at most once.
     """
     spots = distinct_positions(points, [*by, *groups])
-    pairs = buffer_join(spots, shapes, radius, by)
-    if distinct:
-        pairs = pairs.select(*attributes(spots), F.lit(1).alias("copies")).distinct()
-    count = F.coalesce(F.sum(F.col("points") * F.col("copies")), F.lit(0))
-    return pairs.groupBy(*by, *groups).agg(count.alias("count"))
+    totals = buffer_totals(spots, buffer_patches(shapes, radius, by), radius, by)
+    count = F.sum(F.col("points") * (1 if distinct else F.col("copies")))
+    return totals.groupBy(*by, *groups).agg(F.coalesce(count, F.lit(0)).alias("count"))
 
 
 def corridor_join(points: DataFrame, rims: DataFrame, radius: float) -> DataFrame:
@@ -171,6 +197,43 @@ def _point_boxes(points: DataFrame, by: Sequence[str]) -> DataFrame:
     return _packed(placed, "_left", by).withColumn("box", Box(x, y, x, y).struct()).drop("geom")
 
 
+def _buffer_findings(
+    points: DataFrame, patches: DataFrame | Boxes, radius: float, by: Sequence[str]
+) -> DataFrame:
+    """Each point with each patch that ``is_sure`` to cover it, and else with the rims that might.
+
+    The patch's box and first vertex settle most pairs, and plain distances most of the rest. Only
+    the thin band in which the chords run is left for the exact test.
+    """
+    reach, inner = radius + buffers.SEAM, radius * buffers.SURELY_COVERED
+    rim, spot, edges = Edge.columns(), Box.of("left_box"), F.col("edges")
+    x, y, start = spot.xmin, spot.ymin, Edge.of(edges[0])
+    pairs = box_join(_point_boxes(points, by), patches, by)
+    pairs = pairs.where(Box.of("right_box").grown(-radius).gap(spot) <= reach)
+    is_near_start = F.hypot(x - start.x1, y - start.y1) <= inner
+    pairs = computed_once(pairs, edges=F.when(~is_near_start, edges))
+
+    by_distance = let(
+        smallest(edges, lambda edge: Edge.of(edge).distance_to(x, y)),
+        lambda gap: F.when(gap <= inner, True).when(gap > reach + buffers.SEAM, False),
+    )
+    is_enclosed = F.col("band").isNotNull() & encloses(edges, x, y)
+    verdict = F.when(edges.isNull(), True).when(F.col("is_whole"), is_enclosed | by_distance)
+    is_sure, winding = F.col("is_sure"), band_winding(rim, "band", x, y)
+    return buffers.with_corners(
+        computed_once(pairs, is_sure=verdict)
+        .select("*", F.inline_outer(F.when(is_sure.isNull(), edges)))
+        .where(is_sure | rim.box().grown(reach).meets(spot) | (winding != 0))
+    )
+
+
+def _is_in_buffer(radius: float, outline: bool) -> Column:
+    """An aggregate over the ``_buffer_findings`` of a point and a shape."""
+    x, y, _, _ = Box.of("left_box")
+    is_close = F.coalesce("is_sure", buffers.rim_covers(x, y, radius, outline))
+    return F.bool_or(is_close) | (F.sum(band_winding(Edge.columns(), "band", x, y)) > 0)
+
+
 def _edge_pairs(left: DataFrame, right: DataFrame, reach: float, by: Sequence[str]) -> DataFrame:
     """Each left ``edge`` with each right ``other`` that is near it or adds to its ``winding``.
 

@@ -11,7 +11,8 @@ from mapwright.operators.clustering import density_clusters
 from mapwright.operators.copies import distinct_positions, distinct_shapes
 from mapwright.operators.nearest import nearest_join
 from mapwright.operators.spatial_join import (
-    buffer_join,
+    buffer_patches,
+    buffer_totals,
     count_in_buffers,
     distance_join,
     intersects_join,
@@ -58,7 +59,7 @@ def pois_near_parks(
     """Per type, all points of interest and those with a park nearby, each point counted once."""
     spots = checkpoint(distinct_positions(pois(spark, data_dir), ["poi_type"]))
     parks = features(spark, data_dir, "land_use").where(F.col("kind") == kind)
-    near = buffer_join(spots, parks.select("geom").distinct(), radius).distinct()
+    near = buffer_totals(spots, buffer_patches(distinct_shapes(parks, "gid"), radius), radius)
     return (
         spots.select("poi_type", F.col("points").alias("all"), F.lit(0).alias("near"))
         .union(near.select("poi_type", F.lit(0), "points"))
