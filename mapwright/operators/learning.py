@@ -13,9 +13,12 @@ from mapwright.session import checkpoint
 
 Centre = tuple[float, float]
 
-SEED_CANDIDATES = 64
+# Each seed is the best of so many positions, which are drawn afresh from all of them.
+DRAWS_PER_SEED = 12
+# Fitting ends once a step lowers the summed squared distance by less than this share.
+LEAST_GAIN = 0.002
 # Centres are rounded, so the order in which partial sums arrive does not show in them.
-CENTRE_PLACES = 6
+CENTRE_PLACES = 9
 
 
 def fit_centres(points: DataFrame, x: str, y: str, count: int, tolerance: float) -> list[Centre]:
@@ -26,19 +29,22 @@ def fit_centres(points: DataFrame, x: str, y: str, count: int, tolerance: float)
     spots = checkpoint(points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).count())
     centres = _seeds(spots, count)
     x, y, weight = F.col("x"), F.col("y"), F.col("count")
-    mean = F.struct(*(F.sum(axis * weight) / F.sum(weight) for axis in (x, y)))
+    mean = F.struct(*(F.sum(axis * weight) / F.sum(weight) for axis in (x, y))).alias("mean")
+    error = F.sum(weight * F.col("nearest.distance") ** 2).alias("error")
     while centres:
-        nearest = nearest_centre("x", "y", centres)
-        means = dict(spots.groupBy(nearest["zone"]).agg(mean).collect())
-        empty = [zone for zone in range(len(centres)) if zone not in means]
-        if empty:
-            centres[empty[0]] = tuple(spots.orderBy(nearest.desc(), x, y).select(x, y).first())
-        elif all(math.dist(means[zone], centres[zone]) <= tolerance for zone in means):
+        assigned = spots.withColumn("nearest", nearest_centre("x", "y", centres))
+        found = assigned.groupBy("nearest.zone").agg(mean, F.sum(weight).alias("weight"), error)
+        zones = sorted(found.collect())
+        if len(zones) < len(centres):
+            empty = min(set(range(len(centres))) - {zone.zone for zone in zones})
+            centres[empty] = tuple(assigned.orderBy(F.desc("nearest"), x, y).select(x, y).first())
+            continue
+        means = [tuple(round(value, CENTRE_PLACES) for value in zone.mean) for zone in zones]
+        moves = list(map(math.dist, means, centres))
+        gain = sum(zone.weight * move**2 for zone, move in zip(zones, moves))
+        if max(moves) <= tolerance and gain <= LEAST_GAIN * sum(zone.error for zone in zones):
             break
-        else:
-            centres = [
-                tuple(round(v, CENTRE_PLACES) for v in means[zone]) for zone in sorted(means)
-            ]
+        centres = means
     return centres
 
 
@@ -53,12 +59,24 @@ def nearest_centre(x: str, y: str, centres: Sequence[Centre]) -> Column:
 
 
 def _seeds(spots: DataFrame, count: int) -> list[Centre]:
-    """Starting centres that lie far apart, picked from a few candidates in hash order."""
-    drawn = spots.orderBy(F.xxhash64("x", "y")).limit(max(count, SEED_CANDIDATES)).collect()
-    candidates = [(spot.x, spot.y) for spot in drawn]
-    seeds = candidates[:1]
-    while len(seeds) < min(count, len(candidates)):
-        seeds.append(max(candidates, key=lambda spot: min(math.dist(spot, s) for s in seeds)))
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over all positions, with hashes for dice.
+
+    Positions are drawn in proportion to their squared distance from the seeds so far, so a few
+    remote ones are found as surely as a large crowd. The draw that helps most becomes a seed.
+    """
+    seeds: list[Centre] = []
+    while len(seeds) < count:
+        gap = nearest_centre("x", "y", seeds)["distance"] ** 2 if seeds else F.lit(None)
+        rated = spots.withColumn("gap", gap.cast("double"))
+        chance = F.col("count") * F.coalesce("gap", F.lit(1.0))
+        uniform = (F.shiftrightunsigned(F.xxhash64("x", "y", F.lit(len(seeds))), 11) + 1) / 2.0**53
+        race = rated.where(chance > 0).orderBy(-F.log(uniform) / chance, "x", "y")
+        drawn = [(spot.x, spot.y) for spot in race.limit(DRAWS_PER_SEED).collect()]
+        if not drawn:
+            break
+        errors = (f"sum(count * least(gap, pow(hypot(x - {x}D, y - {y}D), 2)))" for x, y in drawn)
+        left = [float(f"{error:.9g}") for error in rated.selectExpr(*errors).first()]
+        seeds.append(drawn[left.index(min(left))])
     return seeds
 
 

@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,20 @@ def test_repeated_lines_are_found_across_blocks(spark):
 def test_fewer_positions_than_centres_give_one_centre_each(spark):
     points = spark.range(900).selectExpr("double(id % 3) AS x", "0D AS y")
     assert sorted(fit_centres(points, "x", "y", 8, 0.1)) == [(0, 0), (1, 0), (2, 0)]
+
+
+@pytest.mark.parametrize("crowd", ["square and strays", "bell and strays", "tight bell"])
+def test_centres_serve_a_crowd_and_its_few_remote_points(spark, crowd):
+    dice, strays = np.random.default_rng(3), [(40, 0), (-40, 0), (0, 40), (0, -40)]
+    spots = {
+        "square and strays": np.vstack([dice.uniform(-0.5, 0.5, (5000, 2)), strays]),
+        "bell and strays": np.vstack([dice.normal(0, 0.4, (5000, 2)), strays]),
+        "tight bell": dice.normal(0, 0.3, (2000, 2)),
+    }[crowd]
+    centres = fit_centres(spark.createDataFrame(spots, ["x", "y"]), "x", "y", 8, 0.4)
+    error = np.square(spots[:, None] - centres).sum(axis=2).min(axis=1).sum()
+    assert error <= 0.25 * np.square(spots - spots.mean(axis=0)).sum()
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert fit_centres(other.createDataFrame(spots[::-1], ["x", "y"]), "x", "y", 8, 0.4) == centres
