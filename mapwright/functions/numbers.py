@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mapwright.functions.arrays import first, let
+from mapwright.functions.arrays import first, let, let_all
 from mapwright.functions.names import takes_name
 
 # A decimal number with an optional sign and exponent; neither NaN nor infinity.
@@ -49,16 +49,21 @@ def _spelled_out(size: Column) -> Column:
     """Plain digits for a positive number that Spark would print with an exponent."""
     attempts = F.transform(
         F.sequence(F.lit(0), F.lit(16)),
-        lambda places: F.printf(F.concat(F.lit("%."), places.cast("string"), F.lit("e")), size),
+        lambda places: F.printf(F.concat(F.lit("%."), places.cast("string"), F.lit("E")), size),
     )
+    searched = first(F.filter(attempts, lambda text: text.cast("double") == size))
+    # Spark's own digits are the shortest in this range. Beyond it they now and then are not.
+    shortest = F.when(size.between(1, 1e15), size.cast("string")).otherwise(searched)
 
     def expand(text: Column) -> Column:
-        digits = F.replace(F.substring_index(text, "e", 1), F.lit("."))
-        whole = F.substring_index(text, "e", -1).cast("int") + 1
+        digits = F.replace(F.substring_index(text, "E", 1), F.lit("."))
+        return let_all([digits, F.substring_index(text, "E", -1).cast("int") + 1], place_point)
+
+    def place_point(digits: Column, whole: Column) -> Column:
         return (
             F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
             .when(whole >= F.length(digits), F.rpad(digits, whole, "0"))
             .otherwise(F.overlay(digits, F.lit("."), whole + 1, 0))
         )
 
-    return let(first(F.filter(attempts, lambda text: text.cast("double") == size)), expand)
+    return let(shortest, expand)

@@ -24,9 +24,11 @@ def line_intersections(left: DataFrame, right: DataFrame, by: Sequence[str] = ()
     contacts = contact_join(left.withColumn("_srid", F.col("geom.srid")), right, by)
     keys = contacts.drop("contact").columns
     contact, is_point = F.col("contact"), Edge.of("contact").is_point()
-    shared = contacts.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.when(~is_point, contact))).alias("stretches"),
-        F.sort_array(F.collect_list(F.when(is_point, contact))).alias("points"),
+    shared = checkpoint(
+        contacts.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.when(~is_point, contact))).alias("stretches"),
+            F.sort_array(F.collect_list(F.when(is_point, contact))).alias("points"),
+        )
     )
 
     def is_isolated(point: Column) -> Column:
@@ -35,9 +37,18 @@ def line_intersections(left: DataFrame, right: DataFrame, by: Sequence[str] = ()
         noise = RELATIVE_NOISE * F.greatest(F.abs(x), F.abs(y))
         return F.forall("stretches", lambda stretch: Edge.of(stretch).distance_to(x, y) > noise)
 
+    def as_part(point: Column) -> Column:
+        return G.make_part(G.POINT, F.array(point["x1"]), F.array(point["y1"]))
+
     edges = F.concat("stretches", F.filter("points", is_isolated))
-    geom = G.from_parts("parts", F.col("_srid"))
-    return dissolve_edges(shared, keys, edges).withColumn("geom", geom).drop("parts", "_srid")
+    # Most pairs only cross, and distinct points need no dissolving.
+    has_stretch, points = F.size("stretches") > 0, F.transform("points", as_part)
+    return (
+        dissolve_edges(shared.where(has_stretch), keys, edges)
+        .union(shared.where(~has_stretch).select(*keys, points))
+        .withColumn("geom", G.from_parts("parts", F.col("_srid")))
+        .drop("parts", "_srid")
+    )
 
 
 def clipped_lengths(lines: DataFrame, polygons: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,14 +104,20 @@ def _with_sewn_path(rows: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def entry_order(rows_of_ends: pa.Array) -> pa.Array:
-        return pa.array(map(_entry_order, rows_of_ends.to_pylist()), pa.list_(pa.int32()))
+        orders = map(_entry_order, rows_of_ends.drop_null().to_pylist())
+        is_given = np.array(rows_of_ends.is_valid())
+        places = pa.array(np.cumsum(is_given) - 1, mask=~is_given)
+        return pa.array(orders, pa.list_(pa.int32())).take(places)
 
     def stretch(entry: Column, index: Column) -> Column:
         path = F.col("pieces")[F.shiftright(entry, 1)]["path"]
         directed = F.when(entry % 2 == 0, path).otherwise(F.reverse(path))
         return F.when(index == 0, directed).otherwise(rest(directed))
 
-    ordered = computed_once(rows, _entries=entry_order(F.flatten("pieces.ends")))
+    # A single piece needs no ordering, and costs Python no more than a null.
+    is_single = F.size("pieces") == 1
+    entries = entry_order(F.when(~is_single, F.flatten("pieces.ends")))
+    ordered = computed_once(rows, _entries=F.when(is_single, F.lit([0])).otherwise(entries))
     return computed_once(ordered, path=flat_map(F.col("_entries"), stretch)).drop("_entries")
 
 
