@@ -1,7 +1,8 @@
 """Validate, deduplicate and type the lines of customer files.
 
 Lines come with their ``feed``, ``line_no``, ``line`` and a ``period`` that numbers the files of a
-feed consecutively. Line 1 is a file's header. Texts are always compared verbatim.
+feed consecutively. Line 1 is a file's header; lines that bring its text along as ``header`` are
+spared a join with it. Texts are always compared verbatim.
 """
 
 from __future__ import annotations
@@ -40,9 +41,6 @@ def with_status(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
     goes on to meet the others, so even a line that fills a third of a feed overloads no task.
     """
     line, period, is_header = F.col("line"), F.col("period"), F.col("line_no") == 1
-    headers = lines.where(is_header).select(
-        "feed", "period", text.field_count(line).alias("_width")
-    )
     block = F.when(is_header, -1).otherwise(F.abs(F.floor(F.col("line_no") / lines_per_block)))
     copies = Window.partitionBy("line", "feed", "_block").orderBy("period", "line_no")
     last_seen = F.lag("period").over(copies)
@@ -55,13 +53,43 @@ def with_status(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
         .otherwise("new")
     )
     return (
-        lookup_join(lines, headers, ["feed", "period"], "left")
+        _with_width(lines)
         .withColumn("_block", block)
         .withColumn("_block", F.when(~is_first_of_block, F.col("_block")))
-        .select(*lines.columns, status.alias("status"))
+        .select(*lines.drop("header").columns, status.alias("status"))
     )
 
 
+def new_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Just the lines that ``with_status`` marks 'new', found with a single aggregation.
+
+    ``wanted`` is a test on the columns of ``with_customer``. It gives the same answer for all
+    copies of a line, so the lines that fail it are dropped before the shuffle.
+    """
+    data = _with_width(lines).where(F.col("line_no") != 1)
+    if wanted is not None:
+        data = with_customer(data, F.col("line")).where(wanted).select(*data.columns)
+    # Each line stands for itself in its own file, if it is valid there, and as known in the next.
+    is_own, is_valid = F.col("_is_own"), text.is_valid("line", F.col("_width"))
+    roles = F.when(is_valid, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        data.withColumn("_is_own", F.explode_outer(roles))
+        .groupBy("line", "feed", (F.col("period") + (~is_own).cast("int")).alias("period"))
+        .agg(F.min("line_no").alias("line_no"), F.bool_and(is_own).alias("_is_own"))
+        .where(is_own)
+        .drop("_is_own")
+    )
+
+
+def _with_width(lines: DataFrame) -> DataFrame:
+    """Add the number of fields in each line's header, as ``_width``."""
+    if "header" in lines.columns:
+        return lines.withColumn("_width", text.field_count("header")).drop("header")
+    headers = lines.where(F.col("line_no") == 1)
+    widths = headers.select("feed", "period", text.field_count("line").alias("_width"))
+    return lookup_join(lines, widths, ["feed", "period"], "left")
+
+
 def with_typed_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the five customer columns from an array of raw ``fields``.
 

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.functions import customer_lines, geodesic
 from mapwright.functions.numbers import COORDINATE_TYPE
-from mapwright.operators.feed_cleaning import radius_search
 from mapwright.operators.learning import fit_centres, nearest_centre
 from mapwright.plans import feeds
 from mapwright.session import checkpoint
-from mapwright.sources.store import COMPRESSED_CSV, Store, Table
+from mapwright.sources.store import COMPRESSED_CSV, PARQUET, KeyedTable, Store
 from mapwright.sources.tables import read_table
 
 CURRENT_CUSTOMERS = (
@@ -30,13 +30,6 @@ CENTRE_TOLERANCE_KM = 0.4
 SKETCH_BITS = 14
 
 
-def export_nearby(store: Store, nearby: DataFrame) -> DataFrame:
-    """Store the nearby customers, export that table as compressed CSV, and return it."""
-    stored = store.save("nearby_customers", lambda: nearby)
-    store.table("nearby_customers_csv", form=COMPRESSED_CSV).replace(stored)
-    return stored
-
-
 def nearby_customers(
     spark: SparkSession,
     data_dir: str,
@@ -51,8 +44,10 @@ def nearby_customers(
     Without ``refresh``, a table that an earlier run stored is kept and exported as it is.
     """
     store = Store(spark, output, resume=not refresh)
-    nearby = radius_search(feeds.loaded_customers(spark, data_dir), lon, lat, metres)
-    return export_nearby(store, nearby.select(*feeds.FILE, *feeds.NAMES))
+    search = partial(feeds.customers_within, spark, data_dir, lon, lat, metres)
+    stored = store.save("nearby_customers", lambda: search().select(*feeds.FILE, *feeds.NAMES))
+    store.table("nearby_customers_csv", form=COMPRESSED_CSV).replace(stored)
+    return stored
 
 
 def geodesic_distance(
@@ -63,10 +58,19 @@ def geodesic_distance(
     return feeds.loaded_customers(spark, data_dir).select(*feeds.LINE, distance.alias("distance_m"))
 
 
-def merge_month(table: Table, customers: DataFrame, month: date) -> None:
-    """Merge one month's customers into a ``CURRENT_CUSTOMERS`` table, unless that was done before.
+def current_customers(store: Store) -> KeyedTable:
+    """The table with one row per feed and address. The latest month and line give its details."""
+    details = ["last_month", "line_no", *feeds.NAMES, "lat", "lon"]
+    latest = F.max(F.struct(*details))
+    merge = {name: latest[name] for name in details}
+    merge |= {"first_month": F.min("first_month"), "versions": F.sum("versions")}
+    return store.keyed_table("current_customers", CURRENT_CUSTOMERS, ["email_key", "feed"], merge)
+
+
+def merge_month(table: KeyedTable, customers: DataFrame, month: date) -> None:
+    """Merge one month's customers into ``current_customers``, unless that was done before.
 
-    The latest month and line win, so months may be merged in any order.
+    Only that month's rows are written, and months may come in any order.
     """
     incoming = customers.where(F.col("feed_month") == month).withColumns(
         {
@@ -76,17 +80,7 @@ def merge_month(table: Table, customers: DataFrame, month: date) -> None:
             "versions": F.lit(1),
         }
     )
-    stored = table.read()
-    merged = (
-        stored.union(incoming.select(*stored.columns))
-        .groupBy("email_key", "feed")
-        .agg(
-            F.max(F.struct("last_month", "line_no", *feeds.NAMES, "lat", "lon")).alias("latest"),
-            F.min("first_month").alias("first_month"),
-            F.sum("versions").alias("versions"),
-        )
-    )
-    table.replace(merged.select("*", "latest.*"), tag=month.isoformat())
+    table.upsert(incoming, revision=int(f"{month:%Y%m%d}"))
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,8 +88,11 @@ def customer_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
 
     The latest month is then offered again, as after a repeated delivery, which has no effect.
     """
-    customers = checkpoint(feeds.loaded_customers(spark, data_dir).drop("position"))
-    table = Store(spark, output).table("current_customers", CURRENT_CUSTOMERS)
+    store = Store(spark, output)
+    loaded = feeds.loaded_customers(spark, data_dir).drop("position")
+    # With a folder for each month, a merge also reads no more than its own rows.
+    by_month = store.table("monthly_customers", form=PARQUET._replace(partition_by=["feed_month"]))
+    customers, table = by_month.replace(loaded), current_customers(store)
     months = feeds.months_of(customers)
     for month in months + months[-1:]:
         merge_month(table, customers, month)
@@ -122,7 +119,7 @@ def approx_feed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_catchments(spark: SparkSession, data_dir: str, zones: int = 8) -> DataFrame:
     """Divide the nearby customers into compact service zones, on a plane around the centre."""
-    nearby = feeds.near_centre(feeds.loaded_customers(spark, data_dir))
+    nearby = feeds.customers_within(spark, data_dir)
     placed = checkpoint(
         nearby.select(
             *feeds.LINE,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import logging
+from contextlib import suppress
 from datetime import datetime
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +14,12 @@ from mapwright.functions.numbers import COORDINATE_TYPE
 from mapwright.operators import feed_cleaning
 from mapwright.operators.skew import lookup_join
 from mapwright.plans import feeds
-from mapwright.plans.customers import export_nearby
 from mapwright.session import checkpoint, together
 from mapwright.sources.deliveries import delivered_files, delivered_lines
-from mapwright.sources.store import Store
+from mapwright.sources.step_log import StepLog
+from mapwright.sources.store import COMPRESSED_CSV, Format, Store
 from mapwright.sources.text_files import unpack_archives
 
-log = logging.getLogger(__name__)
-
 NEW_FILE, OLD_FILE = "customers_new.zip", "customers_old.csv"
 
 STRICT_TABLE = (
@@ -37,10 +36,10 @@ def archive_problem() -> Column:
 
 def zip_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numbered lines of every CSV member of every archive; unreadable ones are quarantined."""
-    archives, lines = unpack_archives(delivered_files(spark, data_dir, ".zip"))
-    unreadable = archives.where(F.col("problem").isNotNull()).select("file_path", "problem")
+    unpacked = unpack_archives(delivered_files(spark, data_dir, ".zip"))
+    unreadable = unpacked.archives.select("file_path", "problem").dropna()
     Store(spark, output).table("archive_quarantine").replace(unreadable)
-    return lines
+    return unpacked.lines()
 
 
 def line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,33 +82,77 @@ def csv_load_strict(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.table("customer_records", STRICT_TABLE).replace(accepted)
 
 
-def read_feed_folders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Every ``feed`` with its ``problem``, if any, and the lines of the feeds that have none.
+def read_feed_folders(
+    spark: SparkSession, data_dir: str, log: StepLog
+) -> tuple[DataFrame, DataFrame]:
+    """Every ``feed`` whose files are there and readable, and their lines; the others are logged.
 
     The previous file is period 0 and the new one period 1.
     """
-    path, pattern = F.col("file_path"), r"(?s)\Afeeds/([^/]+)/(.+)"
+    path, pattern, reason = F.col("file_path"), r"(?s)\Afeeds/([^/]+)/(.+)", F.col("reason")
     feed = F.regexp_extract(path, pattern, 1).alias("feed")
     name = F.regexp_extract(path, pattern, 2)
-    files = delivered_files(spark, data_dir)
-    archives, new_lines = unpack_archives(files.where(path.endswith(NEW_FILE) & (name == NEW_FILE)))
-    old_lines = delivered_lines(spark, data_dir, OLD_FILE).where(name == OLD_FILE)
+    files = delivered_files(spark, data_dir).where(path.rlike(pattern))
 
     missing = (F.when(~F.bool_or(name == own), f"{own} is missing") for own in (NEW_FILE, OLD_FILE))
-    folders = (
-        files.where(path.rlike(pattern)).groupBy(feed).agg(F.coalesce(*missing).alias("missing"))
-    )
-    outcomes = checkpoint(
-        folders.join(archives.select(feed, archive_problem().alias("problem")), "feed", "left")
-        .select("feed", F.coalesce("missing", "problem").alias("problem"))
-    )
+    found = F.count_if(name.isin(NEW_FILE, OLD_FILE)).alias("n_rows")
+    folders = files.groupBy(feed).agg(found, F.coalesce(*missing).alias("reason"))
+    log.record(folders, fetch=folders)
+
+    fetched = folders.where(reason.isNull()).select("feed")
+    new_files = files.where(path.endswith(NEW_FILE) & (name == NEW_FILE))
+    with log.attempt("unzip", fetched):
+        archives, new_lines = unpack_archives(new_files)
+        problems = archives.select(feed, archive_problem().alias("reason"))
+        outcomes = checkpoint(fetched.join(problems, "feed"))
+    data_lines = new_lines.groupBy(feed).agg((F.max("line_no") - 1).alias("n_rows"))
+    log.record(outcomes, unzip=outcomes.join(data_lines, "feed", "left"))
+
+    # Only the texts of the previous file matter, not whether they were valid.
+    old_lines = delivered_lines(spark, data_dir, OLD_FILE).where(name == OLD_FILE)
     old_lines, new_lines = (
-        lines.select(feed, F.lit(period).alias("period"), "line_no", "line")
-        for period, lines in enumerate((old_lines, new_lines))
+        lines.select(feed, F.lit(period).alias("period"), "line_no", "line", "header")
+        for period, lines in enumerate((old_lines.withColumn("header", F.lit(None)), new_lines))
     )
-    failed = outcomes.where(F.col("problem").isNotNull()).select("feed")
-    lines = lookup_join(old_lines.union(new_lines), failed, ["feed"], "left_anti")
-    return outcomes, checkpoint(lines)
+    sound = outcomes.where(reason.isNull()).select("feed")
+    return sound, lookup_join(old_lines.union(new_lines), sound, ["feed"], "left_semi")
+
+
+def run_feeds(store: Store, data_dir: str, run_time: datetime, export: Format) -> DataFrame:
+    """The steps of ``customer_feed_run``, with the nearby customers exported in this format."""
+    spark, status = store.spark, F.col("status")
+    with StepLog(store) as log:
+        sound, lines = read_feed_folders(spark, data_dir, log)
+        with log.attempt("validate", sound):
+            marked = feed_cleaning.with_status(lines).where(F.col("period") == 1)
+            typed = checkpoint(feed_cleaning.with_new_customer(marked))
+        valid, new = typed.where(status.isin("known", "new")), typed.where(status == "new")
+        log.record(sound, validate=valid, subtract=new)
+
+        table = store.table("customers", f"feed string, {feeds.CUSTOMER_COLUMNS}")
+        rejects = feed_cleaning.rejects(typed, ["feed", "line_no"])
+        with log.attempt("load", sound):
+            customers, _ = together(
+                spark,
+                lambda: table.replace(typed.where("is_loadable")),
+                lambda: store.table(feeds.rejects_name(run_time)).replace(rejects),
+            )
+        log.record(sound, load=customers)
+
+        counts = sound.join(feed_cleaning.line_counts(typed, ["feed"]), "feed", "left").fillna(0)
+        with log.attempt("report", sound):
+            report = feeds.store_report(store, counts, ["feed"], run_time)
+        log.record(sound, report=report)
+
+        nearby = feeds.near_centre(customers).select("feed", *feeds.NAMES)
+        with log.attempt("search", sound):
+            nearby = store.table("nearby_customers").replace(nearby)
+        log.record(sound, search=nearby)
+
+        with log.attempt("export", sound):
+            exported = store.table("nearby_customers_csv", form=export).replace(nearby)
+        log.record(sound, export=exported)
+    return nearby
 
 
 def customer_feed_run(
@@ -121,40 +164,24 @@ def customer_feed_run(
     """The whole customer job, from delivered files to the export of nearby customers.
 
     Each feed is unpacked, validated, deduplicated and reduced to the lines that its previous file
-    lacks. Rejects, customers, a report and a log are stored. A failed feed does not stop the rest.
+    lacks. Rejects, customers and a report are replaced, and each step is added to 'step_log' as it
+    ends. A failed feed does not stop the rest.
     """
-    store, steps = Store(spark, output), []
-
-    def done(step: str) -> None:
-        steps.append(step)
-        log.info("%s - %s", datetime.now().strftime(feeds.TIME_STAMP), step)
-
-    outcomes, lines = read_feed_folders(spark, data_dir)
-    done("unpacked the archives and read the previous files")
-    marked = feed_cleaning.with_status(lines).where(F.col("period") == 1)
-    typed = checkpoint(feed_cleaning.with_new_customer(marked))
-    done("validated and deduplicated the lines")
-
-    has_failed = F.col("problem").isNotNull()
-    counts = feed_cleaning.line_counts(typed, ["feed"])
-    counts = outcomes.where(~has_failed).select("feed").join(counts, "feed", "left").fillna(0)
-    rejects = feed_cleaning.rejects(typed, ["feed", "line_no"])
-    table = store.table("customers", f"feed string, {feeds.CUSTOMER_COLUMNS}")
-    customers, _, _ = together(
-        spark,
-        lambda: table.replace(typed.where("is_loadable")),
-        lambda: store.table(feeds.rejects_name(run_time)).replace(rejects),
-        lambda: feeds.store_report(store, counts, ["feed"], run_time),
-    )
-    done("stored the customers, rejects and report")
-    nearby = export_nearby(store, feeds.near_centre(customers).select("feed", *feeds.NAMES))
-    done("stored and exported the nearby customers")
-
-    progress = spark.range(1).select(F.lit(None).alias("feed"), F.explode(F.lit(steps)))
-    entries = outcomes.where(has_failed).toDF("feed", "message").union(progress)
-    stamp = F.lit(run_time.strftime(feeds.TIME_STAMP)).alias("run_stamp")
-    store.table(f"log_{run_time:{feeds.DATE_STAMP}}").replace(entries.select(stamp, "*"))
-    return nearby
+    return run_feeds(Store(spark, output), data_dir, run_time, COMPRESSED_CSV)
+
+
+def customer_feed_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A recovery drill for ``customer_feed_run``, with the stored log of each feed as its result.
+
+    The first run is given an export format that cannot be written, and ends with that error. The
+    second repeats every step and finishes.
+    """
+    store = Store(spark, output)
+    unwritable = COMPRESSED_CSV._replace(write_options={"compression": "unavailable"})
+    with suppress(IllegalArgumentException):
+        run_feeds(store, data_dir, feeds.RUN_TIME, unwritable)
+    customer_feed_run(spark, data_dir, store.folder)
+    return StepLog(store).table.read().drop("reason", "logged_at")
 
 
-JOBS = (zip_ingest, line_scan, csv_load_strict, customer_feed_run)
+JOBS = (zip_ingest, line_scan, csv_load_strict, customer_feed_run, customer_feed_log)

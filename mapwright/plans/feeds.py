@@ -6,11 +6,11 @@ from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.functions.customer_lines import FIELDS
-from mapwright.functions.geodesic import GEOGRAPHY_TYPE
+from mapwright.functions.geodesic import GEOGRAPHY_TYPE, may_be_within
 from mapwright.functions.numbers import COORDINATE_TYPE
 from mapwright.operators import feed_cleaning
 from mapwright.session import checkpoint, together
@@ -38,23 +38,38 @@ DATE_STAMP, TIME_STAMP, REPORT_NAME = "%m%d%Y", "%Y%m%d%H%M%S", "CUSTOMERS_LOAD_
 
 def mark_monthly(lines: DataFrame) -> DataFrame:
     """Add each line's ``status``, judged against the feed's previous calendar month."""
-    periods = lines.select(
-        *LINE, "line", F.expr("12 * year(feed_month) + month(feed_month) AS period")
-    )
-    return feed_cleaning.with_status(periods).drop("period")
+    return feed_cleaning.with_status(_with_period(lines)).drop("period")
+
+
+def _with_period(lines: DataFrame) -> DataFrame:
+    months = 12 * F.year("feed_month") + F.month("feed_month") - 1
+    return lines.select(*LINE, "line", months.alias("period"))
 
 
 def _marked(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_monthly(read_table(spark, data_dir, "feed_lines"))
 
 
-def loaded_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers of all months' new and loadable lines."""
-    new_lines = _marked(spark, data_dir).where(F.col("status") == "new")
-    typed = feed_cleaning.with_customer(new_lines, F.col("line"))
+def loaded_customers(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:
+    """The customers of all months' new and loadable lines, or only the ``wanted`` among them."""
+    lines = feed_cleaning.new_lines(_with_period(read_table(spark, data_dir, "feed_lines")), wanted)
+    lines = lines.withColumn("feed_month", F.expr("make_date(period div 12, period % 12 + 1, 1)"))
+    typed = feed_cleaning.with_customer(lines, F.col("line"))
     return typed.where("is_loadable").select(*LINE, *FIELDS, "position")
 
 
+def customers_within(
+    spark: SparkSession,
+    data_dir: str,
+    lon: float = CENTRE_LON,
+    lat: float = CENTRE_LAT,
+    metres: float = SEARCH_METRES,
+) -> DataFrame:
+    """The loaded customers near a centre. Lines from farther away are never shuffled."""
+    likely = loaded_customers(spark, data_dir, may_be_within("position", lon, lat, metres))
+    return feed_cleaning.radius_search(likely, lon, lat, metres)
+
+
 def near_centre(customers: DataFrame) -> DataFrame:
     """The customers within the search radius, with their ``distance_m``."""
     return feed_cleaning.radius_search(customers, CENTRE_LON, CENTRE_LAT, SEARCH_METRES)

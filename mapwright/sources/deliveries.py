@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mapwright.operators.skew import lookup_join
 from mapwright.session import checkpoint
-from mapwright.sources.filesystem import Location, literal_pattern
+from mapwright.sources.filesystem import Location, listed_files, literal_pattern
 from mapwright.sources.tables import read_table
 from mapwright.sources.text_files import file_lines
 
@@ -32,7 +29,7 @@ def delivered_lines(spark: SparkSession, data_dir: str, suffix: str) -> DataFram
     if _is_table(spark, data_dir):
         return file_lines(delivered_files(spark, data_dir, suffix))
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", lineSep="\n")
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = _unescaped("_metadata.file_path")
     lines = checkpoint(
         reader.text(literal_pattern(data_dir)).select(
             _below(_root(spark, data_dir), path).alias("file_path"),
@@ -50,6 +47,17 @@ def delivered_lines(spark: SparkSession, data_dir: str, suffix: str) -> DataFram
     return numbered.selectExpr("file_path", "number + shift AS line_no", "line")
 
 
+def input_version(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A digest of the names, sizes and times of the delivered files and of these tables' files."""
+    inputs = ["source_files.parquet"] if _is_table(spark, data_dir) else ["feeds", "maps"]
+    inputs += [f"{table}.parquet" for table in tables]
+    names = filter(Location(spark, data_dir).exists, inputs)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([literal_pattern(f"{data_dir}/{name}") for name in names])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(digest)).first()[0] or "0"
+
+
 def _is_table(spark: SparkSession, data_dir: str) -> bool:
     return Location(spark, data_dir).exists("source_files.parquet")
 
@@ -58,6 +66,10 @@ def _root(spark: SparkSession, data_dir: str) -> str:
     return f"{Location(spark, data_dir).absolute()}/"
 
 
+def _unescaped(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _below(root: str, path: Column) -> Column:
     return F.substr(path, F.instr(path, root) + len(root))
 
@@ -71,7 +83,6 @@ def _whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "content",
     )
     # Spark lists files without bytes but reads no row for them; to a job, empty is not missing.
-    paths = [unquote(uri).partition(root)[2] for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    listed = listed_files(scan).select(_below(root, _unescaped("uri")).alias("file_path"))
     empty = listed.join(files, "file_path", "left_anti").withColumn("content", F.lit(b""))
     return files.unionByName(empty, allowMissingColumns=True)

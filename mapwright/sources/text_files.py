@@ -21,12 +21,13 @@ from typing import BinaryIO, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapwright.operators.skew import lookup_join
 from mapwright.session import checkpoint, task_count
 from mapwright.sources.decoding import decode_rows
 
 BLOCK_BYTES = 2**18
 
-_BLOCKS = "file_path string, member string, first_line bigint, text string"
+_BLOCKS = "file_path string, member string, header string, first_line bigint, text string"
 # What the standard library raises for an archive that is damaged, encrypted or of an unknown kind.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -43,8 +44,13 @@ _DAMAGE = (
 class Unpacked(NamedTuple):
     # file_path, the number of csv_members, and the problem if the archive is unreadable
     archives: DataFrame
-    # file_path, member, line_no, line
-    lines: DataFrame
+    # file_path, member, line_no, line and header, also from the readable start of a damaged archive
+    raw_lines: DataFrame
+
+    def lines(self) -> DataFrame:
+        """``file_path``, ``member``, ``line_no`` and ``line`` of the archives that are readable."""
+        damaged = self.archives.where(F.col("problem").isNotNull()).select("file_path")
+        return lookup_join(self.raw_lines.drop("header"), damaged, ["file_path"], "left_anti")
 
 
 def file_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -54,24 +60,19 @@ def file_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         for block in _blocks(io.BytesIO(content), block_bytes):
             yield {"file_path": file_path, **block}
 
-    return _lines(decode_rows(files.select("file_path", "content"), read, _BLOCKS)).drop("member")
+    blocks = decode_rows(files.select("file_path", "content"), read, _BLOCKS)
+    return _lines(blocks).drop("member", "header")
 
 
 def unpack_archives(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> Unpacked:
-    """The lines of all '.csv' members of ZIP archives. An unreadable archive gives none."""
+    """The lines of all '.csv' members of ZIP archives, which are verified as they are inflated."""
 
     def unpack(file_path: str, content: bytes) -> Iterator[dict]:
         try:
-            archive = _verified(content)
+            for row in _archive_rows(content, block_bytes):
+                yield {"file_path": file_path, **row}
         except _DAMAGE as error:
             yield {"file_path": file_path, "problem": f"unreadable archive: {error}"}
-            return
-        members = [name for name in archive.namelist() if name.endswith(".csv")]
-        yield {"file_path": file_path, "csv_members": len(members)}
-        for member in members:
-            with archive.open(member) as stream:
-                for block in _blocks(stream, block_bytes):
-                    yield {"file_path": file_path, "member": member, **block}
 
     schema = f"{_BLOCKS}, csv_members int, problem string"
     rows = checkpoint(decode_rows(files.select("file_path", "content"), unpack, schema))
@@ -82,22 +83,28 @@ def unpack_archives(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> Unpacke
     )
 
 
-def _verified(content: bytes) -> zipfile.ZipFile:
+def _archive_rows(content: bytes, block_bytes: int) -> Iterator[dict]:
+    """The blocks of an archive's CSV members and, if no checksum fails, their number."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     names = archive.namelist()
     if len(set(names)) < len(names):
         raise zipfile.BadZipFile("a member name is repeated")
-    if (damaged := archive.testzip()) is not None:
-        raise zipfile.BadZipFile(f"{damaged} fails its checksum")
-    return archive
+    for name in names:
+        with archive.open(name) as stream:
+            if name.endswith(".csv"):
+                yield from ({"member": name, **block} for block in _blocks(stream, block_bytes))
+            while stream.read(BLOCK_BYTES):
+                pass
+    yield {"csv_members": sum(name.endswith(".csv") for name in names)}
 
 
 def _blocks(stream: BinaryIO, size: int) -> Iterator[dict]:
-    first_line = 1
+    first_line, header = 1, None
     block = (stream.read(size) + stream.readline()).removeprefix(codecs.BOM_UTF8)
     while block:
         text = block.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
-        yield {"first_line": first_line, "text": text}
+        header = text.partition("\n")[0] if header is None else header
+        yield {"header": header, "first_line": first_line, "text": text}
         first_line += block.count(b"\n")
         block = stream.read(size) + stream.readline()
 
@@ -106,7 +113,6 @@ def _lines(blocks: DataFrame) -> DataFrame:
     return (
         blocks.repartition(task_count(blocks.sparkSession), "file_path", "member", "first_line")
         .select("*", F.posexplode(F.split("text", r"\n")).alias("offset", "line"))
-        .select(
-            "file_path", "member", (F.col("first_line") + F.col("offset")).alias("line_no"), "line"
-        )
+        .withColumn("line_no", F.col("first_line") + F.col("offset"))
+        .select("file_path", "member", "line_no", "line", "header")
     )

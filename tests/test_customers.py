@@ -1,5 +1,6 @@
 import gzip
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import islice
@@ -11,6 +12,7 @@ from mapwright.plans import customers, feeds
 from mapwright.sources.store import Store
 from mapwright.sources.tables import read_table
 from tests.support import expected_feeds as expected
+from tests.support.plans import plan_of
 from tests.support.tables import assert_keyed, assert_rows, tuples
 
 
@@ -75,11 +77,20 @@ def test_monthly_load_may_stop_after_every_step(spark, built_tables, tmp_path):
 
 def test_months_merge_alike_in_any_order(spark, built_tables, tmp_path):
     loaded = feeds.loaded_customers(spark, built_tables.path)
-    table = Store(spark, str(tmp_path)).table("current", customers.CURRENT_CUSTOMERS)
+    table = customers.current_customers(Store(spark, str(tmp_path)))
     for month in feeds.months_of(loaded)[::-1] * 2:
         customers.merge_month(table, loaded, month)
     in_order = tuples(customers.customer_upsert(spark, built_tables.path))
     assert_rows(table.read().drop("line_no"), in_order)
+    assert spark.read.parquet(f"{table.path}/*").count() == loaded.count()
+    table.compact()
+    assert_rows(table.read().drop("line_no"), in_order)
+
+
+def test_far_away_lines_are_dropped_before_the_only_shuffle(spark, built_tables):
+    plan = plan_of(feeds.customers_within(spark, built_tables.path))
+    _, below = plan.split("Exchange hashpartitioning")
+    assert re.search(r"Filter .*lat.* >= 40\.9", below)
 
 
 def test_approx_feed_customers(spark, tables):

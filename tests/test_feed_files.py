@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import pytest
 
@@ -57,7 +58,7 @@ def test_zip_ingest(spark, tables, tmp_path):
 
 def test_lines_do_not_depend_on_block_size(spark, built_tables):
     archives = delivered_files(spark, built_tables.path).where("file_path LIKE '%.zip'")
-    assert_rows(unpack_archives(archives, block_bytes=2).lines, archive_lines(built_tables))
+    assert_rows(unpack_archives(archives, block_bytes=2).lines(), archive_lines(built_tables))
 
 
 def test_line_scan(spark, tables):
@@ -93,8 +94,39 @@ def test_csv_load_strict(spark, tables, tmp_path):
 def test_customer_feed_run(spark, tables, tmp_path):
     nearby, failed = run_outcome(tables)
     assert_rows(feed_files.customer_feed_run(spark, tables.path, str(tmp_path)), nearby)
-    log = Store(spark, str(tmp_path)).table("log_12022024").read()
-    assert_rows(log.select("feed").dropna(), failed)
+    log = Store(spark, str(tmp_path)).table("step_log").read()
+    assert_rows(log.where("status = 'failed'").select("feed"), failed)
+
+
+def test_customer_feed_log_outlives_a_failed_run(spark, tables, tmp_path):
+    delivered, rows = contents(tables), []
+    for feed in {path.split("/")[1] for path in delivered if path.startswith("feeds/")}:
+        new, old = (
+            delivered.get(f"feeds/{feed}/customers_{end}") for end in ("new.zip", "old.csv")
+        )
+        members = files.csv_members(new or b"") or {}
+        counts = {"fetch": None} if None in (new, old) else {"fetch": 2, "unzip": None}
+        if counts["fetch"] and len(members) == 1:
+            lines = numbered(*members.values())
+            statuses = expected.statuses(lines, numbered(files.split_lines(old)))
+            fresh = [lines[number] for number, status in statuses.items() if status == "new"]
+            counts |= {
+                "unzip": len(statuses),
+                "validate": sum(status in ("known", "new") for status in statuses.values()),
+                "subtract": len(fresh),
+                "load": sum(expected.customer(line) is not None for line in fresh),
+                "report": 1,
+                **dict.fromkeys(["search", "export"], sum(map(expected.is_nearby, fresh))),
+            }
+        for run, (step, count) in product((1, 2), counts.items()):
+            count = None if (run, step) == (1, "export") else count
+            rows.append((run, feed, step, "failed" if count is None else "done", count))
+    assert_rows(feed_files.customer_feed_log(spark, tables.path, str(tmp_path)), rows)
+
+    log = Store(spark, str(tmp_path)).table("step_log").read().orderBy("logged_at").collect()
+    assert all(bool(entry.reason) == (entry.status == "failed") for entry in log)
+    assert [entry.run_no for entry in log] == sorted(entry.run_no for entry in log)
+    assert (log[0].step, log[-1].step) == ("fetch", "export")
 
 
 @pytest.fixture
@@ -118,6 +150,6 @@ def test_customer_feed_run_twice_on_a_folder_of_files(spark, built_tables, inbox
     (nearby, _), output, sizes = run_outcome(built_tables), str(tmp_path / "out"), []
     for _ in range(2):
         assert_rows(feed_files.customer_feed_run(spark, inbox, output), nearby)
-        names = "customers", "rejects_12022024", "load_report", "log_12022024"
+        names = "customers", "rejects_12022024", "load_report", "nearby_customers"
         sizes.append([Store(spark, output).table(name).read().count() for name in names])
     assert sizes[0] == sizes[1]
