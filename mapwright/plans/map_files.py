@@ -19,7 +19,7 @@ from mapwright.operators.changes import match_snapshots
 from mapwright.operators.layers import blank_unusable
 from mapwright.plans import proximity, railways, routes, snapshots, streets
 from mapwright.session import checkpoint, together
-from mapwright.sources.deliveries import delivered_files
+from mapwright.sources.deliveries import delivered_files, input_version
 from mapwright.sources.map_layers import NEW_YEAR, OLD_YEAR
 from mapwright.sources.shapefiles import Shapefiles, read_shapefiles
 from mapwright.sources.store import Store
@@ -173,12 +173,16 @@ def shapefile_change_report(
     return snapshots.count_near_changes(*maps.changes(), radius, ["area"])
 
 
-def city_snapshot_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def city_snapshot_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """The whole map job, from nine shapefiles per area to stored tables, with counts per area.
 
-    Run again with the same ``output``, it completes the tables that are missing and keeps the rest.
+    Run again with the same ``output`` and ``run_id``, it completes the tables that are missing and
+    keeps the rest. The id defaults to a digest of the input files, so new deliveries start afresh.
     """
-    store, by = Store(spark, output, resume=True), ["area"]
+    run_id = run_id or input_version(spark, data_dir, "route_points")
+    store, by = Store(spark, output, resume=True, run_id=run_id), ["area"]
     maps = AreaMaps(store, delivered_files(spark, data_dir), list(KINDS))
 
     def tally(rows: DataFrame, **counts: Column) -> DataFrame:

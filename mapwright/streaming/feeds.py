@@ -5,8 +5,10 @@ Single lines are judged without waiting for their header: a valid one has five f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,13 @@ def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumn("is_valid", customer_lines.is_valid("line"))
 
 
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the repeats within each batch; a stream's ``dropDuplicates`` would shuffle them all."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def stream_feed_cleaning(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -41,22 +50,15 @@ def stream_feed_cleaning(
     passed = store.table("distinct_lines", "feed string, line string")
     quarantine = store.table("invalid_lines", f"{_LINE_COLUMNS}, line string")
     is_valid = F.col("is_valid")
-    # Unlike dropDuplicates, an aggregate thins out a much repeated line before the shuffle.
-    # A line is new for as long as it has been seen at the time of a single batch only.
-    first_copies = (
-        lines.where(is_valid)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("line", "feed", is_valid)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    valid = lines.where(is_valid).select("feed", "line", is_valid)
+    first_copies = valid.mapInArrow(_thinned, valid.schema).dropDuplicates()
 
     def write(batch: DataFrame, number: int) -> None:
         passed.append(batch.where(is_valid), tag=str(number))
         quarantine.append(batch.where(~is_valid), tag=str(number))
 
     both = lines.where(~is_valid).unionByName(first_copies, allowMissingColumns=True)
-    catch_up(both, store, "feed_cleaning", write, mode="update")
+    catch_up(both, store, "feed_cleaning", write)
     return passed.read()
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import first, last, successive, total
 from mapwright.functions.edges import Edge
-from mapwright.operators.changes import position_anti_join
 from mapwright.operators.copies import distinct_positions, distinct_shapes
+from mapwright.operators.grid import Boxes
 from mapwright.operators.layers import parse_layer, usable
 from mapwright.operators.paths import BLOCK_SIZE, block_of
-from mapwright.operators.spatial_join import buffer_join
+from mapwright.operators.skew import lookup_join
+from mapwright.operators.spatial_join import buffer_patches, buffer_totals
 from mapwright.plans import routes, snapshots
 from mapwright.session import together
 from mapwright.sources.map_layers import NEW_YEAR, OLD_YEAR, pois
@@ -32,21 +33,30 @@ def stream_new_pois_near_changes(
 ) -> DataFrame:
     """Each arriving point of interest at a new position, with the number of changes near it.
 
-    The changed buildings and old positions are prepared by the first call and then reused.
+    The changed buildings are cut into patches, and the old positions listed, by the first call
+    only. A batch that is small enough is then broadcast past both, so neither is shuffled again.
     """
-    store = Store(spark, output, resume=True)
+    store, position = Store(spark, output, resume=True), ["x", "y"]
     table = store.table("new_pois_near_changes", "gid bigint, poi_type string, n_changes bigint")
-    changed, known = together(
+
+    def change_patches() -> DataFrame:
+        changed = usable(snapshots.stored_changes(spark, data_dir, store))
+        return buffer_patches(distinct_shapes(changed, "gid").drop("gid"), radius)
+
+    def old_positions() -> DataFrame:
+        return distinct_positions(pois(spark, data_dir, OLD_YEAR)).select(*position)
+
+    patches, known = together(
         spark,
-        lambda: distinct_shapes(usable(snapshots.stored_changes(spark, data_dir, store)), "gid"),
-        lambda: store.save(
-            "old_positions", lambda: distinct_positions(pois(spark, data_dir, OLD_YEAR))
-        ),
+        lambda: Boxes.measure(store.save(f"change_patches_{radius:g}", change_patches)),
+        lambda: store.save("old_positions", old_positions),
     )
 
     def write(batch: DataFrame, number: int) -> None:
-        pairs = buffer_join(position_anti_join(batch, known), changed.drop("gid"), radius)
-        counts = pairs.groupBy("gid", "poi_type").agg(F.sum("copies").alias("n_changes"))
+        placed = batch.withColumns({"x": G.point_x("geom"), "y": G.point_y("geom")})
+        taken = lookup_join(known, placed.select(*position).distinct(), position, "left_semi")
+        new = lookup_join(placed, taken, position, "left_anti").drop(*position)
+        counts = buffer_totals(new, patches, radius).withColumnRenamed("copies", "n_changes")
         table.append(counts, tag=str(number))
 
     arriving = stream_table(spark, data_dir, "pois").where(F.col("map_year") == NEW_YEAR)
@@ -73,8 +83,7 @@ def stream_route_lengths(
 
     def write(batch: DataFrame, number: int) -> None:
         blocks.upsert(batch, number)
-        touched = blocks.read().join(batch.select("route_id").distinct(), "route_id", "left_semi")
-        lengths.upsert(_route_totals(touched), number)
+        lengths.upsert(_route_totals(blocks.read(among=batch)), number)
 
     points = routes.projected(routes.valid_waypoints(stream_table(spark, data_dir, "route_points")))
     catch_up(_block_summaries(points, block_size), store, "route_lengths", write, mode="update")

@@ -3,10 +3,11 @@ from functools import cache, partial
 
 from mapwright.functions.wkt import to_wkt
 from mapwright.plans import map_files
+from mapwright.sources.deliveries import delivered_files
 from mapwright.sources.shapefiles import read_shapefiles
 from mapwright.sources.store import Store
 from tests.support import expected_maps, files, text
-from tests.support.tables import LINES, Record, assert_rows
+from tests.support.tables import LINES, Record, assert_rows, write_table
 
 CHANGE_LAYERS = [(year, name) for year in (2018, 2019) for name in ("buildings", "pois")]
 OTHER_LAYERS = ["land_use", "railways", "waterways", "street_nodes", "streets"]
@@ -95,7 +96,25 @@ def test_city_snapshot_run_and_restart(spark, tables, tmp_path):
     for name in interrupted:
         next((tmp_path / name).glob("*/_SUCCESS")).unlink()
     assert_rows(map_files.city_snapshot_run(spark, tables.path, str(tmp_path)), expected)
-    assert {path.parent.name for path in tmp_path.glob("*/00000002-full")} == interrupted
+    assert {path.parent.name for path in tmp_path.glob("*/00000002-full-*")} == interrupted
+
+    # A new delivery, here one without any file, is a new run that keeps nothing of the old one.
+    for name in ("source_files", "route_points"):
+        write_table(tmp_path / "next", name, [])
+    assert_rows(map_files.city_snapshot_run(spark, str(tmp_path / "next"), str(tmp_path)), [])
+
+
+def test_failed_layers_and_incomplete_areas_are_listed(spark, built_tables, tmp_path):
+    store = Store(spark, str(tmp_path))
+    map_files.AreaMaps(store, delivered_files(spark, built_tables.path), list(map_files.KINDS))
+    broken = [
+        ("no-dbf", 2019, "streets"),
+        ("cut-shp", 2018, "buildings"),
+        ("miscounted", 2019, "railways"),
+    ]
+    assert_rows(store.table("failed_layers").read().select("area", "map_year", "layer"), broken)
+    reasons = [(area, f"missing or failed: {year}/{layer}") for area, year, layer in broken]
+    assert_rows(store.table("incomplete_areas").read(), reasons)
 
 
 def test_holes_find_their_shell_and_a_bad_record_fails_its_layer(spark):
