@@ -143,8 +143,8 @@ def parts_of(geom: Column, *kinds: int) -> Column:
 
 @takes_name
 def straight_parts(geom: Column, *kinds: int) -> Column:
-    """``parts_of``, by default all. An arc is an error: arcs are stored but never measured."""
-    refusal = F.raise_error("Circular arcs cannot be measured; filter them out with has_arc.")
+    """``parts_of``, by default all. An arc is an error; see ``arcs`` for what can take them."""
+    refusal = F.raise_error("Circular arcs cannot be measured until they are straightened.")
 
     def is_wanted(part: Column) -> Column:
         wanted = is_any(part["kind"], kinds) if kinds else F.lit(True)

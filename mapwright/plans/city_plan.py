@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from mapwright.functions import geometry as G
 from mapwright.functions import measures
 from mapwright.functions.numbers import NEGLIGIBLE, denoised
+from mapwright.functions.projection import UNLABELLED
 from mapwright.functions.wkt import to_wkt
 from mapwright.operators import constraints, overlay
-from mapwright.operators.buffers import buffer_edges
+from mapwright.operators.constraints import Declaration
 from mapwright.operators.copies import distinct_shapes
-from mapwright.operators.grid import box_join
-from mapwright.operators.layers import computed_once, parse_layer
+from mapwright.operators.grid import may_have_neighbours
+from mapwright.operators.layers import computed_once, parse_layer, usable
 from mapwright.operators.numbering import number_rows
+from mapwright.operators.overlaps import shared_areas
 from mapwright.operators.pairwise import outline_edges, point_distances
 from mapwright.operators.skew import lookup_join
-from mapwright.session import checkpoint, together
+from mapwright.operators.spatial_join import with_geometry
+from mapwright.session import checkpoint, task_count, together
 from mapwright.sources.map_layers import LAYER_TYPES, NEW_YEAR, buildings, features, pois, snapshot
 from mapwright.sources.store import Store
 from mapwright.sources.tables import read_table
@@ -47,17 +50,17 @@ def city_plan_load(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def _load_plan_table(store: Store, target: str, type_name: str, rows: DataFrame) -> DataFrame:
+    declaration = Declaration("id", type_name, UNLABELLED, "geometry")
     rules = {
         "unreadable": constraints.unreadable(),
-        "wrong_type": constraints.wrong_type(type_name) | G.has_z("geom"),
+        "wrong_type": declaration.rules("geom")["wrong_type"],
         "name_too_long": constraints.too_long("name"),
     }
     rows = rows.select(F.col("gid").alias("id"), "name", "wkt")
-    constraints.require_key(rows, "id")
     judged = checkpoint(parse_layer(rows).withColumn("reason", constraints.first_broken(rules)))
     is_refused = F.col("reason").isNotNull()
     accepted = judged.where(~is_refused).withColumnRenamed("geom", "geometry")
-    loaded = store.table(target, PLAN_TABLE).replace(accepted)
+    loaded = store.table(target, PLAN_TABLE).replace(accepted, declaration=declaration)
     refused = store.table(f"{target}_quarantine").replace(judged.where(is_refused).drop("geom"))
     statuses = loaded.select("id", F.lit("loaded").alias("status")).union(
         refused.select("id", "reason")
@@ -123,37 +126,47 @@ def building_poi_distance(spark: SparkSession, data_dir: str, name: str = "Town
 def area_beyond_setback(spark: SparkSession, data_dir: str, setback: float = 0.5) -> DataFrame:
     """How much of each building lies outside the ``setback`` buffers of all other buildings.
 
-    A building with a copy has nothing left and one without neighbours keeps everything, so only
-    the rest go through an overlay.
+    A building with a copy has nothing left and one without neighbours keeps everything. The rest
+    have their buffer built once each, and go through a single overlay together.
     """
-    geom, gid = F.col("geom"), F.col("gid")
-    everything = checkpoint(buildings(spark, data_dir).select(gid, geom))
+    gid, copies = F.col("gid"), F.col("copies")
+    everything = checkpoint(buildings(spark, data_dir).select(gid, "geom"))
     outlines = checkpoint(distinct_shapes(everything, "gid"))
-    singles = outlines.where(F.col("copies") == 1).drop("copies")
-    neighbours = outlines.select(
-        gid.alias("neighbour"),
-        geom,
-        "geom.srid",
-        G.bounds("geom").grown(setback).struct().alias("box"),
-    )
-    boxes = singles.select(gid, "geom.srid", G.bounds("geom").struct().alias("box"))
-    pairs = checkpoint(
-        box_join(boxes, neighbours).where(gid != F.col("neighbour")).select(gid, geom)
-    )
+    flagged = may_have_neighbours(outlines, "gid", setback, SETBACK_TILE)
+    outlines = checkpoint(outlines.join(flagged.withColumn("is_close", F.lit(True)), "gid", "left"))
 
-    tile = F.lit(SETBACK_TILE)
-    crowded = singles.join(pairs.select(gid).distinct(), "gid", "left_semi")
-    remainders = overlay.overlay(
-        overlay.polygon_edges(crowded.withColumn("tile", tile)),
-        buffer_edges(pairs.withColumn("tile", tile), setback),
-        ["gid"],
-        {"remainder": overlay.difference},
-    )
-    return (
-        everything.join(singles.select(gid, measures.area("geom").alias("whole")), "gid", "left")
-        .join(remainders, "gid", "left")
-        .select(gid, denoised(F.coalesce("remainder", "whole")).alias("area_difference"))
-    )
+    close, alone = outlines.where("is_close"), outlines.where(F.col("is_close").isNull())
+    zones = overlay.with_polygons(overlay.buffer(close, ["gid"], setback, outline=True))
+    areas = overlay.exclusive_areas(close.where(copies == 1), zones, "gid", SETBACK_TILE)
+    areas = areas.union(alone.where(copies == 1).select(gid, measures.area("geom")))
+    remainder = denoised("area").alias("area_difference")
+    return everything.join(areas, "gid", "left").select(gid, remainder)
+
+
+def non_shared_area_with_site(
+    spark: SparkSession, data_dir: str, site: str | None = None
+) -> DataFrame:
+    """For each planned site, the area inside it or inside its building, but not inside both.
+
+    ``site`` may be the text of one polygon. That then stands, with a null ``site_id``, as the site
+    of every building, and the table of sites is not read.
+    """
+    outlines = buildings(spark, data_dir).select(F.col("gid").alias("building_gid"), "geom")
+    if site is None:
+        sites = read_table(spark, data_dir, "sites").where(F.col("building_gid").isNotNull())
+        pairs = with_geometry(sites, outlines, "building_gid", "building")
+        pairs = usable(parse_layer(pairs.repartition(task_count(spark))), G.POLYGONS)
+    else:
+        given = parse_layer(spark.range(1).withColumn("wkt", F.lit(site)))
+        given = checkpoint(usable(given, G.POLYGONS))
+        if given.isEmpty():
+            raise ValueError("The site is not the text of a polygon.")
+        pairs = outlines.withColumnRenamed("geom", "building").withColumns(
+            {"site_id": F.lit(None).cast("long"), "geom": given.select("geom").scalar()}
+        )
+    keys = ["site_id", "building_gid"]
+    area = denoised(F.col("either") - F.col("both")).alias("non_common_area")
+    return shared_areas(pairs, keys, "building", "geom").select(*keys, area)
 
 
 def buildings_north_of_road(
@@ -213,6 +226,7 @@ JOBS = (
     largest_buildings,
     building_poi_distance,
     area_beyond_setback,
+    non_shared_area_with_site,
     buildings_north_of_road,
     layer_measures,
     approx_building_area_quantiles,

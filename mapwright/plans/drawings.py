@@ -10,8 +10,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapwright.functions import arcs, measures
 from mapwright.functions import geometry as G
-from mapwright.functions import measures
 from mapwright.functions.numbers import denoised
 from mapwright.functions.wkt import to_wkt
 from mapwright.operators import constraints, overlay, pairwise
@@ -28,7 +28,7 @@ from mapwright.operators.sewing import polygonize
 from mapwright.operators.skew import balanced_join
 from mapwright.session import checkpoint, task_count, together
 from mapwright.sources.store import Store, Table
-from mapwright.sources.tables import read_table
+from mapwright.sources.tables import SCHEMAS, read_table
 
 FENCE, PLOT = "fence", "plot"
 PAIR = ["fence_id", "plot_id"]
@@ -135,6 +135,22 @@ def wkt_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shapes(spark, data_dir).select("id", to_wkt("geom").alias("wkt"))
 
 
+def curves_to_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the objects with chords in place of their arcs, and measure those that had any.
+
+    ``length`` is the true length, and ``straight_length`` what is left of it in the new text. All
+    other rows are stored unchanged, so the jobs that skip arcs can take the whole layer.
+    """
+    geom, length = F.col("geom"), F.col("length")
+    rows = _shapes(spark, data_dir).withColumn("geom", F.when(G.has_arc("geom"), geom))
+    rows = computed_once(rows, length=arcs.curved_length("geom"), geom=arcs.straightened("geom"))
+    rows = update_where(rows, geom.isNotNull(), wkt=to_wkt("geom"))
+    straight_length = F.least(measures.length("geom"), length)
+    rows = checkpoint(rows.withColumn("straight_length", straight_length).drop("geom"))
+    Store(spark, output).table("straight_shapes", SCHEMAS["shapes"]).replace(rows)
+    return rows.where(length.isNotNull()).select("id", length, "straight_length", "wkt")
+
+
 def collect_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's members bundled into one flat geometry, without dissolving them."""
     geom, bundle = F.col("geom"), G.without_heights(G.collect(F.col(FENCE), F.col(PLOT)))
@@ -259,6 +275,7 @@ def shape_edit_run(
 JOBS = (
     mixed_shapes,
     wkt_export,
+    curves_to_lines,
     collect_features,
     shortest_lines,
     connector_buffer_area,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
+from mapwright.functions import measures
 from mapwright.functions.arrays import let
 from mapwright.functions.edges import Edge
 from mapwright.functions.geodesic import geodesic_distance, to_geography
@@ -13,18 +16,24 @@ from mapwright.functions.projection import WGS84, is_position, to_grid
 from mapwright.functions.wkt import to_wkt
 from mapwright.operators import overlay
 from mapwright.operators.buffers import offset_edges
-from mapwright.operators.layers import computed_once
+from mapwright.operators.constraints import Declaration
+from mapwright.operators.layers import computed_once, usable
+from mapwright.operators.nearest import nearest_join
 from mapwright.operators.numbering import number_rows
 from mapwright.operators.paths import path_rims, points_to_lines, with_following
-from mapwright.operators.skew import lookup_join
+from mapwright.operators.shortest_paths import NODES_PER_CELL, cheapest_paths
+from mapwright.operators.skew import balanced_join, lookup_join
 from mapwright.operators.spatial_join import corridor_join
-from mapwright.plans.streets import on_grid, street_layer
+from mapwright.plans.streets import move_to_grid, on_grid, street_layer
 from mapwright.session import checkpoint, together
 from mapwright.sources.store import Store, Table
 from mapwright.sources.tables import read_table
 
 POINT_TABLE = f"id bigint NOT NULL, route_id bigint, seq int, geom {G.GEOMETRY_TYPE}"
+POINTS_IN_DEGREES = Declaration("id", "POINT", WGS84)
 CORRIDOR_RADIUS = 200.0
+# In km/h, on a street whose limit is unknown.
+DEFAULT_SPEED = 30
 
 
 def valid_waypoints(route_points: DataFrame) -> DataFrame:
@@ -58,9 +67,10 @@ def _point_table(spark: SparkSession, data_dir: str, store: Store) -> Table:
     refused = read_table(spark, data_dir, "route_points").where(
         ~is_position(F.col("lon"), F.col("lat"))
     )
+    numbered = partial(number_rows, waypoints(spark, data_dir), ["route_id", "seq"])
     together(
         spark,
-        lambda: table.replace(number_rows(waypoints(spark, data_dir), ["route_id", "seq"])),
+        lambda: table.replace(numbered(), declaration=POINTS_IN_DEGREES),
         lambda: store.table("input_points_quarantine").replace(refused),
     )
     return table
@@ -85,13 +95,13 @@ def input_points(spark: SparkSession, data_dir: str, output: str | None = None)
 def input_points_reprojected(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the point table, then replace it with its version on the metre grid.
+    """Store the point table, then move both its points and its declaration to the metre grid.
 
     The result is read through the projection again, as a reader unsure of the table's version
     would. That changes nothing.
     """
     table = _point_table(spark, data_dir, Store(spark, output))
-    return _listed(projected(table.replace(projected(table.read()))))
+    return _listed(projected(move_to_grid(table)))
 
 
 def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +115,10 @@ def nodes_along_route(
     spark: SparkSession, data_dir: str, radius: float = CORRIDOR_RADIUS
 ) -> DataFrame:
     """The street nodes within each route's corridor, with their text as it was delivered."""
-    nodes = street_layer(spark, data_dir, "street_nodes").select("gid", "wkt", "geom")
-    stops = checkpoint(projected(waypoints(spark, data_dir)))
-    return nodes_in_corridors(nodes, stops, radius).select("route_id", "gid", "wkt")
+    nodes = street_layer(spark, data_dir, "street_nodes").select("gid", "geom")
+    pairs = nodes_in_corridors(nodes, checkpoint(projected(waypoints(spark, data_dir))), radius)
+    texts = read_table(spark, data_dir, "street_nodes")
+    return pairs.join(texts, "gid").select("route_id", "gid", "wkt")
 
 
 def route_corridors(
@@ -140,6 +151,53 @@ def route_geodesic_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_drive_times(
+    spark: SparkSession, data_dir: str, nodes_per_cell: int = NODES_PER_CELL
+) -> DataFrame:
+    """The seconds of each route's quickest drive between the junctions nearest to its two ends.
+
+    The drive keeps to one-way streets and speed limits, and is null if there is none.
+    """
+    nodes = street_layer(spark, data_dir, "street_nodes").where(F.col("node_id").isNotNull())
+    junctions = checkpoint(usable(on_grid(nodes, G.POINTS)).select("node_id", "geom"))
+    stops = valid_waypoints(read_table(spark, data_dir, "route_points"))
+    trips, links = together(
+        spark,
+        lambda: checkpoint(_trips(stops, junctions)),
+        lambda: checkpoint(_timed_links(street_layer(spark, data_dir, "streets"))),
+    )
+    positions = junctions.select("node_id", G.point_x("geom"), G.point_y("geom"))
+    drives = cheapest_paths(links, positions.toDF("node", "x", "y"), trips, nodes_per_cell)
+    timed = balanced_join(trips, drives, ["start", "goal"], "left")
+    return timed.selectExpr("route_id", "start AS from_node", "goal AS to_node", "cost AS drive_s")
+
+
+def _trips(stops: DataFrame, junctions: DataFrame) -> DataFrame:
+    """The junctions nearest to each route's first and last stop, as ``start`` and ``goal``."""
+    both = F.array(F.min_by("geom", "seq"), F.max_by("geom", "seq")).alias("both")
+    ends = stops.groupBy("route_id").agg(both)
+    ends = ends.select("route_id", F.posexplode("both").alias("place", "geom"))
+    ends = ends.select(F.struct("route_id", "place").alias("end"), "geom")
+    nearest = nearest_join(projected(ends), "end", junctions, "node_id")
+    start, goal = F.min_by("node_id", "end.place"), F.max_by("node_id", "end.place")
+    return nearest.groupBy("end.route_id").agg(start.alias("start"), goal.alias("goal"))
+
+
+def _timed_links(streets: DataFrame) -> DataFrame:
+    """Each direction in which a street may be driven, with its ``cost`` in seconds."""
+
+    def direction(source: str, target: str, limit: str, barred: str) -> Column:
+        speed = F.when(F.col(limit) > 0, F.col(limit)).otherwise(DEFAULT_SPEED) / 3.6
+        link = F.struct(source, target, F.col("length") / speed)
+        is_open = ~F.col("dir_travel").eqNullSafe(barred)
+        return F.when(is_open, link.cast("struct<source:bigint,target:bigint,cost:double>"))
+
+    forth = direction("ref_in_id", "nref_in_id", "fr_speed_l", barred="T")
+    back = direction("nref_in_id", "ref_in_id", "to_speed_l", barred="F")
+    measured = computed_once(on_grid(streets, G.LINES), length=measures.length("geom"))
+    return measured.select(F.inline(F.array(forth, back))).dropna()
+
+
 JOBS = (
     input_points,
     input_points_reprojected,
@@ -147,4 +205,5 @@ JOBS = (
     nodes_along_route,
     route_corridors,
     route_geodesic_lengths,
+    route_drive_times,
 )

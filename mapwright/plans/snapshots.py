@@ -15,6 +15,7 @@ from mapwright.functions.wkt import from_wkt, to_wkt
 from mapwright.operators import changes, overlay
 from mapwright.operators.copies import distinct_shapes
 from mapwright.operators.layers import usable
+from mapwright.operators.overlaps import match_by_overlap
 from mapwright.operators.spatial_join import count_in_buffers
 from mapwright.session import checkpoint, task_count, together
 from mapwright.sources.map_layers import NEW_YEAR, OLD_YEAR, buildings, snapshot
@@ -182,6 +183,18 @@ def overlay_symmetric_difference(spark: SparkSession, data_dir: str) -> DataFram
     return overlay.with_polygons(changed).withColumn("wkt", to_wkt("geom")).drop("geom")
 
 
+def match_buildings_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each building to its counterpart in the other year by their ground, not by their gid.
+
+    A pair's score is the area inside both outlines, divided by the area inside either.
+    """
+    both_years = buildings(spark, data_dir, None)
+    matches = match_by_overlap(both_years, "gid", F.col("map_year") == OLD_YEAR)
+    year = F.when(F.col("is_left"), OLD_YEAR).otherwise(NEW_YEAR)
+    names = {"is_left": "map_year", "candidates": "n_candidates", "match": "match_gid"}
+    return matches.withColumn("is_left", year).withColumnsRenamed(names)
+
+
 def merge_buildings(table: Table, incoming: DataFrame) -> DataFrame:
     """Bring a stored building table in line with a snapshot, and return each gid's ``action``.
 
@@ -229,5 +242,6 @@ JOBS = (
     town_change_summary,
     non_shared_area,
     overlay_symmetric_difference,
+    match_buildings_by_overlap,
     building_snapshot_merge,
 )

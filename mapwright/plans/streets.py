@@ -12,11 +12,12 @@ from mapwright.functions import measures, projection
 from mapwright.functions.arrays import first, last
 from mapwright.functions.wkt import from_wkt, to_wkt
 from mapwright.operators.components import connected_components
+from mapwright.operators.constraints import Declaration
 from mapwright.operators.layers import computed_once, parse_layer, update_where
 from mapwright.operators.learning import predict_commonest
 from mapwright.operators.skew import balanced_join
 from mapwright.session import checkpoint, together
-from mapwright.sources.store import Store
+from mapwright.sources.store import Store, Table
 from mapwright.sources.tables import read_table
 
 STREET_ATTRIBUTES = (
@@ -30,6 +31,7 @@ STREET_ATTRIBUTES = (
     "to_speed_l",
     "dir_travel",
 )
+JUNCTION_TABLE = f"round_no int, gid bigint, node_id bigint, geom {G.GEOMETRY_TYPE}"
 
 
 def street_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +52,13 @@ def on_grid(layer: DataFrame, types: tuple[str, ...]) -> DataFrame:
     return computed_once(layer.withColumn("problem", problem), geom=projected)
 
 
+def move_to_grid(table: Table) -> DataFrame:
+    """Move a declared table and its declaration to the metre grid, and return its rows."""
+    declaration = table.declaration()._replace(srid=projection.SOLDNER_BERLIN)
+    rows = table.read().withColumn(declaration.geometry, projection.to_grid(declaration.geometry))
+    return table.replace(rows, declaration=declaration)
+
+
 def store_projected_streets(store: Store, streets: DataFrame) -> DataFrame:
     """Store and return all streets on the grid; those without geometry are also quarantined."""
     projected = on_grid(streets, G.LINES)
@@ -117,6 +126,32 @@ def assign_srid(spark: SparkSession, data_dir: str, output: str | None = None) -
     return streets.union(nodes)
 
 
+def declared_layer_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Offer all junctions to a declared table, move it to the metre grid, and offer them again.
+
+    The table takes one flat point per ``node_id``, at first in WGS 84. Each row is judged as if it
+    were inserted alone, in order of gid. A row that is 'stored' also has its final ``x`` and ``y``.
+    """
+    nodes = street_layer(spark, data_dir, "street_nodes")
+    nodes = checkpoint(nodes.withColumn("geom", projection.assume_wgs84("geom")))
+    table = Store(spark, output).table("junctions", JUNCTION_TABLE)
+
+    def offer(number: int) -> DataFrame:
+        offered = nodes.withColumn("round_no", F.lit(number))
+        judged = checkpoint(table.declaration().judge(offered, table.read(), "gid"))
+        table.append(judged.where(F.col("refusal").isNull()))
+        return judged.select("round_no", "gid", F.col("refusal").alias("status")).dropna()
+
+    empty = nodes.withColumn("round_no", F.lit(0)).limit(0)
+    table.replace(empty, declaration=Declaration("node_id", "POINT", projection.WGS84))
+    refused = offer(1)
+    move_to_grid(table)
+    refused = refused.union(offer(2))
+    position = G.point_x("geom").alias("x"), G.point_y("geom").alias("y")
+    stored = table.read().select("round_no", "gid", F.lit("stored").alias("status"), *position)
+    return stored.unionByName(refused, allowMissingColumns=True)
+
+
 def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each junction's connected piece of the network, named by its lowest node, and its size."""
     links = read_table(spark, data_dir, "streets").select(
@@ -158,6 +193,7 @@ JOBS = (
     streets_reprojected,
     street_length_by_class,
     assign_srid,
+    declared_layer_run,
     street_components,
     predict_speed_category,
 )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +43,9 @@ def pois(spark: SparkSession, data_dir: str, year: int = NEW_YEAR) -> DataFrame:
     return usable(parse_layer(rows), G.POINTS)
 
 
-def features(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    """The usable features of the layer 'road', 'railway', 'waterway' or 'land_use'."""
-    rows = read_table(spark, data_dir, "map_features", spread=True).where(F.col("layer") == layer)
-    return usable(parse_layer(rows), LAYER_TYPES[layer])
+def features(spark: SparkSession, data_dir: str, layer: str | None = None) -> DataFrame:
+    """The usable features of the layer 'road', 'railway', 'waterway' or 'land_use', or of all."""
+    names = [layer] if layer else ["road", "railway", "waterway", "land_use"]
+    rows = read_table(spark, data_dir, "map_features", spread=True)
+    fits = ((F.col("layer") == name) & G.is_usable("geom", LAYER_TYPES[name]) for name in names)
+    return parse_layer(rows.where(F.col("layer").isin(names))).where(reduce(or_, fits))

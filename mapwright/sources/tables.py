@@ -8,6 +8,7 @@ from mapwright.sources.filesystem import Location, literal_pattern
 
 SCHEMAS = {
     "buildings": "gid bigint, map_year int, town string, name string, wkt string",
+    "sites": "site_id bigint, building_gid bigint, wkt string",
     "pois": "gid bigint, map_year int, town string, name string, poi_type string, wkt string",
     "map_features": "gid bigint, layer string, town string, name string, kind string, wkt string",
     "streets": (

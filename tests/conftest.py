@@ -6,6 +6,7 @@ import pytest
 from mapwright.session import build_session
 from tests.support.odd_tables import write_odd_tables
 from tests.support.planar import Planar
+from tests.support.plans import check_every_plan
 from tests.support.tables import Tables
 
 BUILT = "built"
@@ -21,7 +22,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        usual = [BUILT, *getattr(metafunc.module, "MORE_DATA_SETS", ())]
+        marks = metafunc.definition.iter_markers("also_on")
+        usual = [BUILT, *(name for mark in marks for name in mark.args)]
         names = metafunc.config.getoption("--data-set", None) or usual
         metafunc.parametrize("tables", names, indirect=True, scope="session")
 
@@ -39,6 +41,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def only_plans_that_scale():
+    """Whatever any test has Spark run or store is first checked for all-pairs joins."""
+    with pytest.MonkeyPatch.context() as patch:
+        check_every_plan(patch)
+        yield
+
+
 @pytest.fixture(scope="session")
 def planar(spark):
     return Planar(spark)
@@ -56,4 +66,6 @@ def built_tables(planar, tmp_path_factory):
 def tables(request, planar):
     if request.param == BUILT:
         return request.getfixturevalue("built_tables")
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sets.")
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param, planar)

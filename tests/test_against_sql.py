@@ -24,7 +24,7 @@ from mapwright.streaming import feeds_sql as feed_streams_sql
 from mapwright.streaming.football import stream_goals_per_team
 from tests.support.tables import assert_rows, tuples
 
-MORE_DATA_SETS = ["sf0.01"]
+pytestmark = pytest.mark.also_on("sf0.01")
 
 STATEMENTS = {
     football.team_goals: football_sql.TEAM_GOALS,
