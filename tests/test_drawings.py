@@ -120,12 +120,14 @@ def test_shortest_lines(spark, tables, planar):
             assert distance(shape, Record(planar=planar, wkt=text.point(*end))) < 1e-9
 
 
+@pytest.mark.also_on("sf0.001")
 def test_connector_buffer_area(spark, tables):
     pairs = pairs_of(tables.rows("shapes"))
     expected = [(fence.id, plot.id, 10 * distance(fence, plot) + END_CAPS) for fence, plot in pairs]
     assert_keyed(drawings.connector_buffer_area(spark, tables.path), expected, keys=2)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_buffer_layer(spark, tables, planar):
     shapes = {row.id: row for row in tables.rows("shapes") if is_straight(row)}
     rows = tuples(drawings.buffer_layer(spark, tables.path))

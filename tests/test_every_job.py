@@ -1,11 +1,12 @@
 """What must hold for all jobs alike."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mapwright.cli import find_jobs
+from mapwright.session import checkpoint
+from mapwright.sources.store import Store
 from mapwright.sources.tables import SCHEMAS
 from tests.support.tables import tuples, write_table
 
@@ -19,22 +20,26 @@ TOTALS_OF_NOTHING = {
 
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory):
-    """Each job's result and rows, as futures; the jobs mostly wait, so they run side by side."""
+    """Each job's rows, as futures; the jobs mostly wait, so they run side by side."""
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         write_table(folder, name, [])
 
     def run(job):
-        result = job(spark, str(folder))
-        return result, tuples(result)
+        return tuples(job(spark, str(folder)))
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, job) for name, job in find_jobs().items()}
 
 
 @pytest.mark.parametrize("name", find_jobs())
-def test_job_takes_empty_tables_and_plans_no_all_pairs_join(on_empty_tables, capsys, name):
-    result, rows = on_empty_tables[name].result()
-    assert rows == TOTALS_OF_NOTHING.get(name, [])
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+def test_job_takes_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result() == TOTALS_OF_NOTHING.get(name, [])
+
+
+@pytest.mark.parametrize("how", ["checkpoint", "store", "return"])
+def test_an_all_pairs_join_in_any_step_fails_its_test(spark, how):
+    pairs = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    run = {"checkpoint": checkpoint, "store": Store(spark).table("pairs").replace, "return": tuples}
+    with pytest.raises(AssertionError, match="A plan holds"):
+        run[how](pairs)

@@ -24,6 +24,7 @@ def test_pois_in_land_use(spark, tables):
     assert_rows(land_use.pois_in_land_use(spark, tables.path), expected)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_land_use_coverage(spark, tables, planar):
     expected, undefined = [], set()
     for land, buildings in partners(tables.features("land_use"), tables.buildings()):
@@ -65,6 +66,7 @@ def test_overlay_difference(spark, tables, planar):
         assert planar.symmetric_difference(region, expected).getArea() < 1e-5
 
 
+@pytest.mark.also_on("sf0.001")
 def test_dissolve_land_use(spark, tables, planar):
     polygons, zones = tables.features("land_use"), defaultdict(list)
     links = [(a.gid, b.gid) for a, b in meeting_pairs(polygons, polygons) if a.kind == b.kind]

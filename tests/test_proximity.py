@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from mapwright.plans import proximity
 from tests.support import expected_maps
@@ -11,6 +12,7 @@ def stores(tables):
     return [row for row in tables.pois() if row.poi_type == "Sporting Goods Store"]
 
 
+@pytest.mark.also_on("sf0.001")
 def test_stores_near_land_use(spark, tables):
     pairs = expected_maps.buffer_pairs(stores(tables), tables.features("land_use"), 300)
     assert_rows(proximity.stores_near_land_use(spark, tables.path), [(len(pairs),)])

@@ -14,6 +14,7 @@ def crossing_pairs(tables):
     return {(rail.gid, water.gid): (rail, water) for rail, water in pairs}
 
 
+@pytest.mark.also_on("sf0.001")
 def test_rail_water_crossings(spark, tables, planar):
     pairs, expected = crossing_pairs(tables), []
     for key, (rail, water) in pairs.items():

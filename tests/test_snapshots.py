@@ -29,6 +29,7 @@ def in_both_years(tables):
     return [pair for pair in pairs if pair[0] not in invalid], invalid
 
 
+@pytest.mark.also_on("sf0.001")
 def test_changed_buildings(spark, tables, tmp_path):
     listed = expected_maps.changed(*years(tables, "buildings"))
     expected = sorted((row.gid, change, row.wkt) for row, change in listed)
@@ -43,6 +44,7 @@ def test_new_pois(spark, tables):
     assert_rows(snapshots.new_pois(spark, tables.path), expected)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_new_pois_near_changes(spark, tables):
     pairs = expected_maps.points_near_changes(tables.rows).elements()
     rows = tuples(snapshots.new_pois_near_changes(spark, tables.path))
@@ -59,6 +61,7 @@ def test_town_change_summary(spark, tables):
     assert_rows(snapshots.town_change_summary(spark, tables.path), expected)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_non_shared_area(spark, tables, planar):
     pairs, invalid = in_both_years(tables)
     expected = [(gid, planar.symmetric_difference(a.geom, b.geom).getArea()) for gid, a, b in pairs]

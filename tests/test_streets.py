@@ -12,6 +12,7 @@ def length(runs):
     return exact.length(exact.segments(runs))
 
 
+@pytest.mark.also_on("sf0.001")
 def test_streets_reprojected(spark, tables):
     expected, vertices = [], {}
     for row in tables.rows("streets"):
@@ -106,6 +107,7 @@ def test_route_lines(spark, tables):
     assert_rows(routes.route_lines(spark, tables.path), expected)
 
 
+@pytest.mark.also_on("sf0.001")
 def test_nodes_along_route(spark, tables):
     pairs = expected_maps.corridor_pairs(tables, tables.rows("street_nodes"))
     expected = [(route, node.gid, node.wkt) for route, node in pairs]
