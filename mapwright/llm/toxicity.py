@@ -134,6 +134,8 @@ def fit_model(
 ) -> ToxicityModel:
     """Minimise the non-negative risk, plus a price on the weights that falls as texts are added."""
     noise = np.sum(~is_confirmed) ** -0.5
+    # A text without any evidence against it is no likelier to be toxic than texts at large.
+    highest_bias = np.log((prior + 1e-9) / (1 - prior + 1e-9))
     # Too low a prior makes the mildest toxic texts pass as clean, whereas the floor under the risk
     # absorbs one that is a little high. So it is raised by two of the sample's standard errors.
     prior = min(1.0, prior + 2 * noise * (prior * (1 - prior)) ** 0.5)
@@ -144,6 +146,7 @@ def fit_model(
         by_feature = matrix.transposed_times(slopes, len(features))
         optimiser.step({"weights": by_feature + sparsity * noise, "bias": slopes.sum()})
         np.maximum(weights, 0, out=weights)
+        np.minimum(bias, highest_bias, out=bias)
     return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias))
 
 
