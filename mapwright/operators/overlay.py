@@ -13,6 +13,7 @@ walls and overlapping copies need no special cases.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
@@ -29,7 +30,7 @@ from mapwright.functions.numbers import denoised
 from mapwright.operators import buffers
 from mapwright.operators.layers import attributes, computed_once
 from mapwright.operators.rings import traced_parts
-from mapwright.operators.tiling import OPERANDS, Tiling, power_of_two, reversed_if
+from mapwright.operators.tiling import OPERANDS, Depth, Tiling, power_of_two, reversed_if
 
 # Tells from "inside the first operand" and "inside the second" whether ground is in the result.
 Rule = Callable[[Column, Column], Column]
@@ -130,36 +131,38 @@ def buffer(
     return overlay(edges, None, keys, {"area": union}, union if outline else None)
 
 
-def exclusive_areas(polygons: DataFrame, zones: DataFrame, key: str, tile: float) -> DataFrame:
-    """The ``area`` of each polygon that lies in no zone but its own; absent if there is none.
+def exclusive_areas(polygons: DataFrame, key: str, radius: float, tile: float) -> DataFrame:
+    """The ``area`` of each polygon outside the buffers of all the others; absent if there is none.
 
-    Both are layers, and each polygon lies within one zone of its own. All are laid over each other
-    at once, so no pair of neighbours is ever listed: where only one zone covers the ground, the
-    keys of the polygons there, which are integers, add up to the key of the one that owns it.
+    All are laid over each other at once, so each buffer is drawn once and no pair is ever listed.
+    Outlines carry their integer key as a weight, so where there is just one polygon, the sum names
+    it. Buffers carry the key's 64-bit hash, and their sum shows if any of them is another's.
     """
-    sides = ((polygons, 1, F.col(key)), (zones, 0, F.lit(0)))
-    outlines, rims = (
-        layer.select("geom", F.lit(first).alias("first"), owner.cast("decimal(20)").alias("owner"))
-        for layer, first, owner in sides
-    )
-    weighted = outlines.union(rims).withColumns({"second": 1 - F.col("first"), "tile": F.lit(tile)})
-
-    def matters(first_varies: Column, second_varies: Column) -> Column:
-        in_first, in_second = F.col("first_below") > 0, F.col("second_below") > 0
-        return (first_varies | in_first) & (second_varies | ~in_second)
 
-    weights = [*OPERANDS, "owner"]
-    pieces = _ordered_pieces(polygon_edges(weighted), Tiling([], weights, matters, handicap=1))
+    def halves(value: Column) -> list[Column]:
+        """Two weights for one long, so that their sums cannot overflow."""
+        return [F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)]
+
+    weights = [*OPERANDS, "key_high", "key_low", "hash_high", "hash_low"]
+    layer = polygons.select(F.col(key).cast("long"), F.lit(tile).alias("tile"), "geom")
+    zero, one = F.lit(0), F.lit(1)
+    on_outlines = dict(zip(weights, [one, zero, *halves(F.col(key)), zero, zero]))
+    on_buffers = dict(zip(weights, [zero, one, zero, zero, *halves(F.xxhash64(key))]))
+    edges = polygon_edges(layer).withColumns(on_outlines)
+    edges = edges.unionByName(buffers.buffer_edges(layer, radius).withColumns(on_buffers))
+
+    def share(sums: list[Column], sign: int) -> Column:
+        outlines, turns, high, low, *hashes = sums
+        owner = F.shiftleft(high, 32).bitwiseOR(low)
+        is_own = [total == turns * half for total, half in zip(hashes, halves(F.xxhash64(owner)))]
+        sole_owner = F.when((outlines == 1) & is_own[0] & is_own[1], owner)
+        return F.struct(sole_owner.alias(key), (sign * _area_below()).alias("area"))
+
+    tiling = Tiling([], weights, lambda outlines, _: F.lit(1).between(*outlines))
     above = [F.col(f"{name}_above") for name in weights]
     below = [total - F.col(name) for total, name in zip(above, weights)]
-    shares = (
-        F.struct(
-            F.when((first == 1) & (second <= 0), owner.try_cast("long")).alias(key),
-            (sign * _area_below()).alias("area"),
-        )
-        for (first, second, owner), sign in ((above, -1), (below, 1))
-    )
-    owned = pieces.select(F.inline(F.array(*shares))).where(F.col(key).isNotNull())
+    shares = F.inline(F.array(share(above, -1), share(below, 1)))
+    owned = _ordered_pieces(edges, tiling).select(shares).where(F.col(key).isNotNull())
     return owned.groupBy(key).agg(denoised(F.sum("area")).alias("area"))
 
 
@@ -251,12 +254,11 @@ def _crossings(pieces: Column) -> Column:
     return F.array_compact(flat_map(pieces, with_later))
 
 
-def _may_hold_boundary(
-    rules: Sequence[Rule], first_varies: Column, second_varies: Column
-) -> Column:
+def _may_hold_boundary(rules: Sequence[Rule], first: Depth, second: Depth) -> Column:
     """False where one operand is uniform throughout a tile and that alone decides every rule."""
     yes, no = F.lit(True), F.lit(False)
-    in_first, in_second = F.col("first_below") > 0, F.col("second_below") > 0
+    in_first, in_second = first.covers_all(), second.covers_all()
+    first_varies, second_varies = first.varies(), second.varies()
     matters = first_varies & second_varies
     for rule in rules:
         matters |= first_varies & (rule(yes, in_second) != rule(no, in_second))
@@ -271,12 +273,22 @@ def _slabs(tiles: DataFrame, tiling: Tiling) -> DataFrame:
     """
     edges, cuts, slab, edge = F.col("edges"), F.col("cuts"), F.col("slab"), Edge.columns()
     both = F.concat("pieces", "steps")
-    varies = (F.size(F.array_remove(both[name], 0)) > 0 for name in OPERANDS)
+
+    def depth(operand: str) -> Depth:
+        below, reach = F.col(f"{operand}_below"), F.col(f"{operand}_reach")
+        return Depth(below - reach, below + reach)
+
+    # These tiles are small, so it is enough to know whether an operand has any edge in them.
+    reaches = {
+        f"{name}_reach": F.when(F.size(F.array_remove(both[name], 0)) > 0, math.inf).otherwise(0)
+        for name in OPERANDS
+    }
     all_cuts = F.concat(edges["x1"], edges["x2"], _crossings("pieces"))
     start, stop = (F.array_position(cuts, x).cast("int") for x in (edge.x1, edge.x2))
     left, right = cuts[slab - 1], cuts[slab]
     return (
-        tiles.withColumn("edges", F.when(tiling.matters(*varies), both))
+        tiles.withColumns(reaches)
+        .withColumn("edges", F.when(tiling.matters(*map(depth, OPERANDS)), both))
         .withColumn("cuts", F.when(edges.isNotNull(), F.sort_array(F.array_distinct(all_cuts))))
         .select("*", F.inline_outer(edges))
         .withColumn("slab", F.explode_outer(F.sequence(start, stop - 1)))

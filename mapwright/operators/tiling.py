@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,9 +32,23 @@ LEAST_FACTOR, GREATEST_FACTOR = 4, 64
 # Edges through one point never part, so splitting ends here in any case.
 MOST_SPLITS = 10
 
-# Tells whether a tile can hold any of the result's boundary, from whether each operand varies
-# within it. The tile's ``first_below`` and ``second_below`` give the state of one that does not.
-Matters = Callable[[Column, Column], Column]
+
+class Depth(NamedTuple):
+    """Bounds on an operand's winding number throughout a tile."""
+
+    lowest: Column
+    highest: Column
+
+    def covers_all(self) -> Column:
+        return self.lowest > 0
+
+    def varies(self) -> Column:
+        """False if the operand is sure to cover all of the tile, or none of it."""
+        return (self.lowest <= 0) & (self.highest > 0)
+
+
+# Tells from the depths of the two operands whether a tile can hold any of the result's boundary.
+Matters = Callable[[Depth, Depth], Column]
 
 
 def power_of_two(size: Column) -> Column:
@@ -47,16 +62,10 @@ def reversed_if(condition: Column, edge: Edge) -> Edge:
 
 
 class Tiling:
-    """Tiles for edges that have ``keys``, a ``tile`` size and ``weights``, the operands' first.
-
-    ``handicap`` is taken off the second operand's winding number everywhere.
-    """
+    """Tiles for edges that have ``keys``, a ``tile`` size and ``weights``, the operands' first."""
 
-    def __init__(
-        self, keys: Sequence[str], weights: Sequence[str], matters: Matters, handicap: int = 0
-    ) -> None:
-        self.keys, self.weights = list(keys), list(weights)
-        self.matters, self._handicap = matters, handicap
+    def __init__(self, keys: Sequence[str], weights: Sequence[str], matters: Matters) -> None:
+        self.keys, self.weights, self.matters = list(keys), list(weights), matters
         self._below = [f"{name}_below" for name in weights]
 
     def tiles(self, edges: DataFrame) -> list[tuple[DataFrame, list[str]]]:
@@ -96,6 +105,7 @@ class Tiling:
         # ``nest`` tells which tile a smaller one was cut from. In a struct, null keys join too.
         place = [*self.keys, "nest", "column", "row"]
         cell = F.struct(*place).alias("cell")
+        has_weight = " OR ".join(f"{name} != 0" for name in self.weights)
         pieces = _in_rows(strips.repartition(tasks)).withColumn("nest", F.lit(0).cast("long"))
         pieces = checkpoint(pieces.drop("strip"))
         # A row of nulls keeps a key in the result even if all its tiles are dropped.
@@ -104,7 +114,8 @@ class Tiling:
             states = checkpoint(self._census(pieces, place, splits < MOST_SPLITS))
             known = states.select(cell, *states.drop(*place).columns)
             live = lookup_join(pieces.drop("base").select("*", cell), known, ["cell"])
-            live = self._without_uniform(live.drop("cell"))
+            needed = {name: F.expr(f"if({name}_needed, {name}, 0)") for name in OPERANDS}
+            live = live.drop("cell").withColumns(needed).where(has_weight)
             is_split = F.col("smaller").isNotNull()
             finished.append(live.where(~is_split))
             if states.where(is_split).isEmpty():
@@ -119,39 +130,34 @@ class Tiling:
         piece, tile = Edge.columns(), F.col("tile")
         # A straight walk from the corner crosses a piece at most once, and from a known side.
         side = piece.side(F.col("column") * tile, F.col("row") * tile) / (tile * tile)
-        measures, varies = [], {}
+        measures, depths = [], {}
         for name in OPERANDS:
             weight, below = F.col(name), F.col(f"{name}_below")
             for change, sense in (("fall", 1), ("rise", -1)):
                 may_happen = (sense * F.signum(weight) * side > -1e-9).cast("int")
                 measures.append(F.sum(F.abs(weight) * may_happen).alias(f"{name}_{change}"))
             measures.append(F.count_if(weight != 0).alias(f"{name}_pieces"))
-            lowest, highest = below - F.col(f"{name}_fall"), below + F.col(f"{name}_rise")
-            varies[f"{name}_varies"] = (lowest <= 0) & (highest > 0)
+            depths[name] = Depth(below - F.col(f"{name}_fall"), below + F.col(f"{name}_rise"))
+        # The pieces of an operand that does not vary are of no use, unless they carry more weights.
+        has_more = F.lit(self.weights != list(OPERANDS))
+        needed = {f"{name}_needed": depth.varies() | has_more for name, depth in depths.items()}
         measures += [
             F.avg(piece.box().extent()).alias("extent"),
             F.greatest(*(F.max(ordinate) - F.min(ordinate) for ordinate in piece)).alias("spread"),
         ]
         inherited = ["base"] if "base" in pieces.columns else []
         tiles = pieces.groupBy(*place, "tile", *inherited).agg(*self._entering(), *measures)
-        tiles = self._with_sums_below(tiles, place[:-1]).withColumns(varies)
+        tiles = self._with_sums_below(tiles, place[:-1]).withColumns(needed)
 
-        count = sum(F.expr(f"if({name}_varies, {name}_pieces, 0)") for name in OPERANDS)
+        count = sum(F.expr(f"if({name}_needed, {name}_pieces, 0)") for name in OPERANDS)
         # To part a thin bundle takes more cuts than to compare its pieces.
         is_worth_splitting = (count > ROOMY) & (F.col("spread") * count > tile) & F.lit(may_split)
         fitting = F.greatest(F.col("extent") / LEAST_FACTOR, tile / GREATEST_FACTOR)
         smaller = F.when(is_worth_splitting, power_of_two(fitting))
-        return tiles.where(F.col("extent").isNotNull() & self.matters(*map(F.col, varies))).select(
-            *place, "base", *self._below, *varies, smaller.alias("smaller")
+        return tiles.where(F.col("extent").isNotNull() & self.matters(*depths.values())).select(
+            *place, "base", *self._below, *needed, smaller.alias("smaller")
         )
 
-    def _without_uniform(self, pieces: DataFrame) -> DataFrame:
-        """Drop the pieces of an operand that covers all of their tile, or none of it."""
-        if self.weights != list(OPERANDS):
-            return pieces
-        weights = {name: F.col(name) * F.col(f"{name}_varies").cast("int") for name in OPERANDS}
-        return pieces.withColumns(weights).where("first != 0 OR second != 0")
-
     def _cut_smaller(self, pieces: DataFrame) -> DataFrame:
         """Cut the pieces of crowded tiles into smaller tiles.
 
@@ -222,7 +228,6 @@ class Tiling:
         sums = {f"{name}_below": F.sum(name).over(upwards) - F.col(name) for name in self.weights}
         if "base" not in tiles.columns:
             sums["base"] = F.first("row").over(upwards) * F.col("tile")
-            sums["second_below"] -= self._handicap
         return tiles.withColumns(sums).drop(*self.weights)
 
 

@@ -127,18 +127,18 @@ def area_beyond_setback(spark: SparkSession, data_dir: str, setback: float = 0.5
     """How much of each building lies outside the ``setback`` buffers of all other buildings.
 
     A building with a copy has nothing left and one without neighbours keeps everything. The rest
-    have their buffer built once each, and go through a single overlay together.
+    go through a single overlay together.
     """
-    gid, copies = F.col("gid"), F.col("copies")
+    gid = F.col("gid")
     everything = checkpoint(buildings(spark, data_dir).select(gid, "geom"))
     outlines = checkpoint(distinct_shapes(everything, "gid"))
-    flagged = may_have_neighbours(outlines, "gid", setback, SETBACK_TILE)
-    outlines = checkpoint(outlines.join(flagged.withColumn("is_close", F.lit(True)), "gid", "left"))
-
-    close, alone = outlines.where("is_close"), outlines.where(F.col("is_close").isNull())
-    zones = overlay.with_polygons(overlay.buffer(close, ["gid"], setback, outline=True))
-    areas = overlay.exclusive_areas(close.where(copies == 1), zones, "gid", SETBACK_TILE)
-    areas = areas.union(alone.where(copies == 1).select(gid, measures.area("geom")))
+    flagged = checkpoint(may_have_neighbours(outlines, "gid", setback, SETBACK_TILE))
+    close, alone = (outlines.join(flagged, "gid", how) for how in ("left_semi", "left_anti"))
+    areas = (
+        overlay.exclusive_areas(close.repartition(task_count(spark)), "gid", setback, SETBACK_TILE)
+        .union(alone.select(gid, measures.area("geom")))
+        .join(outlines.where(F.col("copies") > 1), "gid", "left_anti")
+    )
     remainder = denoised("area").alias("area_difference")
     return everything.join(areas, "gid", "left").select(gid, remainder)
 

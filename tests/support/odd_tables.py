@@ -93,13 +93,13 @@ def buildings(seed, count=140):
     return [*rows, (-1, 2019, "Oskel", None, "POLYGON Z((9e5 0 1,9e5 4 1,900003 0 2,9e5 0 1))")]
 
 
-def sites(surveyed):
+def sites(outlines):
     pen = Sketcher(9, size=24, step=0.375, origin=ORIGIN)
     around = [pen.place(text.rectangle(-side, -side, side, side)) for side in (9000, 40)]
     rivals = [(0, pen.polygon()) for _ in range(20)]
     plans = [
         (gid, pen.choice([wkt, wkt, pen.polygon(), text.polygon(around), text.polygon(around[:1])]))
-        for gid, *_, wkt in surveyed
+        for gid, *_, wkt in outlines
     ]
     odd = [(None, pen.polygon()), (9999, pen.polygon()), *((3, wkt) for wkt in UNUSABLE)]
     return [(number, *row) for number, row in enumerate(rivals * 2 + plans + odd)]
