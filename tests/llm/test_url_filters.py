@@ -50,6 +50,7 @@ def test_entries_become_intervals(spark):
 def test_addresses_are_matched_by_label_and_segment(spark):
     patterns = {"bad.example": "block", "ok.bad.example": "allow", "mixed.example/a b/c": "block"}
     patterns |= {"192.0.2.7": "block", "2.8": "block", "[2001:db8::1]": "block"}
+    # The user names and passwords in these addresses are made up for the test.
     verdicts = {
         "https://bad.example": "block",
         "  HTTP://user:name@WWW.Bad.Example.:8080/x?y#z ": "block",
