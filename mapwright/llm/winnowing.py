@@ -14,15 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mapwright.functions.arrays import flat_map, let, without_repeats
+from mapwright.functions.arrays import flat_map, let
 
 GRAM_WORDS = 5
 WINDOW = 8
 # Thai, kana and Chinese characters: scripts without spaces, in which each character is a word.
 UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
 WORD = rf"[a-z\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
-# Arrays grow by being copied, so the hash is started afresh after rolling this many times.
-ROLLS = 16
+# SQL cannot scan along an array, so the hash is rolled this many times and then started afresh.
+ROLLS = 11
 POSITION_BITS = 30
 FINGERPRINTS_TYPE = "array<struct<position:int,hash:bigint>>"
 
@@ -66,15 +66,18 @@ def rolling_hashes(symbols: Column, size: int) -> Column:
         return _rotated(hashed, 1).bitwiseXOR(symbol)
 
     def roll_from(start: Column) -> Column:
-        def roll(hashes: Column, entering: Column) -> Column:
-            leaving = symbols[start + F.size(hashes) - 1]
-            rolled = push(F.element_at(hashes, -1), entering).bitwiseXOR(_rotated(leaving, size))
-            return F.concat(hashes, F.array(rolled))
+        def rolled_on(*hashes: Column) -> Column:
+            if len(hashes) > ROLLS:
+                return F.array(*hashes)
+            leaving, entering = (F.get(symbols, start + (len(hashes) + n)) for n in (-1, size - 1))
+            following = push(hashes[-1], entering).bitwiseXOR(_rotated(leaving, size))
+            return let(following, lambda bound: rolled_on(*hashes, bound))
 
         first = F.aggregate(F.slice(symbols, start + 1, size), F.lit(0).cast("long"), push)
-        return F.aggregate(F.slice(symbols, start + size + 1, ROLLS), F.array(first), roll)
+        return let(first, rolled_on)
 
-    return flat_map(F.sequence(F.lit(0), last_start, F.lit(ROLLS + 1)), roll_from)
+    runs = flat_map(F.sequence(F.lit(0), last_start, F.lit(ROLLS + 1)), roll_from)
+    return F.slice(runs, 1, last_start + 1)
 
 
 def winnow(hashes: Column, window: int) -> Column:
@@ -85,9 +88,14 @@ def winnow(hashes: Column, window: int) -> Column:
     """
     position_mask = 2**POSITION_BITS - 1
 
-    def minima(ranks: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(ranks) - window + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_min(F.slice(ranks, start, window)))
+    def minima(least: Column, span: int = 1) -> Column:
+        """Widen the minima of every ``span`` ranks, by doubling, to those of whole windows."""
+        if span == window:
+            return F.slice(least, 1, F.greatest(F.size(least) - window + 1, F.lit(1)))
+        shift = min(span, window - span)
+        later = F.slice(least, shift + 1, F.size(least))
+        wider = F.zip_with(least, later, lambda one, other: F.least(one, other))
+        return let(wider, lambda bound: minima(bound, span + shift))
 
     def select(all_hashes: Column) -> Column:
         def fingerprint(rank: Column) -> Column:
@@ -95,7 +103,7 @@ def winnow(hashes: Column, window: int) -> Column:
             return F.struct(position.alias("position"), all_hashes[position].alias("hash"))
 
         ranks = F.transform(all_hashes, lambda value, at: value.bitwiseOR(position_mask) - at)
-        return F.transform(without_repeats(let(ranks, minima)), fingerprint)
+        return F.transform(F.array_distinct(let(ranks, minima)), fingerprint)
 
     return let(hashes, select)
 
