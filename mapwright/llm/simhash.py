@@ -28,7 +28,7 @@ from mapwright.llm.batches import map_batches
 from mapwright.llm.rows import named, restored, whole_row
 from mapwright.operators.components import connected_components, lowest_reachable
 from mapwright.operators.layers import computed_once
-from mapwright.operators.skew import lookup_join
+from mapwright.operators.skew import balanced_join, lookup_join
 from mapwright.session import checkpoint
 
 SHINGLE_WORDS = 3
@@ -133,16 +133,18 @@ def hamming_components(
         crowded = checkpoint(crowded.select("bucket"))
         # Distinct fingerprints differ in their open bits, so buckets shrink as those run out.
         if width == 1 or crowded.isEmpty():
-            fetched.append(_fetch(probes, table))
+            fetched.append(probes.join(_buckets(table), "bucket"))
             break
-        fetched.append(_fetch(*(_among(side, crowded, "left_anti") for side in (probes, table))))
+        # The members of a crowded bucket all probe the same neighbours, whose keys are thus hot.
+        visitors, residents = (_among(side, crowded, "left_anti") for side in (probes, table))
+        fetched.append(balanced_join(visitors, _buckets(residents), ["bucket"]))
         probes, table = (checkpoint(_among(side, crowded, "left_semi")) for side in (probes, table))
 
     own = F.col("fingerprint")
     close = F.filter(
         "members", lambda member: F.bit_count(member.bitwiseXOR(own)).between(1, max_distance)
     )
-    verified = computed_once(reduce(DataFrame.union, fetched), close=close)
+    verified = computed_once(reduce(DataFrame.unionByName, fetched), close=close)
     links = (
         verified.where(F.size("close") > 0)
         .select("fingerprint", "close")
@@ -215,9 +217,8 @@ def _among(rows: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
     return lookup_join(rows, buckets, ["bucket"], how)
 
 
-def _fetch(probes: DataFrame, table: DataFrame) -> DataFrame:
-    buckets = table.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
-    return probes.join(buckets.hint("shuffle_hash"), "bucket").select("fingerprint", "members")
+def _buckets(table: DataFrame) -> DataFrame:
+    return table.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
