@@ -15,7 +15,7 @@ from mapwright.sources.store import PARQUET, Store, Table
 
 TILE_METRES = 1000.0
 # A sheet is a square of so many tiles each way, and has a folder of its own.
-TILES_PER_SHEET = 128
+TILES_PER_SHEET = 32
 SHEET = ["sheet_x", "sheet_y"]
 PIECES = (
     "layer string, gid bigint, tile_x bigint, tile_y bigint, size double, wkt string, "

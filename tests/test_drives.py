@@ -54,7 +54,7 @@ def test_route_drive_times(spark, tables):
     assert_keyed(routes.route_drive_times(spark, tables.path), expected, tolerance=1e-3)
 
 
-@pytest.mark.parametrize("nodes_per_cell", [40, 1000])
+@pytest.mark.parametrize("nodes_per_cell", [60, 1000])
 def test_paths_do_not_depend_on_how_the_network_is_cut(spark, monkeypatch, nodes_per_cell):
     monkeypatch.setattr(shortest_paths, "TRIPS_PER_TASK", 30)
     dice, spots = random.Random(0), list(product(range(12), repeat=2))
