@@ -90,7 +90,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     texts = read_corpus_table(spark, data_dir).select("doc_id", "text")
     labels = _training_labels(spark, data_dir, "toxic")
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    confirmed = texts.join(labels.where(F.col("toxic") == 1), "doc_id", "left_semi")
+    confirmed = texts.join(labels.where(F.col("toxic") == 1), "doc_id")
     return train_toxicity_model(confirmed, texts, prior)
 
 

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapwright.functions.arrays import constant
+
 FOLDS = 5
 
 Weights = dict[str, np.ndarray]
@@ -21,17 +23,19 @@ def is_held_out(key: Column) -> Column:
 def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
     """At most ``size`` rows: those whose key has the lowest hash, however they are partitioned.
 
-    The cut-off is found from the keys alone, and is then a filter that reaches the scans below any
-    join. So only the rows that are drawn ever have their other columns moved.
+    The keys are drawn first, from their column alone, and are then a filter that reaches the scans
+    below any join. So only the rows that are drawn ever have their other columns moved.
     """
     draw = F.xxhash64(key)
-    share = min(1.0, (size + 6 * math.sqrt(size) + 16) / max(rows.count(), 1))
-    likely = rows.select(draw.alias("draw")).where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    cut_off = likely.orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    others = F.struct(*rows.drop(key).columns)
+    # Leaving out the hashes that are far too high spares each task from sending its lowest.
+    share = (2 * size + 64) / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1)
+    draws = rows.select(draw.alias("draw")).where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    lowest = [row.draw for row in draws.distinct().orderBy("draw").limit(size).collect()]
+    is_drawn = F.array_contains(constant(lowest, "array<long>"), draw)
+    drawn = rows.where((draw <= max(lowest, default=0)) & is_drawn)
     # A repeated key gives one row, so that copies cannot break the bound.
-    drawn = rows.where(draw <= cut_off).groupBy(key).agg(F.min(others).alias("others"))
-    return drawn.select(key, "others.*")
+    others = F.min(F.struct(*rows.drop(key).columns)).alias("others")
+    return drawn.groupBy(key).agg(others).select(key, "others.*")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
