@@ -158,7 +158,13 @@ def exclusive_areas(polygons: DataFrame, key: str, radius: float, tile: float) -
         sole_owner = F.when((outlines == 1) & is_own[0] & is_own[1], owner)
         return F.struct(sole_owner.alias(key), (sign * _area_below()).alias("area"))
 
-    tiling = Tiling([], weights, lambda outlines, _: F.lit(1).between(*outlines))
+    def matters(outlines: Depth, turns: Depth) -> Column:
+        # Sums that are no multiple of one hash come from the buffers of several polygons.
+        is_mixed = F.try_mod("hash_low_below", "second_below") != 0
+        is_shared = is_mixed & (turns.lowest == turns.highest)
+        return F.lit(1).between(*outlines) & ~is_shared.eqNullSafe(True)
+
+    tiling = Tiling([], weights, matters)
     above = [F.col(f"{name}_above") for name in weights]
     below = [total - F.col(name) for total, name in zip(above, weights)]
     shares = F.inline(F.array(share(above, -1), share(below, 1)))

@@ -6,8 +6,8 @@ from there on a tile can be worked out alone.
 
 Tiles are counted before they are gathered. A crowded one is cut into smaller tiles, again and
 again, and a tile is dropped as soon as it lies too deep inside a pile for its own edges to uncover
-any of it. So the inner edges of a pile vanish before any crossing is sought. Only edges that stay
-together at every scale, as in a hair-thin bundle, are left to be compared in one row.
+any of it. So the inner edges of a pile vanish before any crossing is sought. Near copies of an
+outline run through a tile as a *bundle*, too thin to be split; only its outermost pieces are kept.
 """
 
 from __future__ import annotations
@@ -122,12 +122,12 @@ class Tiling:
                 break
             pieces = checkpoint(self._cut_smaller(live.where(is_split)))
         leaves = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), finished)
-        tiles = leaves.repartition(tasks, *place).groupBy(*place, "tile", "base", *self._below)
-        return tiles.agg(*self._gathered()), place
+        leaves = _without_inner_strands(leaves.repartition(tasks, *place), place)
+        return leaves.groupBy(*place, "tile", "base", *self._below).agg(*self._gathered()), place
 
     def _census(self, pieces: DataFrame, place: list[str], may_split: bool) -> DataFrame:
         """The tiles that matter, with their state and, if they are crowded, a ``smaller`` size."""
-        piece, tile = Edge.columns(), F.col("tile")
+        piece, tile, course = Edge.columns(), F.col("tile"), _course()
         # A straight walk from the corner crosses a piece at most once, and from a known side.
         side = piece.side(F.col("column") * tile, F.col("row") * tile) / (tile * tile)
         measures, depths = [], {}
@@ -144,18 +144,22 @@ class Tiling:
         measures += [
             F.avg(piece.box().extent()).alias("extent"),
             F.greatest(*(F.max(ordinate) - F.min(ordinate) for ordinate in piece)).alias("spread"),
+            (F.bool_and(course.isNotNull()) & (F.min(course) == F.max(course))).alias("is_bundle"),
         ]
         inherited = ["base"] if "base" in pieces.columns else []
         tiles = pieces.groupBy(*place, "tile", *inherited).agg(*self._entering(), *measures)
         tiles = self._with_sums_below(tiles, place[:-1]).withColumns(needed)
 
         count = sum(F.expr(f"if({name}_needed, {name}_pieces, 0)") for name in OPERANDS)
-        # To part a thin bundle takes more cuts than to compare its pieces.
-        is_worth_splitting = (count > ROOMY) & (F.col("spread") * count > tile) & F.lit(may_split)
+        is_bundle = F.col("is_bundle") & ~has_more & (count > ROOMY)
+        # To part pieces that lie very close together takes more cuts than to compare them.
+        is_worth_splitting = (count > ROOMY) & ~is_bundle & (F.col("spread") * count > tile)
         fitting = F.greatest(F.col("extent") / LEAST_FACTOR, tile / GREATEST_FACTOR)
-        smaller = F.when(is_worth_splitting, power_of_two(fitting))
-        return tiles.where(F.col("extent").isNotNull() & self.matters(*depths.values())).select(
-            *place, "base", *self._below, *needed, smaller.alias("smaller")
+        smaller = F.when(is_worth_splitting & F.lit(may_split), power_of_two(fitting))
+        return (
+            tiles.where(F.col("extent").isNotNull() & self.matters(*depths.values()))
+            .withColumns({"is_bundle": is_bundle, "smaller": smaller})
+            .select(*place, "base", *self._below, *needed, "is_bundle", "smaller")
         )
 
     def _cut_smaller(self, pieces: DataFrame) -> DataFrame:
@@ -242,6 +246,41 @@ def cut_at_borders(edges: DataFrame, size: float) -> DataFrame:
     return pieces.drop("tile", "enters", "floor_step")
 
 
+def _course() -> Column:
+    """A code for a piece's two borders, its operand and its inner side; null if it ends inside."""
+    piece, tile, step = Edge.columns(), F.col("tile"), F.col("floor_step")
+    right, ceiling = (F.col("column") + 1) * tile, (F.col("row") + 1) * tile
+    start = F.when(F.col("enters"), 0).when(step < 0, 1).when(piece.y1 == ceiling, 2)
+    end = F.when(step > 0, 1).when(piece.y2 == ceiling, 2).when(piece.x2 == right, 3)
+    first, second = (F.signum(name) for name in OPERANDS)
+    code = start + 4 * end + 16 * first + 48 * second
+    return F.when((start != end) & (first * second == 0), code)
+
+
+def _without_inner_strands(pieces: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Drop each piece of a bundle that lies, at both its ends, on the inner side of another one.
+
+    The ground that it covers stays covered, and is just counted less often.
+    """
+    piece, step = Edge.columns(), F.col("floor_step")
+    from_floor, ceiling = step.eqNullSafe(-1), (F.col("row") + 1) * F.col("tile")
+    # Both measures grow as an end moves along its border towards the piece's inner side.
+    inward = F.signum(F.col("first") + F.col("second"))
+    start = F.when(F.col("enters"), piece.y1).when(from_floor, -piece.x1).otherwise(piece.x1)
+    end = F.when(step > 0, piece.x2).when(piece.y2 == ceiling, -piece.x2).otherwise(piece.y2)
+    tile = Window.partitionBy(*place).orderBy(inward * start, inward * end)
+    outer = tile.rowsBetween(Window.unboundedPreceding, -1)
+    whole = tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_inner = F.col("is_bundle") & (F.min(inward * end).over(outer) <= inward * end)
+    uncovers_corner = (F.col("is_inner") & (from_floor == (inward > 0))).cast("int")
+    lost = {name: F.sum(F.abs(name) * uncovers_corner).over(whole) for name in OPERANDS}
+    return (
+        pieces.withColumn("is_inner", is_inner.eqNullSafe(True))
+        .withColumns({f"{name}_below": F.col(f"{name}_below") - lost[name] for name in OPERANDS})
+        .where(~F.col("is_inner"))
+    )
+
+
 def _unmarked(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"enters": F.lit(False), "floor_step": F.lit(None).cast("int")})
 

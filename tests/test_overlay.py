@@ -65,6 +65,25 @@ def test_union_does_not_depend_on_the_tile_size(spark, planar, tile):
     assert planar.symmetric_difference(planar.read(wkt), expected).getArea() < 1e-6
 
 
+def test_bundles_are_thinned_out_whichever_borders_they_cross(spark, planar, monkeypatch):
+    for name, value in {"CROWDED": 1, "ROOMY": 1, "MOST_SPLITS": 1}.items():
+        monkeypatch.setattr(tiling, name, value)
+    shifts = [(0, 0), (0, 0), (0.125, 0), (0, -0.125), (0.0625, 0.25), (-0.01, 0.03)]
+    texts = [
+        Sketcher(seed, size=3, origin=shift).polygon() for seed in range(60) for shift in shifts
+    ]
+    layer = layer_of(spark, texts).selectExpr("id div 6 AS id", "1D AS tile", "geom")
+    result = overlay.overlay(
+        overlay.polygon_edges(layer), None, ["id"], {"area": overlay.union}, overlay.union
+    )
+    assert len(rows := outlines(result)) == 60
+    for key, area, wkt in rows:
+        members = [member for own in texts[6 * key :][:6] for member in text.read(own).members]
+        expected = pytest.approx(planar.union(members).getArea(), abs=1e-7)
+        assert (area, planar.read(wkt).getArea()) == (expected, expected)
+        assert planar.read(wkt).isValid()
+
+
 @pytest.mark.parametrize(("lattice", "radius"), [("exact", 1.0), ("far and rounded", 0.05)])
 def test_narrow_buffers_keep_their_holes_and_stay_valid(spark, planar, lattice, radius):
     pen = Sketcher(3, **LATTICES[lattice])

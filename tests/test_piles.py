@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
+from mapwright.functions.wkt import to_wkt
 from mapwright.operators import overlay, spatial_join
 from mapwright.operators.grid import box_join
 from mapwright.operators.tiling import OPERANDS, ROOMY, Tiling
@@ -98,10 +99,28 @@ def test_buffer_of_a_cloud_of_points_with_one_far_away(spark, planar, tmp_path):
     assert planar.symmetric_difference(planar.read(row.wkt), expected).getArea() < 1e-5
 
 
+def test_union_of_near_copies(spark, planar):
+    dice = random.Random(3)
+    corners = [(0, 0), (20, 3), (20, 11), (17, 23), (4, 23), (-3, 14)]
+    rings = (
+        [(X + x + dice.uniform(-0.01, 0.01), Y + y + dice.uniform(-0.01, 0.01)) for x, y in corners]
+        for _ in range(200)
+    )
+    texts = [text.polygon([ring]) for ring in rings]
+    edges = overlay.polygon_edges(
+        layer_of(spark, texts).selectExpr("0 AS id", "64D AS tile", "geom")
+    )
+    union = overlay.overlay(edges, None, ["id"], {"area": overlay.union}, overlay.union)
+    area, wkt = overlay.with_polygons(union).select("area", to_wkt("geom")).first()
+    expected = planar.union(members_of(texts))
+    assert area == pytest.approx(expected.getArea(), abs=1e-6)
+    assert planar.symmetric_difference(planar.read(wkt), expected).getArea() < 1e-5
+
+
 def test_a_deep_pile_leaves_only_small_tiles_along_its_rim(spark):
     edges = overlay.polygon_edges(layer_of(spark, rotated_squares(2000, 113, 20)))
     edges = edges.selectExpr("*", "256D AS tile", "1 AS first", "0 AS second")
-    _, (tiles, _) = Tiling([], OPERANDS, lambda first, second: first).tiles(edges)
+    _, (tiles, _) = Tiling([], OPERANDS, lambda first, _: first.varies()).tiles(edges)
     fullest, kept = tiles.agg(F.max(F.size("pieces")), F.sum(F.size("pieces"))).first()
     assert fullest <= ROOMY and kept < 4 * 8000
     assert len(loads := task_loads(tiles)) == 8 and max(loads) < sum(loads) / 5
