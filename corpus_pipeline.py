@@ -3,6 +3,9 @@
 Junk goes first, then toxic documents, then all but one of each group of near duplicates, and what
 is left is packed. Each stage takes the session, the documents that the stage before it kept, and
 the data folder, whose labelled documents the two classifiers learn from.
+
+Every stage takes whole texts of any length, and turns an empty table into an empty one. The filters
+keep all columns, whatever their names, and the first two give repeated rows the same fate.
 """
 
 from __future__ import annotations
@@ -59,7 +62,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage's result is written as Parquet under ``output``, in a new folder of the stage's name,
     and read back as the next stage's input. By default that is on the session's shared storage.
-    The filters keep all columns, whatever their names, and no documents give no pieces.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = jobs.read_corpus_table(spark, sf_dir, spread=True)

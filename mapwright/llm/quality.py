@@ -45,7 +45,8 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text, of any length, is of good quality.
 
-        A null text scores as the empty text does, which is one chunk of padding.
+        A null text scores as the empty text does, which is one chunk of padding. Only the text
+        counts, so repeated rows score alike and other columns make no difference.
         """
         return map_batches(text, self._start_scoring, "double")
 

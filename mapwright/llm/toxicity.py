@@ -40,6 +40,8 @@ SIEVE_BITS = 20
 # What a feature must reach to be offered to the classifier; see ``_telling_features``.
 MIN_PRECISION = 0.5
 MIN_EVIDENCE = 3.0
+# The sample is bounded, so more tasks than this would only be smaller.
+SAMPLE_TASKS = 16
 COUNTS_TYPE = "array<struct<feature:bigint,count:bigint>>"
 
 
@@ -54,7 +56,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text, of any length, is toxic.
 
-        A null or empty text has no words, and gets the lowest score that the model gives.
+        A null or empty text has no words, and gets the lowest score that the model gives. Only the
+        text counts, so repeated rows score alike and other columns make no difference.
         """
         return map_batches(F.make_valid_utf8(text), self.start_scoring, "double")
 
@@ -111,7 +114,7 @@ def train_toxicity_model(
         lambda: drawn(confirmed, max_confirmed, True),
         lambda: drawn(unlabelled, max_unlabelled, False),
     )
-    sample = checkpoint(toxic.union(unknown).repartition(min(task_count(spark), 16)))
+    sample = checkpoint(toxic.union(unknown).repartition(min(task_count(spark), SAMPLE_TASKS)))
     sizes = dict(sample.groupBy("is_confirmed").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)

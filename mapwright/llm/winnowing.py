@@ -6,7 +6,7 @@ window, which guarantees that two texts with w + k - 1 consecutive words in comm
 fingerprint inside that passage. About 2 in w + 1 hashes are kept.
 
 Built from SQL functions alone. Each text is handled within its row and in linear time, so nothing
-is shuffled, and repeated rows and other columns make no difference.
+is shuffled, repeated rows and other columns make no difference, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -52,6 +52,10 @@ def test_a_very_long_text_is_fingerprinted_to_its_end(spark):
     assert len(found) == pytest.approx(150_000 * 2 / 9, rel=0.02)
 
 
+def test_no_texts_give_no_rows(spark):
+    assert prints_of(spark, []) == []
+
+
 def test_ties_go_to_the_rightmost_hash(spark):
     [found] = prints_of(spark, ["again " * 15])
     assert [one["position"] for one in found] == [7, 8, 9, 10]
