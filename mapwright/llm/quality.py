@@ -4,6 +4,10 @@ A text is covered by overlapping chunks of bytes. Learned filters slide over the
 each chunk and are max-pooled, a hidden layer turns the pooled values into the chunk's logit, and
 the mean logit of all chunks gives the text's probability. Pooling per chunk lets the network see
 what a stretch of text *lacks*, which is how one word repeated over and over gives itself away.
+
+A few labelled examples of such loops would only teach the network their words. So training also
+makes bad examples of its own, by looping a few bytes of any text. It cuts some texts short as well,
+or the network would take mere shortness for a sign of whichever label its few short texts have.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ PADDING = 0xFF
 
 TEXTS_PER_STEP = 32
 CHUNKS_PER_STEP = 2
+LOOPS_PER_STEP = 3
+LONGEST_LOOP = 24
+CUTS_PER_STEP = 8
+SHORTEST_CUT = 24
 # The responses of this many chunks fit the processor's cache.
 CHUNKS_AT_ONCE = 12
 
@@ -77,12 +85,15 @@ def train_quality_model(
     max_examples: int = 8192,
     chunks_per_example: int = 8,
     steps: int = 800,
+    loops_per_step: int = LOOPS_PER_STEP,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from texts labelled 1 (good) or 0 (bad).
 
     The network is fitted on at most ``max_examples`` rows, drawn by the hash of their key, and on
     at most ``chunks_per_example`` chunks spread evenly over each; only those bytes are collected.
+    Each step adds up to ``loops_per_step`` looped texts as bad ones; use 0 if loops are welcome.
+
     Rows without a label are ignored, a repeated key counts once, and a null text is empty. With no
     examples, every text scores 0.5. The same rows always give the same model.
     """
@@ -102,7 +113,8 @@ def train_quality_model(
     )
     data, offsets = to_bytes(sample["chunks"].combine_chunks())
     chunks, labels = data.reshape(-1, CHUNK_BYTES), sample["label"].to_numpy() > 0
-    return QualityModel(fit_network(chunks, offsets // CHUNK_BYTES, labels, steps, seed))
+    weights = fit_network(chunks, offsets // CHUNK_BYTES, labels, steps, loops_per_step, seed)
+    return QualityModel(weights)
 
 
 def cover_with_chunks(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +136,7 @@ def cover_with_chunks(texts: pa.Array, most: int | None = None) -> tuple[np.ndar
 
 
 def fit_network(
-    chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, seed: int
+    chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, loops: int, seed: int
 ) -> Weights:
     """Minimise the cross-entropy, a few random chunks of a few random texts at a time."""
     random = np.random.default_rng(seed)
@@ -133,10 +145,26 @@ def fit_network(
     for _ in range(steps if len(labels) else 0):
         texts = random.integers(len(labels), size=(TEXTS_PER_STEP, 1))
         rows = random.integers(offsets[texts], offsets[texts + 1], (len(texts), CHUNKS_PER_STEP))
-        optimiser.step(loss_and_gradients(weights, chunks[rows], labels[texts[:, 0]])[1])
+        made = looped(chunks[rows[:loops]], random)
+        batch = np.concatenate([chunks[rows], made])
+        cuts = random.integers(SHORTEST_CUT, CHUNK_BYTES, (CUTS_PER_STEP, 1, 1))
+        np.copyto(batch[:CUTS_PER_STEP], PADDING, where=np.arange(CHUNK_BYTES) >= cuts)
+        is_good = np.pad(labels[texts[:, 0]], (0, len(made)))
+        optimiser.step(loss_and_gradients(weights, batch, is_good)[1])
     return weights
 
 
+def looped(chunks: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Fill each of the (text, chunk, byte) chunks with one short stretch of itself, over and over.
+
+    Texts shorter than a chunk are left out, since a loop of padding is just an empty text.
+    """
+    chunks = chunks[(chunks != PADDING).all(axis=(1, 2))]
+    periods = random.integers(2, LONGEST_LOOP + 1, (*chunks.shape[:2], 1))
+    starts = random.integers(CHUNK_BYTES - periods)
+    return np.take_along_axis(chunks, starts + np.arange(CHUNK_BYTES) % periods, axis=2)
+
+
 def initial_weights(random: np.random.Generator) -> Weights:
     fan_in = FILTER_WIDTH * EMBEDDING_SIZE
     weights = {
