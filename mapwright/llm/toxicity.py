@@ -7,8 +7,9 @@ less the prior times the loss of calling the toxic ones clean. A model that memo
 drives that estimate below zero, so it is held at zero.
 
 The classifier is linear in the square roots of the counts of words and word stems. No weight is
-negative, so no amount of harmless text around an insult can hide it. A long text is as toxic as
-its worst passage, so faint hints scattered over a whole book do not add up against it.
+negative, so no kind word cancels an insult. Longer texts hold more hints by chance, and get a
+learned allowance for them that stops growing at one passage. Beyond that, a text is as toxic as its
+worst passage, so a whole book neither hides abuse nor adds up to it.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ MIN_EVIDENCE = 3.0
 # The sample is bounded, so more tasks than this would only be smaller.
 SAMPLE_TASKS = 16
 COUNTS_TYPE = "array<struct<feature:bigint,count:bigint>>"
+FOUND_TYPE = f"struct<words:bigint,counts:{COUNTS_TYPE}>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,12 +54,14 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    # What is taken off the logit of a text that fills a whole passage.
+    allowance: float = 0.0
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text, of any length, is toxic.
 
-        A null or empty text has no words, and gets the lowest score that the model gives. Only the
-        text counts, so repeated rows score alike and other columns make no difference.
+        A null or empty text has no words, and scores no higher than the prior. Only the text
+        counts, so repeated rows score alike and other columns make no difference.
         """
         return map_batches(F.make_valid_utf8(text), self.start_scoring, "double")
 
@@ -73,7 +77,8 @@ class ToxicityModel:
             passages = firsts[owners] + (words - first_words[owners]) // PASSAGE_STRIDE
             counts = _tally(np.tile(numbers, 2), np.append(passages, passages + 1), firsts[-1])
             logits = FeatureMatrix(counts).times(self.weights) + self.bias
-            return pa.array(sigmoid(np.maximum.reduceat(logits, firsts[:-1])))
+            worst = np.maximum.reduceat(logits, firsts[:-1])
+            return pa.array(sigmoid(worst - self.allowance * exposure(np.diff(first_words))))
 
         return score
 
@@ -88,14 +93,14 @@ def train_toxicity_model(
     max_confirmed: int = 4096,
     max_unlabelled: int = 16384,
     max_features: int = 2048,
-    sparsity: float = 0.01,
+    shrinkage: float = 0.006,
     steps: int = 400,
 ) -> ToxicityModel:
     """Learn from ``confirmed`` toxic texts and ``unlabelled`` ones, of which ``prior`` are toxic.
 
     The model is fitted on at most ``max_confirmed`` and ``max_unlabelled`` whole texts, drawn by
     the hash of their key. Spark picks the ``max_features`` most telling words and stems, and only
-    their counts in each text are collected. A higher ``sparsity`` keeps fewer of them.
+    their counts in each text are collected. A higher ``shrinkage`` trusts each of them less.
 
     A repeated key counts once and a null text is empty. If either table is empty there is nothing
     to learn, and every text scores 0. The same rows always give the same model.
@@ -120,37 +125,52 @@ def train_toxicity_model(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
 
     features = _telling_features(sample, sizes[True], sizes[False], prior, max_features)
-    counts = map_batches("text", lambda: FeatureFinder(features).count, COUNTS_TYPE)
-    table = sample.select("is_confirmed", "key", counts.alias("counts")).toArrow()
+    found = map_batches("text", lambda: FeatureFinder(features).count, FOUND_TYPE)
+    table = sample.withColumn("found", found).select("is_confirmed", "key", "found.*").toArrow()
     table = table.sort_by([("is_confirmed", "ascending"), ("key", "ascending")])
     matrix = FeatureMatrix(table["counts"].combine_chunks())
-    return fit_model(features, matrix, table["is_confirmed"].to_numpy(), prior, sparsity, steps)
+    lengths, is_confirmed = table["words"].to_numpy(), table["is_confirmed"].to_numpy()
+    return fit_model(features, matrix, lengths, is_confirmed, prior, shrinkage, steps)
 
 
 def fit_model(
     features: np.ndarray,
     matrix: FeatureMatrix,
+    lengths: np.ndarray,
     is_confirmed: np.ndarray,
     prior: float,
-    sparsity: float,
+    shrinkage: float,
     steps: int,
 ) -> ToxicityModel:
-    """Minimise the non-negative risk, plus a price on the weights that falls as texts are added."""
+    """Minimise the non-negative risk, plus a price on the weights that falls as texts are added.
+
+    The price is on their squares. One on their sum would favour a short stem that covers many
+    insults, and harmless words too, over the several exact ones that it stands for.
+    """
     noise = np.sum(~is_confirmed) ** -0.5
     # A text without any evidence against it is no likelier to be toxic than texts at large.
     highest_bias = np.log((prior + 1e-9) / (1 - prior + 1e-9))
     # Too low a prior makes the mildest toxic texts pass as clean, whereas the floor under the risk
     # absorbs one that is a little high. So it is raised by two of the sample's standard errors.
     prior = min(1.0, prior + 2 * noise * (prior * (1 - prior)) ** 0.5)
-    weights, bias = np.zeros(len(features)), np.zeros(())
-    optimiser = Adam({"weights": weights, "bias": bias}, rate=0.2, steps=steps)
+    weights, bias, allowance = np.zeros(len(features)), np.zeros(()), np.zeros(())
+    optimiser = Adam({"weights": weights, "bias": bias, "allowance": allowance}, 0.2, steps)
+    exposures = exposure(lengths)
     for _ in range(steps):
-        _, slopes = non_negative_risk(matrix.times(weights) + bias, is_confirmed, prior)
-        by_feature = matrix.transposed_times(slopes, len(features))
-        optimiser.step({"weights": by_feature + sparsity * noise, "bias": slopes.sum()})
+        logits = matrix.times(weights) + bias - allowance * exposures
+        _, slopes = non_negative_risk(logits, is_confirmed, prior)
+        by_weight = matrix.transposed_times(slopes, len(features)) + shrinkage * noise * weights
+        by_allowance = -slopes @ exposures
+        optimiser.step({"weights": by_weight, "bias": slopes.sum(), "allowance": by_allowance})
         np.maximum(weights, 0, out=weights)
         np.minimum(bias, highest_bias, out=bias)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias))
+        np.maximum(allowance, 0, out=allowance)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias), float(allowance))
+
+
+def exposure(lengths: np.ndarray) -> np.ndarray:
+    """The share of the allowance due to texts of so many words. It grows as chance counts do."""
+    return np.sqrt(np.minimum(lengths / (2 * PASSAGE_STRIDE), 1))
 
 
 def non_negative_risk(
@@ -201,10 +221,11 @@ class FeatureFinder:
         return numbers[found], words[likely[found]]
 
     def count(self, texts: pa.Array) -> pa.Array:
-        """A list per text of the known features' numbers and counts."""
+        """Each text's number of ``words``, and the known features' numbers and ``counts``."""
         hashes, words, first_words = word_features(texts)
         numbers, words = self.find(hashes, words)
-        return _tally(numbers, _owners(words, first_words), len(texts))
+        counts = _tally(numbers, _owners(words, first_words), len(texts))
+        return pa.StructArray.from_arrays([np.diff(first_words), counts], ["words", "counts"])
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -94,6 +94,24 @@ def test_network_tells_unseen_prose_from_junk(spark, network):
     assert np.mean(np.array(scores(spark, network, map(junk, seeds))) < 0.3) > 0.9
 
 
+def test_loops_repeat_a_stretch_of_their_own_chunk():
+    chunks = quality.cover_with_chunks(pa.array([prose(1), "short", None]), 1)[0][:, None]
+    random = np.random.default_rng(0)
+    ((loop,),) = quality.looped(chunks, random)
+    periods = range(1, quality.LONGEST_LOOP + 1)
+    period = next(size for size in periods if np.array_equal(loop[size:], loop[:-size]))
+    assert loop[:period].tobytes() in chunks[0].tobytes()
+    assert len(quality.looped(chunks[1:], random)) == 0
+
+
+def test_network_rejects_loops_without_a_labelled_one(spark):
+    rows = [(n, junk(3 * n + n % 2), 0) if n < 10 else (n, prose(n), 1) for n in range(70)]
+    model = quality.train_quality_model(frame(spark, rows, LABELLED), steps=300)
+    seeds = range(5000, 5060)
+    assert min(scores(spark, model, map(prose, seeds))) >= 0.3
+    assert max(scores(spark, model, [junk(3 * seed + 2) for seed in seeds])) < 0.3
+
+
 def test_network_weighs_the_whole_of_a_long_text(spark, network):
     good, bad = prose(1, 60_000), junk(3, 60_000)
     late_junk, late_prose = scores(spark, network, [good[:9000] + bad, bad[:9000] + good])
@@ -164,6 +182,26 @@ def test_a_long_text_neither_hides_abuse_nor_looks_like_it(spark, detector):
     assert clean < 0.5 <= tainted
 
 
+def test_the_allowance_for_chance_stops_growing_at_one_passage():
+    features = np.unique(toxicity.word_features(pa.array(corpus.INSULTS[:1]))[0])
+    score = toxicity.ToxicityModel(features, np.ones(len(features)), -1.0, 2.0).start_scoring()
+    texts = [corpus.INSULTS[0] + " the" * words for words in (5, 500, 2048, 50_000)]
+    short, longer, passage, book = score(pa.array(texts)).to_pylist()
+    assert short > longer > passage == book
+
+
+def test_a_few_hundred_labels_are_enough_to_spare_clean_documents(spark):
+    few, many = corpus.data_folder("sf0.01"), corpus.data_folder("sf0.1")
+    is_good = jobs.quality_model(spark, few).score("text") >= jobs.QUALITY_THRESHOLD
+    is_toxic = jobs.toxicity_model(spark, few).score("text") >= jobs.TOXICITY_THRESHOLD
+    labels = jobs.read_corpus_table(spark, many, "labels")
+    unseen = jobs.read_corpus_table(spark, many).join(labels, "doc_id")
+    kept = dict(unseen.groupBy("quality").agg(F.avg(is_good.cast("int"))).collect())
+    flagged = dict(unseen.groupBy("toxic").agg(F.avg(is_toxic.cast("int"))).collect())
+    assert kept[1] > 0.995 and kept[0] < 0.03
+    assert flagged[0] < 0.015 and flagged[1] > 0.75
+
+
 @pytest.mark.parametrize(
     ("job", "label", "threshold"),
     [(jobs.quality_scores, "quality", 0.3), (jobs.toxicity_scores, "toxic", 0.5)],
