@@ -1,25 +1,29 @@
 """Shapefiles with 2D points, lines and polygons, and their dBase III attributes.
 
 A first step only finds where the records of a .shp and .dbf pair begin, and cuts them into blocks.
-The blocks are then dealt out and decoded in parallel, so a very large layer uses all tasks.
+The blocks are then dealt out and decoded in parallel, so a very large layer uses all tasks. Many
+blocks at a time go straight from bytes to Arrow columns; only polygons with several rings are
+handled one by one.
 """
 
 from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from itertools import accumulate, compress, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapwright.functions.geometry import GEOMETRY_TYPE, LINE, POINT
-from mapwright.operators.rings import as_part, nested_parts, ring_area
+from mapwright.functions.geometry import GEOMETRY_TYPE, LINE, POINT, SHELL
+from mapwright.operators.rings import ARROW_PARTS, nested_parts, ring_area
 from mapwright.operators.skew import lookup_join
 from mapwright.session import checkpoint, task_count
-from mapwright.sources.decoding import decode_rows
+from mapwright.sources.decoding import decode_columns, decode_rows
 
 RECORDS_PER_BLOCK = 1024
 
@@ -28,6 +32,13 @@ FILE_CODE, SHP_HEADER_BYTES = 9994, 100
 NULL_SHAPE, POINT_SHAPE, LINE_SHAPE, POLYGON_SHAPE = 0, 1, 3, 5
 DESCRIPTOR_BYTES, END_OF_FIELDS, DELETED = 32, 0x0D, ord("*")
 
+# The geometry type that each shape becomes, and the kind of its parts. Null shapes have neither.
+_SHAPES = {
+    NULL_SHAPE: (None, -1),
+    POINT_SHAPE: ("POINT", POINT),
+    LINE_SHAPE: ("MULTILINESTRING", LINE),
+    POLYGON_SHAPE: ("MULTIPOLYGON", SHELL),
+}
 _BLOCKS = (
     "stem string, problem string, first_gid bigint, shapes binary, records binary, "
     "record_bytes int, names array<string>, widths array<int>"
@@ -62,19 +73,19 @@ def read_shapefiles(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
 
     def cut(stem: str, shp: bytes | None, dbf: bytes | None) -> Iterator[dict]:
         yield {"stem": stem}
-        yield from _or_problem(stem, _blocks(shp, dbf, records_per_block))
-
-    def decode(stem: str, problem: str | None, **block: object) -> Iterator[dict]:
-        if block["shapes"] is None:
-            yield {"stem": stem, "problem": problem}
-        else:
-            yield from _or_problem(stem, _features(**block))
+        try:
+            for block in _blocks(shp, dbf, records_per_block):
+                yield {"stem": stem, **block}
+        except struct.error:
+            yield {"stem": stem, "problem": "a header or record is cut off"}
+        except ValueError as error:
+            yield {"stem": stem, "problem": str(error)}
 
     pairs = members.select("stem").distinct()
     pairs = pairs.join(contents("shp"), "stem", "left").join(contents("dbf"), "stem", "left")
     blocks = decode_rows(pairs, cut, _BLOCKS)
     blocks = blocks.repartition(task_count(files.sparkSession), "stem", "first_gid")
-    rows = checkpoint(decode_rows(blocks, decode, _FEATURES))
+    rows = checkpoint(decode_columns(blocks, _decode, _FEATURES))
     is_feature = F.col("gid").isNotNull()
     layers = checkpoint(
         rows.where(~is_feature).groupBy("stem").agg(F.min("problem").alias("problem"))
@@ -84,18 +95,8 @@ def read_shapefiles(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
     return Shapefiles(layers, features)
 
 
-def _or_problem(stem: str, rows: Iterator[dict]) -> Iterator[dict]:
-    try:
-        for row in rows:
-            yield {"stem": stem, **row}
-    except struct.error:
-        yield {"stem": stem, "problem": "a header or record is cut off"}
-    except ValueError as error:
-        yield {"stem": stem, "problem": str(error)}
-
-
-def _require(condition: bool, problem: str) -> None:
-    if not condition:
+def _require(condition: bool | np.ndarray, problem: str) -> None:
+    if not np.asarray(condition).all():
         raise ValueError(problem)
 
 
@@ -144,55 +145,122 @@ def _record_starts(shapes: bytes) -> list[int]:
     return starts
 
 
-def _features(
-    first_gid: int,
-    shapes: bytes,
-    records: bytes,
-    record_bytes: int,
-    names: list[str],
-    widths: list[int],
-) -> Iterator[dict]:
-    spans = list(pairwise(accumulate(widths, initial=1)))
-    gid = first_gid
-    for index, (start, end) in enumerate(pairwise(_record_starts(shapes))):
-        record = records[index * record_bytes : (index + 1) * record_bytes]
-        if record[0] == DELETED:
-            continue
-        values = [record[low:high].strip(b" ").decode(errors="replace") for low, high in spans]
-        yield {
-            "gid": gid,
-            "geom": _geometry(shapes[start + 8 : end]),
-            "names": list(compress(names, values)),
-            "values": list(filter(None, values)),
-        }
-        gid += 1
+def _decode(rows: list[dict]) -> Iterator[dict]:
+    """Pass on the rows that stand for layers, and decode those that hold blocks."""
+    layers = [row for row in rows if row["shapes"] is None]
+    yield {name: [row[name] for row in layers] for name in ("stem", "problem")}
+    waiting = [[row for row in rows if row["shapes"] is not None]]
+    while waiting and (blocks := waiting.pop()):
+        try:
+            yield _features(blocks)
+        except ValueError as error:
+            # Halving finds the damaged block, so that it fails no other layer.
+            if len(blocks) > 1:
+                waiting += blocks[::2], blocks[1::2]
+            else:
+                yield {"stem": [blocks[0]["stem"]], "problem": [str(error)]}
+
+
+def _features(blocks: list[dict]) -> dict:
+    flags = [block["records"][:: block["record_bytes"]] for block in blocks]
+    is_kept = np.frombuffer(b"".join(flags), np.uint8) != DELETED
+    counts = np.array([len(own) - own.count(DELETED) for own in flags])
+    shapes = b"".join(block["shapes"] for block in blocks)
+    starts, stems = np.array(_record_starts(shapes)), pa.array(block["stem"] for block in blocks)
+    return {
+        "stem": stems.take(np.repeat(np.arange(len(blocks)), counts)),
+        "gid": _places(np.array([block["first_gid"] for block in blocks]), counts, 1),
+        "geom": _geometries(shapes, starts[:-1][is_kept] + 8, starts[1:][is_kept]),
+        **{name: lists.filter(is_kept) for name, lists in _fields(blocks).items()},
+    }
+
+
+def _fields(blocks: list[dict]) -> dict:
+    """For each record, the ``names`` and trimmed ``values`` of its fields that are not blank."""
+    names, widths, cells = [], [], []
+    for block in blocks:
+        # The flag that opens a record, and any spare bytes that end it, are cells without a name.
+        count, own = len(block["records"]) // block["record_bytes"], block["widths"]
+        names += [None, *block["names"], None] * count
+        widths += [1, *own, block["record_bytes"] - 1 - sum(own)] * count
+        cells += [len(own) + 2] * count
+    content = b"".join(block["records"] for block in blocks)
+    buffers = [None, pa.py_buffer(_offsets(widths)), pa.py_buffer(content)]
+    values = pc.ascii_trim(pa.Array.from_buffers(pa.large_string(), len(widths), buffers), " ")
+    names, encoded = pa.array(names, pa.string()), values.cast(pa.binary())
+    shown = np.flatnonzero(pc.and_(names.is_valid(), pc.not_equal(encoded, b"")))
+    try:
+        values = encoded.take(shown).cast(pa.string())
+    except pa.ArrowInvalid:
+        values = pa.array(text.decode(errors="replace") for text in encoded.take(shown).to_pylist())
+    firsts = np.searchsorted(shown, _offsets(cells))
+    return {
+        "names": pa.ListArray.from_arrays(firsts, names.take(shown)),
+        "values": pa.ListArray.from_arrays(firsts, values),
+    }
+
+
+def _geometries(shapes: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The geometry whose bytes lie between each start and end."""
+    # Each element of these views is the number that starts at that byte. The padding lets the
+    # counts be read for every record, even for the short ones that have none.
+    padded = shapes + bytes(56)
+    integers, doubles = (
+        np.ndarray(len(padded) - 7, kind, padded, strides=(1,)) for kind in ("<u4", "<f8")
+    )
+    _require(starts + 4 <= ends, "a shape is cut off")
+    codes = integers[starts]
+    for code in np.unique(codes):
+        _require(code in _SHAPES, f"shape type {code} is not supported")
+    is_point, is_polygon = codes == POINT_SHAPE, codes == POLYGON_SHAPE
+    has_runs = is_polygon | (codes == LINE_SHAPE)
+    runs, vertices = (
+        np.where(has_runs, integers[starts + at], is_point).astype(np.int64) for at in (36, 40)
+    )
+    first_bytes = starts + np.where(has_runs, 44 + 4 * runs, 4)
+    _require(first_bytes + 16 * vertices <= ends, "a shape is cut off")
+    places = _places(first_bytes, vertices, 16)
+    points = np.stack([doubles[places], doubles[places + 8]], axis=1)
+    _require(np.isfinite(points), "a coordinate is not a number")
+
+    # Runs and vertices are numbered through the whole block.
+    owners, first_runs = np.repeat(np.arange(len(runs)), runs), _offsets(runs)
+    skipped = integers[_places(starts + 44, runs, 4)] * has_runs[owners]
+    limits = np.append(_offsets(vertices)[owners] + skipped, len(points))
+    _require(limits[first_runs] == _offsets(vertices), "a shape has vertices outside its runs")
+    _require(np.diff(limits) > has_runs[owners], "a shape has a run too short")
+    is_ring = (np.diff(limits) > 3) & (points[limits[:-1]] == points[limits[1:] - 1]).all(axis=1)
+    _require(is_ring[is_polygon[owners]], "a ring is not closed")
+
+    choices, (types, kinds) = np.searchsorted(list(_SHAPES), codes), zip(*_SHAPES.values())
+    xs, ys = (pa.ListArray.from_arrays(limits, ordinates) for ordinates in points.T)
+    columns = [np.int32(kinds)[choices[owners]], xs, ys, pa.nulls(len(xs), xs.type)]
+    parts = pa.ListArray.from_arrays(
+        first_runs, pa.StructArray.from_arrays(columns, fields=list(ARROW_PARTS.value_type))
+    )
+    several, order = np.flatnonzero(is_polygon & (runs > 1)), np.arange(len(parts))
+    nested = [_nested(points, limits[first_runs[n] : first_runs[n + 1] + 1]) for n in several]
+    order[several] = len(parts) + np.arange(len(several))
+    parts = pa.concat_arrays([parts, pa.array(nested, ARROW_PARTS)]).take(order)
+    return pa.StructArray.from_arrays(
+        [pa.array(types).take(choices), np.zeros(len(parts), np.int32), parts],
+        ["type", "srid", "parts"],
+        mask=pa.array(codes == NULL_SHAPE),
+    )
 
 
-def _geometry(shape: bytes) -> dict | None:
-    (shape_type,) = struct.unpack_from("<i", shape)
-    if shape_type == NULL_SHAPE:
-        return None
-    if shape_type == POINT_SHAPE:
-        return {"type": "POINT", "srid": 0, "parts": [as_part(POINT, _points(shape, 4, 1))]}
-    _require(shape_type in (LINE_SHAPE, POLYGON_SHAPE), f"shape type {shape_type} is not supported")
+def _nested(points: np.ndarray, limits: np.ndarray) -> list[dict]:
+    """The parts of a polygon with several rings, of which the anticlockwise ones are holes."""
+    shells, holes = [], []
+    for low, high in pairwise(limits):
+        (holes if ring_area(points[low:high]) > 0 else shells).append(points[low:high])
+    return nested_parts(shells, holes)
 
-    run_count, point_count = struct.unpack_from("<36xII", shape)
-    limits = [*struct.unpack_from(f"<44x{run_count}I", shape), point_count]
-    points = _points(shape, 44 + 4 * run_count, point_count)
-    runs = [points[low:high] for low, high in pairwise(limits)]
-    _require(limits[0] == 0 and all(len(run) > 1 for run in runs), "a shape has a run too short")
-    if shape_type == LINE_SHAPE:
-        return {"type": "MULTILINESTRING", "srid": 0, "parts": [as_part(LINE, r) for r in runs]}
 
-    shells, holes = [], []
-    for ring in runs:
-        _require(len(ring) > 3 and ring[0].tolist() == ring[-1].tolist(), "a ring is not closed")
-        (holes if len(runs) > 1 and ring_area(ring) > 0 else shells).append(ring)
-    return {"type": "MULTIPOLYGON", "srid": 0, "parts": nested_parts(shells, holes)}
+def _offsets(counts: np.ndarray | list[int]) -> np.ndarray:
+    return np.append(0, np.cumsum(counts))
 
 
-def _points(shape: bytes, offset: int, count: int) -> np.ndarray:
-    _require(offset + 16 * count <= len(shape), "a shape is cut off")
-    points = np.frombuffer(shape, "<f8", 2 * count, offset).reshape(-1, 2)
-    _require(np.isfinite(points).all(), "a coordinate is not a number")
-    return points
+def _places(starts: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """Where every item lies, if so many items of one size follow each start."""
+    return np.repeat(starts - size * _offsets(counts)[:-1], counts) + size * np.arange(counts.sum())

@@ -1,3 +1,5 @@
+import math
+import struct
 from collections import Counter
 from functools import cache, partial
 
@@ -137,3 +139,39 @@ def test_holes_find_their_shell_and_a_bad_record_fails_its_layer(spark):
     expected = [written([outer, lake], [island, pond], [stray]), None, written([outer])]
     assert_rows(features.select("gid", to_wkt("geom")), enumerate(expected, 1))
     assert_rows(layers, [("good", None), ("bad", "a ring is not closed")])
+
+
+def test_each_kind_of_damage_fails_only_its_own_layer(spark):
+    line, point = (3, [[(0, 0), (1, 1)]]), (1, [[(2, 3)]])
+
+    def patched(place, number):
+        content = bytearray(files.raw_shp([line, point]))
+        struct.pack_into("<I", content, 108 + place, number)
+        return bytes(content)
+
+    # These files are corrupted on purpose, and each is named after the problem that it has.
+    damaged = {
+        "shape type 8 is not supported": patched(0, 8),
+        "a shape is cut off": patched(40, 2**32 - 1),
+        "a shape has vertices outside its runs": patched(44, 1),
+        "a shape has a run too short": files.raw_shp([point, (3, [[(0, 0)]])]),
+        "a coordinate is not a number": files.raw_shp([line, (1, [[(0, math.nan)]])]),
+    }
+    table = files.dbf(["A", "B"], [["  a b ", "é"], [None, "?"]]).replace(b"?", b"\xff")
+    contents = {**damaged, "sound": files.raw_shp([line, point])}
+    rows = [(f"{stem}.shp", content) for stem, content in contents.items()]
+    rows += [(f"{stem}.dbf", table) for stem in contents]
+    rows += [("gone.shp", patched(0, 8)), ("gone.dbf", files.dbf([], [[]] * 2, deleted={0, 1}))]
+    rows += [("bare.shp", files.raw_shp([(0, [])])), ("bare.dbf", files.dbf([], [[]]))]
+    layers, features = read_shapefiles(spark.createDataFrame(rows, ["file_path", "content"]))
+
+    assert_rows(layers, [*zip(damaged, damaged), ("sound", None), ("gone", None), ("bare", None)])
+    fields = "concat_ws('|', names, values) AS fields"
+    assert_rows(
+        features.selectExpr("stem", "geom", fields).withColumn("geom", to_wkt("geom")),
+        [
+            ("sound", "MULTILINESTRING((0 0,1 1))", "a|b|a b|é"),
+            ("sound", "POINT(2 3)", "b|\ufffd"),
+            ("bare", None, ""),
+        ],
+    )
