@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -87,3 +88,17 @@ def test_late_rows_and_a_crash_change_nothing(spark, built_tables, tmp_path, mon
     in_one_go = tuples(stream(spark, built_tables.path))
     assert_keyed(stream(spark, str(tmp_path), output), in_one_go, keys)
     assert_keyed(stream(spark, str(tmp_path), output), in_one_go, keys)
+
+
+def test_thirty_batches_give_the_rows_of_one(spark, built_tables, tmp_path, monkeypatch):
+    in_one_go = tuples(football.stream_goals_per_team(spark, built_tables.path))
+    teams, goals = "football_teams.parquet", "football_goals.parquet"
+    (tmp_path / teams).symlink_to(Path(built_tables.path, teams))
+    rows = spark.read.parquet(f"{built_tables.path}/{goals}")
+    rows.coalesce(1).repartition(30).write.parquet(str(tmp_path / goals))
+    monkeypatch.setattr(football, "stream_table", partial(football.stream_table, files_per_batch=1))
+
+    output = tmp_path / "out"
+    assert_rows(football.stream_goals_per_team(spark, str(tmp_path), str(output)), in_one_go)
+    assert len(list(output.glob("*/*-added-*"))) == 30
+    assert list(output.glob("*/*-full")), "So many small writes should have been compacted."
