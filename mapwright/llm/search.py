@@ -35,7 +35,11 @@ QUERIES_PER_BLOCK = 4096
 MAX_SQUARED_LENGTH = 2.0**62
 # Distances in the table are single precision. Bounds give way by this share, to stay safe.
 ROUNDING = 1e-6
+# Single precision holds every integer up to twice this, and is multiplied far faster than longs.
+EXACT_IN_SINGLE = 2.0**23
 FIRST_BATCH = 64
+# The vectors or pivot distances of so many candidates fit the processor's cache.
+CACHED_ROWS = 4096
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
@@ -112,15 +116,17 @@ class PivotTable:
             rows.append(np.linalg.norm(points - points[chosen[-1]], axis=1))
             gaps = np.minimum(gaps, rows[-1]) if len(rows) > 1 else rows[0]
         self._pivots, self._distances = points[chosen], np.array(rows, np.float32)
-        self._diameter = float(self._distances.max())
+        self._diameter, self._longest = float(self._distances.max()), self._squares.max() ** 0.5
+        self._singles = vectors.astype(np.float32)
 
     def upper_bounds(self, query: np.ndarray) -> np.ndarray:
         """For each candidate, a number that its inner product with the query cannot exceed."""
         point = query.astype(np.float64)
         to_pivots = np.linalg.norm(self._pivots - point, axis=1)
-        apart = np.zeros(len(self.ids), np.float32)
-        for distances, own in zip(self._distances, to_pivots.astype(np.float32)):
-            np.maximum(apart, np.abs(distances - own), out=apart)
+        apart, own = np.empty(len(self.ids), np.float32), to_pivots.astype(np.float32)[:, None]
+        for start in range(0, len(apart), CACHED_ROWS):
+            gaps = self._distances[:, start : start + CACHED_ROWS] - own
+            np.abs(gaps, out=gaps).max(axis=0, out=apart[start : start + CACHED_ROWS])
         least = np.maximum(apart - ROUNDING * (self._diameter + to_pivots.max()), 0)
         return ((point @ point + self._squares) * (1 + ROUNDING) - least**2) / 2
 
@@ -130,11 +136,16 @@ class PivotTable:
         waiting = np.argsort(-bounds)
         waiting = waiting[self.ids[waiting] != skip]
         ids = scores = np.zeros(0, np.int64)
-        size = FIRST_BATCH
+        size, vectors = FIRST_BATCH, self.vectors
+        # No partial sum can exceed the product of the two lengths.
+        if self._longest * np.linalg.norm(query) < EXACT_IN_SINGLE:
+            vectors, query = self._singles, query.astype(np.float32)
+        shortfalls = -bounds[waiting]
         while len(waiting):
-            batch, waiting, size = waiting[:size], waiting[size:], 2 * size
+            batch, waiting, shortfalls = waiting[:size], waiting[size:], shortfalls[size:]
+            size = min(2 * size, CACHED_ROWS)
             self.scored += len(batch)
-            fresh = self.vectors[batch] @ query
+            fresh = (vectors.take(batch, axis=0) @ query).astype(np.int64)
             if len(ids) == k:
                 batch, fresh = batch[fresh >= scores[-1]], fresh[fresh >= scores[-1]]
             ids, scores = np.append(ids, self.ids[batch]), np.append(scores, fresh)
@@ -142,7 +153,7 @@ class PivotTable:
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
                 # A candidate that can only tie may still win by its id, so it stays in line.
-                waiting = waiting[: np.searchsorted(-bounds[waiting], -scores[-1], side="right")]
+                waiting = waiting[: np.searchsorted(shortfalls, -scores[-1], side="right")]
         return ids, scores
 
 

@@ -59,6 +59,15 @@ def test_bounds_hold_and_spare_most_of_clustered_data():
     assert table.scored < 0.1 * 50 * 8000
 
 
+@pytest.mark.parametrize("size", [1020, 1030, 2100])
+def test_scores_stay_exact_around_the_limit_of_single_precision(size):
+    vectors = size + np.random.default_rng(size).integers(-2, 3, (9000, 8))
+    table = PivotTable(np.arange(9000), vectors, 8)
+    for query in vectors[:20]:
+        best = np.argsort(-(vectors @ query), stable=True)[:10]
+        assert np.array_equal(table.search(query, 10, None), [best, vectors[best] @ query])
+
+
 def test_odd_rows_and_clashing_names(spark):
     usable = [(1, [1, 2, 3]), (2, [5]), (3, []), (4, [-1, 0, 1])]
     others = [(1, [1, 2, 3]), (2, [6]), (None, [9]), (5, None), (6, [1, None]), (7, [2**31, 0])]
