@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
 from mapwright.functions.arrays import first, last, rest
+from mapwright.functions.boxes import Box
 from mapwright.functions.edges import Edge, path_of
 from mapwright.operators.layers import attributes, computed_once
 
@@ -116,17 +117,20 @@ def rim_covers(x: Column, y: Column, radius: float, outline: bool) -> Column:
     return in_rectangle | F.when(turn > 0, in_fan).otherwise(False)
 
 
-def buffer_edges(layer: DataFrame, radius: float) -> DataFrame:
+def buffer_edges(layer: DataFrame, radius: float, round_in: Box | None = None) -> DataFrame:
     """``offset_edges`` for every feature of a layer."""
     rims = rim_loops(layer).select(*attributes(layer), F.inline_outer("edges"))
-    return offset_edges(rims, radius)
+    return offset_edges(rims, radius, round_in)
 
 
-def offset_edges(rims: DataFrame, radius: float) -> DataFrame:
+def offset_edges(rims: DataFrame, radius: float, round_in: Box | None = None) -> DataFrame:
     """Edges of closed curves that wind around exactly the points in the buffer of the rims.
 
     The curves are the sum of the outlines of all rectangles and fans, so they cross themselves
     wherever those overlap. An overlay dissolves them.
+
+    A corner outside the box ``round_in`` gets a single chord. That changes the buffer only within
+    ``radius`` of this corner, and is for callers who know that nothing lies there.
     """
     check_radius(radius)
     kept = rims.drop(*RIM_COLUMNS).columns
@@ -138,7 +142,8 @@ def offset_edges(rims: DataFrame, radius: float) -> DataFrame:
     # corner that both rectangles cover anyway, as long as each loop keeps one where it turns back.
     is_gentle = (rim.dx * following.dx > 0) & (turn > -math.pi / 2)
     may_cut = is_gentle & (radius * F.sin(-turn) <= F.least(rim.length(), following.length()))
-    step_count = F.when((turn < 0) & ~may_cut, 2).otherwise(F.col("chords"))
+    is_round = round_in.meets(Box(rim.x2, rim.y2, rim.x2, rim.y2)) if round_in else F.lit(True)
+    step_count = F.when((turn < 0) & ~may_cut, 2).when(is_round, F.col("chords")).otherwise(1)
 
     def position(index: Column) -> list[Column]:
         angle = turn * index / steps

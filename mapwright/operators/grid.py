@@ -91,6 +91,7 @@ def box_join(
 def may_have_neighbours(layer: DataFrame, key: str, reach: float, pile_size: float) -> DataFrame:
     """The keys of all features that are within ``reach`` of another, and perhaps of a few more.
 
+    Each key comes once, with a ``contact`` box around all of its points that are so near another.
     Where many start in one square of ``pile_size``, they are all taken without being paired.
     """
     box = Box.of("box")
@@ -102,8 +103,9 @@ def may_have_neighbours(layer: DataFrame, key: str, reach: float, pile_size: flo
     is_piled = F.col("count").isNotNull()
     others = boxes.withColumnRenamed(key, "_other").withColumn("box", box.grown(reach).struct())
     pairs = box_join(placed.where(~is_piled).select(*boxes.columns), Boxes.measure(others))
-    paired = pairs.where(F.col(key) != F.col("_other")).select(key).distinct()
-    return paired.union(placed.where(is_piled).select(key))
+    paired = pairs.where(F.col(key) != F.col("_other")).select(key, F.col("right_box").alias("box"))
+    contacts = paired.union(placed.where(is_piled).select(key, "box"))
+    return contacts.groupBy(key).agg(box.enclosing().struct().alias("contact"))
 
 
 def _join_cells(

@@ -3,8 +3,8 @@
 1. Edges are cut into tiles of a few edges each (see ``tiling``), so a region of any size and a pile
    of any depth are spread over many tasks.
 2. Within a tile, every vertex and crossing starts a vertical slab, in which no two edges cross.
-3. A window orders each slab's edges by height and counts how often each operand covers the ground
-   above them. Where the rule's answer flips, the edge is on the result's boundary.
+3. Each slab's edges are ordered by height, to count how often each operand covers the ground above
+   them (see ``slabs``). Where the rule's answer flips, the edge is on the result's boundary.
 4. Areas are sums over those boundary pieces. Only an outline needs them chained into rings.
 
 Edges that coincide or nearly do enclose no area in whichever order they are sorted, so shared
@@ -18,18 +18,17 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapwright.functions import geometry as G
-from mapwright.functions.arrays import flat_map, let
 from mapwright.functions.boxes import Box
 from mapwright.functions.edges import Edge, edges_along, runs_backwards
-from mapwright.functions.names import takes_name
 from mapwright.functions.numbers import denoised
 from mapwright.operators import buffers
 from mapwright.operators.layers import attributes, computed_once
 from mapwright.operators.rings import traced_parts
+from mapwright.operators.slabs import ordered_stretches
 from mapwright.operators.tiling import OPERANDS, Depth, Tiling, power_of_two, reversed_if
 
 # Tells from "inside the first operand" and "inside the second" whether ground is in the result.
@@ -131,12 +130,17 @@ def buffer(
     return overlay(edges, None, keys, {"area": union}, union if outline else None)
 
 
-def exclusive_areas(polygons: DataFrame, key: str, radius: float, tile: float) -> DataFrame:
+def exclusive_areas(
+    polygons: DataFrame, key: str, radius: float, tile: float, contact: str | None = None
+) -> DataFrame:
     """The ``area`` of each polygon outside the buffers of all the others; absent if there is none.
 
     All are laid over each other at once, so each buffer is drawn once and no pair is ever listed.
     Outlines carry their integer key as a weight, so where there is just one polygon, the sum names
     it. Buffers carry the key's 64-bit hash, and their sum shows if any of them is another's.
+
+    ``contact`` may name a box around all of a polygon's points within ``radius`` of another. The
+    chords at a corner outside it can cover no other polygon, so they need not be drawn.
     """
 
     def halves(value: Column) -> list[Column]:
@@ -144,19 +148,20 @@ def exclusive_areas(polygons: DataFrame, key: str, radius: float, tile: float) -
         return [F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)]
 
     weights = [*OPERANDS, "key_high", "key_low", "hash_high", "hash_low"]
-    layer = polygons.select(F.col(key).cast("long"), F.lit(tile).alias("tile"), "geom")
+    boxes, round_in = ([contact], Box.of(contact)) if contact else ([], None)
+    layer = polygons.select(F.col(key).cast("long"), F.lit(tile).alias("tile"), *boxes, "geom")
     zero, one = F.lit(0), F.lit(1)
     on_outlines = dict(zip(weights, [one, zero, *halves(F.col(key)), zero, zero]))
     on_buffers = dict(zip(weights, [zero, one, zero, zero, *halves(F.xxhash64(key))]))
     edges = polygon_edges(layer).withColumns(on_outlines)
-    edges = edges.unionByName(buffers.buffer_edges(layer, radius).withColumns(on_buffers))
+    edges = edges.unionByName(buffers.buffer_edges(layer, radius, round_in).withColumns(on_buffers))
 
     def share(sums: list[Column], sign: int) -> Column:
         outlines, turns, high, low, *hashes = sums
         owner = F.shiftleft(high, 32).bitwiseOR(low)
         is_own = [total == turns * half for total, half in zip(hashes, halves(F.xxhash64(owner)))]
         sole_owner = F.when((outlines == 1) & is_own[0] & is_own[1], owner)
-        return F.struct(sole_owner.alias(key), (sign * _area_below()).alias("area"))
+        return F.struct(sole_owner.alias(key), (sign * F.col("area_below")).alias("area"))
 
     def matters(outlines: Depth, turns: Depth) -> Column:
         # Sums that are no multiple of one hash come from the buffers of several polygons.
@@ -185,6 +190,7 @@ def _overlay_edges(
     slabs = _ordered_pieces(
         edges.withColumns({"first": is_first, "second": 1 - is_first}),
         Tiling(keys, OPERANDS, partial(_may_hold_boundary, rules)),
+        with_ends=outline is not None,
     )
 
     def flip(rule: Rule) -> Column:
@@ -193,7 +199,7 @@ def _overlay_edges(
         below = rule(first - F.col("first") > 0, second - F.col("second") > 0)
         return rule(first > 0, second > 0).cast("int") - below.cast("int")
 
-    area_below = _area_below()
+    area_below = F.col("area_below")
     results = [
         denoised(F.sum(-flip(rule) * area_below)).alias(name) for name, rule in areas.items()
     ]
@@ -204,60 +210,20 @@ def _overlay_edges(
     return slabs.groupBy(*keys).agg(*results)
 
 
-def _area_below() -> Column:
-    piece, base = Edge.columns(), F.col("base")
-    return piece.dx * ((piece.y1 - base) + (piece.y2 - base)) * 0.5
-
-
-def _ordered_pieces(edges: DataFrame, tiling: Tiling) -> DataFrame:
-    """The edges cut into pieces that cross no other, with each weight's sum just ``_above``."""
-
-    def counted(tiles: DataFrame, place: list[str]) -> DataFrame:
-        upwards = Window.partitionBy(*place, "slab").orderBy(F.col("y1") + F.col("y2"))
-        upwards = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = [
-            (F.col(f"{name}_below") + F.sum(name).over(upwards)).alias(f"{name}_above")
-            for name in tiling.weights
-        ]
-        kept = [*tiling.keys, *tiling.weights, *Edge._fields, "base", "is_step"]
-        return _slabs(tiles, tiling).select(*kept, *sums).where(~F.col("is_step"))
-
-    return reduce(DataFrame.union, (counted(*table) for table in tiling.tiles(edges)))
-
-
-def _crossing_x(one: Edge, other: Edge) -> Column:
-    """Where two pieces with overlapping spans swap order; null if they do not."""
-
-    def within(left: Column, right: Column) -> Column:
-        return let(
-            F.array(one.y_at(left) - other.y_at(left), one.y_at(right) - other.y_at(right)),
-            lambda lead: F.when(
-                lead[0] * lead[1] < 0, left + (right - left) * lead[0] / (lead[0] - lead[1])
-            ),
-        )
-
-    return let(
-        F.greatest(one.x1, other.x1),
-        lambda left: let(F.least(one.x2, other.x2), lambda right: within(left, right)),
-    )
-
-
-@takes_name
-def _crossings(pieces: Column) -> Column:
-    def with_later(piece: Column, index: Column) -> Column:
-        one = Edge.of(piece)
+def _ordered_pieces(edges: DataFrame, tiling: Tiling, with_ends: bool = False) -> DataFrame:
+    """The edges as ``ordered_stretches``, leaving out the tiles that can hold no boundary."""
 
-        def may_cross(later: Column) -> Column:
-            other = Edge.of(later)
-            heights, other_heights = one.box(), other.box()
-            return ((one.x1 < other.x2) & (other.x1 < one.x2)) & (
-                (heights.ymin < other_heights.ymax) & (other_heights.ymin < heights.ymax)
-            )
-
-        candidates = F.filter(F.slice(pieces, index + 2, F.size(pieces)), may_cross)
-        return F.transform(candidates, lambda later: _crossing_x(one, Edge.of(later)))
+    def depth(operand: str) -> Depth:
+        # These tiles are small, so it is enough to know whether an operand has any edge in them.
+        weights = F.concat(F.col("pieces")[operand], F.col("steps")[operand])
+        reach = F.when(F.size(F.array_remove(weights, 0)) > 0, math.inf).otherwise(0)
+        below = F.col(f"{operand}_below")
+        return Depth(below - reach, below + reach)
 
-    return F.array_compact(flat_map(pieces, with_later))
+    pieces = F.when(tiling.matters(*map(depth, OPERANDS)), F.col("pieces"))
+    tables = (tiles.withColumn("pieces", pieces) for tiles, _ in tiling.tiles(edges))
+    stretches = (ordered_stretches(rows, tiling.keys, tiling.weights, with_ends) for rows in tables)
+    return reduce(DataFrame.union, stretches)
 
 
 def _may_hold_boundary(rules: Sequence[Rule], first: Depth, second: Depth) -> Column:
@@ -270,34 +236,3 @@ def _may_hold_boundary(rules: Sequence[Rule], first: Depth, second: Depth) -> Co
         matters |= first_varies & (rule(yes, in_second) != rule(no, in_second))
         matters |= second_varies & (rule(in_first, yes) != rule(in_first, no))
     return matters
-
-
-def _slabs(tiles: DataFrame, tiling: Tiling) -> DataFrame:
-    """Cut the pieces of each tile at every x where one of them ends or two cross.
-
-    A tile without boundary leaves one row of nulls, so that its key stays in the result.
-    """
-    edges, cuts, slab, edge = F.col("edges"), F.col("cuts"), F.col("slab"), Edge.columns()
-    both = F.concat("pieces", "steps")
-
-    def depth(operand: str) -> Depth:
-        below, reach = F.col(f"{operand}_below"), F.col(f"{operand}_reach")
-        return Depth(below - reach, below + reach)
-
-    # These tiles are small, so it is enough to know whether an operand has any edge in them.
-    reaches = {
-        f"{name}_reach": F.when(F.size(F.array_remove(both[name], 0)) > 0, math.inf).otherwise(0)
-        for name in OPERANDS
-    }
-    all_cuts = F.concat(edges["x1"], edges["x2"], _crossings("pieces"))
-    start, stop = (F.array_position(cuts, x).cast("int") for x in (edge.x1, edge.x2))
-    left, right = cuts[slab - 1], cuts[slab]
-    return (
-        tiles.withColumns(reaches)
-        .withColumn("edges", F.when(tiling.matters(*map(depth, OPERANDS)), both))
-        .withColumn("cuts", F.when(edges.isNotNull(), F.sort_array(F.array_distinct(all_cuts))))
-        .select("*", F.inline_outer(edges))
-        .withColumn("slab", F.explode_outer(F.sequence(start, stop - 1)))
-        .withColumn("is_step", edge.y1.eqNullSafe(F.col("cellar")))
-        .withColumns(Edge(left, edge.y_at(left), right, edge.y_at(right))._asdict())
-    )

@@ -96,7 +96,7 @@ class Tiling:
 
         column = [*self.keys, "column"]
         pieces = _in_rows(strips.drop("strip").repartition(tasks, *column))
-        tiles = pieces.groupBy(*column, "row", "tile").agg(*self._gathered(), *self._entering())
+        tiles = self._gathered(pieces, [*column, "row", "tile"], *self._entering())
         return [(self._with_sums_below(tiles, column), [*column, "row"]), *tables]
 
     def _split(self, strips: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -123,7 +123,7 @@ class Tiling:
             pieces = checkpoint(self._cut_smaller(live.where(is_split)))
         leaves = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), finished)
         leaves = _without_inner_strands(leaves.repartition(tasks, *place), place)
-        return leaves.groupBy(*place, "tile", "base", *self._below).agg(*self._gathered()), place
+        return self._gathered(leaves, [*place, "tile", "base", *self._below]), place
 
     def _census(self, pieces: DataFrame, place: list[str], may_split: bool) -> DataFrame:
         """The tiles that matter, with their state and, if they are crowded, a ``smaller`` size."""
@@ -205,7 +205,8 @@ class Tiling:
             .drop("first_column", "first_row", "factor", "onset", *self._below)
         )
 
-    def _gathered(self) -> list[Column]:
+    def _gathered(self, pieces: DataFrame, group: list[str], *sums: Column) -> DataFrame:
+        """One row for each tile, with its ``pieces``, ``steps``, ``cellar`` and the ``sums``."""
         piece, tile, step = Edge.columns(), F.col("tile"), F.col("floor_step")
         right, cellar = (F.col("column") + 1) * tile, (F.col("row") - 1) * tile
         shadow = Edge(F.when(step < 0, piece.x1).otherwise(piece.x2), cellar, right, cellar)
@@ -213,13 +214,18 @@ class Tiling:
         def listed(edge: Edge, factor: Column) -> Column:
             weights = ((F.col(name) * factor).alias(name) for name in self.weights)
             has_width = factor.isNotNull() & (edge.x1 < edge.x2)
-            return F.collect_list(F.when(has_width, F.struct(*edge.named(), *weights)))
+            return F.when(has_width, F.struct(*edge.named(), *weights))
 
-        return [
-            listed(piece, F.lit(1)).alias("pieces"),
-            listed(shadow, step).alias("steps"),
-            cellar.alias("cellar"),
-        ]
+        # Items are built first, since Spark would interpret them inside the aggregate. A hash leads
+        # the group because it sorts far faster than a column that many tiles share.
+        items = {"pieces": listed(piece, F.lit(1)), "steps": listed(shadow, step)}
+        lists = (F.collect_list(name).alias(name) for name in items)
+        return (
+            pieces.withColumns({**items, "_hash": F.xxhash64(*group)})
+            .groupBy("_hash", *group)
+            .agg(*lists, cellar.alias("cellar"), *sums)
+            .drop("_hash")
+        )
 
     def _entering(self) -> list[Column]:
         enters = F.col("enters").cast("int")

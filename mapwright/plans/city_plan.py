@@ -133,9 +133,10 @@ def area_beyond_setback(spark: SparkSession, data_dir: str, setback: float = 0.5
     everything = checkpoint(buildings(spark, data_dir).select(gid, "geom"))
     outlines = checkpoint(distinct_shapes(everything, "gid"))
     flagged = checkpoint(may_have_neighbours(outlines, "gid", setback, SETBACK_TILE))
-    close, alone = (outlines.join(flagged, "gid", how) for how in ("left_semi", "left_anti"))
+    close, alone = (outlines.join(flagged, "gid", how) for how in ("inner", "left_anti"))
+    close = close.repartition(task_count(spark))
     areas = (
-        overlay.exclusive_areas(close.repartition(task_count(spark)), "gid", setback, SETBACK_TILE)
+        overlay.exclusive_areas(close, "gid", setback, SETBACK_TILE, "contact")
         .union(alone.select(gid, measures.area("geom")))
         .join(outlines.where(F.col("copies") > 1), "gid", "left_anti")
     )
